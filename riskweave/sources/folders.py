@@ -1,0 +1,26 @@
+"""Read-only questions to whichever file system a path is on: HDFS, an object store or local disk."""
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, location = _open(spark, path)
+    return file_system.isFile(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, location = _open(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
