@@ -178,7 +178,8 @@ class Config:
 
     ``output_dir`` is where tables, models and streaming checkpoints go; a rerun with the same folder resumes.
     Without it, each run gets a new folder under ``spark.checkpoint.dir``. ``csv_dir`` makes the delivery jobs read
-    CSV files in place of the table of lines. ``tags`` are recorded with every training run.
+    CSV files in place of the table of lines. ``catalog_schema`` is where the export steps write catalog tables; without
+    it they create a schema of their own. ``tags`` are recorded with every training run.
     """
 
     roles: Roles
@@ -192,6 +193,7 @@ class Config:
     tags: Mapping[str, str] = field(default_factory=dict)
     output_dir: str | None = None
     csv_dir: str | None = None
+    catalog_schema: str | None = None
 
     def __post_init__(self) -> None:
         groups = self.features

@@ -1,21 +1,25 @@
 """The errors that jobs raise when they refuse their settings or their input."""
 
 
-class ConfigError(ValueError):
+class RiskweaveError(Exception):
+    """The base of all errors here."""
+
+
+class ConfigError(RiskweaveError):
     """A setting is unknown, has the wrong type or is out of range."""
 
 
-class SchemaError(ValueError):
+class SchemaError(RiskweaveError):
     """A table lacks a column or has one of the wrong type."""
 
 
-class KeyViolationError(ValueError):
+class KeyViolationError(RiskweaveError):
     """A key that must be unique and non-null is not."""
 
 
-class TrainingDataError(ValueError):
+class TrainingDataError(RiskweaveError):
     """No classifier can be fitted on the rows given."""
 
 
-class NotFoundError(LookupError):
+class NotFoundError(RiskweaveError):
     """A table, model, alias or run does not exist."""

@@ -1,6 +1,11 @@
-"""Small Python values as Spark constants and tables."""
+"""Small Python values as Spark constants and tables.
+
+Every ``Column`` operation is a call into the JVM, so expressions with a term for each feature or weight are cheaper to
+write as SQL text and parse once.
+"""
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -34,5 +39,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 
 
 def sql_text(text: str) -> str:
-    """The text as a Spark SQL string literal, safe from variable substitution."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+    """The text as a Spark SQL constant. Awkward texts go as bytes, so no escaping rule or substitution can touch them."""
+    if text.isprintable() and not set(text) & set("'\\$"):
+        return f"'{text}'"
+    return f"string(X'{text.encode().hex()}')"
+
+
+def sql_number(number: float) -> str:
+    """The number as an exact Spark SQL constant: an integer for an ``int``, otherwise a double."""
+    if isinstance(number, int):
+        return f"{number:d}"
+    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"

@@ -28,6 +28,9 @@ def log_loss(margin: Column, label: Column) -> Column:
     return F.greatest(wrongness, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
 
 
-def ranking_key(value: Column) -> Column:
-    """The value in whole billionths, so that the order in which a sum was added up cannot break a tie."""
-    return F.rint(value * 1e9) + 0.0
+def ranking_sql(value: str) -> str:
+    """SQL for a key that sorts high values first.
+
+    It counts whole billionths, so that the order in which a sum was added up cannot break a tie.
+    """
+    return f"(0D - rint({value} * 1e9))"

@@ -1,13 +1,13 @@
 """Reading numbers, labels and missing values out of raw text."""
 
 import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskweave.functions.names import quoted
+
 # Spark's cast also accepts texts such as "1d", "0x1p3" and "NaN", which are not measurements.
 NUMBER_TEXT = r"(?i)\A *+[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity) *+\z"
 # Eighteen digits always fit a 64-bit integer.
@@ -62,19 +62,15 @@ def binary_label(text: Column, positive: str) -> Column:
     return text.eqNullSafe(positive).cast("long")
 
 
-def is_finite(number: Column) -> Column:
-    """False for null, NaN and the infinities. Spark orders NaN above infinity, so one comparison covers both."""
-    return number.isNotNull() & (F.abs(number.cast("double")) < math.inf)
-
-
 def all_finite(names: Iterable[str]) -> Column:
-    """Whether a model can use the row: all the named numerics are finite."""
-    return reduce(operator.and_, (is_finite(F.col(name)) for name in names), F.lit(True))
+    """Whether none of the named numerics is null, NaN or infinite. Spark orders NaN above infinity."""
+    checks = [f"{quoted(name)} IS NOT NULL AND abs(double({quoted(name)})) < double('inf')" for name in names]
+    return F.expr(" AND ".join(checks) or "true")
 
 
-def finite_or_null(number: Column) -> Column:
-    """The number as a double if it is finite."""
-    return F.when(is_finite(number), number.cast("double"))
+def finite_or_null(name: str) -> Column:
+    """The named numeric as a double if it is finite."""
+    return F.when(all_finite([name]), F.col(quoted(name)).cast("double"))
 
 
 def number_problem(number: Column) -> Column:

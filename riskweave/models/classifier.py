@@ -51,7 +51,7 @@ class Classifier:
     def finish(self, rows: DataFrame, name: str = MARGIN, onto: str | None = None) -> DataFrame:
         """Complete the margin ``name``, or a copy of the margin ``onto``, on rows that have the looked-up features."""
         rest = self.model.only(self.spec.added)
-        return rest.with_margin(self.spec.compute(rows), name, onto=F.col(onto or name))
+        return rest.with_margin(self.spec.compute(rows), name, onto=onto or name)
 
     def with_margin(self, rows: DataFrame, keep: Sequence[str], distinct: bool = False) -> DataFrame:
         """The columns ``keep``, the spec's columns and the ``margin``, which is null unless all numerics are finite.

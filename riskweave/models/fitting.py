@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskweave.config import FitSettings, Roles
 from riskweave.errors import TrainingDataError
-from riskweave.functions.values import all_finite, is_finite
+from riskweave.functions.values import all_finite
 from riskweave.models import newton
 from riskweave.models.logistic import LogisticModel
 from riskweave.operators.categories import CELL, Category, category_cells
@@ -162,7 +162,7 @@ def _count_cells(labelled: DataFrame, roles: Roles) -> list[Row]:
     if len(cells) > MAX_COUNTED_CELLS:
         raise TrainingDataError(f"more than {MAX_COUNTED_CELLS} categories: is a key or free text among the features?")
     if any(cell.feature == _USABLE and cell.category == "false" for cell in cells):
-        finite = labelled.agg(*(F.bool_and(is_finite(F.col(name))).alias(name) for name in roles.numerics)).first()
+        finite = labelled.agg(*(F.bool_and(all_finite([name])).alias(name) for name in roles.numerics)).first()
         offenders = [name for name in roles.numerics if not finite[name]]
         raise TrainingDataError(f"nothing is imputed, but there are null or non-finite values in {', '.join(offenders)}")
     return cells

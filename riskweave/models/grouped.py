@@ -67,7 +67,8 @@ def _fit_large_groups(rows: DataFrame, by: str, wave: list[Row], roles: Roles, s
     parts = {group["_group"].value: index for index, group in enumerate(wave)}
     rows, part_of = translate_categories(rows, {by: parts}, "int")
     candidates = {value: Candidate(roles, settings, [index]) for value, index in parts.items()}
-    fits = fit_candidates(rows.where(part_of[by].isNotNull()), candidates, part_of[by])
+    part = F.expr(part_of[by])
+    fits = fit_candidates(rows.where(part.isNotNull()), candidates, part)
 
     def outcome(group: Row) -> tuple:
         fit = fits.get(group["_group"].value)

@@ -4,10 +4,8 @@ Scoring looks up each category's weight directly. It builds no feature vector an
 stays in generated code and works on streams.
 """
 
-import operator
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +13,9 @@ from pyspark.sql import functions as F
 
 from riskweave.columns import INTERCEPT, MARGIN
 from riskweave.config import Roles
-from riskweave.functions.literals import constant, small_table
-from riskweave.functions.logistic import ranking_key
+from riskweave.functions.literals import constant, small_table, sql_number
+from riskweave.functions.logistic import ranking_sql
+from riskweave.functions.names import quoted
 from riskweave.functions.values import all_finite
 from riskweave.operators.categories import CELL, Category, translate_categories
 from riskweave.operators.encoding import encoded_name, slot_column
@@ -53,12 +52,16 @@ class LogisticModel:
     @property
     def width(self) -> int:
         """The number of weights, not counting the intercept."""
-        return len(self.slopes) + sum(map(len, self.categories.values()))
+        return len(self.cells()) + len(self.slopes)
+
+    def cells(self) -> list[tuple[str, Category]]:
+        """The (feature, category) pairs that the model knows."""
+        return [(name, category) for name, known in self.categories.items() for category in known]
 
     def weights(self) -> list[Weight]:
         """The model as (feature, category, weight) rows."""
         return [
-            *((name, category, weight) for name, known in self.categories.items() for category, weight in known.items()),
+            *((name, category, self.categories[name][category]) for name, category in self.cells()),
             *((name, None, slope) for name, slope in self.slopes.items()),
             (INTERCEPT, None, self.intercept),
         ]
@@ -79,49 +82,49 @@ class LogisticModel:
             {name: known for name, known in self.categories.items() if name in names},
         )
 
-    def terms(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        """Each feature's part of the margin, and the rows on which those expressions are valid."""
+    def terms(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """SQL for each feature's part of the margin, and the rows on which it is valid."""
         rows, weights = translate_categories(rows, self.categories, "double")
-        terms = {name: F.coalesce(weight, F.lit(0.0)) for name, weight in weights.items()}
-        return rows, terms | {name: F.col(name) * slope for name, slope in self.slopes.items()}
+        terms = {name: f"coalesce({weight}, 0D)" for name, weight in weights.items()}
+        return rows, terms | {name: f"{quoted(name)} * {sql_number(slope)}" for name, slope in self.slopes.items()}
 
-    def with_margin(self, rows: DataFrame, name: str = MARGIN, onto: Column | None = None) -> DataFrame:
-        """Add the margin, on top of ``onto`` if that is given. It is null unless every numeric is finite."""
+    def with_margin(self, rows: DataFrame, name: str = MARGIN, onto: str | None = None) -> DataFrame:
+        """Add the margin, on top of the column ``onto`` if one is named. It is null unless every numeric is finite."""
         extended, terms = self.terms(rows)
-        start = F.lit(self.intercept) if onto is None else onto + self.intercept
-        margin = F.when(all_finite(self.slopes), reduce(operator.add, terms.values(), start))
-        return extended.select(*rows.drop(name).columns, margin.alias(name))
+        total = " + ".join([*([quoted(onto)] if onto else []), sql_number(self.intercept), *terms.values()])
+        helpers = extended.columns[len(rows.columns) :]
+        return extended.withColumn(name, F.when(all_finite(self.slopes), F.expr(total))).drop(*helpers)
 
 
 def margins_by_model(rows: DataFrame, models: Sequence[LogisticModel], chosen: Column | None = None) -> DataFrame:
     """Repeat each row for each model, adding its ``model_index`` and ``margin``. All numerics must be finite.
 
-    ``chosen`` can give every row its own array of model indexes. A row's categories are looked up once, and the
-    generated code is the same for any number of models.
+    ``chosen`` can give every row its own array of model indexes. A row's categories are looked up once, to find where
+    their weights under all models lie in one array, so the generated code is the same for any number of models.
     """
-    slots: dict[str, dict[Category, int]] = {}
-    table = [0.0] * len(models)
-    for model in models:
-        for name, known in model.categories.items():
-            for category in known.keys() - slots.setdefault(name, {}).keys():
-                slots[name][category] = len(table)
-                table += [each.categories.get(name, {}).get(category, 0.0) for each in models]
-
-    def per_model(values: list[float]) -> Column:
-        return constant(values, "array<double>")[F.col(MODEL_INDEX)]
-
-    weights = constant(table, "array<double>")
-    terms = [per_model([model.intercept for model in models])]
-    terms += [weights[F.expr(f"coalesce({slot_column(name)}, 0) + {MODEL_INDEX}")] for name in slots]
+    weights = [0.0] * len(models)
+
+    def store(values: Iterable[float]) -> int:
+        weights.extend(values)
+        return len(weights) - len(models)
+
+    offsets: dict[str, dict[Category, int]] = {}
+    for name, category in dict.fromkeys(cell for model in models for cell in model.cells()):
+        known = (model.categories.get(name, {}) for model in models)
+        offsets.setdefault(name, {})[category] = store(each.get(category, 0.0) for each in known)
+    terms = [f"_weights[{store(model.intercept for model in models)} + {MODEL_INDEX}]"]
+    terms += [f"_weights[{slot_column(name)} + {MODEL_INDEX}]" for name in offsets]
     for name in dict.fromkeys(name for model in models for name in model.slopes):
-        terms.append(F.col(name) * per_model([model.slopes.get(name, 0.0) for model in models]))
+        slopes = store(model.slopes.get(name, 0.0) for model in models)
+        terms.append(f"_weights[{slopes} + {MODEL_INDEX}] * {quoted(name)}")
 
-    extended, offsets = translate_categories(rows, slots, "int")
-    indexes = F.sequence(F.lit(0), F.lit(len(models) - 1)) if chosen is None else chosen
+    extended, found = translate_categories(rows, offsets, "int")
+    indexes = constant(list(range(len(models))), "array<int>") if chosen is None else chosen
     return (
-        extended.select(*rows.columns, *(offset.alias(slot_column(name)) for name, offset in offsets.items()))
-        .withColumn(MODEL_INDEX, F.explode(indexes if models else F.array().cast("array<int>")))
-        .select(*rows.columns, MODEL_INDEX, reduce(operator.add, terms).alias(MARGIN))
+        extended.selectExpr("*", *(f"coalesce({offset}, 0) AS {slot_column(name)}" for name, offset in found.items()))
+        .withColumn(MODEL_INDEX, F.explode(indexes))
+        .withColumn("_weights", constant(weights, "array<double>"))
+        .selectExpr(*map(quoted, rows.columns), MODEL_INDEX, f"{' + '.join(terms)} AS {MARGIN}")
     )
 
 
@@ -146,18 +149,15 @@ def strongest_reasons(rows: DataFrame, model: LogisticModel, keep: Sequence[str]
     model is its Shapley value. The features are ranked inside the row, so nothing is shuffled.
     """
     extended, terms = model.terms(rows.where(all_finite(model.slopes)))
-    parts = extended.select(*keep, *(term.alias(f"_term_{name}") for name, term in terms.items()))
-    terms = {name: F.col(f"_term_{name}") for name in terms}
-    means = parts.agg(*map(F.avg, terms.values())).first()
-    effects = {name: term - mean for (name, term), mean in zip(terms.items(), means, strict=True)}
-    reasons = F.array(
-        *(
-            F.struct(ranking_key(-effect).alias("_order"), F.lit(name).alias("feature"), effect.alias("effect"))
-            for name, effect in effects.items()
-        )
+    parts = extended.selectExpr(*map(quoted, keep), *(f"{term} AS _term_{name}" for name, term in terms.items()))
+    means = parts.selectExpr(*(f"coalesce(avg(_term_{name}), 0D)" for name in terms)).first()
+    effects = {name: f"(_term_{name} - {sql_number(mean)})" for name, mean in zip(terms, means, strict=True)}
+    reasons = ", ".join(
+        f"struct({ranking_sql(effect)} AS place, '{name}' AS feature, {effect} AS effect)"
+        for name, effect in effects.items()
     )
     return (
-        parts.where(reduce(operator.add, terms.values(), F.lit(model.intercept)) > 0)
-        .select(*keep, F.posexplode(F.slice(F.sort_array(reasons), 1, count)).alias("_index", "_reason"))
+        parts.where(" + ".join([sql_number(model.intercept), *(f"_term_{name}" for name in terms)]) + " > 0")
+        .select(*keep, F.expr(f"posexplode(slice(sort_array(array({reasons})), 1, {count})) AS (_index, _reason)"))
         .select(*keep, (F.col("_index") + 1).alias("reason_rank"), "_reason.feature", "_reason.effect")
     )

@@ -73,10 +73,12 @@ class ModelRegistry:
         weights = self._read(self.config.tables.weights, WEIGHTS_SCHEMA)
         return weights if name is None else weights.where(F.col("model_name") == name)
 
-    def newest_versions(self, name: str, count: int = 1) -> list[int]:
-        """The model's highest versions, highest first."""
-        versions = self.weights(name).select("model_version").distinct().orderBy(F.desc("model_version"))
-        return [row.model_version for row in versions.take(count)]
+    def highest_version(self, name: str, below: int | None = None) -> int | None:
+        """The model's highest version, or its highest under ``below``. None if there is none."""
+        versions = self.weights(name).select("model_version")
+        versions = versions if below is None else versions.where(F.col("model_version") < below)
+        highest = versions.orderBy(F.desc("model_version")).first()
+        return None if highest is None else highest.model_version
 
     def served_version(self, name: str) -> int:
         """The version that the configured alias points at or, if there is no such alias, the highest."""
@@ -84,9 +86,9 @@ class ModelRegistry:
             ours = (F.col("model_name") == name) & (F.col("alias") == self.config.models.alias)
             if pointer := _first(self._read(ALIASES, ALIASES_SCHEMA).where(ours).orderBy(F.desc("sequence"))):
                 return pointer["model_version"]
-        if versions := self.newest_versions(name):
-            return versions[0]
-        raise NotFoundError(f"there is no model named {name}")
+        if (highest := self.highest_version(name)) is None:
+            raise NotFoundError(f"there is no model named {name}")
+        return highest
 
     def load(self, name: str, version: int | None = None) -> Classifier:
         """A version of the named model, by default the served one.
@@ -115,7 +117,7 @@ class ModelRegistry:
 
     def save(self, name: str, classifier: Classifier) -> int:
         """Save the classifier, with its schemas and feature spec, as the model's next version, and return that."""
-        version = 1 + max(self.newest_versions(name), default=0)
+        version = 1 + (self.highest_version(name) or 0)
         model = classifier.model
         features = (list(model.categories), list(model.slopes), classifier.spec.to_json())
         schemas = (classifier.input_schema.json(), OUTPUT_SCHEMA.json())

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import constant, small_table
+from riskweave.functions.literals import small_table, sql_number, sql_text
 from riskweave.functions.names import quoted
 
 CELL = ("feature", "category")
@@ -37,23 +37,25 @@ def join_cells(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 def translate_categories(
     rows: DataFrame, tables: Mapping[str, Mapping[Category, float]], value_type: str
-) -> tuple[DataFrame, dict[str, Column]]:
-    """For each column in ``tables``, an expression for its category's entry there, null if there is none.
+) -> tuple[DataFrame, dict[str, str]]:
+    """For each column in ``tables``, SQL for its category's entry there, which is null if there is none.
 
-    The expressions are valid on the returned rows, which may have gained helper columns. The tables are already in
-    memory, so their size is bounded; small ones become constants and larger ones broadcast joins.
+    The SQL is valid on the returned rows, which may have gained helper columns. The tables are already in memory, so
+    their size is bounded; small ones become constants and larger ones broadcast joins.
     """
     entries = {}
     for name, table in tables.items():
-        category = F.col(name).cast("string")
-        if len(table) > INLINE_CATEGORIES:
-            entry = f"_entry_{len(rows.columns)}"
-            known = small_table(rows.sparkSession, table.items(), f"_category string, {entry} {value_type}")
-            rows = rows.join(F.broadcast(known), category.eqNullSafe(known["_category"]), "left").drop("_category")
-            entries[name] = F.col(entry)
-            continue
-        named = {key: value for key, value in table.items() if key is not None}
-        entries[name] = F.try_element_at(constant(named, f"map<string, {value_type}>"), category)
-        if None in table:
-            entries[name] = F.when(category.isNull(), table[None]).otherwise(entries[name])
+        category = f"string({quoted(name)})"
+        if len(table) <= INLINE_CATEGORIES:
+            entries[name] = _inline_lookup(category, table, value_type)
+        else:
+            entries[name] = f"_entry_{len(rows.columns)}"
+            known = small_table(rows.sparkSession, table.items(), f"_category string, {entries[name]} {value_type}")
+            rows = rows.join(F.broadcast(known), F.expr(f"{category} <=> _category"), "left").drop("_category")
     return rows, entries
+
+
+def _inline_lookup(category: str, table: Mapping[Category, float], value_type: str) -> str:
+    pairs = ", ".join(f"{sql_text(key)}, {sql_number(value)}" for key, value in table.items() if key is not None)
+    named = f"map({pairs})[{category}]" if pairs else f"{value_type}(NULL)"
+    return f"if({category} IS NULL, {sql_number(table[None])}, {named})" if None in table else named

@@ -91,6 +91,11 @@ def assign_ids(rows: DataFrame, order: Sequence[str], start: int = 0) -> DataFra
     return with_position(rows, order, ID).withColumn(ID, (F.col(ID) + start).cast("string"))
 
 
+def adopt_key(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``id``: a key that the rows already have, as text. Unlike ``assign_ids``, this works on streams."""
+    return rows.withColumn(ID, F.col(column).cast("string"))
+
+
 def preprocess(rows: DataFrame, roles: Roles, order: Sequence[str], start: int = 0) -> DataFrame:
     """Normalise the names, clean the role columns, number the rows by ``order`` and drop everything else."""
     return assign_ids(clean(normalize_names(rows), roles, keep=order), order, start).drop(*order)

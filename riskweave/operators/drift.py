@@ -59,7 +59,7 @@ def _value_cells(rows: DataFrame, roles: Roles, period: str) -> DataFrame:
     cells = [f"'{name}', string(`{name}`), double(NULL)" for name in roles.categoricals]
     cells += [f"'{name}', string(NULL), double(`{name}`)" for name in roles.numerics]
     stacked = rows.select(period, F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, category, number)"))
-    return stacked.withColumn("number", finite_or_null(F.col("number")))
+    return stacked.withColumn("number", finite_or_null("number"))
 
 
 def _total_variation(shares: DataFrame, period: str) -> DataFrame:

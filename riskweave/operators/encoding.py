@@ -91,7 +91,7 @@ class Encoder:
         """Add each categorical's slot, null for an unseen value, under the name that ``slot_column`` gives."""
         if not isinstance(self.slots, DataFrame):
             extended, slots = translate_categories(rows, self.slots, "int")
-            return extended.select(*rows.columns, *(slot.alias(slot_column(name)) for name, slot in slots.items()))
+            return extended.selectExpr("*", *(f"{slot} AS {slot_column(name)}" for name, slot in slots.items()))
         encoded = rows
         for name in self.roles.categoricals:
             # Wrapped in a struct, a null category is a key that can match.
@@ -137,8 +137,8 @@ class Encoder:
 
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each row as an MLlib vector in the column ``features``."""
-        names = self.roles.categoricals
         sizes = self._block_sizes()
+        names = [name for name in self.roles.categoricals if sizes.get(name)]
         starts = accumulate((sizes[name] for name in names), initial=0)
         # An unseen value gets one index too many, which the encoder drops. With the sizes in the metadata, fitting
         # the encoder reads no rows.

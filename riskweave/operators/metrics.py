@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskweave.columns import MARGIN
 from riskweave.functions.literals import small_table
-from riskweave.functions.logistic import log_loss, probability, ranking_key
+from riskweave.functions.logistic import log_loss, probability, ranking_sql
 from riskweave.operators.categories import CELL, category_cells
 from riskweave.operators.ordered import running_totals
 from riskweave.scratch import materialize
@@ -107,7 +107,7 @@ def ranking_metrics(scored: DataFrame, label: str) -> DataFrame:
     actual = F.col(label) == 1
     positives, negatives = F.col("positives"), F.col("negatives")
     levels = materialize(
-        scored.groupBy(ranking_key(-F.col(MARGIN)).alias("_rank")).agg(
+        scored.groupBy(F.expr(ranking_sql(MARGIN)).alias("_rank")).agg(
             F.count_if(actual).alias("positives"),
             F.count_if(~actual).alias("negatives"),
             F.sum(log_loss(F.col(MARGIN), F.col(label))).alias("loss"),

@@ -23,7 +23,7 @@ def number_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
     as_double = (f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" for name in names)
     cells = rows.selectExpr(*map(quoted, keep), *as_double)
     cells = cells.unpivot(list(keep), list(map(quoted, names)), "column_name", "value")
-    return cells.withColumn("value", finite_or_null(F.col("value")))
+    return cells.withColumn("value", finite_or_null("value"))
 
 
 def covering_columns(figures: DataFrame, names: Sequence[str]) -> DataFrame:

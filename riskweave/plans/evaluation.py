@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.config import SCREENING, Config
 from riskweave.functions.literals import small_table
-from riskweave.functions.values import is_finite
+from riskweave.functions.values import all_finite
 from riskweave.models.feature_spec import FeatureFunction
 from riskweave.models.logistic import MODEL_INDEX, lowest_coefficients, margins_by_model
 from riskweave.models.registry import ModelRegistry
@@ -74,7 +74,7 @@ def rank_coefficients(spark: SparkSession, source: str, config: Config = SCREENI
     weights = registry.weights(name).where(F.col("model_version") == registry.served_version(name))
     # A numeric touches the rows where it is finite, so it is counted as a categorical whose value is "true" there.
     touched = F.when(F.col("feature").isin(*roles.numerics), "true").otherwise(F.col("category"))
-    finiteness = {numeric: is_finite(F.col(numeric)) for numeric in roles.numerics}
+    finiteness = {numeric: all_finite([numeric]) for numeric in roles.numerics}
     counts = category_counts(workspace.read(config.tables.train).withColumns(finiteness), roles.features)
     return join_cells(lowest_coefficients(weights, roles).withColumn("category", touched), counts, "left").select(
         "ordinal", "column_name", "coefficient", F.coalesce("row_count", F.lit(0)).alias("train_rows")

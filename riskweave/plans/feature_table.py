@@ -15,10 +15,12 @@ from riskweave.sources.workspace import Workspace
 
 __all__ = [
     "backfill_feature_columns",
+    "clean_feature_table",
     "feature_change_feed",
     "feature_key_violations",
     "feature_status_history",
     "merge_feature_updates",
+    "merged_feature_changes",
     "publish_feature_table",
     "status_transitions",
 ]
@@ -38,15 +40,20 @@ def feature_change_feed(spark: SparkSession, source: str, config: Config = SCREE
     return changes.snapshot_changes(standing_features(workspace), newest_features(workspace), ID)
 
 
+def clean_feature_table(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Replace the feature table by a copy whose key holds: equal rows once, and conflicting ids quarantined."""
+    return _working_copy(Workspace(spark, source, config)).read()
+
+
 def merge_feature_updates(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Merge the status changes into a working copy of the feature table: insert, update and delete by key."""
-    workspace = Workspace(spark, source, config)
-    table = _working_copy(workspace)
-    updates = workspace.read(config.tables.updates)
-    table.replace(changes.merge_updates(table.read(), updates, ID, config.features.stored))
-    merged = table.read()
-    keys.require_unique_key(merged, ID)
-    return merged
+    return _merge_updates(Workspace(spark, source, config)).read()
+
+
+def merged_feature_changes(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Merge the status changes, and return the row changes that this made, for copies of the table to follow."""
+    table = _merge_updates(Workspace(spark, source, config))
+    return table.changes(since=table.writes()[-2].version, key=ID)
 
 
 def backfill_feature_columns(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -116,6 +123,13 @@ def report_conflicts(workspace: Workspace) -> None:
     workspace.table("conflicting_feature_keys").replace(keys.conflicting_rows(table, ID))
 
 
+def _merge_updates(workspace: Workspace) -> Table:
+    config, table = workspace.config, _working_copy(workspace)
+    table.replace(changes.merge_updates(table.read(), workspace.read(config.tables.updates), ID, config.features.stored))
+    keys.require_unique_key(table.read(), ID)
+    return table
+
+
 def _working_copy(workspace: Workspace) -> Table:
     """The feature table in the output folder. It starts as the source's, with conflicting ids quarantined."""
     name = workspace.config.tables.features

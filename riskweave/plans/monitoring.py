@@ -89,9 +89,10 @@ def prediction_flips(spark: SparkSession, source: str, config: Config = SCREENIN
     """List the requests whose predicted class differs between the lookup model's two newest versions."""
     workspace, name = Workspace(spark, source, config), config.models.lookup
     registry = ModelRegistry(workspace)
+    new = registry.load(name, registry.highest_version(name))
+    previous = registry.highest_version(name, below=new.version)
     # A lone version is compared with itself, which gives no rows.
-    versions = registry.newest_versions(name, count=2) or [registry.served_version(name)]
-    new, old = registry.load(name, versions[0]), registry.load(name, versions[-1])
+    old = new if previous is None else registry.load(name, previous)
     requests = usable_rows(workspace.read(config.tables.requests), config.roles)
     begun = begin_together(requests, {"old": old, "new": new}, keep=["request_id", ID]).distinct()
     scored = new.finish(old.finish(new.spec.look_up(begun, traffic=requests), "old"), "new")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.columns import ID, MARGIN, PREDICTION, PROBABILITY, STAMP
 from riskweave.config import SCREENING, Config
-from riskweave.functions.logistic import probability, ranking_key
+from riskweave.functions.logistic import probability, ranking_sql
 from riskweave.models.classifier import Classifier
 from riskweave.models.logistic import strongest_reasons
 from riskweave.models.registry import ModelRegistry
@@ -115,8 +115,8 @@ def top_risk_by_country(spark: SparkSession, source: str, config: Config = SCREE
     latest = _last_requests(workspace, classifier, region)
     # Each id is left with one request, so no key is busy and there is nothing to sample.
     scored = classifier.finish(classifier.spec.look_up(latest, traffic=latest.limit(0)))
-    ordered = scored.select(region, ID, "request_id", MARGIN, ranking_key(-F.col(MARGIN)).alias("_safety"))
-    return top_per_group(ordered, ["_safety", "request_id"], "risk_rank", PATIENTS_PER_COUNTRY, [region]).select(
+    ordered = scored.select(region, ID, "request_id", MARGIN, F.expr(ranking_sql(MARGIN)).alias("_place"))
+    return top_per_group(ordered, ["_place", "request_id"], "risk_rank", PATIENTS_PER_COUNTRY, [region]).select(
         region, "risk_rank", ID, "request_id", probability(F.col(MARGIN)).alias(PROBABILITY)
     )
 

@@ -4,10 +4,22 @@ These writes are as atomic as the catalog's table format makes them. Plain Parqu
 are checked before writing.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from riskweave.operators.keys import require_unique_key
 from riskweave.operators.schemas import conform
+from riskweave.sources.workspace import Workspace
+
+
+def export_schema(workspace: Workspace) -> str:
+    """The configured catalog schema, or a new one whose tables lie in the output folder."""
+    if workspace.config.catalog_schema:
+        return workspace.config.catalog_schema
+    name = f"riskweave_{uuid.uuid4().hex}"
+    workspace.spark.sql(f"CREATE SCHEMA {name} LOCATION :folder", {"folder": f"{workspace.output_dir}/{name}"})
+    return name
 
 
 def append_to_table(rows: DataFrame, name: str) -> None:

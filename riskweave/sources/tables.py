@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from riskweave.columns import CHANGE_TYPE
 from riskweave.errors import ConfigError, NotFoundError, SchemaError
+from riskweave.functions.literals import small_table
 from riskweave.operators.changes import snapshot_changes
 from riskweave.sources.folders import exists, matching_paths
 
@@ -133,7 +134,7 @@ class PartitionedTable(Table):
 
     def read(self, version: int | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        parts, seen = [reader.parquet()], set()
+        parts, seen = [small_table(self.spark, [], self.schema)], set()
         for write in reversed(self.current_writes(version)):
             folders = {path.rsplit("/", 1)[-1]: path for path in matching_paths(self.spark, f"{write.path}/*=*")}
             if fresh := [path for name, path in folders.items() if name not in seen]:

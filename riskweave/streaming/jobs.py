@@ -7,7 +7,7 @@ or on the order in which they come.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.columns import ID, SPLIT, STAMP
+from riskweave.columns import ID, MARGIN, SPLIT, STAMP
 from riskweave.config import SCREENING, Config
 from riskweave.functions.dates import utc_date
 from riskweave.functions.logistic import answer
@@ -43,7 +43,7 @@ def stream_ingest_records(spark: SparkSession, source: str, config: Config = SCR
     tables = SplitTables(workspace)
     rows = cleaning.clean(read_stream(workspace, config.tables.records), config.roles, keep=["record_id"])
     rows = stable_split(rows, ["record_id"], config.split.test_share, config.split.seed)
-    rows = cleaning.stamp(rows.withColumn(ID, F.col("record_id").cast("string")).drop("record_id"))
+    rows = cleaning.stamp(cleaning.adopt_key(rows, "record_id").drop("record_id"))
 
     def append(batch: DataFrame, label: str) -> None:
         for side, table in tables.sides.items():
@@ -67,7 +67,7 @@ def stream_score_requests(spark: SparkSession, source: str, config: Config = SCR
             batch = look_up(batch, features, key)
         answers.append(classifier.finish(batch).select("request_id", ID, classifier.version_column(), *answer()), label)
 
-    process_available(workspace, "score_requests", first_sightings(begun, ["request_id"]), append, "update")
+    process_available(workspace, "score_requests", first_sightings(begun, ignoring=[MARGIN]), append, "update")
     return answers.read()
 
 
@@ -128,7 +128,7 @@ def stream_request_monitor(spark: SparkSession, source: str, config: Config = SC
             counts = both.groupBy("request_day").agg(*(F.sum(name).alias(name) for name in counted))
         daily.replace(counts, label)
 
-    new_facts = first_sightings(facts, ["request_day", ID, "request_id"])
+    new_facts = first_sightings(facts, ignoring=["unusable", "late"])
     process_available(workspace, "request_monitor", new_facts, add, "update")
     return daily.read()
 

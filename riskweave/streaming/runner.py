@@ -41,17 +41,17 @@ def _files_per_batch(table: DataFrame) -> int:
     return max(1, min(math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH))
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass each key on once, in the batch that first has it, however late its copies come. Needs update mode.
+def first_sightings(stream: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
+    """Pass each row on once, in the batch that first has it, however late its copies come. Needs update mode.
 
-    ``dropDuplicates`` would shuffle every copy to the key's task. An aggregation merges the copies in each task first.
-    A batch's time is in the checkpoint, so a replayed batch passes the same rows.
+    Copies may differ in the number or flag columns named in ``ignoring``. ``dropDuplicates`` would shuffle all copies
+    of a row to one task, whereas an aggregation merges them inside each task first. A batch's time is kept in the
+    checkpoint, so a replayed batch passes the same rows.
     """
-    others = [name for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min("_seen_at").alias("_first_seen_at"), *(F.first(name).alias(name) for name in others))
+        .groupBy(*stream.drop(*ignoring).columns)
+        .agg(F.min("_seen_at").alias("_first_seen_at"), *(F.first(name).alias(name) for name in ignoring))
         .where(F.col("_first_seen_at") == F.current_timestamp())
         .select(*stream.columns)
     )
