@@ -82,10 +82,8 @@ class ModelRegistry:
 
     def served_version(self, name: str) -> int:
         """The version that the configured alias points at or, if there is no such alias, the highest."""
-        if self.workspace.addresses(ALIASES):
-            ours = (F.col("model_name") == name) & (F.col("alias") == self.config.models.alias)
-            if pointer := _first(self._read(ALIASES, ALIASES_SCHEMA).where(ours).orderBy(F.desc("sequence"))):
-                return pointer["model_version"]
+        if (aliased := self._aliased_version(name)) is not None:
+            return aliased
         if (highest := self.highest_version(name)) is None:
             raise NotFoundError(f"there is no model named {name}")
         return highest
@@ -116,8 +114,15 @@ class ModelRegistry:
         return {key: self._configured_model(weights) for key, weights in self._collect_weights(F.lit(True)).items()}
 
     def save(self, name: str, classifier: Classifier) -> int:
-        """Save the classifier, with its schemas and feature spec, as the model's next version, and return that."""
-        version = 1 + (self.highest_version(name) or 0)
+        """Save the classifier, with its schemas and feature spec, as the model's next version, and return that.
+
+        Saving never changes what is served. A model without an alias is served at its highest version, so that version
+        gets the alias first.
+        """
+        highest = self.highest_version(name)
+        if highest is not None and self._aliased_version(name) is None:
+            self.promote(name, highest)
+        version = 1 + (highest or 0)
         model = classifier.model
         features = (list(model.categories), list(model.slopes), classifier.spec.to_json())
         schemas = (classifier.input_schema.json(), OUTPUT_SCHEMA.json())
@@ -174,6 +179,13 @@ class ModelRegistry:
         address = run.training_table or self.workspace.address(self.config.tables.train)
         return read_address(self.workspace.spark, address).where(F.col(STAMP) <= run.data_cutoff)
 
+    def _aliased_version(self, name: str) -> int | None:
+        if not self.workspace.addresses(ALIASES):
+            return None
+        ours = (F.col("model_name") == name) & (F.col("alias") == self.config.models.alias)
+        pointer = _first(self._read(ALIASES, ALIASES_SCHEMA).where(ours).orderBy(F.desc("sequence")))
+        return pointer and pointer["model_version"]
+
     def _configured_model(self, weights: list[Weight]) -> LogisticModel:
         roles, score = self.config.roles, self.config.score.name
         numerics = (*roles.numerics, score) if any(row[0] == score for row in weights) else roles.numerics

@@ -84,6 +84,8 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     return (
         _merge_groups(rows.where(F.col(quoted(name)).isNotNull()))
         .agg(accumulated.alias("sketch"), F.count("*").alias("size"))
+        # Without a grouping key, an empty partition would hand on an empty sketch, which Spark cannot serialise.
+        .groupBy(F.lit("all"))
         .agg(leaders.alias("leaders"), F.sum("size").alias("total_rows"))
         .select(F.inline("leaders").alias(name, "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

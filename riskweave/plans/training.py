@@ -109,8 +109,6 @@ def retrain_and_promote(spark: SparkSession, source: str, config: Config = SCREE
     workspace, name = Workspace(spark, source, config), config.models.basic
     registry = ModelRegistry(workspace)
     champion = registry.load(name)
-    # Without an alias the highest version is served, so the champion is pinned before the challenger is saved.
-    registry.promote(name, champion.version)
     defence = _test_measures(workspace, champion)
     challenge = register(registry, name, _train(workspace, FeatureSpec()), config.fit)
     challenger_wins = challenge.measures["f1"] > defence["f1"]

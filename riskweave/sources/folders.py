@@ -1,5 +1,7 @@
 """Read-only questions to whichever file system a path is on: HDFS, an object store or local disk."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _open(spark, pattern)
+def literal(path: str) -> str:
+    """The path as a glob pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, sorted."""
+    file_system, location = _open(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])

@@ -7,6 +7,7 @@ reruns and replayed streaming batches harmless. A table takes one writer at a ti
 """
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from riskweave.columns import CHANGE_TYPE
 from riskweave.errors import ConfigError, NotFoundError, SchemaError
 from riskweave.functions.literals import small_table
 from riskweave.operators.changes import snapshot_changes
-from riskweave.sources.folders import exists, matching_paths
+from riskweave.sources.folders import exists, literal, matching_paths
 
 APPEND = "append"
 REPLACE = "replace"
@@ -54,7 +55,7 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/{_FOLDER_GLOB}/_SUCCESS")
+        markers = matching_paths(self.spark, self.path, f"{_FOLDER_GLOB}/_SUCCESS")
         return sorted(Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
     def current_writes(self, version: int | None = None) -> list[Write]:
@@ -92,8 +93,8 @@ class Table:
     def read_write(self, first: Write, *more: Write) -> DataFrame:
         """The rows of particular writes, with the columns of the first."""
         if first.version not in self._schemas:
-            self._schemas[first.version] = self.schema or self.spark.read.parquet(first.path).schema
-        return self.spark.read.schema(self._schemas[first.version]).parquet(first.path, *(each.path for each in more))
+            self._schemas[first.version] = self.schema or self.spark.read.parquet(literal(first.path)).schema
+        return self._scan([first.path, *(write.path for write in more)], self._schemas[first.version])
 
     def changes(self, since: int, key: str) -> DataFrame:
         """The net row changes after version ``since``, with their ``_change_type``. Version 0 is the empty table.
@@ -105,13 +106,18 @@ class Table:
         if self.writes()[0].version <= since < writes[0].version:
             return snapshot_changes(self.read(since), self.read(), key)
         schema = self.read_write(writes[0]).schema
-        added = self.spark.read.schema(schema).parquet(*(write.path for write in writes if write.version > since))
+        added = self._scan([write.path for write in writes if write.version > since], schema)
         return added.withColumn(CHANGE_TYPE, F.lit("insert"))
 
+    def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).options(**options).parquet(*map(literal, paths))
+
     def _write(self, rows: DataFrame, mode: str, label: str | None, partition_by: str | None = None) -> Write:
         if label and (done := self.labelled(label)):
             return done
-        attempts = map(Write.at, matching_paths(self.spark, f"{self.path}/{_FOLDER_GLOB}"))
+        attempts = map(Write.at, matching_paths(self.spark, self.path, _FOLDER_GLOB))
         version = 1 + max((attempt.version for attempt in attempts), default=0)
         write = Write.at(f"{self.path}/v{version:08d}-{mode}" + (f"-{label}" if label else ""))
         rows.write.parquet(write.path, partitionBy=partition_by)
@@ -133,11 +139,10 @@ class PartitionedTable(Table):
         return self._write(rows.to(self.schema), APPEND, None, self.partition_by)
 
     def read(self, version: int | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        parts, seen = [small_table(self.spark, [], self.schema)], set()
+        parts, seen = [], set()
         for write in reversed(self.current_writes(version)):
-            folders = {path.rsplit("/", 1)[-1]: path for path in matching_paths(self.spark, f"{write.path}/*=*")}
-            if fresh := [path for name, path in folders.items() if name not in seen]:
-                parts.append(reader.option("basePath", write.path).parquet(*fresh))
+            folders = {path.rsplit("/", 1)[-1]: path for path in matching_paths(self.spark, write.path, "*=*")}
+            fresh = [path for name, path in folders.items() if name not in seen]
+            parts.append(self._scan(fresh, self.schema, basePath=write.path).select(*self.schema.names))
             seen.update(folders)
         return reduce(DataFrame.unionByName, parts)
