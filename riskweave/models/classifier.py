@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from riskweave.columns import MARGIN, PREDICTION, PROBABILITY
 from riskweave.functions.logistic import answer
 from riskweave.models.feature_spec import FeatureSpec
-from riskweave.models.logistic import LogisticModel
+from riskweave.models.logistic import MODEL_INDEX, LogisticModel, margins_by_model
 from riskweave.operators.schemas import require_schema
 
 OUTPUT_SCHEMA = StructType([StructField(PROBABILITY, DoubleType()), StructField(PREDICTION, LongType())])
@@ -35,10 +35,15 @@ class Classifier:
     spec: FeatureSpec = field(default_factory=FeatureSpec)
     version: int | None = None
 
+    @property
+    def supplied_part(self) -> LogisticModel:
+        """The part of the model for the features that rows bring themselves."""
+        return self.model.without(self.spec.added)
+
     @property
     def input_schema(self) -> StructType:
         """The columns that a caller must supply: the lookup keys and the features that the spec does not add."""
-        supplied = self.model.without(self.spec.added)
+        supplied = self.supplied_part
         return input_schema([*(lookup.key for lookup in self.spec.lookups), *supplied.categories], supplied.slopes)
 
     def version_column(self) -> Column:
@@ -46,7 +51,8 @@ class Classifier:
 
     def begin(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Reduce rows to ``keep``, what the spec needs, and the ``margin`` so far. Works on streams too."""
-        return begin_together(rows, {MARGIN: self}, keep)
+        require_schema(rows, self.input_schema)
+        return self.supplied_part.with_margin(rows).select(*dict.fromkeys([*keep, *self.spec.inputs]), MARGIN)
 
     def finish(self, rows: DataFrame, name: str = MARGIN, onto: str | None = None) -> DataFrame:
         """Complete the margin ``name``, or a copy of the margin ``onto``, on rows that have the looked-up features."""
@@ -58,9 +64,10 @@ class Classifier:
 
         With ``distinct``, copies of a row count once; ``keep`` must then tell different rows apart.
         """
-        begun = self.begin(rows, keep)
-        finished = self.finish(self.spec.look_up(begun.distinct() if distinct else begun, traffic=rows))
-        return finished.select(*keep, *self.spec.added, MARGIN)
+        begun = self.begin(rows, keep).distinct() if distinct else self.begin(rows, keep)
+        if not self.spec.added:
+            return begun
+        return self.finish(self.spec.look_up(begun, traffic=rows)).select(*keep, *self.spec.added, MARGIN)
 
     def score(self, rows: DataFrame, keep: Sequence[str], distinct: bool = False) -> DataFrame:
         """Like ``with_margin``, with the probability and the prediction in place of the margin."""
@@ -68,10 +75,15 @@ class Classifier:
 
 
 def begin_together(rows: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
-    """``Classifier.begin`` for several classifiers, each with its margin under its own name."""
-    carried = list(keep)
-    for name, classifier in classifiers.items():
+    """``Classifier.begin`` for several classifiers, each with its margin under its own name.
+
+    The rows must be usable. Copies of a row count once, so ``keep`` must tell different rows apart.
+    """
+    for classifier in classifiers.values():
         require_schema(rows, classifier.input_schema)
-        rows = classifier.model.without(classifier.spec.added).with_margin(rows, name)
-        carried += classifier.spec.inputs
-    return rows.select(*dict.fromkeys(carried), *classifiers)
+    carried = dict.fromkeys([*keep, *(name for each in classifiers.values() for name in each.spec.inputs)])
+    own_margins = (
+        F.max(F.when(F.col(MODEL_INDEX) == index, F.col(MARGIN))).alias(name) for index, name in enumerate(classifiers)
+    )
+    margins = margins_by_model(rows, [classifier.supplied_part for classifier in classifiers.values()])
+    return margins.groupBy(*carried).agg(*own_margins)

@@ -149,15 +149,14 @@ def strongest_reasons(rows: DataFrame, model: LogisticModel, keep: Sequence[str]
     model is its Shapley value. The features are ranked inside the row, so nothing is shuffled.
     """
     extended, terms = model.terms(rows.where(all_finite(model.slopes)))
-    parts = extended.selectExpr(*map(quoted, keep), *(f"{term} AS _term_{name}" for name, term in terms.items()))
-    means = parts.selectExpr(*(f"coalesce(avg(_term_{name}), 0D)" for name in terms)).first()
-    effects = {name: f"(_term_{name} - {sql_number(mean)})" for name, mean in zip(terms, means, strict=True)}
-    reasons = ", ".join(
-        f"struct({ranking_sql(effect)} AS place, '{name}' AS feature, {effect} AS effect)"
-        for name, effect in effects.items()
-    )
+    means = extended.selectExpr(*(f"coalesce(avg({term}), 0D)" for term in terms.values())).first()
+    effect = f"(term - array({', '.join(map(sql_number, means))})[at])"
+    feature = f"array({', '.join(map(sql_text, terms))})[at]"
+    reasons = f"transform(_terms, (term, at) -> ({ranking_sql(effect)} AS place, {feature} AS feature, {effect} AS effect))"
+    margin = f"aggregate(_terms, {sql_number(model.intercept)}, (total, term) -> total + term)"
+    strongest = f"if({margin} > 0, slice(sort_array({reasons}), 1, {count}), NULL)"
     return (
-        parts.where(" + ".join([sql_number(model.intercept), *(f"_term_{name}" for name in terms)]) + " > 0")
-        .select(*keep, F.expr(f"posexplode(slice(sort_array(array({reasons})), 1, {count})) AS (_index, _reason)"))
+        extended.select(*keep, F.expr(f"array({', '.join(terms.values())})").alias("_terms"))
+        .select(*keep, F.posexplode(F.expr(strongest)).alias("_index", "_reason"))
         .select(*keep, (F.col("_index") + 1).alias("reason_rank"), "_reason.feature", "_reason.effect")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.csv_text import csv_fields
 from riskweave.functions.literals import constant
-from riskweave.functions.names import light_name_of, safe_name_of
+from riskweave.functions.names import light_name_of, quoted, safe_name_of
 from riskweave.functions.values import is_integer_text, is_number_text, null_if_missing
 from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize
@@ -163,9 +163,10 @@ def parse_deliveries(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFram
             *LINE_KEY,
             REJECTION,
             F.when(~accepted, F.col("line_text")).alias("line_text"),
-            *(F.expr(f"nullif(get(fields, indexes[{at}]), '')").alias(name) for at, name in enumerate(columns)),
+            *(F.expr(f"get(fields, get(indexes, {at})) AS {quoted(name)}") for at, name in enumerate(columns)),
         )
     )
     header_lines = headers.select("file_id", "header_line", file_problem, "line_text")
     rejected = parsed.select(*LINE_KEY, REJECTION, "line_text").union(header_lines).where(~accepted)
-    return parsed.where(accepted).select(*LINE_KEY, *columns), rejected
+    values = (f"nullif({name}, '') AS {name}" for name in map(quoted, columns))
+    return parsed.where(accepted).selectExpr(*LINE_KEY, *values), rejected

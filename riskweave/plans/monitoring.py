@@ -94,7 +94,7 @@ def prediction_flips(spark: SparkSession, source: str, config: Config = SCREENIN
     # A lone version is compared with itself, which gives no rows.
     old = new if previous is None else registry.load(name, previous)
     requests = usable_rows(workspace.read(config.tables.requests), config.roles)
-    begun = begin_together(requests, {"old": old, "new": new}, keep=["request_id", ID]).distinct()
+    begun = begin_together(requests, {"old": old, "new": new}, keep=["request_id", ID])
     scored = new.finish(old.finish(new.spec.look_up(begun, traffic=requests), "old"), "new")
     return scored.where(predicted_class(F.col("old")) != predicted_class(F.col("new"))).select(
         "request_id",
