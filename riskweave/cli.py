@@ -23,6 +23,7 @@ from riskweave.plans import (
     steps,
     training,
 )
+from riskweave.scratch import scratch_scope
 from riskweave.session import build_session
 from riskweave.sources.workspace import Workspace
 from riskweave.streaming import jobs as streaming
@@ -63,10 +64,11 @@ def _run(options: argparse.Namespace) -> None:
     given = {"output_dir": options.output, "csv_dir": options.csv, "tags": dict(options.tag)}
     config = load_config(options.config, **{name: value for name, value in given.items() if value})
     spark = build_session(f"riskweave {options.job}")
-    result = JOBS[options.job](spark, options.source, config)
-    if options.save_as:
-        result = Workspace(spark, options.source, config).publish(options.save_as, result)
-    result.show(options.rows, truncate=40)
+    with scratch_scope(spark):
+        result = JOBS[options.job](spark, options.source, config)
+        if options.save_as:
+            result = Workspace(spark, options.source, config).publish(options.save_as, result)
+        result.show(options.rows, truncate=40)
 
 
 def _summary(documented: object) -> str:

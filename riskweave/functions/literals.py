@@ -39,7 +39,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 
 
 def sql_text(text: str) -> str:
-    """The text as a Spark SQL constant. Awkward texts go as bytes, so no escaping rule or substitution can touch them."""
+    """The text as a Spark SQL constant. Awkward texts go as bytes, which no escaping rule or substitution touches."""
     if text.isprintable() and not set(text) & set("'\\$"):
         return f"'{text}'"
     return f"string(X'{text.encode().hex()}')"

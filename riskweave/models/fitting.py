@@ -26,19 +26,20 @@ from riskweave.errors import TrainingDataError
 from riskweave.functions.values import all_finite
 from riskweave.models import newton
 from riskweave.models.logistic import LogisticModel
-from riskweave.operators.categories import CELL, Category, category_cells
+from riskweave.operators.categories import Category, category_counts
 from riskweave.operators.encoding import FEATURE_VECTOR, Encoder, slot_column
 from riskweave.operators.schemas import require_columns
 
 log = logging.getLogger(__name__)
 
-MAX_NEWTON_WIDTH = 1_024
+MAX_NEWTON_WIDTH = 2_048
 MAX_COUNTED_CELLS = 2_000_000
 CANDIDATES_PER_WAVE = 64
 ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_TASK = 5_000
 MERGE_FAN_IN = 32
-MAX_COLLECTED_BYTES = 64 << 20
+# The most Hessians, in bytes, that one task adds up in a pass or that are collected after it.
+MAX_SUMS_BYTES = 128 << 20
 
 _PART = "_part"
 _LABEL = "_label"
@@ -125,12 +126,12 @@ def fit_candidates(rows: DataFrame, candidates: Mapping[Key, Candidate], part: C
     fits = {key: fits.get(key) or _fit_lbfgs(labelled, design) for key, design in designs.items()}
     for key, fit in fits.items():
         level = logging.INFO if fit.converged else logging.WARNING
-        log.log(level, "fit %s: %d rows, %d iterations, converged: %s", key, fit.row_count, fit.iterations, fit.converged)
+        log.log(level, "fitted %s in %d iterations, converged: %s", key, fit.iterations, fit.converged)
     return fits
 
 
 def in_waves(waiting: DataFrame) -> Iterator[list[Row]]:
-    """A table with one row per model to fit, in portions whose Hessians fit in memory together."""
+    """A table with one row per model to fit, fetched in portions of bounded size."""
     rows = waiting.toLocalIterator()
     while wave := list(islice(rows, CANDIDATES_PER_WAVE)):
         yield wave
@@ -157,14 +158,13 @@ def _combined_roles(all_roles: Sequence[Roles]) -> Roles:
 def _count_cells(labelled: DataFrame, roles: Roles) -> list[Row]:
     """Rows per part and category. The label and the rows' usability are counted as two more features, in one pass."""
     checked = labelled.withColumn(_USABLE, all_finite(roles.numerics))
-    counts = category_cells(checked, [*roles.categoricals, _LABEL, _USABLE], [_PART]).groupBy(_PART, *CELL).count()
-    cells = counts.take(MAX_COUNTED_CELLS + 1)
+    cells = category_counts(checked, [*roles.categoricals, _LABEL, _USABLE], by=[_PART]).take(MAX_COUNTED_CELLS + 1)
     if len(cells) > MAX_COUNTED_CELLS:
         raise TrainingDataError(f"more than {MAX_COUNTED_CELLS} categories: is a key or free text among the features?")
     if any(cell.feature == _USABLE and cell.category == "false" for cell in cells):
         finite = labelled.agg(*(F.bool_and(all_finite([name])).alias(name) for name in roles.numerics)).first()
         offenders = [name for name in roles.numerics if not finite[name]]
-        raise TrainingDataError(f"nothing is imputed, but there are null or non-finite values in {', '.join(offenders)}")
+        raise TrainingDataError(f"nothing is imputed, but there are non-finite values in {', '.join(offenders)}")
     return cells
 
 
@@ -193,7 +193,7 @@ def _fit_newton(labelled: DataFrame, roles: Roles, designs: Sequence[_Design]) -
     # The cache keeps its lineage, so blocks on a lost executor are simply packed again.
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        while trials := {index: search.trial for index, search in enumerate(searches) if not search.done}:
+        while trials := _next_trials(searches):
             for index, sums in _sum_over_blocks(blocks, tasks, problems, trials).items():
                 searches[index].advance(sums)
     finally:
@@ -204,6 +204,18 @@ def _fit_newton(labelled: DataFrame, roles: Roles, designs: Sequence[_Design]) -
     ]
 
 
+def _next_trials(searches: Sequence[newton.Search]) -> dict[int, np.ndarray]:
+    """The trial weights of as many unfinished searches as fit in one pass, and of at least one."""
+    trials = {index: search.trial for index, search in enumerate(searches) if not search.done}
+    while len(trials) > 1 and _sums_bytes(trials) > MAX_SUMS_BYTES:
+        trials.popitem()
+    return trials
+
+
+def _sums_bytes(trials: Mapping[int, np.ndarray]) -> int:
+    return sum(weights.nbytes * (len(weights) + 2) for weights in trials.values())
+
+
 def _problem(design: _Design, shared: Encoder) -> newton.Problem:
     own_slots = np.zeros(shared.indicator_count, np.int64)
     for name, slots in design.encoder.slots.items():
@@ -218,13 +230,15 @@ def _problem(design: _Design, shared: Encoder) -> newton.Problem:
 def _packed_blocks(labelled: DataFrame, encoder: Encoder, row_count: int) -> tuple[DataFrame, int]:
     """The encoded rows as NumPy blocks, and the most partitions that they are in."""
     roles = encoder.roles
-    encoded = encoder.with_slots(labelled).select(_PART, _LABEL, *map(slot_column, roles.categoricals), *roles.numerics)
+    # Two arrays cross into Arrow several times faster than a column for each feature.
+    slots, numerics = F.array(*map(slot_column, roles.categoricals)), F.array(*roles.numerics)
+    arrays = (slots.cast("array<int>").alias("slots"), numerics.cast("array<double>").alias("numerics"))
+    encoded = encoder.with_slots(labelled).select(_PART, _LABEL, *arrays)
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(row_count / ROWS_PER_TASK), min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK)))
     # A small input may be a single file, and is cheap to spread. A large one already has partitions enough.
     spread = encoded.repartition(tasks) if tasks <= cores else encoded.coalesce(tasks)
-    pack = partial(newton.pack_blocks, categoricals=len(roles.categoricals))
-    return spread.mapInArrow(pack, newton.BLOCK_SCHEMA), tasks
+    return spread.mapInArrow(newton.pack_blocks, newton.BLOCK_SCHEMA), tasks
 
 
 def _sum_over_blocks(
@@ -232,8 +246,7 @@ def _sum_over_blocks(
 ) -> dict[int, np.ndarray]:
     """One pass over the data. The tasks' sums are merged in a tree until they are small enough to collect."""
     sums = blocks.mapInArrow(partial(newton.sum_blocks, problems=problems, trials=trials), newton.SUMS_SCHEMA)
-    bytes_per_task = sum(weights.nbytes * (len(weights) + 2) for weights in trials.values())
-    while tasks > 1 and tasks * bytes_per_task > MAX_COLLECTED_BYTES:
+    while tasks > 1 and tasks * _sums_bytes(trials) > MAX_SUMS_BYTES:
         tasks = math.ceil(tasks / MERGE_FAN_IN)
         sums = (
             sums.withColumn("_branch", F.spark_partition_id() % tasks)

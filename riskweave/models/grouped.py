@@ -12,7 +12,7 @@ from riskweave.config import FitSettings, Roles
 from riskweave.functions.literals import small_table
 from riskweave.models import newton
 from riskweave.models.fitting import MAX_NEWTON_WIDTH, Candidate, fit_candidates, in_waves, search_options
-from riskweave.operators.categories import CELL, category_cells, translate_categories
+from riskweave.operators.categories import per_category, translate_categories
 from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize
 
@@ -40,12 +40,11 @@ def fit_per_group(rows: DataFrame, by: str, roles: Roles, settings: FitSettings)
 
 def _large_groups(grouped: DataFrame, by: str, roles: Roles) -> DataFrame:
     """The groups with too many rows or categories for one task. ``by`` has one cell per group: the whole group."""
+    sizes = (F.count("*").alias("train_rows"), F.count_if(F.col(roles.target) == 1).alias("positives"))
     return (
-        category_cells(grouped, [by, *roles.categoricals], keep=["_group", roles.target])
-        .groupBy("_group", *CELL)
-        .agg(F.count("*").alias("train_rows"), F.count_if(F.col(roles.target) == 1).alias("positives"))
+        per_category(grouped, [by, *roles.categoricals], *sizes, by=["_group"])
         .groupBy("_group")
-        .agg(F.max("train_rows").alias("train_rows"), F.max("positives").alias("positives"), F.count("*").alias("_cells"))
+        .agg(*(F.max(name).alias(name) for name in ("train_rows", "positives")), F.count("*").alias("_cells"))
         .where((F.col("train_rows") > MAX_TASK_ROWS) | (F.col("_cells") > MAX_NEWTON_WIDTH))
         .drop("_cells")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskweave.columns import INTERCEPT, MARGIN
 from riskweave.config import Roles
-from riskweave.functions.literals import constant, small_table, sql_number
+from riskweave.functions.literals import constant, small_table, sql_number, sql_text
 from riskweave.functions.logistic import ranking_sql
 from riskweave.functions.names import quoted
 from riskweave.functions.values import all_finite
@@ -129,7 +129,7 @@ def margins_by_model(rows: DataFrame, models: Sequence[LogisticModel], chosen: C
 
 
 def lowest_coefficients(weights: DataFrame, roles: Roles, count: int = 80) -> DataFrame:
-    """The ``count`` lowest of a model's feature weights by signed value, with ``ordinal`` and encoded ``column_name``."""
+    """A model's ``count`` lowest feature weights by signed value, with ``ordinal`` and encoded ``column_name``."""
     name = encoded_name(F.col("feature"), F.col("category"), roles.categoricals)
     return (
         weights.where(F.col("feature").isin(*roles.features))
@@ -152,7 +152,8 @@ def strongest_reasons(rows: DataFrame, model: LogisticModel, keep: Sequence[str]
     means = extended.selectExpr(*(f"coalesce(avg({term}), 0D)" for term in terms.values())).first()
     effect = f"(term - array({', '.join(map(sql_number, means))})[at])"
     feature = f"array({', '.join(map(sql_text, terms))})[at]"
-    reasons = f"transform(_terms, (term, at) -> ({ranking_sql(effect)} AS place, {feature} AS feature, {effect} AS effect))"
+    reason = f"struct({ranking_sql(effect)} AS place, {feature} AS feature, {effect} AS effect)"
+    reasons = f"transform(_terms, (term, at) -> {reason})"
     margin = f"aggregate(_terms, {sql_number(model.intercept)}, (total, term) -> total + term)"
     strongest = f"if({margin} > 0, slice(sort_array({reasons}), 1, {count}), NULL)"
     return (

@@ -74,7 +74,7 @@ def loss_sums(block: Block, weights: np.ndarray) -> np.ndarray:
 
 
 class Search:
-    """Newton steps, halved until they lower the objective. Call ``advance`` with the sums at ``trial`` until ``done``."""
+    """Newton steps, halved until they lower the objective. Give ``advance`` the sums at ``trial`` until ``done``."""
 
     def __init__(self, width: int, positive_share: float, c: float, max_iter: int, tol: float, fit_intercept: bool):
         self.c, self.max_iter, self.tol = c, max_iter, tol
@@ -113,16 +113,11 @@ class Search:
         return step, float(-gradient @ step / 2)
 
 
-def _matrix(columns: Iterable[pa.Array], dtype: type, rows: int) -> np.ndarray:
-    return np.array([column.to_numpy() for column in columns], dtype=dtype).reshape(-1, rows)
-
-
-def pack_blocks(batches: Iterable[pa.RecordBatch], categoricals: int) -> Iterator[pa.RecordBatch]:
-    """Pack rows of (part, label, slots..., numerics...) into one BLOCK_SCHEMA row for each batch and part."""
+def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows of (part, label, array of slots, array of numerics) into one BLOCK_SCHEMA row per batch and part."""
     for batch in batches:
-        parts, labels = _matrix(batch.columns[:2], np.int32, len(batch))
-        slots = _matrix(batch.columns[2 : 2 + categoricals], np.int32, len(batch))
-        numerics = _matrix(batch.columns[2 + categoricals :], np.float64, len(batch))
+        parts, labels = (column.to_numpy() for column in batch.columns[:2])
+        slots, numerics = (column.flatten().to_numpy().reshape(len(batch), -1).T for column in batch.columns[2:])
         for part in np.unique(parts):
             own = parts == part
             packed = {"slots": slots[:, own], "numerics": numerics[:, own], "labels": labels[own].astype(np.int8)}
@@ -174,12 +169,12 @@ def fit_small_group(rows: pa.Table, categoricals: int, options: Mapping, schema:
             encoded = rows[name].combine_chunks().dictionary_encode(null_encoding="encode")
             slots[column] = encoded.indices.to_numpy() + len(names)
             names += [(name, category) for category in encoded.dictionary.to_pylist()]
-        numerics = rows.select(rows.column_names[2 + categoricals :])
-        search = Search(len(names) + numerics.num_columns, labels.mean(), **options)
+        numerics = {name: rows[name].to_numpy() for name in rows.column_names[2 + categoricals :]}
+        search = Search(len(names) + len(numerics), labels.mean(), **options)
         if options["fit_intercept"]:
-            numerics = numerics.append_column("intercept", [np.ones(len(rows))])
-        names += [(name, None) for name in numerics.column_names]
-        block = Block(slots, _matrix(numerics.columns, np.float64, len(rows)), labels)
+            numerics["intercept"] = np.ones(len(rows))
+        names += [(name, None) for name in numerics]
+        block = Block(slots, np.array(list(numerics.values()), np.float64).reshape(-1, len(rows)), labels)
         while not search.done:
             search.advance(loss_sums(block, search.trial))
         result |= {"objective": search.objective, "iterations": search.iterations, "converged": search.converged}

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import small_table, sql_number, sql_text
+from riskweave.functions.literals import constant, small_table, sql_number, sql_text
 from riskweave.functions.names import quoted
 
 CELL = ("feature", "category")
@@ -15,18 +15,24 @@ INLINE_CATEGORIES = 256
 Category = str | None
 
 
-def category_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each input row and named column: the columns in ``keep``, ``feature`` and ``category``.
+def per_category(rows: DataFrame, names: Sequence[str], *figures: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The aggregates ``figures`` for each ``category`` of each named ``feature``, within each group of ``by``.
 
-    Grouping these cells covers all columns in one scan, and only each task's partial counts are shuffled.
+    One scan covers all columns, and only each task's partial figures are shuffled.
     """
-    as_text = (f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" for name in names)
-    return rows.selectExpr(*map(quoted, keep), *as_text).unpivot(list(keep), list(map(quoted, names)), *CELL)
+    values = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in names)})").cast("array<string>")
+    return (
+        rows.select("*", F.posexplode(values).alias("_feature", "_category"))
+        .groupBy(*by, "_feature", "_category")
+        .agg(*figures)
+        .withColumn("_feature", constant(list(names), "array<string>")[F.col("_feature")])
+        .withColumnsRenamed({"_feature": "feature", "_category": "category"})
+    )
 
 
 def category_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of every category of the named columns, within each group of ``by``."""
-    return category_cells(rows, names, by).groupBy(*by, *CELL).agg(F.count("*").alias("row_count"))
+    return per_category(rows, names, F.count("*").alias("row_count"), by=by)
 
 
 def join_cells(left: DataFrame, right: DataFrame, how: str) -> DataFrame:

@@ -121,7 +121,8 @@ def lookup_as_of(
     it. Unlike a range join, this never pairs a busy key's probes with all of its updates.
     """
     states = base_states(base, key, values).unionByName(update_states(updates, key, values).distinct())
-    marks = states.select(key, F.col("changed_at").alias(at), "update_id", F.struct("update_id", *values).alias("_state"))
+    state = F.struct("update_id", *values)
+    marks = states.select(key, F.col("changed_at").alias(at), "update_id", state.alias("_state"))
     timeline = materialize(probes.unionByName(marks, allowMissingColumns=True))
     # States have a null probe id, so at the same instant they come before the probes.
     found = with_previous(timeline, [at, probe_id, "update_id"], "_found", F.col("_state"), within=[key])

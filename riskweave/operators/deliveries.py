@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.barriers import computed_once
 from riskweave.functions.csv_text import csv_fields
 from riskweave.functions.literals import constant
 from riskweave.functions.names import light_name_of, quoted, safe_name_of
@@ -65,11 +66,10 @@ def cut_lines(lines: DataFrame, headers: DataFrame, *layout: Column) -> DataFram
         .when(surplus > 0, "long")
         .otherwise("good")
     )
-    # Generating the fields, rather than projecting them, keeps later filters from cutting each line again.
     return (
         summary_join(lines, files, "file_id")
         .where(F.col("line_no") > F.col("header_line"))
-        .select("*", F.explode(F.array(csv_fields(F.col("line_text")))).alias("fields"))
+        .withColumn("fields", computed_once(csv_fields(F.col("line_text"))))
         .withColumn("kind", kind)
     )
 

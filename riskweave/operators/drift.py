@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.config import Roles
-from riskweave.functions.values import finite_or_null
 from riskweave.operators.categories import CELL, category_counts, join_cells
 from riskweave.operators.joins import summary_join
 from riskweave.operators.ordered import running_totals
+from riskweave.operators.profiling import number_cells
 from riskweave.scratch import materialize
 
 
@@ -20,68 +19,63 @@ def unseen_values(rows: DataFrame, names: Sequence[str], known: DataFrame) -> Da
     return join_cells(counts, known.select(*CELL), "anti").withColumn("share", F.col("row_count") / all_rows)
 
 
-def distribution_distances(rows: DataFrame, baseline: DataFrame, roles: Roles, period: str) -> DataFrame:
-    """For each value of the non-null column ``period`` and each feature: its ``row_count`` and ``distance``.
+def category_distances(rows: DataFrame, baseline: DataFrame, names: Sequence[str], period: str) -> DataFrame:
+    """For each value of the non-null column ``period`` and each categorical: its ``row_count`` and ``distance``.
 
-    The distance is the total variation for a categorical and the Kolmogorov-Smirnov statistic of the finite values
-    for a numeric; it is null if a side has no values. Both need the baseline only at the values that the period has,
-    so the baseline is never repeated for every period.
+    The distance is half the summed absolute differences between the period's and the baseline's shares. That equals
+    the summed excess of the period's shares, so the baseline is needed only at the values that the period has.
     """
-    no_period = F.lit(None).cast(rows.schema[period].dataType)
-    counts = materialize(
-        _value_cells(rows, roles, period)
-        .unionByName(_value_cells(baseline.withColumn(period, no_period), roles, period))
-        .groupBy(period, *CELL, "number")
-        .count()
-        .withColumn("_series", F.struct(period, "feature"))
-    )
-    is_categorical = F.col("feature").isin(*roles.categoricals)
-    has_value = is_categorical | F.col("number").isNotNull()
-    sizes = counts.groupBy("_series").agg(F.sum(F.when(has_value, F.col("count"))).alias("_size"))
-    shares = summary_join(counts.where(has_value), sizes, "_series").select(
-        period, *CELL, "number", (F.col("count") / F.col("_size")).alias("share")
-    )
-    distances = _total_variation(shares.where(is_categorical), period).unionByName(
-        _largest_cumulative_gap(shares.where(~is_categorical), period)
-    )
-    # This has at most one row per feature.
-    comparable = shares.where(F.col(period).isNull()).select("feature").distinct()
-    return (
-        counts.where(F.col(period).isNotNull())
-        .groupBy(period, "feature")
-        .agg(F.sum("count").alias("row_count"))
-        .join(distances.join(F.broadcast(comparable), "feature", "semi"), [period, "feature"], "left")
-    )
-
-
-def _value_cells(rows: DataFrame, roles: Roles, period: str) -> DataFrame:
-    """One row per input row and feature, with the value in ``category`` or, if finite, in ``number``."""
-    cells = [f"'{name}', string(`{name}`), double(NULL)" for name in roles.categoricals]
-    cells += [f"'{name}', string(NULL), double(`{name}`)" for name in roles.numerics]
-    stacked = rows.select(period, F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, category, number)"))
-    return stacked.withColumn("number", finite_or_null("number"))
+    counts = materialize(category_counts(_with_baseline(rows, baseline, names, period), names, by=[period]))
+    shares = _as_shares(counts, period)
+    expected = shares.where(F.col(period).isNull()).select(*CELL, F.col("share").alias("base_share"))
+    compared = join_cells(shares.where(F.col(period).isNotNull()), expected, "left")
+    excess = F.greatest(F.col("share") - F.coalesce("base_share", F.lit(0.0)), F.lit(0.0))
+    return _report(counts, shares, compared, F.sum(excess), period)
 
 
-def _total_variation(shares: DataFrame, period: str) -> DataFrame:
-    """Half the summed absolute differences of two sets of shares equals the summed excess of either."""
-    baseline = shares.where(F.col(period).isNull()).select(*CELL, F.col("share").alias("base_share"))
-    excess = F.greatest(F.col("share") - F.coalesce("base_share", F.lit(0.0)), F.lit(0.0))
-    compared = join_cells(shares.where(F.col(period).isNotNull()), baseline, "left")
-    return compared.groupBy(period, "feature").agg(F.least(F.sum(excess), F.lit(1.0)).alias("distance"))
+def number_distances(rows: DataFrame, baseline: DataFrame, names: Sequence[str], period: str) -> DataFrame:
+    """For each value of the non-null column ``period`` and each numeric: its ``row_count`` and ``distance``.
 
+    The distance is the widest gap between the period's and the baseline's cumulative shares of finite values (the
+    Kolmogorov-Smirnov statistic). It lies at, or just below, a value that the period has, so the baseline is summed
+    once rather than once per period.
+    """
+    cells = number_cells(_with_baseline(rows, baseline, names, period), names, keep=[period])
+    by_value = cells.groupBy(period, F.col("column_name").alias("feature"), "value")
+    counts = materialize(by_value.agg(F.count("*").alias("row_count")))
+    shares = _as_shares(counts.where(F.col("value").isNotNull()), period)
 
-def _largest_cumulative_gap(shares: DataFrame, period: str) -> DataFrame:
-    """The gap between two cumulative shares is widest at, or just below, a value that the period has."""
     base_share = F.sum(F.when(F.col(period).isNull(), F.col("share")).otherwise(0.0))
-    steps = materialize(shares.groupBy("feature", "number").agg(base_share.alias("base_share")))
-    baseline = running_totals(steps, ["number"], {"base_through": F.col("base_share")}, within=["feature"])
-    periods = running_totals(
-        shares.where(F.col(period).isNotNull()), ["number"], {"through": F.col("share")}, within=[period, "feature"]
-    )
+    steps = materialize(shares.groupBy("feature", "value").agg(base_share.alias("base_share")))
+    expected = running_totals(steps, ["value"], {"base_through": F.col("base_share")}, within=["feature"])
+    observed = shares.where(F.col(period).isNotNull())
+    observed = running_totals(observed, ["value"], {"through": F.col("share")}, within=[period, "feature"])
     gap_at = F.col("through") - F.col("base_through")
     gap_below = gap_at - (F.col("share") - F.col("base_share"))
+    widest = F.max(F.greatest(F.abs(gap_at), F.abs(gap_below)))
+    return _report(counts, shares, observed.join(expected, ["feature", "value"]), widest, period)
+
+
+def _with_baseline(rows: DataFrame, baseline: DataFrame, names: Sequence[str], period: str) -> DataFrame:
+    """Both sides in one table, the baseline having a null period."""
+    return rows.select(period, *names).unionByName(baseline.select(*names), allowMissingColumns=True)
+
+
+def _as_shares(counts: DataFrame, period: str) -> DataFrame:
+    """Add each value's ``share`` of its period's and feature's rows."""
+    series = counts.withColumn("_series", F.struct(period, "feature"))
+    sizes = series.groupBy("_series").agg(F.sum("row_count").alias("_size"))
+    return summary_join(series, sizes, "_series").select(*counts.columns, F.expr("row_count / _size AS share"))
+
+
+def _report(counts: DataFrame, shares: DataFrame, compared: DataFrame, distance: Column, period: str) -> DataFrame:
+    """Every period and feature, with a null distance where either side has no values."""
+    # This has at most one row per feature.
+    in_baseline = F.broadcast(shares.where(F.col(period).isNull()).select("feature").distinct())
+    distances = compared.groupBy(period, "feature").agg(F.least(distance, F.lit(1.0)).alias("distance"))
     return (
-        periods.join(baseline, ["feature", "number"])
+        counts.where(F.col(period).isNotNull())
         .groupBy(period, "feature")
-        .agg(F.least(F.max(F.greatest(F.abs(gap_at), F.abs(gap_below))), F.lit(1.0)).alias("distance"))
+        .agg(F.sum("row_count").alias("row_count"))
+        .join(distances.join(in_baseline, "feature", "semi"), [period, "feature"], "left")
     )

@@ -43,7 +43,7 @@ def vocabulary(rows: DataFrame, categoricals: Sequence[str]) -> DataFrame:
 
 
 def encoded_name(feature: Column, category: Column, categoricals: Sequence[str]) -> Column:
-    """The name of an encoded column: ``cat__<feature>_<category>`` with null as ``nan``, or ``remainder__<feature>``."""
+    """An encoded column's name: ``cat__<feature>_<category>`` with null as ``nan``, or ``remainder__<feature>``."""
     indicator = F.concat(F.lit("cat__"), feature, F.lit("_"), F.coalesce(category, F.lit("nan")))
     return F.when(feature.isin(*categoricals), indicator).otherwise(F.concat(F.lit("remainder__"), feature))
 
@@ -122,7 +122,7 @@ class Encoder:
         )
 
     def named_cells(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per input row and feature, with the encoded ``column_name`` and ``cell_value``. Unseen values give none."""
+        """One row per input row and feature, with its ``column_name`` and ``cell_value``. Unseen values give none."""
         cells = [
             f"'{name}', string(`{name}`), if({slot_column(name)} IS NULL, NULL, 1D)" for name in self.roles.categoricals
         ]

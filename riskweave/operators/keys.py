@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.errors import KeyViolationError
+from riskweave.operators.joins import summary_join
 
 CONFLICTING = "conflicting"
 
@@ -42,9 +43,9 @@ def drop_conflicts(table: DataFrame, key: str) -> DataFrame:
 
 def conflicting_rows(table: DataFrame, key: str) -> DataFrame:
     """Every variant of every conflicting key, with the number of rows that have it."""
-    conflicts = resolve_keys(table, key).where(CONFLICTING).select(key)
-    variants = table.groupBy(*table.columns).agg(F.count("*").alias("row_count"))
-    return variants.join(conflicts, key, "semi")
+    conflicts = resolve_keys(table, key).where(CONFLICTING).select(key, CONFLICTING)
+    disputed = summary_join(table, conflicts, key).where(CONFLICTING)
+    return disputed.groupBy(*table.columns).agg(F.count("*").alias("row_count"))
 
 
 def key_violations(table: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskweave.columns import MARGIN
 from riskweave.functions.literals import small_table
 from riskweave.functions.logistic import log_loss, probability, ranking_sql
-from riskweave.operators.categories import CELL, category_cells
+from riskweave.operators.categories import per_category
 from riskweave.operators.ordered import running_totals
 from riskweave.scratch import materialize
 
@@ -28,6 +28,10 @@ def confusion_counts(actual: Column, predicted: Column, weight: Column | int = 1
     ]
 
 
+def _margin_counts(label: str) -> list[Column]:
+    return confusion_counts(F.col(label) == 1, F.col(MARGIN) > 0)
+
+
 def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
@@ -47,7 +51,7 @@ def with_measures(counts: DataFrame) -> DataFrame:
 
 def confusion(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The confusion counts of each group, or of all rows. Works on streams too."""
-    return scored.groupBy(*by).agg(*confusion_counts(F.col(label) == 1, F.col(MARGIN) > 0))
+    return scored.groupBy(*by).agg(*_margin_counts(label))
 
 
 def binary_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +61,7 @@ def binary_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> Dat
 
 def segment_metrics(scored: DataFrame, label: str, categoricals: Sequence[str]) -> DataFrame:
     """``binary_metrics`` for every category of every named column."""
-    return binary_metrics(category_cells(scored, categoricals, keep=[label, MARGIN]), label, by=CELL)
+    return with_measures(per_category(scored, categoricals, *_margin_counts(label)))
 
 
 def class_report(scored: DataFrame, label: str) -> DataFrame:

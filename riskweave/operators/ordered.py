@@ -17,8 +17,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from riskweave.functions.barriers import computed_once
 from riskweave.functions.literals import EXACT_JSON, constant
 
 MIN_SLICE_ROWS = 10_000
@@ -94,10 +95,9 @@ def _accumulate(
     folds: Mapping[str, _Fold],
     direction: Callable[[str], Column] = F.asc,
 ) -> DataFrame:
-    group = F.struct(*within) if within else F.lit(0)
-    keyed = rows.withColumn(_KEY, F.struct(group.alias("group"), F.struct(*order).alias("order")))
-    cuts = _choose_cuts(keyed.select(_KEY))
-    sliced = _with_slices(keyed, cuts)
+    keyed = rows.withColumn(_KEY, F.struct(*within, *order))
+    cuts = _choose_cuts(keyed.select(_KEY), within)
+    sliced = _with_slices(keyed, cuts, within)
 
     in_slice = Window.partitionBy(*within, _SLICE).orderBy(*map(direction, order))
     results = {
@@ -126,7 +126,7 @@ def _accumulate(
     )
 
 
-def _choose_cuts(keys: DataFrame) -> list[dict[str, Any]]:
+def _choose_cuts(keys: DataFrame, within: Sequence[str]) -> list[dict[str, Any]]:
     """Evenly spaced sort keys inside the groups that span more than one slice."""
     row_count = keys.count()
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -136,17 +136,20 @@ def _choose_cuts(keys: DataFrame) -> list[dict[str, Any]]:
     sample = keys.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
     spaced = F.filter(F.sort_array(F.collect_list(_KEY)), lambda _, index: index % SAMPLES_PER_SLICE == 0)
     picked = json.loads(sample.agg(F.to_json(spaced, EXACT_JSON)).first()[0])
-    return [key for before, key in pairwise(picked) if key["group"] == before["group"]]
-
-
-def _with_slices(keyed: DataFrame, cuts: list[dict[str, Any]]) -> DataFrame:
-    """Add each row's slice, found by binary search among the cuts, and its group if that group is cut."""
-    key = F.col(_KEY)
-    bounds = F.sort_array(constant(cuts, ArrayType(keyed.schema[_KEY].dataType)))
-    strides = constant([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
-    cuts_below = F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(bounds, at + stride - 1) < key, at + stride).otherwise(at)
-    )
-    groups = bounds.getField("group")
-    is_cut = (F.get(groups, F.col(_SLICE) - 1) == key["group"]) | (F.get(groups, F.col(_SLICE)) == key["group"])
-    return keyed.withColumn(_SLICE, cuts_below).withColumn(_CUT_GROUP, F.when(is_cut, key["group"]))
+    return [key for before, key in pairwise(picked) if all(key.get(name) == before.get(name) for name in within)]
+
+
+def _with_slices(keyed: DataFrame, cuts: list[dict[str, Any]], within: Sequence[str]) -> DataFrame:
+    """Add each row's slice, which is the number of cuts below its key, and its group if that group is cut."""
+    key_type, at = keyed.schema[_KEY].dataType, F.col(_SLICE)
+    # A binary search, unrolled so that it stays in generated code: each step finds one more bit of the answer.
+    searched = keyed.withColumn(_SLICE, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        middles = constant(cuts[stride - 1 :: 2 * stride], ArrayType(key_type))
+        searched = searched.withColumn(_SLICE, 2 * at + F.when(F.get(middles, at) < F.col(_KEY), 1).otherwise(0))
+    sliced = searched.withColumn(_SLICE, computed_once(at))
+    if not within:
+        return sliced.withColumn(_CUT_GROUP, at >= 0)
+
+    group, groups = F.struct(*within), constant(cuts, ArrayType(StructType([key_type[name] for name in within])))
+    return sliced.withColumn(_CUT_GROUP, F.when((F.get(groups, at - 1) == group) | (F.get(groups, at) == group), group))

@@ -10,7 +10,7 @@ from riskweave.config import Roles
 from riskweave.functions.literals import small_table
 from riskweave.functions.names import quoted
 from riskweave.functions.values import finite_or_null, is_number_text
-from riskweave.operators.categories import CELL, category_cells, category_counts
+from riskweave.operators.categories import category_counts, per_category
 from riskweave.operators.ordered import running_totals
 from riskweave.operators.sides import both_sides
 from riskweave.scratch import materialize
@@ -105,10 +105,9 @@ def lost_texts(rows: DataFrame, roles: Roles, key: str) -> DataFrame:
     """
     text = F.col("category")
     stray_label = text.isNull() | ~text.isin(roles.positive, roles.negative)
+    figures = (F.count("*").alias("row_count"), F.min(key).alias(f"first_{key}"))
     return (
-        category_cells(rows, [*roles.numerics, roles.target], keep=[key])
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("row_count"), F.min(key).alias(f"first_{key}"))
+        per_category(rows, [*roles.numerics, roles.target], *figures)
         .where(F.when(F.col("feature") == roles.target, stray_label).otherwise(~is_number_text(text)))
         .withColumnsRenamed({"feature": "column_name", "category": "raw_text"})
     )
@@ -120,12 +119,7 @@ def label_rates(train: DataFrame, test: DataFrame, roles: Roles) -> DataFrame:
     positive = (F.col(roles.target) == 1).cast("double")
     on_side = {side: F.when(F.col(SPLIT) == side, positive) for side in (TRAIN, TEST)}
     rows = both_sides(train.select(*columns), test.select(*columns))
-    return (
-        category_cells(rows, roles.categoricals, keep=[SPLIT, roles.target])
-        .groupBy(*CELL)
-        .agg(
-            *(F.count(label).alias(f"{side}_rows") for side, label in on_side.items()),
-            *(F.avg(label).alias(f"{side}_rate") for side, label in on_side.items()),
-        )
-        .withColumn("lift", F.try_divide("train_rate", train.agg(F.avg(positive)).scalar()))
-    )
+    sizes = (F.count(label).alias(f"{side}_rows") for side, label in on_side.items())
+    rates = (F.avg(label).alias(f"{side}_rate") for side, label in on_side.items())
+    lift = F.try_divide("train_rate", train.agg(F.avg(positive)).scalar())
+    return per_category(rows, roles.categoricals, *sizes, *rates).withColumn("lift", lift)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from riskweave.functions.literals import sql_text
 from riskweave.functions.names import quoted
 from riskweave.operators.profiling import QUARTILES, covering_columns, number_cells
 
@@ -62,15 +63,16 @@ def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
     """
     partials, figures = [], []
     for index, name in enumerate(rows.columns):
-        value = F.col(quoted(name))
-        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_LOG_SIZE)
-        partials += [F.count(value).alias(f"count_{index}"), sketch.alias(f"sketch_{index}")]
-        estimate = F.theta_sketch_estimate(F.theta_union_agg(f"sketch_{index}", DISTINCT_LOG_SIZE))
-        present = F.coalesce(F.sum(f"count_{index}"), F.lit(0))
-        figures.append(
-            F.struct(F.lit(name).alias("column_name"), present.alias("value_count"), estimate.alias("distinct_estimate"))
-        )
-    return _merge_groups(rows).agg(*partials).agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        partials.append(f"count({quoted(name)}) AS count_{index}")
+        partials.append(f"theta_sketch_agg({hashed}, {DISTINCT_LOG_SIZE}) AS sketch_{index}")
+        estimate = f"theta_sketch_estimate(theta_union_agg(sketch_{index}, {DISTINCT_LOG_SIZE}))"
+        figures.append(f"struct({sql_text(name)}, coalesce(sum(count_{index}), 0), {estimate})")
+    return (
+        _merge_groups(rows)
+        .agg(*map(F.expr, partials))
+        .selectExpr(f"inline(array({', '.join(figures)})) AS (column_name, value_count, distinct_estimate)")
+    )
 
 
 def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:

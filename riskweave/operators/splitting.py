@@ -86,5 +86,6 @@ def sample_exactly(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame
     The draw reads only the unique column ``key``. The chosen keys then reach the scan as a filter, so wide rows are
     read from just the row groups that hold them.
     """
-    drawn = rows.select(key).orderBy(uniform_draw([key], seed), key).limit(size).collect()
+    # With the split's own draws, the sample would consist of held-out rows.
+    drawn = rows.select(key).orderBy(uniform_draw([key], seed + 1), key).limit(size).collect()
     return rows.where(F.col(key).isin([row[0] for row in drawn]))

@@ -20,7 +20,7 @@ WITH cut AS MATERIALIZED (
     FROM cut WHERE is_header
 ), files AS (
     SELECT *, len(list_distinct(names)) < len(names) AS name_collision,
-           list_sort([role FOR role IN [{each("'$'", ROLE_COLUMNS)}] IF NOT list_contains(names, role)]) AS missing_columns
+           [role FOR role IN [{each("'$'", sorted(ROLE_COLUMNS))}] IF NOT list_contains(names, role)] AS missing_columns
     FROM named
 ), header_fields AS (
     SELECT file_id, generate_subscripts(names, 1)::INT AS ordinal, unnest(headers) AS header_text,
@@ -46,7 +46,8 @@ GROUP BY ALL"""
 
 CSV_INFER_SCHEMA = f"""{CUT_LINES}, present AS (
     SELECT * FROM (
-        SELECT file_id, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS field FROM lines WHERE kind = 'good'
+        SELECT file_id, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS field
+        FROM lines WHERE kind = 'good'
     ) WHERE field <> ''
 ), typed AS (
     SELECT file_id, h.ordinal, column_name, count(field) AS present,

@@ -26,7 +26,8 @@ WHERE if(feature = 'diagnosis', coalesce(category, '') NOT IN ('Yes', 'No'), NOT
 GROUP BY ALL"""
 
 DIAGNOSIS_RATE_BY_CATEGORY = f"""
-SELECT feature, category, count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
+SELECT feature, category,
+       count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
        avg(diagnosis) FILTER (split = 'train') AS train_rate, avg(diagnosis) FILTER (split = 'test') AS test_rate,
        avg(diagnosis) FILTER (split = 'train') / (SELECT nullif(avg(diagnosis), 0) FROM train_set) AS lift
 FROM {cells(BOTH_SETS, CATEGORICALS, "split, diagnosis")} GROUP BY feature, category"""

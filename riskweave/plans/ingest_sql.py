@@ -14,7 +14,8 @@ from riskweave.plans.terms_sql import (
     stacked,
 )
 
-PREPROCESS_RECORDS = f"SELECT {CLEANED}, (row_number() OVER (ORDER BY record_id) - 1)::VARCHAR AS id FROM intake_records"
+PREPROCESS_RECORDS = f"""
+SELECT {CLEANED}, (row_number() OVER (ORDER BY record_id) - 1)::VARCHAR AS id FROM intake_records"""
 
 CLEANED_CSV_ROWS = f"""{CUT_LINES}, records AS (
     SELECT file_id, line_no, {each("nullif(fields[list_position(names, '$')], '') AS $", ROLE_COLUMNS)}
@@ -24,7 +25,8 @@ SELECT {CLEANED}, (row_number() OVER (ORDER BY file_id, line_no) - 1)::VARCHAR A
 
 APPENDED_ROWS = f"""
 WITH existing AS (
-    SELECT coalesce(max(TRY_CAST(id AS BIGINT)), -1) AS highest FROM {BOTH_SETS} WHERE regexp_full_match(id, '[0-9]{{1,18}}')
+    SELECT coalesce(max(TRY_CAST(id AS BIGINT)), -1) AS highest
+    FROM {BOTH_SETS} WHERE regexp_full_match(id, '[0-9]{{1,18}}')
 )
 SELECT {CLEANED}, (highest + row_number() OVER (ORDER BY load_id, record_id))::VARCHAR AS id, load_id
 FROM intake_records, existing"""

@@ -1,5 +1,7 @@
 """Watching the scoring traffic, and the gaps between what the models were trained on and what they are served."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,14 @@ def unseen_categories(spark: SparkSession, source: str, config: Config = SCREENI
 def request_drift(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Measure week by week how far each feature of the requests has moved from the train table."""
     workspace, supplied = Workspace(spark, source, config), config.supplied_roles
-    week = utc_week_start(F.col("received_at")).alias("week_start")
-    requests = workspace.read(config.tables.requests).select("request_id", week, *supplied.features).distinct()
-    distances = drift.distribution_distances(requests, workspace.read(config.tables.train), supplied, "week_start")
-    return distances.withColumnRenamed("row_count", "requests")
+    train, week = workspace.read(config.tables.train), utc_week_start(F.col("received_at")).alias("week_start")
+
+    def distances(measure: Callable[..., DataFrame], names: Sequence[str]) -> DataFrame:
+        requests = workspace.read(config.tables.requests).select("request_id", week, *names).distinct()
+        return measure(requests, train, names, "week_start").withColumnRenamed("row_count", "requests")
+
+    categoricals = distances(drift.category_distances, supplied.categoricals)
+    return categoricals.union(distances(drift.number_distances, supplied.numerics))
 
 
 def training_serving_skew(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:

@@ -31,7 +31,8 @@ WITH checked AS (
     FROM checked GROUP BY source_table, feature, category
 )
 SELECT * FROM counted c
-ANTI JOIN {cells("train_set", CATEGORICALS)} t ON c.feature = t.feature AND c.category IS NOT DISTINCT FROM t.category"""
+ANTI JOIN {cells("train_set", CATEGORICALS)} t
+ON c.feature = t.feature AND c.category IS NOT DISTINCT FROM t.category"""
 
 _WEEK = "date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week_start"
 
@@ -66,7 +67,8 @@ SELECT id, update_timestamp_utc, {each("(o.$ IS DISTINCT FROM s.$)::INT", STORED
        {probability("o.margin")} AS own_probability, {probability("s.margin")} AS served_probability,
        (o.margin > 0) <> (s.margin > 0) AS flipped
 FROM {scored(USABLE_TEST, "lookup")} o
-JOIN {scored(looked_up(f"(SELECT * EXCLUDE ({STORED_LIST}) FROM test_set)"), "lookup")} s USING (id, update_timestamp_utc)
+JOIN {scored(looked_up(f"(SELECT * EXCLUDE ({STORED_LIST}) FROM test_set)"), "lookup")} s
+USING (id, update_timestamp_utc)
 WHERE differing_features > 0"""
 
 PREDICTION_FLIPS = f"""

@@ -54,7 +54,8 @@ EXPLAIN_PREDICTIONS = f"""
 WITH terms AS (
     SELECT id, update_timestamp_utc, margin, f.feature, coalesce(sum({TERM}), 0) AS term
     FROM {scored(USABLE_TEST, "custom")} r,
-         (SELECT unnest([{each("'$'", FEATURES)}]) AS feature) f LEFT JOIN {weights("custom")} w ON f.feature = w.feature
+         (SELECT unnest([{each("'$'", FEATURES)}]) AS feature) f
+         LEFT JOIN {weights("custom")} w ON f.feature = w.feature
     GROUP BY ALL
 ), effects AS (SELECT *, term - avg(term) OVER (PARTITION BY feature) AS effect FROM terms)
 SELECT id, update_timestamp_utc, (row_number() OVER strongest)::INT AS reason_rank, feature, effect

@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.columns import ID, SPLIT, STAMP
+from riskweave.columns import ID, STAMP
 from riskweave.config import SCREENING, Config
 from riskweave.models.feature_spec import FeatureFunction, grade_sql
 from riskweave.models.fitting import fit_logistic
@@ -59,7 +59,8 @@ def widened_requests(spark: SparkSession, source: str, config: Config = SCREENIN
 def marked_categoricals(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Mark the raw records' categoricals as such in the schema, leaving their values alone."""
     records = Workspace(spark, source, config).read(config.tables.records)
-    return cleaning.mark_categoricals(records.select("record_id", *config.roles.categoricals), config.roles.categoricals)
+    categoricals = config.roles.categoricals
+    return cleaning.mark_categoricals(records.select("record_id", *categoricals), categoricals)
 
 
 def binary_labels(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -129,7 +130,8 @@ def all_loaded_rows(spark: SparkSession, source: str, config: Config = SCREENING
 def table_shapes(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Count the rows and the columns of the train and the test table."""
     sets = Workspace(spark, source, config).read_sets()
-    return both_sides(*(rows.selectExpr("count(*) AS row_count", f"{len(rows.columns)} AS column_count") for rows in sets))
+    shapes = (rows.selectExpr("count(*) AS row_count", f"{len(rows.columns)} AS column_count") for rows in sets)
+    return both_sides(*shapes)
 
 
 def reloaded_ids(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.columns import ID, SPLIT, STAMP, TEST, TRAIN
-from riskweave.config import SCREENING, Config, FitSettings, Roles
-from riskweave.errors import NotFoundError
+from riskweave.columns import ID, STAMP, TEST, TRAIN
+from riskweave.config import SCREENING, Config, FitSettings
+from riskweave.errors import TrainingDataError
 from riskweave.functions.literals import small_table
 from riskweave.functions.values import all_finite
 from riskweave.models.classifier import Classifier
 from riskweave.models.feature_spec import FeatureSpec
-from riskweave.models.fitting import fit_logistic
+from riskweave.models.fitting import Fit, fit_logistic
 from riskweave.models.registry import ModelRegistry, Run
 from riskweave.operators.cleaning import usable_rows, with_problems
 from riskweave.operators.metrics import COUNTS, MEASURES, binary_metrics
@@ -29,6 +29,8 @@ __all__ = [
     "train_register_probability_model",
 ]
 
+UNUSABLE_ROWS = "unusable_rows"
+
 _MEASURE_COLUMNS = "precision double, recall double, f1 double"
 
 
@@ -50,17 +52,22 @@ def logistic_fit(spark: SparkSession, source: str, config: Config = SCREENING) -
 
 
 def train_register_basic_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Train and register the classifier, then report what it learned from and how well it predicts the test table.
+    """Train and register the classifier, then load it by its alias and report how well it predicts the test table.
 
-    The report comes from the recorded training data and from the model loaded by its alias, which proves that both
-    can be retrieved.
+    Unusable rows of both tables are set aside in ``unusable_rows``, with the columns that offend.
     """
-    workspace, roles = Workspace(spark, source, config), config.roles
+    workspace, target = Workspace(spark, source, config), config.roles.target
     registry = ModelRegistry(workspace)
-    run = _train_and_promote(registry, config.models.basic, FeatureSpec())
-
-    rows = both_sides(registry.training_rows(run), workspace.read(config.tables.test))
-    return _training_report(rows, registry.load(config.models.basic), run, roles)
+    run, train_rows = _train_and_promote(registry, config.models.basic, FeatureSpec())
+    rejected_rows = workspace.table(UNUSABLE_ROWS).read().count()
+    scored = registry.load(config.models.basic).with_margin(workspace.read(config.tables.test), keep=[target])
+    return binary_metrics(scored, target).select(
+        F.lit(train_rows).cast("long").alias("train_rows"),
+        sum(map(F.col, COUNTS)).alias("test_rows"),
+        F.lit(rejected_rows).cast("long").alias("rejected_rows"),
+        F.lit(run.data_cutoff).alias("data_cutoff"),
+        *MEASURES,
+    )
 
 
 def train_register_probability_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -75,15 +82,17 @@ def train_register_probability_model(spark: SparkSession, source: str, config: C
 def train_register_lookup_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Publish the feature table, then train and register a classifier that looks up stored features by itself.
 
-    The reloaded model scores the usable test rows without their stored features. It needs no label, which is only
-    carried along for comparison.
+    The reloaded model scores the usable test rows without their stored features and their label. The label rides
+    along under another name, for comparison.
     """
     workspace = Workspace(spark, source, config)
     registry = ModelRegistry(workspace)
     publish_features(workspace)
     _train_and_promote(registry, config.models.lookup, FeatureSpec.configured(workspace))
     test = usable_rows(workspace.read(config.tables.test), config.roles).drop(*config.features.stored)
-    return registry.load(config.models.lookup).score(test, keep=[ID, STAMP, config.roles.target])
+    unlabelled = test.withColumnRenamed(config.roles.target, "_observed")
+    scored = registry.load(config.models.lookup).score(unlabelled, keep=[ID, STAMP, "_observed"])
+    return scored.withColumnRenamed("_observed", config.roles.target)
 
 
 def csv_to_evaluated_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -96,7 +105,9 @@ def csv_to_evaluated_model(spark: SparkSession, source: str, config: Config = SC
     registry = ModelRegistry(workspace)
     tables = load_csv_deliveries(workspace)
     label = "_".join(f"{side}{table.writes()[-1].version}" for side, table in tables.sides.items())
-    run = registry.labelled_run(label) or register(registry, name, _train(workspace, FeatureSpec()), config.fit, label)
+    run = registry.labelled_run(label)
+    if run is None:
+        run = register(registry, name, Classifier(_fit(workspace, FeatureSpec()).model), config.fit, label)
     registry.promote(name, run.model_version, label)
 
     shapes = tables.shapes()
@@ -110,7 +121,7 @@ def retrain_and_promote(spark: SparkSession, source: str, config: Config = SCREE
     registry = ModelRegistry(workspace)
     champion = registry.load(name)
     defence = _test_measures(workspace, champion)
-    challenge = register(registry, name, _train(workspace, FeatureSpec()), config.fit)
+    challenge = register(registry, name, Classifier(_fit(workspace, FeatureSpec()).model), config.fit)
     challenger_wins = challenge.measures["f1"] > defence["f1"]
     if challenger_wins:
         registry.promote(name, challenge.model_version)
@@ -136,27 +147,31 @@ def register(
     return registry.record_run(name, version, settings, measures, label)
 
 
-def _train_and_promote(registry: ModelRegistry, name: str, spec: FeatureSpec) -> Run:
-    run = register(registry, name, _train(registry.workspace, spec), registry.config.fit)
-    if registry.training_rows(run).isEmpty():
-        raise NotFoundError(f"the data that run {run.run_id} recorded cannot be reloaded")
+def _train_and_promote(registry: ModelRegistry, name: str, spec: FeatureSpec) -> tuple[Run, int]:
+    """The run and its number of training rows. The alias moves only if the run's record leads back to those rows."""
+    config = registry.config
+    fit = _fit(registry.workspace, spec)
+    run = register(registry, name, Classifier(fit.model, spec), config.fit)
+    reloaded = usable_rows(registry.training_rows(run), config.roles).count()
+    if reloaded != fit.row_count:
+        raise TrainingDataError(f"run {run.run_id} learned from {fit.row_count} rows, but its record gives {reloaded}")
     registry.promote(name, run.model_version)
-    return run
+    return run, reloaded
 
 
-def _train(workspace: Workspace, spec: FeatureSpec) -> Classifier:
-    """Fit on the usable train rows, completed by ``spec``. Unusable rows of both tables go to ``unusable_rows``."""
+def _fit(workspace: Workspace, spec: FeatureSpec) -> Fit:
+    """Set the unusable rows of both tables aside, and fit on the usable train rows as ``spec`` completes them."""
     roles = workspace.config.roles
     train, test = workspace.read_sets()
     unusable = both_sides(train, test).where(~all_finite(roles.numerics))
-    workspace.table("unusable_rows").replace(with_problems(unusable, roles.numerics))
+    workspace.table(UNUSABLE_ROWS).replace(with_problems(unusable, roles.numerics))
 
     rows = spec.training_set(usable_rows(train, roles), roles.target, exclude=[STAMP])
     model_roles = roles.with_numerics(*(function.output for function in spec.functions))
     if spec.lookups:
         # Fitting reads its rows twice, and the join should run once.
         rows = materialize(rows.select(*model_roles.columns))
-    return Classifier(fit_logistic(rows, model_roles, workspace.config.fit).model, spec)
+    return fit_logistic(rows, model_roles, workspace.config.fit)
 
 
 def _test_measures(workspace: Workspace, classifier: Classifier) -> dict[str, float]:
@@ -165,17 +180,3 @@ def _test_measures(workspace: Workspace, classifier: Classifier) -> dict[str, fl
     scored = classifier.with_margin(workspace.read(config.tables.test), keep=[config.roles.target])
     figures = binary_metrics(scored, config.roles.target).first()
     return {**{name: figures[name] for name in MEASURES}, "test_rows": float(sum(figures[name] for name in COUNTS))}
-
-
-def _training_report(rows: DataFrame, classifier: Classifier, run: Run, roles: Roles) -> DataFrame:
-    usable, in_train = all_finite(roles.numerics), F.col(SPLIT) == TRAIN
-    sizes = rows.agg(F.struct(F.count_if(in_train & usable).alias("train"), F.count_if(~usable).alias("rejected")))
-    scored = classifier.with_margin(rows.where(~in_train), keep=[roles.target])
-    figures = binary_metrics(scored, roles.target).withColumn("_sizes", sizes.scalar())
-    return figures.select(
-        F.col("_sizes.train").alias("train_rows"),
-        sum(map(F.col, COUNTS)).alias("test_rows"),
-        F.col("_sizes.rejected").alias("rejected_rows"),
-        F.lit(run.data_cutoff).alias("data_cutoff"),
-        *MEASURES,
-    )

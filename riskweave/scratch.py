@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.errors import ConfigError
+from riskweave.folders import hadoop_path, literal
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,4 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _made_in_scope.get([]).append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that ``materialize`` made inside. Use the results before then."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)

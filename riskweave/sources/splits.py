@@ -71,6 +71,8 @@ class SplitTables:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows that carry ``split`` and ``delivery``. Neither column is stored in the tables."""
+        for table in self.sides.values():
+            table.check_appendable(rows.drop(SPLIT, DELIVERY))
         self._stage(rows, APPEND)
 
     def replace(self, rows: DataFrame) -> None:

@@ -11,15 +11,15 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskweave.columns import CHANGE_TYPE
 from riskweave.errors import ConfigError, NotFoundError, SchemaError
+from riskweave.folders import exists, literal, matching_paths
 from riskweave.functions.literals import small_table
 from riskweave.operators.changes import snapshot_changes
-from riskweave.sources.folders import exists, literal, matching_paths
 
 APPEND = "append"
 REPLACE = "replace"
@@ -73,18 +73,21 @@ class Table:
         """The finished write with this label, if any."""
         return next((write for write in self.writes() if write.label == label), None)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Write:
-        """Add rows, creating the table if need be. They may lack columns, but may not add or retype any."""
+    def check_appendable(self, rows: DataFrame) -> None:
+        """Refuse rows that would add or retype a column. They may lack columns, which are then null."""
         if self.exists():
             known = set(self.read_write(self.current_writes()[0]).dtypes)
             strangers = [f"{name} {kind}" for name, kind in rows.dtypes if (name, kind) not in known]
             if strangers:
                 raise SchemaError(f"the table at {self.path} has no columns {', '.join(strangers)}")
-        return self._write(rows, APPEND, label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Write:
-        """Make ``rows`` the table's whole content, creating it if need be."""
-        return self._write(rows, REPLACE, label)
+    def append(self, rows: DataFrame, label: str | None = None) -> Write:
+        """Add rows, creating the table if need be."""
+        return self._write(rows, APPEND, label, rows.write)
+
+    def replace(self, rows: DataFrame, label: str | None = None, **options: str | int) -> Write:
+        """Make ``rows`` the table's whole content, creating it if need be. ``options`` go to the Parquet writer."""
+        return self._write(rows, REPLACE, label, rows.write.options(**options))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``. Later writes do not change the result."""
@@ -114,13 +117,15 @@ class Table:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).options(**options).parquet(*map(literal, paths))
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None, partition_by: str | None = None) -> Write:
+    def _write(self, rows: DataFrame, mode: str, label: str | None, writer: DataFrameWriter) -> Write:
         if label and (done := self.labelled(label)):
             return done
+        if mode == APPEND:
+            self.check_appendable(rows)
         attempts = map(Write.at, matching_paths(self.spark, self.path, _FOLDER_GLOB))
         version = 1 + max((attempt.version for attempt in attempts), default=0)
         write = Write.at(f"{self.path}/v{version:08d}-{mode}" + (f"-{label}" if label else ""))
-        rows.write.parquet(write.path, partitionBy=partition_by)
+        writer.parquet(write.path)
         if not exists(self.spark, f"{write.path}/_SUCCESS"):
             raise ConfigError("tables need _SUCCESS markers: set mapreduce.fileoutputcommitter.marksuccessfuljobs")
         self._schemas[version] = rows.schema
@@ -136,7 +141,7 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame) -> Write:
         """Replace the partitions that occur in ``rows``, all at once."""
-        return self._write(rows.to(self.schema), APPEND, None, self.partition_by)
+        return self._write(rows, APPEND, None, rows.write.partitionBy(self.partition_by))
 
     def read(self, version: int | None = None) -> DataFrame:
         parts, seen = [], set()

@@ -1,5 +1,6 @@
 """A job's view of storage: input tables by name, and a folder for what it writes."""
 
+import logging
 import re
 from functools import cached_property
 
@@ -8,11 +9,13 @@ from pyspark.sql.types import StructType
 
 from riskweave.config import Config
 from riskweave.errors import ConfigError, NotFoundError
+from riskweave.folders import exists, literal
 from riskweave.scratch import new_folder
 from riskweave.sources.csv_files import read_lines
-from riskweave.sources.folders import exists
 from riskweave.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog:"
 
 _ADDRESS = re.compile(r"(.*?)(?:@v([0-9]+))?")
@@ -30,7 +33,7 @@ def read_address(spark: SparkSession, address: str, schema: StructType | None =
     table = Table(spark, path, schema)
     if table.exists():
         return table.read(int(version) if version else None)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(literal(path))
 
 
 class Workspace:
@@ -52,7 +55,11 @@ class Workspace:
 
     @cached_property
     def output_dir(self) -> str:
-        return (self.config.output_dir or new_folder(self.spark, "run")).rstrip("/")
+        if self.config.output_dir:
+            return self.config.output_dir.rstrip("/")
+        folder = new_folder(self.spark, "run")
+        log.info("no output_dir is set, so this run writes to %s", folder)
+        return folder
 
     def addresses(self, name: str) -> list[str]:
         """Where the named table is, as ``read_address`` takes it: in the output folder, the source, both or neither."""

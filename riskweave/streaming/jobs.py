@@ -23,7 +23,7 @@ from riskweave.plans.feature_table import standing_features
 from riskweave.scratch import materialize
 from riskweave.sources.splits import SplitTables
 from riskweave.sources.workspace import Workspace
-from riskweave.streaming.runner import first_sightings, process_available, read_stream
+from riskweave.streaming.runner import process_available, process_first_sightings, read_stream
 
 __all__ = [
     "stream_feature_sync",
@@ -67,7 +67,7 @@ def stream_score_requests(spark: SparkSession, source: str, config: Config = SCR
             batch = look_up(batch, features, key)
         answers.append(classifier.finish(batch).select("request_id", ID, classifier.version_column(), *answer()), label)
 
-    process_available(workspace, "score_requests", first_sightings(begun, ignoring=[MARGIN]), append, "update")
+    process_first_sightings(workspace, "score_requests", begun, append, ignoring=[MARGIN])
     return answers.read()
 
 
@@ -128,8 +128,7 @@ def stream_request_monitor(spark: SparkSession, source: str, config: Config = SC
             counts = both.groupBy("request_day").agg(*(F.sum(name).alias(name) for name in counted))
         daily.replace(counts, label)
 
-    new_facts = first_sightings(facts, ignoring=["unusable", "late"])
-    process_available(workspace, "request_monitor", new_facts, add, "update")
+    process_first_sightings(workspace, "request_monitor", facts, add, ignoring=["unusable", "late"])
     return daily.read()
 
 

@@ -1,20 +1,29 @@
 """Reading tables as streams, and running streams so that they can be stopped and resumed."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from riskweave.sources.folders import is_file
+from riskweave.errors import ConfigError
+from riskweave.folders import is_file, literal
 from riskweave.sources.tables import Table
 from riskweave.sources.workspace import CATALOG_PREFIX, Workspace
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+BatchWriter = Callable[[DataFrame, str], None]
 
 
 def read_stream(workspace: Workspace, name: str) -> DataFrame:
@@ -23,46 +32,45 @@ def read_stream(workspace: Workspace, name: str) -> DataFrame:
     Folders are read in place, and a later run picks up the files that were added. A table in a single file cannot be
     streamed as it is, so it is first cut into several files, once.
     """
-    spark, address, table = workspace.spark, workspace.address(name), workspace.read(name)
+    spark, address, rows = workspace.spark, workspace.address(name), workspace.read(name)
     if address.startswith(CATALOG_PREFIX):
-        return spark.readStream.option("maxFilesPerTrigger", _files_per_batch(table)).table(address[len(CATALOG_PREFIX) :])
-    versions = Table(spark, address)
+        return _batched_reader(rows).table(address.removeprefix(CATALOG_PREFIX))
     if is_file(spark, address):
-        versions = workspace.table(f"{name}_in_batches")
-        versions.replace(table.repartition(BACKLOG_BATCHES), label="cut")
-        table = versions.read()
-    if versions.exists():
-        folders = ",".join(write.path.rsplit("/", 1)[-1] for write in versions.current_writes())
-        address = f"{versions.path}/{{{folders}}}"
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _files_per_batch(table)).parquet(address)
-
+        table = workspace.table(f"{name}_in_batches")
+        table.replace(rows, label="cut", maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
+        return _stream_table(table)
+    if (table := Table(spark, address)).exists():
+        return _stream_table(table)
+    return _batched_reader(rows).schema(rows.schema).parquet(literal(address))
 
-def _files_per_batch(table: DataFrame) -> int:
-    return max(1, min(math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH))
 
+def _stream_table(table: Table) -> DataFrame:
+    """Stream the finished writes. After a replacement, old rows would come again as new, so that is refused."""
+    writes, rows = table.writes(), table.read()
+    if writes != table.current_writes():
+        raise ConfigError(f"only an append-only table can be streamed, but {table.path} has been replaced")
+    folders = ",".join(write.path.rsplit("/", 1)[-1] for write in writes)
+    return _batched_reader(rows).schema(rows.schema).parquet(f"{literal(table.path)}/{{{folders}}}")
 
-def first_sightings(stream: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
-    """Pass each row on once, in the batch that first has it, however late its copies come. Needs update mode.
 
-    Copies may differ in the number or flag columns named in ``ignoring``. ``dropDuplicates`` would shuffle all copies
-    of a row to one task, whereas an aggregation merges them inside each task first. A batch's time is kept in the
-    checkpoint, so a replayed batch passes the same rows.
-    """
-    return (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*stream.drop(*ignoring).columns)
-        .agg(F.min("_seen_at").alias("_first_seen_at"), *(F.first(name).alias(name) for name in ignoring))
-        .where(F.col("_first_seen_at") == F.current_timestamp())
-        .select(*stream.columns)
-    )
+def _batched_reader(rows: DataFrame) -> DataStreamReader:
+    files = min(math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    # By default Spark skips files that are a week older than the newest one it has seen.
+    return rows.sparkSession.readStream.options(maxFilesPerTrigger=max(files, 1), maxFileAge="36500d")
 
 
 def process_available(
-    workspace: Workspace, job: str, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
+    workspace: Workspace,
+    job: str,
+    stream: DataFrame,
+    write: BatchWriter,
+    mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Call ``write(batch, label)`` for each batch that has arrived since the job's last run, then stop.
 
-    A batch that is replayed after a stop has the same label, so writes that use it happen exactly once.
+    A batch that is replayed after a stop has the same label, so writes that use it happen exactly once. ``defaults``
+    are settings for this query alone, used where the session has none.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -73,14 +81,34 @@ def process_available(
         finally:
             batch.unpersist()
 
-    settings = workspace.spark.conf
+    session = workspace.spark.conf
+    lent = {name: value for name, value in (defaults or {}).items() if session.get(name, None) is None}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)
-    # No row is dropped for lateness, so state only grows and belongs on disk. A query copies the settings as it starts.
-    chosen_by_session = settings.get(STATE_STORE_SETTING, None)
-    settings.set(STATE_STORE_SETTING, chosen_by_session or ROCKSDB_STATE_STORE)
     try:
+        for name, value in lent.items():
+            session.set(name, value)
         query = writer.start(checkpointLocation=f"{workspace.output_dir}/checkpoints/{job}")
     finally:
-        if not chosen_by_session:
-            settings.unset(STATE_STORE_SETTING)
+        for name in lent:
+            session.unset(name)
     query.awaitTermination()
+
+
+def process_first_sightings(
+    workspace: Workspace, job: str, stream: DataFrame, write: BatchWriter, ignoring: Sequence[str] = ()
+) -> None:
+    """Like ``process_available``, but pass each row on only once, however late its copies come.
+
+    Copies may differ in the number or flag columns named in ``ignoring``. No row is dropped for lateness, so the state
+    only grows and is kept on disk. ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an
+    aggregation merges them inside each task first. A batch's time is kept in the checkpoint, so a replayed batch
+    passes the same rows.
+    """
+    first_sightings = (
+        stream.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*stream.drop(*ignoring).columns)
+        .agg(F.min("_seen_at").alias("_first_seen_at"), *(F.first(name).alias(name) for name in ignoring))
+        .where(F.col("_first_seen_at") == F.current_timestamp())
+        .select(*stream.columns)
+    )
+    process_available(workspace, job, first_sightings, write, "update", STATE_ON_DISK)

@@ -80,7 +80,8 @@ def awkward_tables():
 
 def csv_line(fields, quote_all=False):
     texts = [(field or "").replace("\n", " ") for field in fields]
-    return ",".join('"' + text.replace('"', '""') + '"' if quote_all or set(text) & set(',"') else text for text in texts)
+    wrapped = {text: '"' + text.replace('"', '""') + '"' for text in texts if quote_all or set(text) & set(',"')}
+    return ",".join(wrapped.get(text, text) for text in texts)
 
 
 def _hours(count):
@@ -127,7 +128,10 @@ def _lines(records):
     note = 'said "fine", twice; ' * 1500
     files = {
         -3: [csv_line(headers), *map(csv_line, rows[:130]), good, "", good + ",x", "a,b", 'a"b', '"open', '"a"b', " "],
-        4: [csv_line(["Nurse’s İ😀 Note", *headers[::-1]], True), *(csv_line([note, *row[::-1]]) for row in rows[130:134])],
+        4: [
+            csv_line(["Nurse’s İ😀 Note", *headers[::-1]], quote_all=True),
+            *(csv_line([note, *row[::-1]]) for row in rows[130:134]),
+        ],
         5: [csv_line(map(str.upper, headers)), *(csv_line(row, True) for row in rows[134:]), good + ',"'],
         8: [csv_line(headers)],
         9: [csv_line([*headers, "Ward Code", "ward-code"]), good + ",1,+2", good + ", 3 ,2.5"],
@@ -150,7 +154,8 @@ def _sets(chance):
         for _ in range(chance.choice([1, 1, 1, 2, 5])):
             features = features if chance.random() < 0.6 else _features(chance)
             stamp = _hours(24 * chance.randrange(4))
-            row = {"id": patient, **features, "diagnosis": int(_is_ill(chance, features)), "update_timestamp_utc": stamp}
+            label = int(_is_ill(chance, features))
+            row = {"id": patient, **features, "diagnosis": label, "update_timestamp_utc": stamp}
             sides["test" if chance.random() < 0.3 else "train"][patient, stamp] = row
     return list(sides["train"].values()), list(sides["test"].values())
 
@@ -187,7 +192,8 @@ def _weights(chance):
     rows = []
     for name, version in [("basic", 2), ("basic", 10), ("custom", 1), ("lookup", 3), ("lookup", 1), ("lookup", 7)]:
         weights = [("intercept", None, -3.0), ("intercept", "second", 0.25), ("retired_feature", "x", 9.0)]
-        weights += [("age", None, chance.uniform(0.03, 0.05)), ("bmi", "ignored", 0.001), ("education_level", None, -0.02)]
+        weights += [("age", None, chance.uniform(0.03, 0.05)), ("education_level", None, -0.02)]
+        weights += [("bmi", "ignored", 0.001)]
         weights += [("healthy_lifestyle_score", None, -0.05)] if name == "lookup" else []
         for feature in ROLES.categoricals[:-1]:
             weights += [(feature, category, chance.uniform(-0.3, 0.3)) for category in USUAL + chance.sample(ODD, 8)]

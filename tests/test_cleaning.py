@@ -15,7 +15,7 @@ from riskweave.functions.names import light_name, light_name_of, safe_name, safe
 from riskweave.operators import cleaning
 from riskweave.scratch import materialize
 from tests.compare import tuples
-from tests.made_up import ODD
+from tests.made_up import ODD, csv_line
 
 ROLES = Roles(("habit",), ("age",), "ill")
 
@@ -49,7 +49,8 @@ def test_colliding_names_are_refused(spark):
 
 def test_only_plain_decimals_and_infinities_are_numbers(spark):
     numbers = {"1": 1, " 2 ": 2, "1e3": 1000, "+5": 5, ".5": 0.5, "5.": 5, "inf": math.inf, " -INFINITY": -math.inf}
-    junk = dict.fromkeys(["", " ", "x", "NaN", "1d", "1f", "0x10", "1,000", "２８", "7\n", "\t7", "1" * 50_000 + "x", None])
+    junk = dict.fromkeys(["", " ", "x", "NaN", "1d", "1f", "0x10", "1,000", "２８", "7\n", "\t7", None])
+    junk["1" * 50_000 + "x"] = None
     rows = small_table(spark, [(text, text) for text in numbers | junk], "text string, age string")
     assert dict(tuples(cleaning.coerce_numerics(rows, ["age"]))) == numbers | junk
 
@@ -82,7 +83,7 @@ def test_every_short_line_is_cut_as_by_a_strict_csv_reader(spark):
     def expected(line):
         """A line is well formed if writing its fields again, each quoted or not, can reproduce it."""
         fields = next(csv.reader([line]), [])
-        spellings = [['"' + field.replace('"', '""') + '"'] + [field] * (not set(field) & set(',"')) for field in fields]
+        spellings = [(csv_line([field]), csv_line([field], quote_all=True)) for field in fields]
         return fields if line and line in map(",".join, product(*spellings)) else None
 
     lines = ["".join(letters) for length in range(7) for letters in product('é ,"', repeat=length)]

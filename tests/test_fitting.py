@@ -27,7 +27,8 @@ def patients():
         ward, habit = chance.choice(["a", "a", "a", "b", None, "it's"]), chance.choice(["x", "y", "", None])
         age = 999.0 if number == 5 else chance.uniform(40, 90)
         ill = int(chance.random() < 1 / (1 + math.exp(4 - min(age, 60) / 20 - (habit == "x"))))
-        rows.append({"ward": ward, "habit": "rare" if number == 8 else habit, "age": age, "ill": ill, "part": number % 3})
+        habit = "rare" if number == 8 else habit
+        rows.append({"ward": ward, "habit": habit, "age": age, "ill": ill, "part": number % 3})
     return rows
 
 
@@ -47,7 +48,8 @@ def test_newton_reaches_the_optimum(spark, patients, settings):
     assert fit.iterations < 15
     assert fit.objective == pytest.approx(optimum.objective, rel=1e-10)
     assert fit.log_loss == pytest.approx(optimum.losses(patients).mean(), rel=1e-7)
-    assert named_weights(fit.model.weights()) == pytest.approx({("intercept", None): 0} | optimum.named_weights, abs=1e-5)
+    expected = {("intercept", None): 0} | optimum.named_weights
+    assert named_weights(fit.model.weights()) == pytest.approx(expected, abs=1e-5)
 
 
 def test_a_wide_model_goes_to_mllib_and_reaches_the_same_optimum(spark, patients, monkeypatch):
@@ -60,11 +62,12 @@ def test_a_wide_model_goes_to_mllib_and_reaches_the_same_optimum(spark, patients
     assert named_weights(fit.model.weights()) == pytest.approx(optimum.named_weights, abs=2e-3)
 
 
-def test_sums_merged_in_a_tree_give_the_same_fit(spark, patients, monkeypatch):
-    for name, value in {"ROWS_PER_TASK": 100, "MERGE_FAN_IN": 2, "MAX_COLLECTED_BYTES": 1}.items():
+def test_sums_merged_in_a_tree_and_in_turns_give_the_same_fits(spark, patients, monkeypatch):
+    for name, value in {"ROWS_PER_TASK": 100, "MERGE_FAN_IN": 2, "MAX_SUMS_BYTES": 1}.items():
         monkeypatch.setattr(fitting, name, value)
-    fit = fit_logistic(frame(spark, patients), ROLES, FitSettings())
-    assert fit.objective == pytest.approx(Optimum(patients, ROLES).objective, rel=1e-10)
+    fits = fit_candidates(frame(spark, patients), {c: Candidate(ROLES, FitSettings(c=c)) for c in (0.1, 1.0)})
+    for c, fit in fits.items():
+        assert fit.objective == pytest.approx(Optimum(patients, ROLES, c).objective, rel=1e-10)
 
 
 def test_candidates_learn_only_from_their_own_parts_and_features(spark, patients):
@@ -115,7 +118,7 @@ def test_small_and_large_groups_both_reach_their_own_optimum(spark, awkward_dir,
     roles, (train, _) = SCREENING.roles.without("country"), usable_sets(awkward_dir)
     rows = usable_rows(spark.read.parquet(f"{awkward_dir}/train_set.parquet"), roles)
     groups = records(grouped.fit_per_group(rows, "country", roles, FitSettings()))
-    assert sorted((group["country"] for group in groups), key=repr) == sorted({row["country"] for row in train}, key=repr)
+    assert sorted(repr(group["country"]) for group in groups) == sorted({repr(row["country"]) for row in train})
     assert sum(group["train_rows"] > 30 for group in groups) == 3
     for group in groups:
         own = [row for row in train if row["country"] == group["country"]]

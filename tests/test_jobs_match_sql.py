@@ -48,7 +48,8 @@ def outcomes(request, spark):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         if request.param == "awkward_dir":
             lower_size_thresholds(patch)
-        yield folder, {case["job"]: pool.submit(run, case["job"]) for case in selected if case["outcomes"] == request.param}
+        names = [case["job"] for case in selected if case["outcomes"] == request.param]
+        yield folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("job", STATED)

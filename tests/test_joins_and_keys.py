@@ -83,5 +83,6 @@ def test_a_merge_keeps_other_columns_and_ignores_updates_older_than_the_row(spar
     base_rows = [(key, "old", "extra", START) for key in "abc"]
     base = small_table(spark, base_rows, "id string, habit string, other string, changed_at timestamp")
     feed = [(1, "a", "upsert", "new", later), (2, "b", "upsert", "new", earlier), (3, "c", "delete", None, earlier)]
-    updates = small_table(spark, feed, "update_id long, id string, change_type string, habit string, changed_at timestamp")
+    columns = "update_id long, id string, change_type string, habit string, changed_at timestamp"
+    updates = small_table(spark, feed, columns)
     assert tuples(merge_updates(base, updates, "id", ["habit"])) == [("a", "new", "extra", later), *base_rows[1:]]

@@ -57,8 +57,8 @@ def test_positions_have_no_gaps_however_rows_are_partitioned(rows):
 
 
 def test_a_busy_group_is_cut_into_many_slices(rows):
-    keyed = rows.withColumn(ordered._KEY, F.expr("struct(struct(owner) AS group, struct(serial) AS order)"))
-    sliced = ordered._with_slices(keyed, ordered._choose_cuts(keyed.select(ordered._KEY)))
+    keyed = rows.withColumn(ordered._KEY, F.struct("owner", "serial"))
+    sliced = ordered._with_slices(keyed, ordered._choose_cuts(keyed.select(ordered._KEY), ["owner"]), ["owner"])
     largest = sliced.groupBy("owner", ordered._SLICE).count().agg(F.max("count")).first()[0]
     assert largest < rows.where("owner = 'busy'").count() / 4
 

@@ -12,7 +12,17 @@ from riskweave.models.feature_spec import FeatureSpec
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import encoding as encoding_operators
 from riskweave.operators import metrics
-from riskweave.plans import encoding, encoding_sql, feature_table, lineage, lookups, monitoring, scoring, scoring_sql, steps
+from riskweave.plans import (
+    encoding,
+    encoding_sql,
+    feature_table,
+    lineage,
+    lookups,
+    monitoring,
+    scoring,
+    scoring_sql,
+    steps,
+)
 from riskweave.sources.workspace import Workspace
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, records, run_sql, tuples
@@ -23,14 +33,16 @@ def test_merging_again_after_a_stop_gives_the_same_table(spark, awkward_dir, con
     with stop_at("patient_features", write_number=2, written=True):
         feature_table.merge_feature_updates(spark, awkward_dir, config)
     workspace = Workspace(spark, awkward_dir, config)
-    assert_same_rows(workspace.read("patient_features"), feature_table.merge_feature_updates(spark, awkward_dir, config))
+    merged_once = workspace.read("patient_features")
+    assert_same_rows(feature_table.merge_feature_updates(spark, awkward_dir, config), merged_once)
     conflicts = feature_table.feature_key_violations(spark, awkward_dir).where("conflicting").select("id", "row_count")
     assert tuples(workspace.read("conflicting_feature_keys").groupBy("id").sum("row_count")) == tuples(conflicts)
 
 
 def test_a_second_backfill_writes_nothing(spark, awkward_dir, config):
     first = feature_table.backfill_feature_columns(spark, awkward_dir, config)
-    assert sorted(feature_table.backfill_feature_columns(spark, awkward_dir, config).inputFiles()) == sorted(first.inputFiles())
+    second = feature_table.backfill_feature_columns(spark, awkward_dir, config)
+    assert sorted(second.inputFiles()) == sorted(first.inputFiles())
 
 
 def test_publishing_makes_the_changes_that_the_feed_foretold(spark, awkward_dir, config):
@@ -45,7 +57,7 @@ def test_the_training_set_keeps_its_spec_and_the_function_is_callable_from_sql(s
     lookups.build_training_set(spark, awkward_dir, config)
     workspace = Workspace(spark, awkward_dir, config)
     assert FeatureSpec.from_json(workspace.read("feature_spec").first()[0]) == FeatureSpec.configured(workspace)
-    scores = spark.sql("SELECT lifestyle_score(level) FROM VALUES ('Low'), ('Medium'), ('High'), ('low'), (NULL) t(level)")
+    scores = spark.sql("SELECT lifestyle_score(col1) FROM VALUES ('Low'), ('Medium'), ('High'), ('low'), (NULL)")
     assert [row[0] for row in scores.collect()] == [0, 5, 10, 5, 5]
 
 

@@ -48,13 +48,14 @@ def test_few_distinct_values_are_counted_exactly(spark, awkward_dir):
 
 def test_estimates_of_many_values_ignore_repeats_and_partitioning(spark):
     rows = spark.range(200_000, numPartitions=1).select("id", F.lit(None).cast("string").alias("nothing"))
-    once, twice = (tuples(sketches.approximate_distinct_counts(each)) for each in (rows, rows.union(rows).repartition(7)))
+    once = tuples(sketches.approximate_distinct_counts(rows))
+    twice = tuples(sketches.approximate_distinct_counts(rows.union(rows).repartition(7)))
     assert abs(once[0][2] - 200_000) < 6_000
     assert twice == [("id", 400_000, once[0][2]), ("nothing", 0, 0)]
 
 
 def test_frequent_values_stand_out_from_many_rare_ones(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'busy' WHEN id % 150 = 1 THEN 'hot' WHEN id % 450 = 2 THEN 'warm' ELSE string(id) END"
+    key = "if(id % 3 = 0, 'busy', if(id % 150 = 1, 'hot', if(id % 450 = 2, 'warm', string(id))))"
     found = tuples(sketches.frequent_values(spark.range(450_000).selectExpr(f"{key} AS key"), "key", 0.005))
     assert [(row[0], row[2]) for row in found] == [("busy", 450_000), ("hot", 450_000)]
     assert abs(found[0][1] - 150_000) <= 450
@@ -63,7 +64,7 @@ def test_frequent_values_stand_out_from_many_rare_ones(spark):
 
 def test_hot_lookup_keys(spark, awkward_dir):
     counts = Counter(row["id"] for row in read_rows(awkward_dir, "score_requests") if row["id"] is not None)
-    reported = {key: (rows, total) for key, rows, total in tuples(monitoring.approx_hot_lookup_keys(spark, awkward_dir))}
+    reported = {row[0]: row[1:] for row in tuples(monitoring.approx_hot_lookup_keys(spark, awkward_dir))}
     assert reported == {key: (counts[key], counts.total()) for key in reported}
     assert {key for key, count in counts.items() if count >= 0.005 * counts.total()} <= reported.keys()
     assert min(counts[key] for key in reported) >= 0.0025 * counts.total()

@@ -26,7 +26,8 @@ def test_exactly_the_lowest_draws_are_held_out(spark, size, share, expected):
 
 def test_each_group_gets_its_exact_share(spark, as_if_large):
     rows = spark.range(30_000).withColumn("load", F.expr("CASE WHEN id < 9 THEN id WHEN id < 25 THEN 9 ELSE 10 END"))
-    sizes = exact_split(rows, ["id"], 0.2, 42, "load").groupBy("load").agg(F.count("*"), F.expr("count_if(split = 'test')"))
+    split = exact_split(rows, ["id"], 0.2, 42, within="load")
+    sizes = split.groupBy("load").agg(F.count("*"), F.expr("count_if(split = 'test')"))
     assert tuples(sizes) == [*((load, 1, 1) for load in range(9)), (9, 16, 4), (10, 29_975, 5_995)]
 
 

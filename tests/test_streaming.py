@@ -5,6 +5,9 @@ import math
 import pytest
 
 from riskweave.columns import SPLIT, STAMP
+from riskweave.errors import ConfigError
+from riskweave.plans.lineage import training_data_as_of
+from riskweave.sources.catalog import append_to_table, export_schema
 from riskweave.sources.workspace import Workspace
 from riskweave.streaming import jobs, jobs_sql
 from tests import made_up
@@ -57,3 +60,17 @@ def test_loads_that_jobs_append_to_the_test_table_are_picked_up(spark, awkward_d
         workspace.table("test_set").append(instalment)
         measures = jobs.stream_holdout_metrics(spark, awkward_dir, config)
     assert_same_rows(measures, run_sql(awkward_dir, jobs_sql.STREAM_HOLDOUT_METRICS))
+
+    workspace.table("test_set").replace(test)
+    with pytest.raises(ConfigError, match="has been replaced"):
+        jobs.stream_holdout_metrics(spark, awkward_dir, config)
+
+
+def test_catalog_tables_serve_as_streams_models_and_runs(spark, awkward_dir, config):
+    workspace = Workspace(spark, awkward_dir, config)
+    schema = export_schema(workspace)
+    for name in ("train_set", "test_set", "model_weights", "model_runs"):
+        append_to_table(workspace.read(name), f"{schema}.{name}")
+    source = f"catalog:{schema}"
+    assert_same_rows(jobs.stream_holdout_metrics(spark, source), run_sql(awkward_dir, jobs_sql.STREAM_HOLDOUT_METRICS))
+    assert_same_rows(training_data_as_of(spark, source), training_data_as_of(spark, awkward_dir))

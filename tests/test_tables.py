@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from riskweave.errors import ConfigError, KeyViolationError, NotFoundError, SchemaError
+from riskweave.folders import exists
 from riskweave.functions.literals import small_table
 from riskweave.plans import exports, feature_table
-from riskweave.scratch import materialize, shared_folder
+from riskweave.scratch import materialize, scratch_scope, shared_folder
 from riskweave.sources.catalog import export_schema, insert_keyed_rows
 from riskweave.sources.tables import PartitionedTable, Table
 from riskweave.sources.workspace import Workspace
@@ -71,6 +72,14 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(earlier).inputFiles()
+    assert not [path for path in inside if exists(spark, path)]
+    assert earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match=r"spark\.checkpoint\.dir"):

@@ -55,10 +55,12 @@ def assert_answers(result, optimum, test):
 
 
 def test_coefficients_are_named_and_counted(spark, awkward_dir, config, sets, optimum):
-    rows = {(row["feature"], row["category"]): row for row in records(training.logistic_fit(spark, awkward_dir, config))}
+    result = training.logistic_fit(spark, awkward_dir, config)
+    rows = {(row["feature"], row["category"]): row for row in records(result)}
     assert {name: row["coefficient"] for name, row in rows.items()} == pytest.approx(optimum.named_weights, abs=1e-6)
     for (feature, category), row in rows.items():
-        assert row["row_count"] == sum(feature not in ROLES.categoricals or each[feature] == category for each in sets[0])
+        touched = [each for each in sets[0] if feature not in ROLES.categoricals or each[feature] == category]
+        assert row["row_count"] == len(touched)
     assert Workspace(spark, awkward_dir, config).read("fit_report").first().converged
 
 
@@ -93,7 +95,7 @@ def test_the_probability_model_answers_every_usable_test_row(spark, awkward_dir,
 def test_the_lookup_model_scores_from_what_was_saved_alone(spark, awkward_dir, config, sets):
     published = {row["id"]: row for row in records(run_sql(awkward_dir, feature_table_sql.PUBLISH_FEATURE_TABLE))}
     train, test = (
-        [row | published[row["id"]] | {"healthy_lifestyle_score": grade(row["physical_activity_level"])} for row in rows]
+        [row | published[row["id"]] | {config.score.name: grade(row[config.score.source])} for row in rows]
         for rows in sets
     )
     optimum = Optimum(train, ROLES.with_numerics("healthy_lifestyle_score"))
@@ -204,11 +206,12 @@ def test_exploration_reports_on_a_third_and_delivers_its_findings(spark, sample_
     kept = list(filter(is_usable, cleaned))
     report = {row["entry"]: row for row in records(exploration.explore_and_model(spark, sample_dir, config))}
     assert list(report) == ["0", "1", "accuracy", "macro avg", "weighted avg"]
-    assert report["0"]["support"] + report["1"]["support"] == report["accuracy"]["support"] == math.ceil(0.33 * len(kept))
+    assert report["accuracy"]["support"] == math.ceil(0.33 * len(kept))
+    assert report["accuracy"]["support"] == report["0"]["support"] + report["1"]["support"]
     assert report["macro avg"]["recall"] > 0.6
 
     workspace = Workspace(spark, sample_dir, config)
     sizes = {"numeric_profile": 4, "categorical_profile": 22, "sample": 10, "columns": 26, "coefficients": 80}
     assert {name: workspace.read(f"exploration_{name}").count() for name in sizes} == sizes
-    ranked = [weight for _, weight in tuples(workspace.read("exploration_coefficients").select("ordinal", "coefficient"))]
+    ranked = [row["coefficient"] for row in records(workspace.read("exploration_coefficients").orderBy("ordinal"))]
     assert ranked == sorted(ranked)
