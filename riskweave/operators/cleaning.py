@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from riskweave.columns import ID, STAMP
 from riskweave.config import Roles
@@ -64,12 +64,11 @@ def coerce_numerics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def mark_categoricals(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Mark the named columns as categorical in the schema. Values stay, and the mark survives in Parquet."""
     marked = {name.lower() for name in names}
-    return rows.select(
-        *(
-            F.col(quoted(name)).alias(name, metadata=CATEGORICAL_MARK) if name.lower() in marked else quoted(name)
-            for name in rows.columns
-        )
-    )
+    fields = [
+        StructField(field.name, field.dataType, metadata=CATEGORICAL_MARK) if field.name.lower() in marked else field
+        for field in rows.schema
+    ]
+    return rows.to(StructType(fields))
 
 
 def binarize_label(rows: DataFrame, roles: Roles) -> DataFrame:
@@ -82,7 +81,7 @@ def binarize_label(rows: DataFrame, roles: Roles) -> DataFrame:
 def clean(rows: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> DataFrame:
     """The categoricals, the parsed numerics and the 0/1 label, then the columns in ``keep``. Works on streams too."""
     require_columns(rows, roles.columns)
-    selected = mark_categoricals(rows.select(*roles.columns, *keep), roles.categoricals)
+    selected = mark_categoricals(rows.selectExpr(*map(quoted, [*roles.columns, *keep])), roles.categoricals)
     return binarize_label(coerce_numerics(selected, roles.numerics), roles)
 
 

@@ -5,18 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.literals import sql_text
+from riskweave.functions.names import quoted
 from riskweave.operators.categories import CELL, category_counts, join_cells
+from riskweave.operators.encoding import Encoder, slot_column
 from riskweave.operators.joins import summary_join
 from riskweave.operators.ordered import running_totals
 from riskweave.operators.profiling import number_cells
 from riskweave.scratch import materialize
 
 
-def unseen_values(rows: DataFrame, names: Sequence[str], known: DataFrame) -> DataFrame:
-    """The categories of the named columns that ``known`` does not list, with their number and share of the rows."""
-    counts = materialize(category_counts(rows, names))
-    all_rows = counts.where(F.col("feature") == names[0]).agg(F.sum("row_count")).scalar()
-    return join_cells(counts, known.select(*CELL), "anti").withColumn("share", F.col("row_count") / all_rows)
+def unseen_values(rows: DataFrame, encoder: Encoder, row_key: str | None = None) -> DataFrame:
+    """The categories that the encoder does not know, with their number and share of the rows.
+
+    With a ``row_key``, copies count once. Known values are dropped before that shuffle, so it stays small.
+    """
+    names = encoder.roles.categoricals
+    cells = ", ".join(f"{sql_text(name)}, string({quoted(name)}), {slot_column(name)}" for name in names)
+    row_count = F.count_distinct(row_key) if row_key else F.count("*")
+    return (
+        encoder.with_slots(rows)
+        .select("*", F.expr(f"stack({len(names)}, {cells}) AS (feature, category, slot)"))
+        .where(F.col("slot").isNull())
+        .groupBy(*CELL)
+        .agg(row_count.alias("row_count"))
+        .withColumn("share", F.col("row_count") / rows.agg(row_count).scalar())
+    )
 
 
 def category_distances(rows: DataFrame, baseline: DataFrame, names: Sequence[str], period: str) -> DataFrame:

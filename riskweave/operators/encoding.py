@@ -90,7 +90,8 @@ class Encoder:
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add each categorical's slot, null for an unseen value, under the name that ``slot_column`` gives."""
         if not isinstance(self.slots, DataFrame):
-            extended, slots = translate_categories(rows, self.slots, "int")
+            tables = {name: self.slots[name] for name in self.roles.categoricals}
+            extended, slots = translate_categories(rows, tables, "int")
             return extended.selectExpr("*", *(f"{slot} AS {slot_column(name)}" for name, slot in slots.items()))
         encoded = rows
         for name in self.roles.categoricals:

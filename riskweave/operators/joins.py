@@ -1,11 +1,12 @@
 """Many-to-one left joins that survive a key which holds much of the table.
 
-In both joins ``table`` has at most one row per key, so every row of ``rows`` comes out exactly once.
+In the joins, ``table`` has at most one row per key, so every row of ``rows`` comes out exactly once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.names import quoted
 from riskweave.scratch import materialize
 
 ROWS_PER_SALT = 50_000
@@ -27,10 +28,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, traffic: DataFrame
     repeated for each salt. ``traffic`` is what to sample if ``rows`` is costly to compute, typically the scan that
     it derives from. The sample affects only the balance of the work, never the result.
     """
-    columns = [*rows.columns, *(name for name in table.columns if name.lower() != key.lower())]
+    columns = _joined_columns(rows, table, key)
     busy = _busy_keys(rows if traffic is None else traffic, key)
     if busy is None:
-        return rows.join(table, key, "left").select(*columns)
+        return rows.join(table, key, "left").selectExpr(*columns)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col(_BUSY_KEY)), "left")
@@ -41,7 +42,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, traffic: DataFrame
     salted_table = with_salt_count(table).select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(_SALT)
     )
-    return salted_rows.join(salted_table, [key, _SALT], "left").select(*columns)
+    return salted_rows.join(salted_table, [key, _SALT], "left").selectExpr(*columns)
 
 
 def summary_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -49,11 +50,30 @@ def summary_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     The table is computed and measured first. It is broadcast if it is small, and goes to ``lookup_join`` if not.
     """
+    small = _broadcast_if_small(table)
+    if small is None:
+        return lookup_join(rows, materialize(table), key)
+    return rows.join(small, key, "left").selectExpr(*_joined_columns(rows, table, key))
+
+
+def restrict_to_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with ``wanted``, drop the rows of a large table that cannot match, if that needs no shuffle.
+
+    If ``wanted`` has too many keys to broadcast, the table comes back whole and the join does the work.
+    """
+    keys = _broadcast_if_small(wanted.select(key).distinct())
+    return table if keys is None else table.join(keys, key, "semi")
+
+
+def _broadcast_if_small(table: DataFrame) -> DataFrame | None:
     head = table.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return lookup_join(rows, materialize(table), key)
-    small = rows.sparkSession.createDataFrame(head, table.schema)
-    return rows.join(F.broadcast(small), key, "left").select(*rows.columns, *small.drop(key).columns)
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def _joined_columns(rows: DataFrame, table: DataFrame, key: str) -> list[str]:
+    return [quoted(name) for name in (*rows.columns, *table.drop(key).columns)]
 
 
 def _busy_keys(traffic: DataFrame, key: str) -> DataFrame | None:

@@ -1,20 +1,21 @@
 """Watching the scoring traffic, and the gaps between what the models were trained on and what they are served."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.columns import ID, MARGIN, STAMP
-from riskweave.config import SCREENING, Config
+from riskweave.config import SCREENING, Config, Roles
 from riskweave.functions.dates import utc_week_start
 from riskweave.functions.logistic import predicted_class, probability
 from riskweave.functions.values import all_finite
 from riskweave.models.classifier import begin_together, input_schema
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import drift, sketches
-from riskweave.operators.categories import category_counts
 from riskweave.operators.cleaning import PROBLEMS, usable_rows, widen_numerics, with_problems
+from riskweave.operators.encoding import Encoder
 from riskweave.operators.schemas import require_schema
 from riskweave.sources.workspace import Workspace
 
@@ -48,14 +49,13 @@ def validate_scoring_input(spark: SparkSession, source: str, config: Config = SC
 def unseen_categories(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Find the categories in test rows and requests that training never saw, and that the models therefore ignore."""
     workspace, tables = Workspace(spark, source, config), config.tables
-    known = category_counts(workspace.read(tables.train), config.roles.categoricals)
-    supplied = config.supplied_roles.categoricals
-    requests = workspace.read(tables.requests).select("request_id", *supplied).distinct()
-    in_test = drift.unseen_values(workspace.read(tables.test), config.roles.categoricals, known)
-    in_requests = drift.unseen_values(requests, supplied, known)
-    return in_test.select(F.lit(tables.test).alias("source_table"), "*").union(
-        in_requests.select(F.lit(tables.requests), "*")
-    )
+    encoder = Encoder.fit(workspace.read(tables.train), config.roles)
+
+    def unseen_in(table: str, roles: Roles, row_key: str | None = None) -> DataFrame:
+        unseen = drift.unseen_values(workspace.read(table), replace(encoder, roles=roles), row_key)
+        return unseen.select(F.lit(table).alias("source_table"), "*")
+
+    return unseen_in(tables.test, config.roles).union(unseen_in(tables.requests, config.supplied_roles, "request_id"))
 
 
 def request_drift(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.columns import ID, MARGIN, PREDICTION, PROBABILITY, STAMP
-from riskweave.config import SCREENING, Config
+from riskweave.config import SCREENING, Config, Roles
 from riskweave.functions.logistic import probability, ranking_sql
 from riskweave.models.classifier import Classifier
 from riskweave.models.logistic import strongest_reasons
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators.changes import last_states
 from riskweave.operators.cleaning import coerce_numerics, usable_rows
+from riskweave.operators.joins import restrict_to_keys
 from riskweave.operators.keys import latest_per_key
 from riskweave.operators.ordered import top_per_group
 from riskweave.operators.sketches import approximate_cut_points
 from riskweave.plans.feature_table import report_conflicts, standing_features
+from riskweave.scratch import materialize
 from riskweave.sources.tables import PartitionedTable
 from riskweave.sources.workspace import Workspace
 
@@ -92,13 +94,15 @@ def rescore_changed_patients(spark: SparkSession, source: str, config: Config =
     workspace, stored = Workspace(spark, source, config), config.features.stored
     classifier = ModelRegistry(workspace).load(config.models.lookup)
     values = F.struct(*stored)
-    changed = (
+    changed = materialize(
         last_states(workspace.read(config.tables.updates), ID, stored)
         .select(ID, values.alias("_new"))
         .join(standing_features(workspace), ID, "left")
         .where(values != F.col("_new"))
     )
-    before = classifier.finish(_last_requests(workspace, classifier).join(changed, ID), "old_margin", onto=MARGIN)
+    requests = restrict_to_keys(workspace.read(config.tables.requests), changed, ID)
+    latest = _last_usable(requests, classifier, config.roles).join(changed, ID)
+    before = classifier.finish(latest, "old_margin", onto=MARGIN)
     after = classifier.finish(before.drop(*stored).select("*", "_new.*"))
     return after.select(
         ID,
@@ -112,7 +116,7 @@ def top_risk_by_country(spark: SparkSession, source: str, config: Config = SCREE
     """List each country's 100 patients with the highest probability, judged by their latest usable request."""
     workspace, region = Workspace(spark, source, config), config.features.region
     classifier = ModelRegistry(workspace).load(config.models.lookup)
-    latest = _last_requests(workspace, classifier, region)
+    latest = _last_usable(workspace.read(config.tables.requests), classifier, config.roles, region)
     # Each id is left with one request, so no key is busy and there is nothing to sample.
     scored = classifier.finish(classifier.spec.look_up(latest, traffic=latest.limit(0)))
     ordered = scored.select(region, ID, "request_id", MARGIN, F.expr(ranking_sql(MARGIN)).alias("_place"))
@@ -137,8 +141,8 @@ def approx_risk_deciles(spark: SparkSession, source: str, config: Config = SCREE
     return approximate_cut_points(scored, F.col(PROBABILITY), groups=10).toDF("decile", "scored", "cut_point")
 
 
-def _last_requests(workspace: Workspace, classifier: Classifier, *keep: str) -> DataFrame:
+def _last_usable(requests: DataFrame, classifier: Classifier, roles: Roles, *keep: str) -> DataFrame:
     """Each id's last usable request, reduced by ``Classifier.begin`` before it is shuffled."""
-    config, arrival = workspace.config, ["received_at", "request_id"]
-    requests = usable_rows(workspace.read(config.tables.requests), config.roles).where(F.col(ID).isNotNull())
-    return latest_per_key(classifier.begin(requests, keep=[ID, *arrival, *keep]), [ID], arrival)
+    arrival = ["received_at", "request_id"]
+    usable = usable_rows(requests, roles).where(F.col(ID).isNotNull())
+    return latest_per_key(classifier.begin(usable, keep=[ID, *arrival, *keep]), [ID], arrival)

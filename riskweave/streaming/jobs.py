@@ -15,6 +15,7 @@ from riskweave.functions.values import all_finite
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import changes, cleaning
 from riskweave.operators.features import FOUND, LOOKUP_STATUS, keyed_features, look_up
+from riskweave.operators.joins import restrict_to_keys
 from riskweave.operators.keys import CONFLICTING, latest_per_key
 from riskweave.operators.metrics import COUNTS, confusion, with_measures
 from riskweave.operators.ordered import running_totals
@@ -64,7 +65,7 @@ def stream_score_requests(spark: SparkSession, source: str, config: Config = SCR
 
     def append(batch: DataFrame, label: str) -> None:
         for features, key in lookups:
-            batch = look_up(batch, features, key)
+            batch = look_up(batch, restrict_to_keys(features, batch, key), key)
         answers.append(classifier.finish(batch).select("request_id", ID, classifier.version_column(), *answer()), label)
 
     process_first_sightings(workspace, "score_requests", begun, append, ignoring=[MARGIN])
@@ -121,7 +122,7 @@ def stream_request_monitor(spark: SparkSession, source: str, config: Config = SC
             "unusable": is_request & F.col("unusable"),
             "late": is_request & F.col("late"),
         }
-        by_day = look_up(batch, known_ids, ID).groupBy("request_day")
+        by_day = look_up(batch, restrict_to_keys(known_ids, batch, ID), ID).groupBy("request_day")
         counts = by_day.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
         if daily.exists():
             both = counts.unionByName(daily.read())

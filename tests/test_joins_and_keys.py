@@ -42,6 +42,15 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, shuffled_joins, mo
     assert_same_rows(joined, rows.join(table, "key", "left"))
 
 
+def test_a_table_is_restricted_without_a_shuffle_or_not_at_all(spark, shuffled_joins, monkeypatch):
+    table, wanted = spark.range(50), spark.range(20).selectExpr("id % 4 AS id")
+    restricted = joins.restrict_to_keys(table, wanted, "id")
+    assert tuples(restricted) == [(0,), (1,), (2,), (3,)]
+    assert "hashpartitioning" not in plan_of(restricted)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    assert joins.restrict_to_keys(table, wanted, "id") is table
+
+
 def test_a_lookup_compares_keys_as_text_and_says_why_it_failed(spark):
     stored = [("1", "a"), ("1", "a"), ("2", "a"), ("2", None), ("03", "b"), ("4", None)]
     features = keyed_features(small_table(spark, stored, "id string, habit string"), "id", ["habit"])
