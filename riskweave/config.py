@@ -135,7 +135,7 @@ class ScoreSettings:
     default: int
 
     def __post_init__(self) -> None:
-        _require_plain_names([self.name, self.source, *self.function.split(".")], "score names")
+        _require_plain_names([self.name, self.source, self.function], "score names")
         _require(bool(self.grades), "score.grades must not be empty")
 
 
@@ -178,8 +178,8 @@ class Config:
 
     ``output_dir`` is where tables, models and streaming checkpoints go; a rerun with the same folder resumes.
     Without it, each run gets a new folder under ``spark.checkpoint.dir``. ``csv_dir`` makes the delivery jobs read
-    CSV files in place of the table of lines. ``catalog_schema`` is where the export steps write catalog tables; without
-    it they create a schema of their own. ``tags`` are recorded with every training run.
+    CSV files in place of the table of lines. ``catalog_schema`` receives exported tables and the score function;
+    without it, exports get a schema of their own. ``tags`` are recorded with every training run.
     """
 
     roles: Roles
@@ -200,6 +200,7 @@ class Config:
         named = {*groups.stored, *groups.backfilled, *groups.graded, groups.region, self.score.source}
         unknown = sorted(named.difference(self.roles.categoricals))
         _require(not unknown, f"features and score.source must be among roles.categoricals: {unknown}")
+        _require_plain_names(self.catalog_schema.split(".") if self.catalog_schema else [], "catalog_schema")
         _require(self.score.name not in self.roles.columns, f"score.name is already a column: {self.score.name}")
 
     @property

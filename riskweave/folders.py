@@ -1,17 +1,23 @@
-"""Read-only questions to whichever file system a path is on: HDFS, an object store or local disk."""
+"""Questions to whichever file system a path is on: HDFS, an object store or local disk."""
 
 import re
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same in any later session."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at the path."""
     file_system, location = hadoop_path(spark, path)
@@ -32,4 +38,14 @@ def literal(path: str) -> str:
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted."""
     file_system, location = hadoop_path(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, thousands of paths take one call rather than several each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    return sorted(listing.split("\n"))
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

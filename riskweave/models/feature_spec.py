@@ -40,6 +40,7 @@ class FeatureLookup:
         return keyed_features(read_address(spark, self.table), self.key, self.features)
 
     def apply(self, rows: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+        """Add the features to the rows, null where the lookup fails."""
         return look_up(rows, self.load(rows.sparkSession), self.key, traffic).drop(LOOKUP_STATUS)
 
 
@@ -63,13 +64,14 @@ class FeatureFunction:
         body = grade_sql(score.source, score.grades, score.default)
         return cls(score.function, {score.source: "STRING"}, "INT", body, {score.source: score.source}, score.name)
 
-    def define(self, spark: SparkSession) -> None:
-        """Create or replace the function: in the catalog if its name is qualified, else for this session."""
-        kind = "FUNCTION" if "." in self.name else "TEMPORARY FUNCTION"
+    def define(self, spark: SparkSession, schema: str | None = None) -> None:
+        """Create or replace the function: for everyone in the catalog ``schema``, or else for this session."""
+        target = f"FUNCTION {schema}.{self.name}" if schema else f"TEMPORARY FUNCTION {self.name}"
         signature = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self.parameters.items())
-        spark.sql(f"CREATE OR REPLACE {kind} {self.name}({signature}) RETURNS {self.returns} RETURN {self.body}")
+        spark.sql(f"CREATE OR REPLACE {target}({signature}) RETURNS {self.returns} RETURN {self.body}")
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Define the function for this session and add its result to the rows."""
         require_columns(rows, self.bindings.values())
         self.define(rows.sparkSession)
         arguments = ", ".join(f"{quoted(name)} => {quoted(column)}" for name, column in self.bindings.items())

@@ -161,7 +161,7 @@ class ModelRegistry:
         """The run that was recorded under ``label``, if any."""
         table = self.workspace.table(self.config.tables.runs)
         write = table.labelled(label)
-        return write and Run(**_first(table.read_write(write)))
+        return write and Run(**_first(table.rows_of(write)))
 
     def runs(self) -> DataFrame:
         """Every recorded run."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskweave.config import Roles
 from riskweave.functions.literals import constant
 from riskweave.operators.categories import CELL, Category, category_counts, translate_categories
-from riskweave.operators.joins import lookup_join
+from riskweave.operators.joins import summary_join
 from riskweave.operators.ordered import with_position
 from riskweave.scratch import materialize
 
@@ -99,8 +99,7 @@ class Encoder:
             wrapped = F.struct(F.col(name).cast("string").alias("category")).alias("_category")
             known = self.slots.where(F.col("feature") == name)
             known = known.select(F.struct("category").alias("_category"), F.col("slot").alias(slot_column(name)))
-            encoded = lookup_join(encoded.select("*", wrapped), known, "_category", rows.select(wrapped))
-            encoded = encoded.drop("_category")
+            encoded = summary_join(encoded.select("*", wrapped), known, "_category").drop("_category")
         return encoded
 
     def sparse_rows(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from riskweave.config import SCREENING, Config
 from riskweave.functions.literals import small_table
 from riskweave.functions.values import all_finite
+from riskweave.models.explanations import lowest_coefficients
 from riskweave.models.feature_spec import FeatureFunction
-from riskweave.models.logistic import MODEL_INDEX, lowest_coefficients, margins_by_model
+from riskweave.models.logistic import MODEL_INDEX, margins_by_model
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import metrics
 from riskweave.operators.categories import category_counts, join_cells

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from riskweave.columns import SPLIT, STAMP, TEST, TRAIN
 from riskweave.config import SCREENING, Config
+from riskweave.models.explanations import lowest_coefficients
 from riskweave.models.fitting import fit_logistic
-from riskweave.models.logistic import lowest_coefficients
 from riskweave.operators import cleaning, profiling
 from riskweave.operators.metrics import class_report
 from riskweave.operators.sketches import approximate_quartiles

@@ -115,7 +115,7 @@ def load_csv_deliveries(workspace: Workspace) -> SplitTables:
     """Append the delivered files that are not loaded yet to the train and test tables, as one load."""
     config = workspace.config
     tables = SplitTables(workspace)
-    lines = tables.not_yet_loaded(workspace.read_delivered_lines(), "file_id")
+    lines = workspace.read_delivered_lines(lambda rows: tables.not_yet_loaded(rows, "file_id"))
     records, rejected = parse_deliveries(lines, config.roles.columns)
 
     # A rejected file is offered again on every run until it is corrected, but is quarantined only once.

@@ -36,9 +36,15 @@ def build_training_set(spark: SparkSession, source: str, config: Config = SCREEN
 
 
 def lifestyle_score_function(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Define the score as a SQL function, callable by name from any query, and apply it to the raw records."""
+    """Define the score as a SQL function, callable by name from any query, and apply it to the raw records.
+
+    With a ``catalog_schema`` the function is also published there, for other sessions to call.
+    """
+    function = FeatureFunction.for_score(config.score)
+    if config.catalog_schema:
+        function.define(spark, config.catalog_schema)
     records = Workspace(spark, source, config).read(config.tables.records)
-    return FeatureFunction.for_score(config.score).apply(records.select("record_id", config.score.source))
+    return function.apply(records.select("record_id", config.score.source))
 
 
 def point_in_time_lookup(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:

@@ -7,7 +7,7 @@ from riskweave.columns import ID, MARGIN, PREDICTION, PROBABILITY, STAMP
 from riskweave.config import SCREENING, Config, Roles
 from riskweave.functions.logistic import probability, ranking_sql
 from riskweave.models.classifier import Classifier
-from riskweave.models.logistic import strongest_reasons
+from riskweave.models.explanations import strongest_reasons
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators.changes import last_states
 from riskweave.operators.cleaning import coerce_numerics, usable_rows
@@ -17,7 +17,6 @@ from riskweave.operators.ordered import top_per_group
 from riskweave.operators.sketches import approximate_cut_points
 from riskweave.plans.feature_table import report_conflicts, standing_features
 from riskweave.scratch import materialize
-from riskweave.sources.tables import PartitionedTable
 from riskweave.sources.workspace import Workspace
 
 __all__ = [
@@ -84,8 +83,8 @@ def score_raw_records(spark: SparkSession, source: str, config: Config = SCREENI
     records = coerce_numerics(workspace.read(config.tables.records), config.roles.numerics)
     scored = classifier.score(records, keep=["record_id", "load_id"])
     answers = scored.select("record_id", "load_id", classifier.version_column(), PROBABILITY, PREDICTION)
-    table = PartitionedTable(spark, f"{workspace.output_dir}/predictions", answers.schema, partition_by="load_id")
-    table.replace_partitions(answers)
+    table = workspace.table("predictions")
+    table.replace_partitions(answers, by="load_id")
     return table.read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskweave.functions.literals import small_table
 from riskweave.operators.cleaning import coerce_numerics, honour_missing_tokens, number_columns
 from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize
@@ -27,16 +28,24 @@ def read_csv_with_missing_tokens(spark: SparkSession, path: str) -> DataFrame:
     return coerce_numerics(present, number_columns(present, present.columns))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files at ``path``: ``file_id`` (the file's path), ``line_no`` from 0, and ``line_text``.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and the ``file_id`` of every non-empty file at ``path``, without reading any."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", F.col("_metadata.file_path").alias("file_id"))
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the files at ``paths``: ``file_id`` (the file's path), ``line_no`` from 0, and ``line_text``.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus the sizes of the
     file's earlier blocks, so no line is shuffled.
     """
+    if not paths:
+        return small_table(spark, [], "file_id string, line_no long, line_text string")
     block = F.struct(F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_block_start").alias("start"))
     # The serial numbers are consecutive within a block. They are written down so that both uses see the same ones.
     lines = materialize(
-        spark.read.text(path).select(block.alias("block"), F.monotonically_increasing_id().alias("serial"), "value")
+        spark.read.text(paths).select(block.alias("block"), F.monotonically_increasing_id().alias("serial"), "value")
     )
     blocks = lines.groupBy("block").agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
     lines_before = F.sum("size").over(Window.partitionBy("block.file_id").orderBy("block.start")) - F.col("size")

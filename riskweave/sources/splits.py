@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskweave.columns import ID, SPLIT, STAMP, TEST, TRAIN
 from riskweave.operators.joins import summary_join
 from riskweave.operators.sides import both_sides
+from riskweave.scratch import materialize
 from riskweave.sources.tables import APPEND, REPLACE
 from riskweave.sources.workspace import Workspace
 
@@ -45,12 +46,17 @@ class SplitTables:
         return both_sides(self.sides[TRAIN].read(), self.sides[TEST].read())
 
     def not_yet_loaded(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose delivery, identified by ``column``, is not in the ledger."""
+        """The rows whose delivery, identified by ``column``, is not in the ledger.
+
+        New deliveries tend to have the highest ids, so a bound on the column lets the scan skip most of the old ones.
+        """
         if not self.ledger.exists():
             return rows
-        loaded = self.ledger.read().select(DELIVERY, F.lit(True).alias("_loaded"))
-        offered = rows.withColumn(DELIVERY, delivery_name(column))
-        return summary_join(offered, loaded, DELIVERY).where(F.col("_loaded").isNull()).select(*rows.columns)
+        offered = rows.select(column).distinct()
+        pending = materialize(offered.join(self.ledger.read(), delivery_name(column) == F.col(DELIVERY), "anti"))
+        recent = rows.where(F.col(column) >= F.lit(pending.agg(F.min(column)).first()[0]))
+        marked = summary_join(recent, pending.withColumn("_pending", F.lit(True)), column)
+        return marked.where("_pending").drop("_pending")
 
     def next_id_and_time(self) -> tuple[int, int]:
         """Where the next load starts: one above the highest numeric id, and a time in epoch milliseconds.
@@ -87,7 +93,7 @@ class SplitTables:
         writes = self._staging.writes()
         if not writes:
             return
-        staged, label = self._staging.read_write(writes[-1]), writes[-1].label
+        staged, label = self._staging.rows_of(writes[-1]), writes[-1].label
         appending = label.startswith(APPEND)
         for side, table in self.sides.items():
             write = table.append if appending else table.replace

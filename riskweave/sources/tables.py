@@ -23,9 +23,10 @@ from riskweave.operators.changes import snapshot_changes
 
 APPEND = "append"
 REPLACE = "replace"
+PARTITIONS = "partitions"
 
-_FOLDER = re.compile(r"v(?P<version>[0-9]+)-(?P<mode>append|replace)(?:-(?P<label>[A-Za-z0-9_-]+))?")
-_FOLDER_GLOB = "v[0-9]*-{append,replace}*"
+_FOLDER = re.compile(r"v(?P<version>[0-9]+)-(?P<mode>append|replace|partitions)(?:-(?P<label>[A-Za-z0-9_-]+))?")
+_FOLDER_GLOB = "v[0-9]*-{append,replace,partitions}*"
 
 
 class Write(NamedTuple):
@@ -76,7 +77,7 @@ class Table:
     def check_appendable(self, rows: DataFrame) -> None:
         """Refuse rows that would add or retype a column. They may lack columns, which are then null."""
         if self.exists():
-            known = set(self.read_write(self.current_writes()[0]).dtypes)
+            known = {(field.name, field.dataType.simpleString()) for field in self._schema_of(self.current_writes()[0])}
             strangers = [f"{name} {kind}" for name, kind in rows.dtypes if (name, kind) not in known]
             if strangers:
                 raise SchemaError(f"the table at {self.path} has no columns {', '.join(strangers)}")
@@ -89,15 +90,18 @@ class Table:
         """Make ``rows`` the table's whole content, creating it if need be. ``options`` go to the Parquet writer."""
         return self._write(rows, REPLACE, label, rows.write.options(**options))
 
+    def replace_partitions(self, rows: DataFrame, by: str) -> Write:
+        """Replace at once the rows whose value of ``by`` occurs in ``rows``. Not to be mixed with other writes."""
+        return self._write(rows, PARTITIONS, None, rows.write.partitionBy(by))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``. Later writes do not change the result."""
-        return self.read_write(*self.current_writes(version))
+        writes = self.current_writes(version)
+        return self._newest_partitions(writes) if writes[-1].mode == PARTITIONS else self.rows_of(*writes)
 
-    def read_write(self, first: Write, *more: Write) -> DataFrame:
+    def rows_of(self, first: Write, *more: Write) -> DataFrame:
         """The rows of particular writes, with the columns of the first."""
-        if first.version not in self._schemas:
-            self._schemas[first.version] = self.schema or self.spark.read.parquet(literal(first.path)).schema
-        return self._scan([first.path, *(write.path for write in more)], self._schemas[first.version])
+        return self._scan([first.path, *(write.path for write in more)], self._schema_of(first))
 
     def changes(self, since: int, key: str) -> DataFrame:
         """The net row changes after version ``since``, with their ``_change_type``. Version 0 is the empty table.
@@ -108,10 +112,24 @@ class Table:
         writes = self.current_writes()
         if self.writes()[0].version <= since < writes[0].version:
             return snapshot_changes(self.read(since), self.read(), key)
-        schema = self.read_write(writes[0]).schema
-        added = self._scan([write.path for write in writes if write.version > since], schema)
+        added = self._scan([write.path for write in writes if write.version > since], self._schema_of(writes[0]))
         return added.withColumn(CHANGE_TYPE, F.lit("insert"))
 
+    def _schema_of(self, write: Write) -> StructType:
+        if write.version not in self._schemas:
+            self._schemas[write.version] = self.schema or self.spark.read.parquet(literal(write.path)).schema
+        return self._schemas[write.version]
+
+    def _newest_partitions(self, writes: Sequence[Write]) -> DataFrame:
+        schema, seen = self._schema_of(writes[-1]), set()
+        parts = [self._scan([], schema)]
+        for write in reversed(writes):
+            folders = {path.rsplit("/", 1)[-1]: path for path in matching_paths(self.spark, write.path, "*=*")}
+            if fresh := [path for name, path in folders.items() if name not in seen]:
+                parts.append(self._scan(fresh, schema, basePath=write.path))
+            seen.update(folders)
+        return reduce(DataFrame.unionByName, parts)
+
     def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], schema)
@@ -130,24 +148,3 @@ class Table:
             raise ConfigError("tables need _SUCCESS markers: set mapreduce.fileoutputcommitter.marksuccessfuljobs")
         self._schemas[version] = rows.schema
         return write
-
-
-class PartitionedTable(Table):
-    """A table in which writing a partition again supersedes that partition and no other."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str) -> None:
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
-
-    def replace_partitions(self, rows: DataFrame) -> Write:
-        """Replace the partitions that occur in ``rows``, all at once."""
-        return self._write(rows, APPEND, None, rows.write.partitionBy(self.partition_by))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        parts, seen = [], set()
-        for write in reversed(self.current_writes(version)):
-            folders = {path.rsplit("/", 1)[-1]: path for path in matching_paths(self.spark, write.path, "*=*")}
-            fresh = [path for name, path in folders.items() if name not in seen]
-            parts.append(self._scan(fresh, self.schema, basePath=write.path).select(*self.schema.names))
-            seen.update(folders)
-        return reduce(DataFrame.unionByName, parts)

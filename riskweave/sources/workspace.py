@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from riskweave.config import Config
 from riskweave.errors import ConfigError, NotFoundError
-from riskweave.folders import exists, literal
+from riskweave.folders import exists, literal, qualified
 from riskweave.scratch import new_folder
-from riskweave.sources.csv_files import read_lines
+from riskweave.sources.csv_files import list_files, read_lines
 from riskweave.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, source: str, config: Config) -> None:
         self.spark = spark
-        self.source = str(source).rstrip("/")
+        self.source = source if str(source).startswith(CATALOG_PREFIX) else qualified(spark, str(source))
         self.config = config
         self._tables: dict[str, Table] = {}
         self._opened: dict[str, DataFrame] = {}
@@ -56,7 +57,7 @@ class Workspace:
     @cached_property
     def output_dir(self) -> str:
         if self.config.output_dir:
-            return self.config.output_dir.rstrip("/")
+            return qualified(self.spark, self.config.output_dir)
         folder = new_folder(self.spark, "run")
         log.info("no output_dir is set, so this run writes to %s", folder)
         return folder
@@ -93,11 +94,16 @@ class Workspace:
         """The train and the test table."""
         return self.read(self.config.tables.train), self.read(self.config.tables.test)
 
-    def read_delivered_lines(self) -> DataFrame:
-        """The lines of the CSV files in ``config.csv_dir``, or else the table of lines."""
-        if self.config.csv_dir:
-            return read_lines(self.spark, self.config.csv_dir)
-        return self.read(self.config.tables.lines)
+    def read_delivered_lines(self, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The lines of the CSV files in ``config.csv_dir``, or else the table of lines.
+
+        ``choose`` filters rows by their ``file_id``. Files that it drops are not even opened.
+        """
+        if not self.config.csv_dir:
+            return choose(self.read(self.config.tables.lines))
+        # Spark holds the listing in memory anyway, so collecting a part of it adds no bound.
+        files = choose(list_files(self.spark, self.config.csv_dir)).collect()
+        return read_lines(self.spark, [literal(file.path) for file in files])
 
     def table(self, name: str) -> Table:
         """The named output table, which need not exist yet."""
@@ -106,7 +112,7 @@ class Workspace:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace the named output table and read it back."""
         table = self.table(name)
-        return table.read_write(table.replace(rows))
+        return table.rows_of(table.replace(rows))
 
     def _source_address(self, name: str) -> str | None:
         if self.source.startswith(CATALOG_PREFIX):

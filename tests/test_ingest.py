@@ -51,7 +51,8 @@ def test_new_files_continue_the_ids_and_can_be_read_as_changes(spark, config, tm
         return records(ingest.ingest_csv_to_splits(spark, str(tmp_path), config))
 
     first = deliver("b.csv", range(7))
-    both = deliver("a.csv", range(7, 18))
+    both = deliver("a [copy] 100%.csv", range(7, 18))
+    assert len(records(ingest.ingest_csv_to_splits(spark, str(tmp_path), config))) == len(both)
     added = [row for row in both if row not in first]
     assert sorted((row["age"], row["id"]) for row in both) == [(age, str(age)) for age in range(18)]
     assert_one_load(added)

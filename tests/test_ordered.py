@@ -69,3 +69,10 @@ def test_top_per_group(rows, size):
     top = ordered.top_per_group(rows, ["serial"], "rank", size, ["owner"])
     assert ("WindowGroupLimit" if size == 3 else ordered._SLICE) in plan_of(top)
     assert_same_rows(top, rows.withColumn("rank", rank).where(F.col("rank") <= size))
+
+
+def test_the_largest_number_of_slices_still_gives_exact_positions(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICES_PER_PARTITION", ordered.MAX_SLICES)
+    many = spark.range(ordered.MAX_SLICES * ordered.MIN_SLICE_ROWS).selectExpr("id % 3 AS owner", "id")
+    numbered = ordered.with_position(many, ["id"], "position", within=["owner"])
+    assert numbered.where("position <> id DIV 3").count() == 0

@@ -7,10 +7,10 @@ import pytest
 from riskweave.errors import ConfigError, KeyViolationError, NotFoundError, SchemaError
 from riskweave.folders import exists
 from riskweave.functions.literals import small_table
-from riskweave.plans import exports, feature_table
+from riskweave.plans import exports, feature_table, lookups
 from riskweave.scratch import materialize, scratch_scope, shared_folder
 from riskweave.sources.catalog import export_schema, insert_keyed_rows
-from riskweave.sources.tables import PartitionedTable, Table
+from riskweave.sources.tables import Table
 from riskweave.sources.workspace import Workspace
 from tests.compare import assert_same_rows, tuples
 from tests.made_up import write_file
@@ -62,10 +62,9 @@ def test_an_append_cannot_change_the_columns(table, habits):
 
 
 def test_writing_a_partition_again_replaces_only_that_partition(spark, table, habits):
-    partitioned = PartitionedTable(spark, table.path, habits().schema, partition_by="id")
-    partitioned.replace_partitions(habits((1, "a"), (1, "b"), (2, "c")))
-    partitioned.replace_partitions(habits((1, "new"), (3, "d")))
-    assert tuples(partitioned.read()) == [(1, "new"), (2, "c"), (3, "d")]
+    table.replace_partitions(habits((1, "a"), (1, "b"), (2, "c")), by="id")
+    table.replace_partitions(habits((1, "new"), (3, "d")), by="id")
+    assert tuples(Table(spark, table.path).read().select("id", "habit")) == [(1, "new"), (2, "c"), (3, "d")]
 
 
 def test_scratch_tables_go_to_the_configured_shared_folder(spark):
@@ -104,3 +103,10 @@ def test_exports_add_nothing_twice_and_can_serve_as_a_source(spark, awkward_dir,
     assert_same_rows(from_catalog, feature_table.publish_feature_table(spark, awkward_dir))
     with pytest.raises(KeyViolationError):
         insert_keyed_rows(from_catalog, f"{schema}.patient_features", "id")
+
+
+def test_the_score_function_can_be_published_for_other_sessions(spark, awkward_dir, config):
+    schema = export_schema(Workspace(spark, awkward_dir, config))
+    for _ in range(2):
+        lookups.lifestyle_score_function(spark, awkward_dir, replace(config, catalog_schema=schema))
+    assert spark.newSession().sql(f"SELECT {schema}.lifestyle_score('High')").first()[0] == 10
