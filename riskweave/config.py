@@ -243,13 +243,19 @@ def _parse_yaml(text: str) -> Any:
         import yaml
     except ImportError as error:
         raise ConfigError("reading YAML needs the pyyaml package; TOML and JSON need nothing") from error
-    return yaml.safe_load(text)
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise ValueError(str(error)) from error
 
 
 def _parse_file(path: Path) -> Mapping[str, Any]:
     parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
     _require(path.suffix in parsers, f"{path} must end in one of {sorted(parsers)}")
-    settings = parsers[path.suffix](path.read_text(encoding="utf-8"))
+    try:
+        settings = parsers[path.suffix](path.read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise ConfigError(f"cannot read {path}: {error}") from error
     _require(isinstance(settings, Mapping), f"{path} must hold a mapping")
     return settings
 

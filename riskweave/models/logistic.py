@@ -64,9 +64,6 @@ class LogisticModel:
             (INTERCEPT, None, self.intercept),
         ]
 
-    def weights_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, self.weights(), "feature string, category string, weight double")
-
     def without(self, names: Collection[str]) -> Self:
         """The part of the model that does not need the named features, with the intercept."""
         rest = self.only({*self.slopes, *self.categories}.difference(names))
@@ -94,6 +91,11 @@ class LogisticModel:
         return extended.withColumn(name, F.when(all_finite(self.slopes), F.expr(total))).drop(*helpers)
 
 
+def weights_table(spark: SparkSession, weights: Iterable[Weight]) -> DataFrame:
+    """A model's weights as a table."""
+    return small_table(spark, weights, "feature string, category string, weight double")
+
+
 def margins_by_model(rows: DataFrame, models: Sequence[LogisticModel], chosen: Column | None = None) -> DataFrame:
     """Repeat each row for each model, adding its ``model_index`` and ``margin``. All numerics must be finite.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from riskweave.columns import STAMP
 from riskweave.config import FitSettings
-from riskweave.errors import NotFoundError
+from riskweave.errors import NotFoundError, RiskweaveError
 from riskweave.functions.literals import small_table
 from riskweave.models.classifier import OUTPUT_SCHEMA, Classifier
 from riskweave.models.feature_spec import FeatureFunction, FeatureSpec
@@ -32,7 +32,7 @@ MAX_LOADED_WEIGHTS = 5_000_000
 WEIGHTS_SCHEMA = "model_name string, model_version long, feature string, category string, weight double"
 SIGNATURES_SCHEMA = """model_name string, model_version long, saved_at timestamp, categoricals array<string>,
     numerics array<string>, feature_spec string, input_schema string, output_schema string"""
-ALIASES_SCHEMA = "model_name string, alias string, model_version long, sequence long"
+ALIASES_SCHEMA = "model_name string, alias string, model_version long, moved_at timestamp"
 RUNS_SCHEMA = """run_id long, model_name string, model_version long, started_at timestamp, data_cutoff timestamp,
     branch string, git_sha string, training_table string, parameters map<string, string>,
     measures map<string, double>, tags map<string, string>"""
@@ -60,6 +60,10 @@ def _first(rows: DataFrame) -> dict | None:
     return next(iter(rows.limit(1).toArrow().to_pylist(maps_as_pydicts="strict")), None)
 
 
+def _is_version(name: str, version: int) -> Column:
+    return (F.col("model_name") == name) & (F.col("model_version") == version)
+
+
 class ModelRegistry:
     """Loads and saves the models of one workspace."""
 
@@ -68,17 +72,19 @@ class ModelRegistry:
         self.config = workspace.config
         self._opened_at = datetime.now(UTC)
 
-    def weights(self, name: str | None = None) -> DataFrame:
-        """One row per weight of every version of the named model, or of all models."""
-        weights = self._read(self.config.tables.weights, WEIGHTS_SCHEMA)
-        return weights if name is None else weights.where(F.col("model_name") == name)
+    def weights(self, name: str, version: int) -> list[Weight]:
+        """The (feature, category, weight) rows of one version."""
+        weights = self._collect_weights(_is_version(name, version))
+        if not weights:
+            raise NotFoundError(f"model {name} has no version {version}")
+        return weights[name, version]
 
     def highest_version(self, name: str, below: int | None = None) -> int | None:
         """The model's highest version, or its highest under ``below``. None if there is none."""
-        versions = self.weights(name).select("model_version")
-        versions = versions if below is None else versions.where(F.col("model_version") < below)
-        highest = versions.orderBy(F.desc("model_version")).first()
-        return None if highest is None else highest.model_version
+        wanted = F.col("model_name") == name
+        wanted = wanted if below is None else wanted & (F.col("model_version") < below)
+        highest = self._newest(self.config.tables.weights, WEIGHTS_SCHEMA, wanted, "model_version")
+        return highest["model_version"] if highest else None
 
     def served_version(self, name: str) -> int:
         """The version that the configured alias points at or, if there is no such alias, the highest."""
@@ -94,15 +100,10 @@ class ModelRegistry:
         A version that was saved as bare weights has no signature; the configuration then says what its features are.
         """
         version = self.served_version(name) if version is None else version
-        this = (F.col("model_name") == name) & (F.col("model_version") == version)
-        weights = self._collect_weights(this).get((name, version))
-        if not weights:
-            raise NotFoundError(f"model {name} has no version {version}")
-        if self.workspace.addresses(SIGNATURES):
-            signatures = self._read(SIGNATURES, SIGNATURES_SCHEMA).where(this).orderBy(F.desc("saved_at"))
-            if signature := _first(signatures):
-                model = LogisticModel.from_weights(weights, signature["categoricals"], signature["numerics"])
-                return Classifier(model, FeatureSpec.from_json(signature["feature_spec"]), version)
+        weights = self.weights(name, version)
+        if signature := self._newest(SIGNATURES, SIGNATURES_SCHEMA, _is_version(name, version), "saved_at"):
+            model = LogisticModel.from_weights(weights, signature["categoricals"], signature["numerics"])
+            return Classifier(model, FeatureSpec.from_json(signature["feature_spec"]), version)
         model = self._configured_model(weights)
         if name == self.config.models.lookup:
             return Classifier(model, FeatureSpec.configured(self.workspace), version)
@@ -132,7 +133,7 @@ class ModelRegistry:
 
     def promote(self, name: str, version: int, label: str | None = None) -> None:
         """Point the configured alias at a version. Repeating a ``label`` does nothing."""
-        self._append(ALIASES, ALIASES_SCHEMA, [(name, self.config.models.alias, version, time.time_ns())], label)
+        self._append(ALIASES, ALIASES_SCHEMA, [(name, self.config.models.alias, version, datetime.now(UTC))], label)
 
     def record_run(
         self, name: str, version: int, settings: FitSettings, measures: Mapping[str, float], label: str | None = None
@@ -161,18 +162,19 @@ class ModelRegistry:
         """The run that was recorded under ``label``, if any."""
         table = self.workspace.table(self.config.tables.runs)
         write = table.labelled(label)
-        return write and Run(**_first(table.rows_of(write)))
+        return Run(**_first(table.rows_of(write))) if write else None
 
     def runs(self) -> DataFrame:
         """Every recorded run."""
-        return self._read(self.config.tables.runs, RUNS_SCHEMA)
+        layers = self._layers(self.config.tables.runs, RUNS_SCHEMA)
+        return reduce(DataFrame.union, layers) if layers else small_table(self.workspace.spark, [], RUNS_SCHEMA)
 
     def newest_run(self, name: str, branch: str | None = None) -> Run | None:
         """The named model's most recently started run, on any branch or on the given one."""
-        runs = self.runs().where(F.col("model_name") == name)
-        runs = runs if branch is None else runs.where(F.col("branch") == branch)
-        newest = _first(runs.orderBy(F.desc("started_at"), F.desc("run_id")))
-        return newest and Run(**newest)
+        wanted = F.col("model_name") == name
+        wanted = wanted if branch is None else wanted & (F.col("branch") == branch)
+        newest = self._newest(self.config.tables.runs, RUNS_SCHEMA, wanted, "started_at", "run_id")
+        return Run(**newest) if newest else None
 
     def training_rows(self, run: Run) -> DataFrame:
         """The train table as the run saw it. The cutoff is a constant, so it reaches the scan."""
@@ -180,11 +182,9 @@ class ModelRegistry:
         return read_address(self.workspace.spark, address).where(F.col(STAMP) <= run.data_cutoff)
 
     def _aliased_version(self, name: str) -> int | None:
-        if not self.workspace.addresses(ALIASES):
-            return None
         ours = (F.col("model_name") == name) & (F.col("alias") == self.config.models.alias)
-        pointer = _first(self._read(ALIASES, ALIASES_SCHEMA).where(ours).orderBy(F.desc("sequence")))
-        return pointer and pointer["model_version"]
+        pointer = self._newest(ALIASES, ALIASES_SCHEMA, ours, "moved_at")
+        return pointer["model_version"] if pointer else None
 
     def _configured_model(self, weights: list[Weight]) -> LogisticModel:
         roles, score = self.config.roles, self.config.score.name
@@ -192,18 +192,26 @@ class ModelRegistry:
         return LogisticModel.from_weights(weights, roles.categoricals, numerics)
 
     def _collect_weights(self, wanted: Column) -> dict[tuple[str, int], list[Weight]]:
-        rows = self.weights().where(wanted).take(MAX_LOADED_WEIGHTS + 1)
-        if len(rows) > MAX_LOADED_WEIGHTS:
-            raise ValueError(f"refusing to load more than {MAX_LOADED_WEIGHTS} weights at once")
-        by_version = defaultdict(list)
-        for row in rows:
-            by_version[row.model_name, row.model_version].append((row.feature, row.category, row.weight))
+        """Weights by model and version. A version in the output folder hides one of the same number in the source."""
+        by_version = {}
+        for layer in reversed(self._layers(self.config.tables.weights, WEIGHTS_SCHEMA)):
+            rows = layer.where(wanted).take(MAX_LOADED_WEIGHTS + 1)
+            if len(rows) > MAX_LOADED_WEIGHTS:
+                raise RiskweaveError(f"refusing to load more than {MAX_LOADED_WEIGHTS} weights at once")
+            found = defaultdict(list)
+            for row in rows:
+                found[row.model_name, row.model_version].append((row.feature, row.category, row.weight))
+            by_version |= found
         return by_version
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        spark, columns = self.workspace.spark, StructType.fromDDL(schema)
-        layers = [read_address(spark, address, columns) for address in self.workspace.addresses(name)]
-        return reduce(DataFrame.union, layers) if layers else small_table(spark, [], columns)
+    def _layers(self, name: str, schema: str) -> list[DataFrame]:
+        columns = StructType.fromDDL(schema)
+        return [read_address(self.workspace.spark, address, columns) for address in self.workspace.addresses(name)]
+
+    def _newest(self, name: str, schema: str, wanted: Column, *order: str) -> dict | None:
+        """The last wanted row of a table by ``order``, or None."""
+        layers = self._layers(name, schema)
+        return _first(reduce(DataFrame.union, layers).where(wanted).orderBy(*map(F.desc, order))) if layers else None
 
     def _append(self, name: str, schema: str, rows: list, label: str | None = None) -> None:
         self.workspace.table(name).append(small_table(self.workspace.spark, rows, schema).coalesce(1), label)

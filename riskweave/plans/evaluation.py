@@ -8,7 +8,7 @@ from riskweave.functions.literals import small_table
 from riskweave.functions.values import all_finite
 from riskweave.models.explanations import lowest_coefficients
 from riskweave.models.feature_spec import FeatureFunction
-from riskweave.models.logistic import MODEL_INDEX, margins_by_model
+from riskweave.models.logistic import MODEL_INDEX, margins_by_model, weights_table
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import metrics
 from riskweave.operators.categories import category_counts, join_cells
@@ -72,12 +72,13 @@ def rank_coefficients(spark: SparkSession, source: str, config: Config = SCREENI
     """Name the basic model's 80 lowest coefficients, and show how many training rows each one touches."""
     workspace, roles, name = Workspace(spark, source, config), config.roles, config.models.basic
     registry = ModelRegistry(workspace)
-    weights = registry.weights(name).where(F.col("model_version") == registry.served_version(name))
+    weights = registry.weights(name, registry.served_version(name))
     # A numeric touches the rows where it is finite, so it is counted as a categorical whose value is "true" there.
     touched = F.when(F.col("feature").isin(*roles.numerics), "true").otherwise(F.col("category"))
     finiteness = {numeric: all_finite([numeric]) for numeric in roles.numerics}
     counts = category_counts(workspace.read(config.tables.train).withColumns(finiteness), roles.features)
-    return join_cells(lowest_coefficients(weights, roles).withColumn("category", touched), counts, "left").select(
+    lowest = lowest_coefficients(weights_table(spark, weights), roles).withColumn("category", touched)
+    return join_cells(lowest, counts, "left").select(
         "ordinal", "column_name", "coefficient", F.coalesce("row_count", F.lit(0)).alias("train_rows")
     )
 

@@ -7,6 +7,7 @@ from riskweave.columns import SPLIT, STAMP, TEST, TRAIN
 from riskweave.config import SCREENING, Config
 from riskweave.models.explanations import lowest_coefficients
 from riskweave.models.fitting import fit_logistic
+from riskweave.models.logistic import weights_table
 from riskweave.operators import cleaning, profiling
 from riskweave.operators.metrics import class_report
 from riskweave.operators.sketches import approximate_quartiles
@@ -81,7 +82,7 @@ def explore_and_model(spark: SparkSession, source: str, config: Config = SCREENI
         "categorical_profile": profile_categorical(spark, source, config),
         "sample": sample_records(spark, source, config),
         "columns": profiling.column_roles(cleaned, roles),
-        "coefficients": lowest_coefficients(model.weights_table(spark), roles),
+        "coefficients": lowest_coefficients(weights_table(spark, model.weights()), roles),
     }
     for name, finding in findings.items():
         workspace.table(f"exploration_{name}").replace(finding)

@@ -39,6 +39,13 @@ def test_bad_settings_are_refused(settings, complaint):
         load_config(**settings)
 
 
+def test_a_missing_or_malformed_file_is_refused(tmp_path):
+    (tmp_path / "malformed.toml").write_text("[fit")
+    for name in ("malformed.toml", "missing.toml"):
+        with pytest.raises(ConfigError, match=f"cannot read .*{name}"):
+            load_config(tmp_path / name)
+
+
 def test_every_job_has_the_same_signature_and_is_listed_in_the_help(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -9,6 +9,8 @@ import pytest
 from riskweave.columns import PROBABILITY, STAMP
 from riskweave.config import SCREENING
 from riskweave.errors import SchemaError
+from riskweave.models.classifier import Classifier
+from riskweave.models.logistic import LogisticModel
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators.splitting import fold_number
 from riskweave.plans import evaluation_sql, experiments, exploration, feature_table_sql, scoring, steps, training
@@ -128,6 +130,13 @@ def test_a_stop_before_the_verdict_leaves_the_champion_served(spark, awkward_dir
     assert (registry.highest_version("basic"), registry.served_version("basic")) == (11, 10)
 
 
+def test_a_version_in_the_output_folder_is_not_mixed_with_its_namesake(spark, config, tmp_path, registry):
+    model = LogisticModel(0.5, {"age": 1.0}, {})
+    elsewhere = ModelRegistry(Workspace(spark, str(tmp_path / "other source"), config))
+    assert elsewhere.save("custom", Classifier(model)) == 1
+    assert registry.load("custom", 1).model == model
+
+
 def test_a_better_challenger_takes_the_alias_and_an_equal_one_does_not(spark, config, tmp_path, sets, optimum):
     timid = {"model_name": "basic", "model_version": 4, "feature": "intercept", "weight": -1.0}
     source = made_up.write_tables(tmp_path / "source", made_up.awkward_tables() | {"model_weights": [timid]})
