@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.names import quoted
 from riskweave.scratch import materialize
+from riskweave.session import shuffle_partitions
 
 ROWS_PER_SALT = 50_000
+SALTS_PER_PARTITION = 4
 SAMPLE_SHARE = 0.002
 MAX_BUSY_KEYS = 10_000
 
@@ -79,7 +81,7 @@ def _joined_columns(rows: DataFrame, table: DataFrame, key: str) -> list[str]:
 def _busy_keys(traffic: DataFrame, key: str) -> DataFrame | None:
     """The busiest keys, at most MAX_BUSY_KEYS, with the number of salts that each needs. None if no key is busy."""
     spark = traffic.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = F.lit(SALTS_PER_PARTITION * shuffle_partitions(spark))
     needed = F.ceil(F.col("count") / (SAMPLE_SHARE * ROWS_PER_SALT))
     busiest = (
         traffic.select(F.col(key).alias(_BUSY_KEY))
@@ -89,7 +91,7 @@ def _busy_keys(traffic: DataFrame, key: str) -> DataFrame | None:
         .where(needed > 1)
         .orderBy(F.desc("count"))
         .limit(MAX_BUSY_KEYS)
-        .select(_BUSY_KEY, F.least(needed, F.lit(4 * partitions)).cast("int").alias(_SALTS))
+        .select(_BUSY_KEY, F.least(needed, most).cast("int").alias(_SALTS))
     )
     found = busiest.toArrow()
     return spark.createDataFrame(found, busiest.schema) if found.num_rows else None

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from riskweave.functions.barriers import computed_once
 from riskweave.functions.literals import EXACT_JSON, constant
+from riskweave.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 4
@@ -129,8 +130,7 @@ def _accumulate(
 def _choose_cuts(keys: DataFrame, within: Sequence[str]) -> list[dict[str, Any]]:
     """Evenly spaced sort keys inside the groups that span more than one slice."""
     row_count = keys.count()
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(row_count // MIN_SLICE_ROWS, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    slices = min(row_count // MIN_SLICE_ROWS, shuffle_partitions(keys.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
     if slices < 2:
         return []
     sample = keys.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.errors import ConfigError
 from riskweave.folders import hadoop_path, literal
+from riskweave.session import is_local
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="riskweave-")).as_uri())
     return context.getCheckpointDir()

@@ -22,3 +22,14 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     """Get or create a session. Without ``master``, the one that ``spark-submit`` names is used."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has, before adaptive execution merges small ones."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

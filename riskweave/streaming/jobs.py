@@ -75,24 +75,25 @@ def stream_score_requests(spark: SparkSession, source: str, config: Config = SCR
 def stream_feature_sync(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Keep the table ``synced_features`` current from status changes that come late and repeatedly.
 
-    A batch is upserted by appending each id's last state, and reading keeps the last state overall, so a batch costs
-    its own size rather than the table's. Deleted ids stay as markers, which stops a late upsert from reviving them.
+    A batch is upserted by appending each id's last state, so it costs its own size rather than the table's. Superseded
+    states are dropped now and then, and at the end. Deleted ids stay as markers, so no late upsert can revive them.
     """
     workspace, stored = Workspace(spark, source, config), config.features.stored
     copy = workspace.table("synced_features")
     if not copy.exists():
         copy.replace(changes.base_states(standing_features(workspace), ID, stored))
 
-    def current() -> DataFrame:
-        return latest_per_key(copy.read(), [ID], changes.UPDATE_ORDER)
+    def compact(after_upserts: int) -> None:
+        if len(copy.current_writes()) > after_upserts:
+            copy.replace(latest_per_key(copy.read(), [ID], changes.UPDATE_ORDER))
 
     def upsert(batch: DataFrame, label: str) -> None:
         copy.append(changes.last_states(batch, ID, stored), label)
-        if len(copy.current_writes()) > UPSERTS_BETWEEN_COMPACTIONS:
-            copy.replace(current())
+        compact(UPSERTS_BETWEEN_COMPACTIONS)
 
     process_available(workspace, "feature_sync", read_stream(workspace, config.tables.updates), upsert)
-    return current().select(ID, *stored, changes.IS_DELETED, F.col("update_id").alias("last_update_id"))
+    compact(after_upserts=1)
+    return copy.read().select(ID, *stored, changes.IS_DELETED, F.col("update_id").alias("last_update_id"))
 
 
 def stream_request_monitor(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:

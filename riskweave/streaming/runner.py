@@ -1,14 +1,16 @@
 """Reading tables as streams, and running streams so that they can be stopped and resumed."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskweave.errors import ConfigError
 from riskweave.folders import is_file, literal
+from riskweave.session import is_local
 from riskweave.sources.tables import Table
 from riskweave.sources.workspace import CATALOG_PREFIX, Workspace
 
@@ -81,17 +83,27 @@ def process_available(
         finally:
             batch.unpersist()
 
-    session = workspace.spark.conf
-    lent = {name: value for name, value in (defaults or {}).items() if session.get(name, None) is None}
+    spark, defaults = workspace.spark, dict(defaults or {})
+    if is_local(spark):
+        # Every partition commits its own state store in every batch, and on one machine Spark's 200 only cost time.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)
+    with _session_defaults(spark, defaults):
+        query = writer.start(checkpointLocation=f"{workspace.output_dir}/checkpoints/{job}")
+    query.awaitTermination()
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those settings that the session lacks. A streaming query copies its settings as it starts."""
+    lent = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in lent.items():
-            session.set(name, value)
-        query = writer.start(checkpointLocation=f"{workspace.output_dir}/checkpoints/{job}")
+            spark.conf.set(name, value)
+        yield
     finally:
         for name in lent:
-            session.unset(name)
-    query.awaitTermination()
+            spark.conf.unset(name)
 
 
 def process_first_sightings(

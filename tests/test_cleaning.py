@@ -1,3 +1,5 @@
+"""Names, numbers, labels and CSV fields. The headers and corrupted texts are made up for the tests."""
+
 import csv
 import math
 from itertools import product

@@ -1,3 +1,5 @@
+"""Reading and validating settings, and running jobs from the command line."""
+
 import inspect
 
 import pytest

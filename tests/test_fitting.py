@@ -1,3 +1,5 @@
+"""Distributed fits against a dense in-memory solver, on patients who are made up for the tests."""
+
 import math
 import random
 

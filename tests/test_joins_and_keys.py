@@ -1,3 +1,5 @@
+"""Joins under skew, lookups, key checks and merges, on rows that are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 

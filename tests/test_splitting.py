@@ -1,3 +1,5 @@
+"""Splits and samples have the right sizes, look random, and ignore how the rows are stored."""
+
 import math
 from collections import Counter
 

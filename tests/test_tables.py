@@ -1,3 +1,5 @@
+"""Versioned tables, scratch space, workspaces and the catalog."""
+
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
