@@ -4,6 +4,7 @@ Scoring looks up each category's weight directly. It builds no feature vector an
 stays in generated code and works on streams.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -99,30 +100,30 @@ def weights_table(spark: SparkSession, weights: Iterable[Weight]) -> DataFrame:
 def margins_by_model(rows: DataFrame, models: Sequence[LogisticModel], chosen: Column | None = None) -> DataFrame:
     """Repeat each row for each model, adding its ``model_index`` and ``margin``. All numerics must be finite.
 
-    ``chosen`` can give every row its own array of model indexes. A row's categories are looked up once, to find where
-    their weights under all models lie in one array, so the generated code is the same for any number of models.
+    ``chosen`` can give every row its own array of model indexes. Each categorical has one array of weights, in which
+    a category's weights under all models lie side by side, after zeros for an unknown category. A row's categories are
+    thus looked up once, and the generated code is the same for any number of models.
     """
-    weights = [0.0] * len(models)
 
-    def store(values: Iterable[float]) -> int:
-        weights.extend(values)
-        return len(weights) - len(models)
+    def of_this_model(values: Iterable[float]) -> str:
+        return f"double(array({', '.join(map(sql_number, values))})[{MODEL_INDEX}])"
 
-    offsets: dict[str, dict[Category, int]] = {}
+    offsets: dict[str, dict[Category, int]] = defaultdict(dict)
+    weights: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(models))
     for name, category in dict.fromkeys(cell for model in models for cell in model.cells()):
-        known = (model.categories.get(name, {}) for model in models)
-        offsets.setdefault(name, {})[category] = store(each.get(category, 0.0) for each in known)
-    terms = [f"_weights[{store(model.intercept for model in models)} + {MODEL_INDEX}]"]
-    terms += [f"_weights[{slot_column(name)} + {MODEL_INDEX}]" for name in offsets]
+        offsets[name][category] = len(weights[name])
+        weights[name] += [model.categories.get(name, {}).get(category, 0.0) for model in models]
+
+    terms = [of_this_model(model.intercept for model in models)]
+    terms += [f"_weights_{name}[{slot_column(name)} + {MODEL_INDEX}]" for name in offsets]
     for name in dict.fromkeys(name for model in models for name in model.slopes):
-        slopes = store(model.slopes.get(name, 0.0) for model in models)
-        terms.append(f"_weights[{slopes} + {MODEL_INDEX}] * {quoted(name)}")
+        terms.append(f"{quoted(name)} * {of_this_model(model.slopes.get(name, 0.0) for model in models)}")
 
     extended, found = translate_categories(rows, offsets, "int")
     indexes = constant(list(range(len(models))), "array<int>") if chosen is None else chosen
     return (
         extended.selectExpr("*", *(f"coalesce({offset}, 0) AS {slot_column(name)}" for name, offset in found.items()))
         .withColumn(MODEL_INDEX, F.explode(indexes))
-        .withColumn("_weights", constant(weights, "array<double>"))
+        .withColumns({f"_weights_{name}": constant(values, "array<double>") for name, values in weights.items()})
         .selectExpr(*map(quoted, rows.columns), MODEL_INDEX, f"{' + '.join(terms)} AS {MARGIN}")
     )

@@ -22,6 +22,7 @@ SUMS_SCHEMA = "problem int, sums binary"
 # Keeps the scaled Hessian invertible when the penalty is lost in the rounding error of a huge sum.
 DAMPING = 1e-13
 SHORTEST_STEP = 2.0**-30
+ROUNDING_SLACK = 1e-12
 
 
 class Block(NamedTuple):
@@ -52,10 +53,11 @@ def loss_sums(block: Block, weights: np.ndarray) -> np.ndarray:
     """
     width = len(weights)
     dense = slice(width - len(block.numerics), width)
-    margins = weights[block.slots].sum(axis=0) + weights[dense] @ block.numerics
-    softplus = np.logaddexp(0.0, margins)
-    residuals = np.exp(margins - softplus) - block.labels
-    curvature = np.exp(margins - 2 * softplus)
+    signs = 1.0 - 2 * block.labels
+    wrongness = signs * (weights[block.slots].sum(axis=0) + weights[dense] @ block.numerics)
+    losses = np.logaddexp(0.0, wrongness)
+    residuals = signs * np.exp(wrongness - losses)
+    curvature = np.exp(wrongness - 2 * losses)
     curved_numerics = block.numerics * curvature
 
     gradient, hessian = np.zeros(width), np.zeros((width, width))
@@ -70,7 +72,7 @@ def loss_sums(block: Block, weights: np.ndarray) -> np.ndarray:
         hessian[own] += np.bincount(cells, repeated_curvature[: cells.size], size * width).reshape(size, width)
         for slot, values in enumerate(curved_numerics, start=dense.start):
             hessian[own, slot] += np.bincount(codes, values)
-    return np.concatenate(([(softplus - block.labels * margins).sum()], gradient, hessian.ravel()))
+    return np.concatenate(([losses.sum()], gradient, hessian.ravel()))
 
 
 class Search:
@@ -84,33 +86,40 @@ class Search:
         self.iterations = 0
         self.converged = False
         self._step, self._length = np.zeros_like(self.trial), 1.0
+        self._curvature = np.zeros_like(self.trial)
 
     @property
     def done(self) -> bool:
         return self.converged or self.iterations >= self.max_iter or self._length < SHORTEST_STEP
 
     def advance(self, sums: np.ndarray) -> None:
+        """Accept the trial and plan the next step from it, or else retreat halfway."""
         self.iterations += 1
         objective = float(self.c * sums[0] + self.penalised @ self.trial**2 / 2)
-        if objective < self.objective and np.isfinite(sums).all():
+        if objective <= self.objective * (1 + ROUNDING_SLACK) and np.isfinite(sums).all():
             self.weights, self.objective, self._length = self.trial, objective, 1.0
-            self._step, gain = self._newton_step(sums)
-            if gain <= self.tol * objective:
-                self.weights, self.objective, self.converged = self.weights + self._step, objective - gain, True
+            self._plan_step(sums)
         else:
             self._length /= 2
         self.trial = self.weights + self._length * self._step
 
-    def _newton_step(self, sums: np.ndarray) -> tuple[np.ndarray, float]:
-        """The step to the minimum of the local quadratic, and the gain that it promises."""
+    def _plan_step(self, sums: np.ndarray) -> None:
+        """Aim at the minimum of the local quadratic. If that promises next to nothing, go there and finish."""
         width = len(self.weights)
         gradient = self.c * sums[1 : 1 + width] + self.penalised * self.weights
         upper = self.c * np.triu(sums[1 + width :].reshape(width, width))
         hessian = upper + np.triu(upper, 1).T + np.diag(self.penalised)
         # Scaling to a unit diagonal lets unscaled numerics and rare categories share one well-conditioned system.
-        scale = 1 / np.sqrt(np.diag(hessian))
-        step = -scale * np.linalg.solve(hessian * np.outer(scale, scale) + DAMPING * np.eye(width), scale * gradient)
-        return step, float(-gradient @ step / 2)
+        scale = 1 / np.sqrt(hessian.diagonal())
+        scaled = hessian * np.outer(scale, scale) + DAMPING * np.eye(width)
+        self._step = -scale * np.linalg.solve(scaled, scale * gradient)
+
+        # A huge outlier makes every step look worthless until its curvature has died away, so that must settle too.
+        settled = (hessian.diagonal() > self._curvature / 2).all()
+        self._curvature = hessian.diagonal().copy()
+        gain = float(-gradient @ self._step / 2)
+        if settled and gain <= self.tol * self.objective:
+            self.weights, self.objective, self.converged = self.weights + self._step, self.objective - gain, True
 
 
 def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """From deliveries to the train and test tables.
 
 The loading jobs can be rerun on the same ``output_dir`` at any time. They finish what a stopped run left undone, skip
-deliveries that are already loaded, and give new records ids that continue from the existing ones.
+deliveries that are already loaded, and give new records ids that continue from the existing ones. Only
+``append_new_loads`` starts from the source's train and test tables; the others start tables of their own.
 """
 
 import logging
@@ -131,9 +132,10 @@ def _append_as_one_load(
     if tables.exists() and records.isEmpty():
         return
     next_id, next_millis = tables.next_id_and_time()
-    rows = cleaning.clean(records.withColumn(DELIVERY, delivery_name(delivered_in)), roles, keep=[DELIVERY, *order])
+    origin = list(dict.fromkeys([delivered_in, *order]))
+    rows = cleaning.clean(records, roles, keep=origin)
     rows = exact_split(rows, order, config.split.test_share, config.split.seed)
-    rows = cleaning.assign_ids(rows, order, next_id).drop(*order)
+    rows = cleaning.assign_ids(rows, order, next_id).withColumn(DELIVERY, delivery_name(delivered_in)).drop(*origin)
     tables.append(cleaning.stamp(rows, F.timestamp_millis(F.lit(next_millis))))
 
 

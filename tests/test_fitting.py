@@ -3,13 +3,14 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskweave.config import SCREENING, FitSettings, Roles
 from riskweave.errors import TrainingDataError
 from riskweave.functions.literals import small_table
-from riskweave.models import fitting, grouped
+from riskweave.models import fitting, grouped, newton
 from riskweave.models.fitting import Candidate, fit_candidates, fit_logistic
 from riskweave.models.logistic import LogisticModel, margins_by_model
 from riskweave.operators import categories
@@ -149,3 +150,17 @@ def test_margins_match_categories_exactly(spark, monkeypatch, inline_categories)
     assert tuples(scored.select("part", "margin")) == list(enumerate([0.0, -1.0, 1.0, 3.0, None]))
     both = tuples(margins_by_model(rows, [model, other]).select("model_index", "part", "margin"))
     assert [row[2] for row in both] == [0.0, -1.0, 1.0, 3.0, 1.0, 9.0, 17.0, 1.0]
+
+
+@pytest.mark.parametrize("sentinel", [1e5, 2.0**31, 9e18])
+def test_a_huge_sentinel_value_does_not_end_the_search_early(patients, sentinel):
+    """An absurdly old patient who is ill costs nothing at the other patients' optimum, which must thus be found."""
+    rows = pa.Table.from_pylist([*patients, patients[0] | {"age": sentinel, "ill": 1}])
+    result = pa.schema({"objective": pa.float64(), "iterations": pa.int32(), "converged": pa.bool_()})
+    options = fitting.search_options(FitSettings())
+    (fit,) = records(newton.fit_small_group(rows.select(["part", "ill", *ROLES.features]), 2, options, result))
+    optimum = Optimum(patients, ROLES)
+    assert optimum.named_weights["age", None] > 0
+    assert fit["objective"] == pytest.approx(optimum.objective, rel=1e-9)
+    assert fit["converged"]
+    assert fit["iterations"] < 60
