@@ -1,13 +1,18 @@
-"""What a model has learned, and why it says what it says about a row."""
+"""What a model has learned, and why it says what it says about a row.
+
+A feature's *effect* on a row is its part of the row's margin less its mean part over all usable rows. For a linear
+model that is its Shapley value.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.columns import MARGIN
 from riskweave.config import Roles
-from riskweave.functions.literals import sql_number, sql_text
-from riskweave.functions.logistic import ranking_sql
+from riskweave.functions.literals import constant
+from riskweave.functions.logistic import log_loss, ranking_sql
 from riskweave.functions.values import all_finite
 from riskweave.models.logistic import LogisticModel
 from riskweave.operators.categories import CELL
@@ -31,19 +36,41 @@ def lowest_coefficients(weights: DataFrame, roles: Roles, count: int = 80) -> Da
 def strongest_reasons(rows: DataFrame, model: LogisticModel, keep: Sequence[str], count: int) -> DataFrame:
     """For each usable row that is predicted 1, the ``count`` features that raise its margin most.
 
-    A feature's ``effect`` is its part of the row's margin less its mean part over all usable rows, which for a linear
-    model is its Shapley value. The features are ranked inside the row, so nothing is shuffled.
+    The features are ranked inside the row, so nothing is shuffled.
     """
-    extended, terms = model.terms(rows.where(all_finite(model.slopes)))
-    means = extended.selectExpr(*(f"coalesce(avg({term}), 0D)" for term in terms.values())).first()
-    effect = f"(term - array({', '.join(map(sql_number, means))})[at])"
-    feature = f"array({', '.join(map(sql_text, terms))})[at]"
-    reason = f"struct({ranking_sql(effect)} AS place, {feature} AS feature, {effect} AS effect)"
-    reasons = f"transform(_terms, (term, at) -> {reason})"
-    margin = f"aggregate(_terms, {sql_number(model.intercept)}, (total, term) -> total + term)"
-    strongest = f"if({margin} > 0, slice(sort_array({reasons}), 1, {count}), NULL)"
+    reasons = f"zip_with(_features, _effects, (feature, effect) -> struct({ranking_sql('effect')}, feature, effect))"
+    strongest = F.when(F.col(MARGIN) > 0, F.slice(F.sort_array(F.expr(reasons)), 1, count))
     return (
-        extended.select(*keep, F.expr(f"array({', '.join(terms.values())})").alias("_terms"))
-        .select(*keep, F.posexplode(F.expr(strongest)).alias("_index", "_reason"))
+        _with_effects(rows, model, keep)
+        .select(*keep, F.posexplode(strongest).alias("_index", "_reason"))
         .select(*keep, (F.col("_index") + 1).alias("reason_rank"), "_reason.feature", "_reason.effect")
     )
+
+
+def feature_influence(rows: DataFrame, model: LogisticModel, label: str) -> DataFrame:
+    """For each feature, its ``mean_absolute_effect`` on the usable rows, and the ``log_loss_gain`` that it brings.
+
+    The gain is how much the mean loss would rise if the feature had its average part in every row's margin. Unlike a
+    weight, both figures take account of a numeric's scale and of how common a category is.
+    """
+    margin, actual = F.col(MARGIN), F.col(label)
+    gain = log_loss(margin - F.col("effect"), actual) - F.col("_loss")
+    return (
+        _with_effects(rows, model, keep=[label])
+        .withColumn("_loss", log_loss(margin, actual))
+        .select("*", F.inline(F.arrays_zip("_features", "_effects")).alias("feature", "effect"))
+        .groupBy("feature")
+        .agg(F.avg(F.abs("effect")).alias("mean_absolute_effect"), F.avg(gain).alias("log_loss_gain"))
+    )
+
+
+def _with_effects(rows: DataFrame, model: LogisticModel, keep: Sequence[str]) -> DataFrame:
+    """The usable rows' columns ``keep``, their margin, and the parallel arrays ``_features`` and ``_effects``."""
+    extended, terms = model.terms(rows.where(all_finite(model.slopes)))
+    means = extended.selectExpr(*(f"avg({term})" for term in terms.values())).first()
+    return extended.select(*keep, F.expr(f"array({', '.join(terms.values())})").alias("_terms")).select(
+        *keep,
+        F.aggregate("_terms", F.lit(model.intercept), lambda total, term: total + term).alias(MARGIN),
+        constant(list(terms), "array<string>").alias("_features"),
+        F.zip_with("_terms", constant(list(means), "array<double>"), lambda term, mean: term - mean).alias("_effects"),
+    )

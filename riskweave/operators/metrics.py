@@ -14,11 +14,15 @@ from riskweave.functions.literals import small_table
 from riskweave.functions.logistic import log_loss, probability, ranking_sql
 from riskweave.operators.categories import per_category
 from riskweave.operators.ordered import running_totals
+from riskweave.operators.splitting import fold_number
 from riskweave.scratch import materialize
 
 COUNTS = ("tp", "fp", "fn", "tn")
 MEASURES = ("precision", "recall", "f1")
 
+BOOTSTRAP_BUCKETS = 1_024
+BOOTSTRAP_SAMPLES = 1_000
+
 
 def confusion_counts(actual: Column, predicted: Column, weight: Column | int = 1) -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``. Rows with a null prediction count nowhere."""
@@ -64,6 +68,33 @@ def segment_metrics(scored: DataFrame, label: str, categoricals: Sequence[str])
     return with_measures(per_category(scored, categoricals, *_margin_counts(label)))
 
 
+def measure_intervals(scored: DataFrame, label: str, unit: str, seed: int, level: float = 0.95) -> DataFrame:
+    """One row per ``measure``: its ``estimate``, and a bootstrap interval from ``lower_bound`` to ``upper_bound``.
+
+    Rows of one ``unit``, such as a patient, are not independent and are resampled together. Units are first dealt at
+    random into buckets, and the buckets' counts are resampled, so the rows are read only once.
+    """
+    bucket = fold_number([unit], BOOTSTRAP_BUCKETS, seed)
+    counts = materialize(confusion(scored.withColumn("_bucket", bucket), label, by=["_bucket"]))
+    draws = scored.sparkSession.range(BOOTSTRAP_SAMPLES * BOOTSTRAP_BUCKETS).select(
+        (F.col("id") % BOOTSTRAP_SAMPLES).alias("_sample"),
+        fold_number(["id"], BOOTSTRAP_BUCKETS, seed).alias("_bucket"),
+    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS]
+    samples = with_measures(draws.join(F.broadcast(counts), "_bucket", "left").groupBy("_sample").agg(*sums))
+    both = samples.unionByName(with_measures(counts.agg(*sums)), allowMissingColumns=True)
+    resampled = F.when(F.col("_sample").isNotNull(), F.col("value"))
+    return (
+        both.unpivot("_sample", list(MEASURES), "measure", "value")
+        .groupBy("measure")
+        .agg(
+            F.max(F.when(F.col("_sample").isNull(), F.col("value"))).alias("estimate"),
+            F.percentile(resampled, (1 - level) / 2).alias("lower_bound"),
+            F.percentile(resampled, (1 + level) / 2).alias("upper_bound"),
+        )
+    )
+
+
 def class_report(scored: DataFrame, label: str) -> DataFrame:
     """Five rows: each class's measures and support, accuracy, and the classes' plain and support-weighted means."""
     tp, fp, fn, tn = map(F.col, COUNTS)

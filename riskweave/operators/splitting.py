@@ -24,7 +24,7 @@ def uniform_draw(keys: Sequence[str], seed: int) -> Column:
 
 
 def fold_number(keys: Sequence[str], folds: int, seed: int) -> Column:
-    """The cross-validation fold of a row, from 0. Rows with equal keys share a fold."""
+    """One of ``folds`` random groups for a row, numbered from 0. Rows with equal keys share a fold."""
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds)).cast("int")
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.columns import ID
 from riskweave.config import SCREENING, Config
 from riskweave.functions.literals import small_table
 from riskweave.functions.values import all_finite
-from riskweave.models.explanations import lowest_coefficients
+from riskweave.models.explanations import feature_influence, lowest_coefficients
 from riskweave.models.feature_spec import FeatureFunction
 from riskweave.models.logistic import MODEL_INDEX, margins_by_model, weights_table
 from riskweave.models.registry import ModelRegistry
@@ -18,6 +19,8 @@ from riskweave.sources.workspace import Workspace
 __all__ = [
     "classification_report",
     "compare_model_versions",
+    "feature_importance",
+    "metric_intervals",
     "metrics_by_segment",
     "probability_calibration",
     "rank_coefficients",
@@ -32,6 +35,12 @@ def classification_report(spark: SparkSession, source: str, config: Config = SCR
     return metrics.class_report(scored, config.roles.target)
 
 
+def metric_intervals(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Put 95% intervals on the basic model's precision, recall and F1, to tell a real change from chance."""
+    scored = scored_test_rows(Workspace(spark, source, config), config.models.basic, ID)
+    return metrics.measure_intervals(scored, config.roles.target, ID, config.split.seed)
+
+
 def metrics_by_segment(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Break the basic model's quality down by every category of every categorical, to find whom it fails."""
     categoricals = config.roles.categoricals
@@ -83,6 +92,14 @@ def rank_coefficients(spark: SparkSession, source: str, config: Config = SCREENI
     )
 
 
+def feature_importance(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Show how far each feature moves the basic model's margins, and how much test loss it saves."""
+    workspace = Workspace(spark, source, config)
+    classifier = ModelRegistry(workspace).load(config.models.basic)
+    rows = classifier.spec.compute(workspace.read(config.tables.test))
+    return feature_influence(rows, classifier.model, config.roles.target)
+
+
 def scored_test_rows(workspace: Workspace, model_name: str, *keep: str) -> DataFrame:
     """The label, the columns ``keep`` and the named model's margin for each usable test row."""
     config = workspace.config

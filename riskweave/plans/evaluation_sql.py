@@ -10,6 +10,7 @@ from riskweave.plans.terms_sql import (
     USABLE_TEST,
     cells,
     each,
+    effects,
     probability,
     scored,
     weights,
@@ -63,6 +64,11 @@ WITH margins AS (
 )
 SELECT *, {MEASURES} FROM (SELECT model_name, model_version, {CONFUSION} FROM margins GROUP BY ALL)"""
 
+FEATURE_IMPORTANCE = f"""
+SELECT feature, avg(abs(effect)) AS mean_absolute_effect,
+       avg(ln(1 + exp(wrong * (margin - effect))) - ln(1 + exp(wrong * margin))) AS log_loss_gain
+FROM (SELECT *, 1 - 2 * diagnosis AS wrong FROM {effects("basic")}) GROUP BY feature"""
+
 RANK_COEFFICIENTS = f"""
 WITH named AS (
     SELECT *, if(feature IN ({each("'$'", NUMERICS)}), 'remainder__' || feature,

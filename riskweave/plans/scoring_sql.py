@@ -2,17 +2,15 @@
 
 from riskweave.plans.terms_sql import (
     CLEANED,
-    FEATURES,
     LAST_UPDATES,
     REQUESTS,
     SCORE,
     STORED,
     STORED_LIST,
-    TERM,
     USABLE,
-    USABLE_TEST,
     answer,
     each,
+    effects,
     looked_up,
     probability,
     scored,
@@ -51,14 +49,7 @@ FROM {scored(looked_up(_LAST_REQUESTS), "lookup")}
 QUALIFY risk_rank <= 100"""
 
 EXPLAIN_PREDICTIONS = f"""
-WITH terms AS (
-    SELECT id, update_timestamp_utc, margin, f.feature, coalesce(sum({TERM}), 0) AS term
-    FROM {scored(USABLE_TEST, "custom")} r,
-         (SELECT unnest([{each("'$'", FEATURES)}]) AS feature) f
-         LEFT JOIN {weights("custom")} w ON f.feature = w.feature
-    GROUP BY ALL
-), effects AS (SELECT *, term - avg(term) OVER (PARTITION BY feature) AS effect FROM terms)
 SELECT id, update_timestamp_utc, (row_number() OVER strongest)::INT AS reason_rank, feature, effect
-FROM effects WHERE margin > 0
+FROM {effects("custom")} WHERE margin > 0
 WINDOW strongest AS (PARTITION BY id, update_timestamp_utc ORDER BY round(effect, 9) DESC, feature)
 QUALIFY reason_rank <= 3"""

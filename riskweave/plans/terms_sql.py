@@ -104,6 +104,17 @@ def scored(rows: str, model: str, age: int = 1) -> str:
         SELECT * EXCLUDE (serial) FROM r LEFT JOIN m USING (serial))"""
 
 
+def effects(model: str) -> str:
+    """One row per usable test row and feature, with the row's ``margin`` and the feature's ``effect`` on it."""
+    return f"""(
+        SELECT *, term - avg(term) OVER (PARTITION BY feature) AS effect FROM (
+            SELECT id, update_timestamp_utc, diagnosis, margin, f.feature, coalesce(sum({TERM}), 0) AS term
+            FROM {scored(USABLE_TEST, model)} r,
+                 (SELECT unnest([{each("'$'", FEATURES)}]) AS feature) f
+                 LEFT JOIN {weights(model)} w ON f.feature = w.feature
+            GROUP BY ALL))"""
+
+
 def looked_up(rows: str) -> str:
     """The rows with their stored features."""
     return f"(SELECT * FROM {rows} LEFT JOIN {STANDING_FEATURES} USING (id))"

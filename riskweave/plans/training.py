@@ -123,8 +123,7 @@ def retrain_and_promote(spark: SparkSession, source: str, config: Config = SCREE
     defence = _test_measures(workspace, champion)
     challenge = register(registry, name, Classifier(_fit(workspace, FeatureSpec()).model), config.fit)
     challenger_wins = challenge.measures["f1"] > defence["f1"]
-    if challenger_wins:
-        registry.promote(name, challenge.model_version)
+    registry.promote(name, challenge.model_version if challenger_wins else champion.version)
 
     contenders = (
         ("champion", champion.version, defence, not challenger_wins),

@@ -73,6 +73,20 @@ def test_sums_merged_in_a_tree_and_in_turns_give_the_same_fits(spark, patients,
         assert fit.objective == pytest.approx(Optimum(patients, ROLES, c).objective, rel=1e-10)
 
 
+def test_losing_the_cached_blocks_between_passes_changes_nothing(spark, patients, monkeypatch):
+    one_pass = fitting._sum_over_blocks
+
+    def pass_after_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(fitting, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(fitting, "_sum_over_blocks", pass_after_loss)
+    fit = fit_logistic(frame(spark, patients), ROLES, FitSettings())
+    assert fit.objective == pytest.approx(Optimum(patients, ROLES).objective, rel=1e-10)
+
+
 def test_candidates_learn_only_from_their_own_parts_and_features(spark, patients):
     candidates = {
         "two parts": Candidate(ROLES, FitSettings(), [0, 1]),

@@ -7,11 +7,9 @@ import pytest
 
 from riskweave.columns import PREDICTION, PROBABILITY, STAMP
 from riskweave.errors import NotFoundError
-from riskweave.functions.literals import small_table
 from riskweave.models.feature_spec import FeatureSpec
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import encoding as encoding_operators
-from riskweave.operators import metrics
 from riskweave.plans import (
     encoding,
     encoding_sql,
@@ -109,14 +107,6 @@ def test_a_vocabulary_too_large_for_memory_gives_the_same_matrix(spark, awkward_
     assert_same_rows(encoding.design_matrix(spark, awkward_dir), run_sql(awkward_dir, encoding_sql.DESIGN_MATRIX))
 
 
-def test_a_probability_on_a_threshold_does_not_exceed_it_and_ties_count_half(spark):
-    scored = small_table(spark, [(0.0, 1), (0.0, 0), (800.0, 1), (-800.0, 0)], "margin double, ill long")
-    sweep = {row[0]: row[1:3] for row in tuples(metrics.threshold_metrics(scored, "ill"))}
-    assert (sweep[1], sweep[49], sweep[50], sweep[99]) == ((2, 1), (2, 1), (1, 0), (1, 0))
-    assert tuples(metrics.ranking_metrics(scored, "ill")) == [pytest.approx((2, 2, 0.875, 5 / 6, 0.34657359))]
-    assert [row[0] for row in tuples(metrics.calibration(scored, "ill"))] == [0, 5, 9]
-
-
 def test_plain_scoring_is_one_scan_that_skips_the_label(spark, sample_dir):
     plan = plan_of(scoring.score_latest_model(spark, sample_dir))
     assert "Exchange" not in plan
