@@ -16,7 +16,7 @@ from riskweave.operators.categories import per_category, translate_categories
 from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize
 
-MAX_TASK_ROWS = 100_000
+MAX_TASK_ROWS = 50_000
 
 _RESULT = """_group struct<value: string>, train_rows long, positives long, objective double, iterations int,
     converged boolean, weights array<struct<feature: string, category: string, weight: double>>"""

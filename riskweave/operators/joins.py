@@ -10,9 +10,9 @@ from riskweave.functions.names import quoted
 from riskweave.scratch import materialize
 from riskweave.session import shuffle_partitions
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 25_000
 SALTS_PER_PARTITION = 4
-SAMPLE_SHARE = 0.002
+SAMPLE_SHARE = 0.004
 MAX_BUSY_KEYS = 10_000
 
 BROADCAST_ROWS = 200_000

@@ -39,7 +39,10 @@ UPSERTS_BETWEEN_COMPACTIONS = 32
 
 
 def stream_ingest_records(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Clean raw records as they arrive and append them to the train and test tables, on a side that never changes."""
+    """Clean raw records as they arrive and append them to the train and test tables, on a side that never changes.
+
+    A record's id is its own number, so do not mix this with the batch loaders, which number records by position.
+    """
     workspace = Workspace(spark, source, config)
     tables = SplitTables(workspace)
     rows = cleaning.clean(read_stream(workspace, config.tables.records), config.roles, keep=["record_id"])
@@ -135,16 +138,21 @@ def stream_request_monitor(spark: SparkSession, source: str, config: Config = SC
 
 
 def stream_holdout_metrics(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Keep the basic model's precision, recall and F1 up to each load of the test table in ``holdout_metrics``."""
+    """Keep the basic model's precision, recall and F1 up to each load of the test table in ``holdout_metrics_v<n>``.
+
+    Each version has its own table and checkpoint, so a newly served version is measured from the first load on.
+    """
     workspace, target = Workspace(spark, source, config), config.roles.target
-    measures = workspace.table("holdout_metrics")
     test = cleaning.usable_rows(read_stream(workspace, config.tables.test), config.roles)
-    scored = ModelRegistry(workspace).load(config.models.basic).with_margin(test, keep=[STAMP, target])
+    classifier = ModelRegistry(workspace).load(config.models.basic)
+    name = f"holdout_metrics_v{classifier.version}"
+    measures = workspace.table(name)
+    counts = confusion(classifier.with_margin(test, keep=[STAMP, target]), target, by=[STAMP])
 
     def refresh(loads: DataFrame, label: str) -> None:
         totals = running_totals(loads, [STAMP], {f"all_{name}": F.col(name) for name in COUNTS})
         so_far = totals.select(STAMP, *(F.col(f"all_{name}").alias(name) for name in COUNTS))
         measures.replace(with_measures(so_far), label)
 
-    process_available(workspace, "holdout_metrics", confusion(scored, target, by=[STAMP]), refresh, "complete")
+    process_available(workspace, name, counts, refresh, "complete")
     return measures.read()

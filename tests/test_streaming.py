@@ -20,7 +20,7 @@ from tests.stops import stop_at
     [
         (jobs.stream_score_requests, jobs_sql.STREAM_SCORE_REQUESTS, "answers", False),
         (jobs.stream_request_monitor, jobs_sql.STREAM_REQUEST_MONITOR, "daily_requests", True),
-        (jobs.stream_holdout_metrics, jobs_sql.STREAM_HOLDOUT_METRICS, "holdout_metrics", True),
+        (jobs.stream_holdout_metrics, jobs_sql.STREAM_HOLDOUT_METRICS, "holdout_metrics_v10", True),
         (jobs.stream_feature_sync, jobs_sql.STREAM_FEATURE_SYNC, "synced_features", True),
     ],
     ids=["scoring", "monitor", "holdout", "sync"],
