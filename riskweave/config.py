@@ -49,10 +49,12 @@ class Roles:
 
     @property
     def features(self) -> tuple[str, ...]:
+        """The categoricals, then the numerics."""
         return (*self.categoricals, *self.numerics)
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The features, then the label."""
         return (*self.features, self.target)
 
     def without(self, *names: str) -> Self:

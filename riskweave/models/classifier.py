@@ -47,6 +47,7 @@ class Classifier:
         return input_schema([*(lookup.key for lookup in self.spec.lookups), *supplied.categories], supplied.slopes)
 
     def version_column(self) -> Column:
+        """The version as the constant column ``model_version``."""
         return F.lit(self.version).cast("long").alias("model_version")
 
     def begin(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

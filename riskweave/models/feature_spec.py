@@ -94,6 +94,7 @@ class FeatureSpec:
 
     @property
     def looked_up(self) -> list[str]:
+        """The columns that the lookups add."""
         return [name for lookup in self.lookups for name in lookup.features]
 
     @property
@@ -125,10 +126,12 @@ class FeatureSpec:
         return self.compute(self.look_up(rows.drop(*self.looked_up))).drop(*exclude)
 
     def to_json(self) -> str:
+        """The spec as text, to save beside a model."""
         return json.dumps(asdict(self))
 
     @classmethod
     def from_json(cls, text: str) -> Self:
+        """The spec that ``to_json`` wrote."""
         parts = json.loads(text)
         return cls(
             tuple(FeatureLookup(each["table"], each["key"], tuple(each["features"])) for each in parts["lookups"]),

@@ -90,6 +90,7 @@ class Search:
 
     @property
     def done(self) -> bool:
+        """Whether the search has converged, run out of iterations or stalled."""
         return self.converged or self.iterations >= self.max_iter or self._length < SHORTEST_STEP
 
     def advance(self, sums: np.ndarray) -> None:

@@ -132,7 +132,9 @@ class ModelRegistry:
         return version
 
     def promote(self, name: str, version: int, label: str | None = None) -> None:
-        """Point the configured alias at a version. Repeating a ``label`` does nothing."""
+        """Point the configured alias at a saved version, new or old. Repeating a ``label`` does nothing."""
+        if self.highest_version(name, below=version + 1) != version:
+            raise NotFoundError(f"model {name} has no version {version}")
         self._append(ALIASES, ALIASES_SCHEMA, [(name, self.config.models.alias, version, datetime.now(UTC))], label)
 
     def record_run(
@@ -214,4 +216,5 @@ class ModelRegistry:
         return _first(reduce(DataFrame.union, layers).where(wanted).orderBy(*map(F.desc, order))) if layers else None
 
     def _append(self, name: str, schema: str, rows: list, label: str | None = None) -> None:
+        """Append rows that are in memory already, at most one model's weights, as a single file."""
         self.workspace.table(name).append(small_table(self.workspace.spark, rows, schema).coalesce(1), label)

@@ -85,6 +85,7 @@ class Encoder:
 
     @property
     def width(self) -> int:
+        """The number of slots."""
         return self.indicator_count + len(self.roles.numerics)
 
     def with_slots(self, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.columns import ID, SPLIT, STAMP, TEST, TRAIN
+from riskweave.operators.joins import restrict_to_keys
 from riskweave.operators.keys import latest_per_key
 from riskweave.operators.ordered import running_totals
 from riskweave.scratch import materialize
@@ -45,12 +46,15 @@ def merge_reloads(train: DataFrame, test: DataFrame) -> DataFrame:
 def shared_ids(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     """The ids in both tables, since when, and whether the tables hold the same feature values for them.
 
-    Equal rows are found by grouping on the features, which never pairs an id's rows with each other.
+    Equal rows are found by grouping on the features, which never pairs an id's rows with each other. As long
+    as few ids are shared, only their rows are shuffled for that.
     """
     in_train, in_test = F.col(SPLIT) == TRAIN, F.col(SPLIT) == TEST
     on_both_sides = (F.col("train_rows") > 0) & (F.col("test_rows") > 0)
+    rows = both_sides(train, test)
+    shared = rows.groupBy(ID).agg((F.bool_or(in_train) & F.bool_or(in_test)).alias("_shared")).where("_shared")
     variants = (
-        both_sides(train, test)
+        restrict_to_keys(rows, shared, ID)
         .groupBy(ID, *features)
         .agg(
             F.count_if(in_train).alias("train_rows"),

@@ -28,23 +28,28 @@ def stacked(template: str, names: Iterable[str]) -> str:
 
 
 def is_number(text: str) -> str:
+    """Whether the text is a number."""
     pattern = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)"
     return f"regexp_full_match(trim({text}, ' '), '{pattern}')"
 
 
 def number(text: str) -> str:
+    """The text as a double, or null."""
     return f"CASE WHEN {is_number(text)} THEN TRY_CAST(trim({text}, ' ') AS DOUBLE) END"
 
 
 def grade(text: str) -> str:
+    """The score of a graded answer."""
     return f"CASE {text} WHEN 'Low' THEN 0 WHEN 'High' THEN 10 ELSE 5 END"
 
 
 def probability(margin: str = "margin") -> str:
+    """The probability of class 1."""
     return f"1 / (1 + exp(-{margin}))"
 
 
 def answer(margin: str = "margin") -> str:
+    """The probability and the prediction, under their usual names."""
     return f"{probability(margin)} AS positive_diagnosis_probability, ({margin} > 0)::BIGINT AS prediction"
 
 

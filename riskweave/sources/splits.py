@@ -39,6 +39,7 @@ class SplitTables:
         self._finish_staged()
 
     def exists(self) -> bool:
+        """Whether both tables have been created."""
         return all(table.exists() for table in self.sides.values())
 
     def read(self) -> DataFrame:

@@ -39,6 +39,7 @@ class Write(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> "Write":
+        """The write that a folder's name describes."""
         name = _FOLDER.fullmatch(path.rsplit("/", 1)[-1])
         if name is None:
             raise ValueError(f"not a valid name for a table version: {path}")
@@ -68,6 +69,7 @@ class Table:
         return writes[start:]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.writes())
 
     def labelled(self, label: str) -> Write | None:

@@ -56,6 +56,7 @@ class Workspace:
 
     @cached_property
     def output_dir(self) -> str:
+        """The configured output folder, or a new one that is chosen when it is first needed."""
         if self.config.output_dir:
             return qualified(self.spark, self.config.output_dir)
         folder = new_folder(self.spark, "run")

@@ -8,7 +8,7 @@ import pytest
 
 from riskweave.columns import PROBABILITY, STAMP
 from riskweave.config import SCREENING
-from riskweave.errors import SchemaError
+from riskweave.errors import NotFoundError, SchemaError
 from riskweave.models.classifier import Classifier
 from riskweave.models.logistic import LogisticModel
 from riskweave.models.registry import ModelRegistry
@@ -17,7 +17,7 @@ from riskweave.plans import evaluation_sql, experiments, exploration, feature_ta
 from riskweave.sources.workspace import Workspace
 from tests import made_up
 from tests.brute_force import Optimum, is_usable, read_rows, usable_sets
-from tests.compare import records, run_sql, tuples
+from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.stops import stop_at
 
 ROLES = SCREENING.roles
@@ -137,6 +137,22 @@ def test_a_version_in_the_output_folder_is_not_mixed_with_its_namesake(spark, co
     assert registry.load("custom", 1).model == model
 
 
+def test_the_alias_can_be_rolled_back_but_only_to_a_saved_version(registry):
+    registry.promote("basic", 2)
+    with pytest.raises(NotFoundError, match="no version 3"):
+        registry.promote("basic", 3)
+    assert registry.load("basic").version == 2
+
+
+def test_a_runs_rows_outlast_later_appends_and_replacements(registry):
+    table, original = registry.workspace.table("train_set"), registry.workspace.read("train_set")
+    table.append(original)
+    run = registry.record_run("basic", 2, SCREENING.fit, measures={})
+    table.append(original)
+    table.replace(original.limit(1))
+    assert_same_rows(registry.training_rows(run), original)
+
+
 def test_a_better_challenger_takes_the_alias_and_an_equal_one_does_not(spark, config, tmp_path, sets, optimum):
     timid = {"model_name": "basic", "model_version": 4, "feature": "intercept", "weight": -1.0}
     source = made_up.write_tables(tmp_path / "source", made_up.awkward_tables() | {"model_weights": [timid]})
