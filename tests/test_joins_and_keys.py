@@ -12,17 +12,6 @@ from tests.compare import assert_same_rows, plan_of, tuples
 from tests.made_up import START
 
 
-@pytest.fixture
-def shuffled_joins(spark):
-    """Spark may neither broadcast by itself nor merge partitions, as with tables of real size."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_busy_and_null_keys_are_spread_even_when_their_rows_are_identical(spark, shuffled_joins):
     rows = spark.range(1_500_000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     table = spark.range(1000).selectExpr("id AS key", "id + 1 AS value")
