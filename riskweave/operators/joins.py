@@ -15,8 +15,8 @@ SALTS_PER_PARTITION = 4
 SAMPLE_SHARE = 0.004
 MAX_BUSY_KEYS = 10_000
 
-BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 256 << 20
+ROW_OVERHEAD_BYTES = 64
 
 _BUSY_KEY = "_busy_key"
 _SALTS = "_salts"
@@ -52,10 +52,10 @@ def summary_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     The table is computed and measured first. It is broadcast if it is small, and goes to ``lookup_join`` if not.
     """
-    small = _broadcast_if_small(table)
-    if small is None:
-        return lookup_join(rows, materialize(table), key)
-    return rows.join(small, key, "left").selectExpr(*_joined_columns(rows, table, key))
+    table, size = _measured(table)
+    if size > MAX_BROADCAST_BYTES:
+        return lookup_join(rows, table, key)
+    return rows.join(F.broadcast(table), key, "left").selectExpr(*_joined_columns(rows, table, key))
 
 
 def restrict_to_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -63,15 +63,15 @@ def restrict_to_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame
 
     If ``wanted`` has too many keys to broadcast, the table comes back whole and the join does the work.
     """
-    keys = _broadcast_if_small(wanted.select(key).distinct())
-    return table if keys is None else table.join(keys, key, "semi")
+    keys, size = _measured(wanted.select(key).distinct())
+    return table if size > MAX_BROADCAST_BYTES else table.join(F.broadcast(keys), key, "semi")
 
 
-def _broadcast_if_small(table: DataFrame) -> DataFrame | None:
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table, computed once, and roughly how many bytes its hash table would take."""
+    written = materialize(table)
+    size = written.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0]
+    return written, size or 0
 
 
 def _joined_columns(rows: DataFrame, table: DataFrame, key: str) -> list[str]:

@@ -117,10 +117,10 @@ def publish_features(workspace: Workspace) -> DataFrame:
 
 
 def report_conflicts(workspace: Workspace) -> None:
-    """Write the rows of ids that the feature table contradicts itself about to ``conflicting_feature_keys``."""
+    """Write the ids that the feature table contradicts itself about to ``conflicting_feature_keys``."""
     config = workspace.config
     table = workspace.read(config.tables.features).select(ID, *config.features.stored)
-    workspace.table("conflicting_feature_keys").replace(keys.conflicting_rows(table, ID))
+    workspace.table("conflicting_feature_keys").replace(keys.conflicting_keys(table, ID))
 
 
 def _merge_updates(workspace: Workspace) -> Table:
@@ -132,10 +132,11 @@ def _merge_updates(workspace: Workspace) -> Table:
 
 
 def _working_copy(workspace: Workspace) -> Table:
-    """The feature table in the output folder. It starts as the source's, with conflicting ids quarantined."""
+    """The feature table in the output folder. It starts as the source's, less the ``quarantined_features``."""
     name = workspace.config.tables.features
     table = workspace.table(name)
     if not table.exists():
-        report_conflicts(workspace)
-        table.replace(keys.drop_conflicts(workspace.read(name), ID))
+        original = workspace.read(name)
+        workspace.table("quarantined_features").replace(keys.conflicting_rows(original, ID))
+        table.replace(keys.drop_conflicts(original, ID))
     return table

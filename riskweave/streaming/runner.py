@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +75,14 @@ def process_available(
     A batch that is replayed after a stop has the same label, so writes that use it happen exactly once. ``defaults``
     are settings for this query alone, used where the session has none.
     """
+    # Spark calls back on a thread of its own, which would otherwise be outside the caller's ``scratch_scope``.
+    caller = copy_context()
 
     def handle(batch: DataFrame, number: int) -> None:
         # Computing the batch here, once and whole, commits its state even if ``write`` reads it twice or not at all.
         batch.persist().count()
         try:
-            write(batch, f"{job}_{number}")
+            caller.run(write, batch, f"{job}_{number}")
         finally:
             batch.unpersist()
 

@@ -72,4 +72,4 @@ def lower_size_thresholds(monkeypatch):
     monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 4)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(joins, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)

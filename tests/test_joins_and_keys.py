@@ -22,14 +22,13 @@ def test_busy_and_null_keys_are_spread_even_when_their_rows_are_identical(spark,
     assert max(task[1] for task in tasks) < 400_000
 
 
-@pytest.mark.parametrize("limit", [None, "BROADCAST_ROWS", "BROADCAST_BYTES"])
+@pytest.mark.parametrize("limit", [300, 3_000])
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, shuffled_joins, monkeypatch, limit):
-    if limit:
-        monkeypatch.setattr(joins, limit, 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     rows = spark.range(50).selectExpr("nullif(id % 9, 8) AS key", "id")
     table = spark.range(6).selectExpr("id AS key", "-id AS value")
     joined = joins.summary_join(rows, table, "key")
-    assert ("BroadcastHashJoin" in plan_of(joined)) == (limit is None)
+    assert ("BroadcastHashJoin" in plan_of(joined)) == (limit == 3_000)
     assert_same_rows(joined, rows.join(table, "key", "left"))
 
 
@@ -38,7 +37,7 @@ def test_a_table_is_restricted_without_a_shuffle_or_not_at_all(spark, shuffled_j
     restricted = joins.restrict_to_keys(table, wanted, "id")
     assert tuples(restricted) == [(0,), (1,), (2,), (3,)]
     assert "hashpartitioning" not in plan_of(restricted)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     assert joins.restrict_to_keys(table, wanted, "id") is table
 
 

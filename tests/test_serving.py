@@ -34,7 +34,14 @@ def test_merging_again_after_a_stop_gives_the_same_table(spark, awkward_dir, con
     merged_once = workspace.read("patient_features")
     assert_same_rows(feature_table.merge_feature_updates(spark, awkward_dir, config), merged_once)
     conflicts = feature_table.feature_key_violations(spark, awkward_dir).where("conflicting").select("id", "row_count")
-    assert tuples(workspace.read("conflicting_feature_keys").groupBy("id").sum("row_count")) == tuples(conflicts)
+    assert tuples(workspace.read("quarantined_features").groupBy("id").sum("row_count")) == tuples(conflicts)
+
+
+@pytest.mark.parametrize("job", [lookups.build_training_set, scoring.score_with_lookup])
+def test_lookups_report_conflicting_keys(spark, awkward_dir, config, job):
+    job(spark, awkward_dir, config)
+    conflicts = feature_table.feature_key_violations(spark, awkward_dir).where("conflicting").select("id")
+    assert_same_rows(Workspace(spark, awkward_dir, config).read("conflicting_feature_keys"), conflicts)
 
 
 def test_a_second_backfill_writes_nothing(spark, awkward_dir, config):
