@@ -1,4 +1,4 @@
-"""Keeping a costly expression from being computed several times."""
+"""Keeping Spark from repeating or fusing expressions where that costs more than it saves."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,13 @@ def computed_once(value: Column) -> Column:
     pushes a filter on a generated column below the generator.
     """
     return F.explode(F.array(value))
+
+
+def compiled_in_pieces(sql: str) -> str:
+    """The same value, in a form that makes Spark generate its whole projection as many small methods.
+
+    Whole-stage code generation fuses a projection into one method. With a lookup for each of twenty features, that
+    method runs slowly for many seconds before the JVM has compiled it, and from about thirty it is never compiled.
+    Spark does not fuse a projection that holds a higher-order function.
+    """
+    return f"if(exists(array(true), always -> always), {sql}, NULL)"

@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.barriers import compiled_in_pieces
 from riskweave.functions.literals import constant, small_table, sql_number, sql_text
 from riskweave.functions.names import quoted
 
 CELL = ("feature", "category")
 # Spark searches a map constant entry by entry, so beyond this size a hash join is faster.
 INLINE_CATEGORIES = 256
+MAX_FUSED_LOOKUPS = 8
 
 Category = str | None
 
@@ -58,6 +60,9 @@ def translate_categories(
             entries[name] = f"_entry_{len(rows.columns)}"
             known = small_table(rows.sparkSession, table.items(), f"_category string, {entries[name]} {value_type}")
             rows = rows.join(F.broadcast(known), F.expr(f"{category} <=> _category"), "left").drop("_category")
+    if len(entries) > MAX_FUSED_LOOKUPS:
+        first = next(iter(entries))
+        entries[first] = compiled_in_pieces(entries[first])
     return rows, entries
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskweave.config import Roles
 from riskweave.functions.literals import constant
+from riskweave.functions.names import quoted
 from riskweave.operators.categories import CELL, Category, category_counts, translate_categories
 from riskweave.operators.joins import summary_join
 from riskweave.operators.ordered import with_position
@@ -105,21 +106,17 @@ class Encoder:
 
     def sparse_rows(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each row as its non-zero ``slots``, ascending, with their ``slot_values`` and the layout's ``width``."""
-        entries = [f"struct({slot_column(name)} AS slot, 1D AS value)" for name in self.roles.categoricals]
-        entries += [
-            f"struct({slot} AS slot, double(`{name}`) AS value)"
-            for slot, name in enumerate(self.roles.numerics, start=self.indicator_count)
-        ]
-        is_set = F.filter(F.array(*map(F.expr, entries)), lambda entry: entry.slot.isNotNull() & (entry.value != 0))
-        return (
-            self.with_slots(rows)
-            .select(*keep, is_set.alias("_entries"))
-            .select(
-                *keep,
-                F.lit(self.width).alias("width"),
-                F.col("_entries.slot").alias("slots"),
-                F.col("_entries.value").alias("slot_values"),
-            )
+        indicators = [slot_column(name) for name in self.roles.categoricals]
+        numerics = dict(enumerate(map(quoted, self.roles.numerics), start=self.indicator_count))
+        slots = [f"coalesce({slot}, -1)" for slot in indicators]
+        slots += [f"if({name} = 0, -1, {slot})" for slot, name in numerics.items()]
+        values = [f"double({slot} IS NOT NULL)" for slot in indicators]
+        values += [f"double({name})" for name in numerics.values()]
+        return self.with_slots(rows).selectExpr(
+            *map(quoted, keep),
+            f"{self.width} AS width",
+            f"array_remove(array({', '.join(slots)}), -1) AS slots",
+            f"array_remove(array({', '.join(values)}), 0D) AS slot_values",
         )
 
     def named_cells(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM does not compile longer methods, which fused scoring code reaches at about thirty features.
+    # The JVM does not compile longer methods, which fused code for a very wide table can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default INT96, this type has Parquet statistics, so filters on load stamps skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
