@@ -149,6 +149,7 @@ def _with_slices(keyed: DataFrame, cuts: list[dict[str, Any]], within: Sequence[
         searched = searched.withColumn(_SLICE, 2 * at + F.when(F.get(middles, at) < F.col(_KEY), 1).otherwise(0))
     sliced = searched.withColumn(_SLICE, computed_once(at))
     if not within:
+        # The whole table is one group. A constant here would make Spark warn of a window without partitions.
         return sliced.withColumn(_CUT_GROUP, at >= 0)
 
     group, groups = F.struct(*within), constant(cuts, ArrayType(StructType([key_type[name] for name in within])))

@@ -27,8 +27,8 @@ class SplitTables:
     """Writes both tables so that a stop between the two writes loses and repeats nothing.
 
     Rows are first staged in one write, with their ids, sides and stamps final. Each table then takes its side from
-    there, and last the ledger ``completed_loads`` notes the deliveries. Opening the tables finishes whichever of
-    these steps an earlier run left undone.
+    there, the ledger ``completed_loads`` notes the deliveries, and last an empty write supersedes the staged one.
+    Opening the tables finishes whichever of these steps an earlier run left undone.
     """
 
     def __init__(self, workspace: Workspace) -> None:
@@ -92,7 +92,7 @@ class SplitTables:
 
     def _finish_staged(self) -> None:
         writes = self._staging.writes()
-        if not writes:
+        if not writes or writes[-1].label is None:
             return
         staged, label = self._staging.rows_of(writes[-1]), writes[-1].label
         appending = label.startswith(APPEND)
@@ -102,3 +102,4 @@ class SplitTables:
         if appending:
             sizes = (F.count_if(F.col(SPLIT) == side).alias(f"{side}_rows") for side in self.sides)
             self.ledger.append(staged.groupBy(DELIVERY).agg(F.max(STAMP).alias(STAMP), *sizes), label)
+        self._staging.replace(staged.limit(0))

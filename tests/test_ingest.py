@@ -77,6 +77,7 @@ def test_loads_are_split_and_stamped_one_by_one_across_a_stop(spark, awkward_dir
     workspace = Workspace(spark, awkward_dir, config)
     ledger = tuples(workspace.read("completed_loads").selectExpr("delivery", "train_rows + test_rows"))
     assert ledger == sorted((f"load_id={load}", len(rows)) for load, rows in loads.items())
+    assert workspace.read("staged_splits").isEmpty()
     original = spark.read.parquet(f"{awkward_dir}/train_set.parquet")
     assert_same_rows(workspace.read("train_set").where("load_id IS NULL").to(original.schema), original)
 
