@@ -18,8 +18,8 @@ from riskweave.scratch import materialize
 
 MAX_TASK_ROWS = 50_000
 
-_RESULT = """_group struct<value: string>, train_rows long, positives long, objective double, iterations int,
-    converged boolean, weights array<struct<feature: string, category: string, weight: double>>"""
+_RESULT = """_group string, train_rows long, positives long, objective double, iterations int, converged boolean,
+    weights array<struct<feature: string, category: string, weight: double>>"""
 
 
 def fit_per_group(rows: DataFrame, by: str, roles: Roles, settings: FitSettings) -> DataFrame:
@@ -29,13 +29,15 @@ def fit_per_group(rows: DataFrame, by: str, roles: Roles, settings: FitSettings)
     ``converged`` and its named ``weights``. Groups are measured first. A small one is fitted inside one task, so there
     can be millions of them. Large or wide ones stay spread over the cluster and share their passes over the data.
     """
-    grouped = rows.withColumn("_group", F.struct(F.col(by).cast("string").alias("value")))
+    grouped = rows.withColumn("_group", F.col(by).cast("string"))
     large = materialize(_large_groups(grouped, by, roles))
-    small_rows = summary_join(grouped, large, "_group").where(F.col("train_rows").isNull())
-    results = [_fit_small_groups(small_rows, roles, settings)]
+    # Wrapped in a struct, the null group has a key that can match.
+    key = F.struct("_group").alias("_key")
+    marked = summary_join(grouped.select("*", key), large.select(key, F.lit(True).alias("_large")), "_key")
+    results = [_fit_small_groups(marked.where(F.col("_large").isNull()), roles, settings)]
     for wave in in_waves(large):
         results.append(materialize(_fit_large_groups(rows, by, wave, roles, settings)))
-    return reduce(DataFrame.union, results).select(F.col("_group.value").alias(by), "*").drop("_group")
+    return reduce(DataFrame.union, results).withColumnRenamed("_group", by)
 
 
 def _large_groups(grouped: DataFrame, by: str, roles: Roles) -> DataFrame:
@@ -63,15 +65,15 @@ def _fit_small_groups(grouped: DataFrame, roles: Roles, settings: FitSettings) -
 
 
 def _fit_large_groups(rows: DataFrame, by: str, wave: list[Row], roles: Roles, settings: FitSettings) -> DataFrame:
-    parts = {group["_group"].value: index for index, group in enumerate(wave)}
+    parts = {group["_group"]: index for index, group in enumerate(wave)}
     rows, part_of = translate_categories(rows, {by: parts}, "int")
     candidates = {value: Candidate(roles, settings, [index]) for value, index in parts.items()}
     part = F.expr(part_of[by])
     fits = fit_candidates(rows.where(part.isNotNull()), candidates, part)
 
     def outcome(group: Row) -> tuple:
-        fit = fits.get(group["_group"].value)
+        fit = fits.get(group["_group"])
         return (fit.objective, fit.iterations, fit.converged, fit.model.weights()) if fit else (None,) * 4
 
-    results = [(group["_group"].asDict(), group.train_rows, group.positives, *outcome(group)) for group in wave]
+    results = [(group["_group"], group.train_rows, group.positives, *outcome(group)) for group in wave]
     return small_table(rows.sparkSession, results, _RESULT)

@@ -43,16 +43,23 @@ def read_stream(workspace: Workspace, name: str) -> DataFrame:
         table.replace(rows, label="cut", maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
         return _stream_table(table)
     if (table := Table(spark, address)).exists():
+        _require_same_start(table, workspace.table(f"{name}_stream_start"))
         return _stream_table(table)
     return _batched_reader(rows).schema(rows.schema).parquet(literal(address))
 
 
+def _require_same_start(table: Table, bookmark: Table) -> None:
+    """Refuse a table that has been replaced since it was first streamed, as its old rows would come again as new."""
+    label = f"from_{table.current_writes()[0].version}"
+    if bookmark.exists() and not bookmark.labelled(label):
+        raise ConfigError(f"{table.path} has been replaced since it was first streamed; use a new output folder")
+    bookmark.replace(table.read().limit(0), label)
+
+
 def _stream_table(table: Table) -> DataFrame:
-    """Stream the finished writes. After a replacement, old rows would come again as new, so that is refused."""
-    writes, rows = table.writes(), table.read()
-    if writes != table.current_writes():
-        raise ConfigError(f"only an append-only table can be streamed, but {table.path} has been replaced")
-    folders = ",".join(write.path.rsplit("/", 1)[-1] for write in writes)
+    """Stream the finished writes that make up the table."""
+    rows = table.read()
+    folders = ",".join(write.path.rsplit("/", 1)[-1] for write in table.current_writes())
     return _batched_reader(rows).schema(rows.schema).parquet(f"{literal(table.path)}/{{{folders}}}")
 
 

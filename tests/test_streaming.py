@@ -56,6 +56,8 @@ def test_older_updates_that_arrive_after_a_compaction_change_nothing(spark, conf
 def test_loads_that_jobs_append_to_the_test_table_are_picked_up(spark, awkward_dir, config):
     workspace = Workspace(spark, awkward_dir, config)
     test = workspace.read("test_set")
+    for before_streaming in (test, test.limit(0)):
+        workspace.table("test_set").replace(before_streaming)
     for instalment in (test.where("id < '2'"), test.where("id >= '2'")):
         workspace.table("test_set").append(instalment)
         measures = jobs.stream_holdout_metrics(spark, awkward_dir, config)
