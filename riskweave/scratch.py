@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.errors import ConfigError
 from riskweave.folders import hadoop_path, literal
-from riskweave.session import is_local
+from riskweave.session import is_local, session_setting
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
 
@@ -36,12 +39,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and read them back.
 
-    This cuts lineage as a checkpoint does, and later passes can still skip columns and row groups.
+    This cuts lineage as a checkpoint does, and later passes can still skip columns and row groups. Spark frees the
+    shuffle files behind the table as soon as it is written.
     """
-    path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+    return _stored(rows, _made_in_scope.get([]))
 
 
 @contextmanager
@@ -56,3 +57,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, location = hadoop_path(spark, path)
             file_system.delete(location, True)
+
+
+def stores_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result and then remove the scratch tables that it needed on the way.
+
+    The function's first argument must be a session or a DataFrame.
+    """
+
+    @wraps(compute)
+    def stored(first: SparkSession | DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        enclosing = _made_in_scope.get([])
+        with scratch_scope(first.sparkSession if isinstance(first, DataFrame) else first):
+            return _stored(compute(first, *args, **kwargs), enclosing)
+
+    return stored
+
+
+def _stored(rows: DataFrame, made: list[str]) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    with session_setting(spark, SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path)
+    made.append(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has, before adaptive execution merges small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
