@@ -32,7 +32,7 @@ SLICE_ROWS = 1_000_000
 
 _FEISTEL_ROUNDS = 6
 
-type Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float]
 
 
 @dataclass(frozen=True)

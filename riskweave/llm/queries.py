@@ -15,8 +15,11 @@ from riskweave.llm.language import identify_languages, learn_languages
 from riskweave.llm.license_rules import PRIORITIES
 from riskweave.llm.licenses import labels_of, scan_licenses
 from riskweave.llm.mixing import MixSettings, mix_sources
+from riskweave.llm.near_duplicates import Resemblance, near_duplicate_classes
 from riskweave.llm.neighbours import nearest_neighbours
 from riskweave.llm.quality import score_quality
+from riskweave.llm.repeated_bytes import remove_repeated_bytes
+from riskweave.llm.substrings import remove_repeated_words
 
 QUERY_EVERY = 50
 LANGUAGE_FOLDS = 5
@@ -76,6 +79,18 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=5)
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, by shingles of two words and a similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"), Resemblance(shingle_words=2))
+
+
+def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document: how many words repeat 20 earlier ones, and a digest of the others, joined by single spaces."""
+    cleaned = remove_repeated_words(read_table(spark, folder, "documents").select("doc_id", "text"))
+    spaced = F.trim(F.regexp_replace(F.coalesce("row.text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     return mix_sources(read_table(spark, folder, "documents"), source_weights, MIX_SETTINGS).usage()
@@ -89,6 +104,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document: how many bytes lie in strings of 400 that occur twice, and a digest of the others."""
+    cleaned = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _words_covered(matches: Column) -> Column:
     """How many words lie in at least one of the matches, which are sorted by their start."""
 
