@@ -15,7 +15,7 @@ from typing import Any, Self, get_args, get_origin
 from riskweave.columns import RESERVED
 from riskweave.errors import ConfigError
 
-SOLVERS = ("auto", "lbfgs")
+BALANCED = "balanced"
 
 
 def _require(condition: bool, message: str) -> None:
@@ -28,6 +28,11 @@ def _require_plain_names(names: Iterable[str], what: str) -> None:
     _require(not unsafe, f"{what} may hold only ASCII letters, digits and underscores: {unsafe}")
 
 
+def _require_class_weights(weights: str | tuple[float, ...], what: str) -> None:
+    two_numbers = not isinstance(weights, str) and len(weights) == 2 and all(0 < each < math.inf for each in weights)
+    _require(two_numbers or weights == BALANCED, f"{what} must be {BALANCED!r} or two positive numbers")
+
+
 @dataclass(frozen=True)
 class Roles:
     """Which columns are categorical features, numeric features and the label, and how the label is spelt."""
@@ -74,21 +79,28 @@ class Roles:
 class FitSettings:
     """How to minimise ``c * summed log loss + half the summed squared weights``, the intercept going unpenalised.
 
-    ``tol`` is the relative improvement of that objective below which a fit has converged. The ``solver`` "auto" is
-    Newton's method unless the model is very wide; "lbfgs" is always MLlib's solver.
+    A fit has converged once its gradient promises less than ``tol`` of that objective. Each row's loss is multiplied
+    by the one of ``class_weights`` for its label, 0 or 1; "balanced" makes both classes count alike in total.
     """
 
     c: float = 1.0
     max_iter: int = 10_000
     tol: float = 1e-9
     fit_intercept: bool = True
-    solver: str = "auto"
+    class_weights: str | tuple[float, ...] = (1.0, 1.0)
 
     def __post_init__(self) -> None:
         _require(0 < self.c < math.inf, "fit.c must be positive and finite")
         _require(self.max_iter > 0, "fit.max_iter must be positive")
         _require(0 < self.tol < 1, "fit.tol must lie between 0 and 1")
-        _require(self.solver in SOLVERS, f"fit.solver must be one of {SOLVERS}")
+        _require_class_weights(self.class_weights, "fit.class_weights")
+
+    def for_classes(self, negatives: int, positives: int) -> Self:
+        """These settings with the class weights as numbers, for training rows that have both classes."""
+        if self.class_weights != BALANCED:
+            return self
+        half = (negatives + positives) / 2
+        return replace(self, class_weights=(half / negatives, half / positives))
 
 
 @dataclass(frozen=True)
@@ -106,14 +118,16 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class TuningSettings:
-    """The values of ``c`` that cross-validation tries, and its number of folds."""
+    """The values of ``c`` that cross-validation tries, its number of folds, and the weighted model's class weights."""
 
     penalties: tuple[float, ...]
     folds: int
+    class_weights: str | tuple[float, ...]
 
     def __post_init__(self) -> None:
         _require(bool(self.penalties) and min(self.penalties) > 0, "tuning.penalties must list positive numbers")
         _require(self.folds >= 2, "tuning.folds must be at least 2")
+        _require_class_weights(self.class_weights, "tuning.class_weights")
 
 
 @dataclass(frozen=True)
@@ -143,15 +157,16 @@ class ScoreSettings:
 
 @dataclass(frozen=True)
 class ModelNames:
-    """The names under which the three classifiers are registered, and the alias that serving follows."""
+    """The names under which the four classifiers are registered, and the alias that serving follows."""
 
     basic: str
     probability: str
     lookup: str
+    weighted: str
     alias: str
 
     def __post_init__(self) -> None:
-        _require(len({self.basic, self.probability, self.lookup}) == 3, "model names must differ")
+        _require(len({self.basic, self.probability, self.lookup, self.weighted}) == 4, "model names must differ")
 
 
 @dataclass(frozen=True)
@@ -180,8 +195,8 @@ class Config:
 
     ``output_dir`` is where tables, models and streaming checkpoints go; a rerun with the same folder resumes.
     Without it, each run gets a new folder under ``spark.checkpoint.dir``. ``csv_dir`` makes the delivery jobs read
-    CSV files in place of the table of lines. ``catalog_schema`` receives exported tables and the score function;
-    without it, exports get a schema of their own. ``tags`` are recorded with every training run.
+    CSV files in place of the table of lines. ``catalog_schema`` receives the loaded and published tables and the
+    score function; without it, jobs that need a schema make their own. ``tags`` are recorded with every training run.
     """
 
     roles: Roles
@@ -217,7 +232,9 @@ def _convert(value: Any, kind: Any, where: str) -> Any:
     if is_dataclass(kind):
         return _convert_section(value, kind, where)
     if origin is UnionType:
-        return None if value is None else _convert(value, get_args(kind)[0], where)
+        first, second = get_args(kind)
+        is_second = isinstance(value, list | tuple) if get_origin(second) is tuple else value is None
+        return _convert(value, second if is_second else first, where)
     if origin is tuple:
         _require(isinstance(value, list | tuple), f"{where} must be a list")
         return tuple(_convert(item, get_args(kind)[0], where) for item in value)

@@ -1,9 +1,9 @@
 """Fitting penalised logistic regressions on distributed rows, many at a time.
 
 Every iteration of a solver is a pass over the data. On one-hot blocks with unscaled numerics, L-BFGS needs about a
-hundred passes and Newton's method fewer than ten, so Newton is the default; MLlib's own Newton solver cannot express
-this penalty and fits one model per pass. Here all candidates share each pass. A model too wide for a dense Hessian
-goes to MLlib's L-BFGS, which reaches the same optimum.
+hundred passes and Newton's method fewer than ten; MLlib's own Newton solver cannot express this penalty and fits one
+model per pass. Here all candidates share each pass, and ``newton`` solves models of every width. Only the models
+themselves, with their categories, are ever held in one place.
 """
 
 import logging
@@ -17,7 +17,6 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,18 +26,16 @@ from riskweave.functions.values import all_finite
 from riskweave.models import newton
 from riskweave.models.logistic import LogisticModel
 from riskweave.operators.categories import Category, category_counts
-from riskweave.operators.encoding import FEATURE_VECTOR, Encoder, slot_column
+from riskweave.operators.encoding import Encoder, slot_column
 from riskweave.operators.schemas import require_columns
 
 log = logging.getLogger(__name__)
 
-MAX_NEWTON_WIDTH = 2_048
-MAX_COUNTED_CELLS = 2_000_000
 CANDIDATES_PER_WAVE = 64
 ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_TASK = 5_000
 MERGE_FAN_IN = 32
-# The most Hessians, in bytes, that one task adds up in a pass or that are collected after it.
+# The most sums, in bytes, that one task adds up in a pass or that are collected after it.
 MAX_SUMS_BYTES = 128 << 20
 
 _PART = "_part"
@@ -59,9 +56,13 @@ class Candidate:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, the rows behind it and behind each of its categories, its mean loss on them, and how it ended."""
+    """A fitted model, the rows behind it and behind each of its categories, its mean loss on them, and how it ended.
+
+    ``settings`` has the class weights as numbers, and the loss is weighted by them.
+    """
 
     model: LogisticModel
+    settings: FitSettings
     row_count: int
     positives: int
     category_rows: Mapping[tuple[str, Category], int]
@@ -81,6 +82,11 @@ class _Design(NamedTuple):
     positives: int
     category_rows: Mapping[tuple[str, Category], int]
 
+    @property
+    def class_rows(self) -> tuple[int, int]:
+        """The numbers of negative and of positive rows."""
+        return self.row_count - self.positives, self.positives
+
     def fit(self, weights: Sequence[float], objective: float, iterations: int, converged: bool) -> Fit:
         """Name the solver's weights: the encoder's slots, then the intercept if there is one."""
         encoder = self.encoder
@@ -91,7 +97,8 @@ class _Design(NamedTuple):
         )
         penalty = math.fsum(weight**2 for weight in weights[: encoder.width]) / 2
         loss = (objective - penalty) / (self.settings.c * self.row_count)
-        return Fit(model, self.row_count, self.positives, self.category_rows, loss, objective, iterations, converged)
+        rows = (self.row_count, self.positives, self.category_rows)
+        return Fit(model, self.settings, *rows, loss, objective, iterations, converged)
 
 
 def fit_logistic(rows: DataFrame, roles: Roles, settings: FitSettings) -> Fit:
@@ -117,13 +124,8 @@ def fit_candidates(rows: DataFrame, candidates: Mapping[Key, Candidate], part: C
         F.col(roles.target).eqNullSafe(1).cast("int").alias(_LABEL),
         *roles.features,
     )
-    cells = _count_cells(labelled, roles)
-    designs = {key: _design(candidate, cells) for key, candidate in candidates.items()}
-    designs = {key: design for key, design in designs.items() if 0 < design.positives < design.row_count}
-
-    narrow = {key: design for key, design in designs.items() if uses_newton(design.settings, design.encoder.width)}
-    fits = dict(zip(narrow, _fit_newton(labelled, roles, list(narrow.values())), strict=True)) if narrow else {}
-    fits = {key: fits.get(key) or _fit_lbfgs(labelled, design) for key, design in designs.items()}
+    designs = _designs(labelled, roles, candidates)
+    fits = dict(zip(designs, _fit_designs(labelled, roles, list(designs.values())), strict=True)) if designs else {}
     for key, fit in fits.items():
         level = logging.INFO if fit.converged else logging.WARNING
         log.log(level, "fitted %s in %d iterations, converged: %s", key, fit.iterations, fit.converged)
@@ -137,11 +139,6 @@ def in_waves(waiting: DataFrame) -> Iterator[list[Row]]:
         yield wave
 
 
-def uses_newton(settings: FitSettings, width: int) -> bool:
-    """Whether a model with this many weights is fitted by Newton's method."""
-    return settings.solver == "auto" and width <= MAX_NEWTON_WIDTH
-
-
 def search_options(settings: FitSettings) -> dict:
     """The settings as the keyword arguments of ``newton.Search``."""
     return {name: getattr(settings, name) for name in ("c", "max_iter", "tol", "fit_intercept")}
@@ -155,37 +152,51 @@ def _combined_roles(all_roles: Sequence[Roles]) -> Roles:
     )
 
 
-def _count_cells(labelled: DataFrame, roles: Roles) -> list[Row]:
-    """Rows per part and category. The label and the rows' usability are counted as two more features, in one pass."""
+def _designs(labelled: DataFrame, roles: Roles, candidates: Mapping[Key, Candidate]) -> dict[Key, _Design]:
+    """What the rows of each candidate hold, if that includes both classes."""
+    chosen = {key: None if each.parts is None else frozenset(each.parts) for key, each in candidates.items()}
+    counted, all_parts = _count_categories(labelled, roles, set(chosen.values()))
+    designs = {}
+    for key, candidate in candidates.items():
+        counts = counted[chosen[key]]
+        negatives, positives = counts[_LABEL, "0"], counts[_LABEL, "1"]
+        if negatives and positives:
+            category_rows = {cell: count for cell, count in counts.items() if cell[0] in candidate.roles.categoricals}
+            settings, parts = candidate.settings.for_classes(negatives, positives), chosen[key] or all_parts
+            encoder = Encoder.of(category_rows, candidate.roles)
+            designs[key] = _Design(settings, parts, encoder, negatives + positives, positives, category_rows)
+    return designs
+
+
+def _count_categories(
+    labelled: DataFrame, roles: Roles, selections: Collection[frozenset[int] | None]
+) -> tuple[dict[frozenset[int] | None, Counter], frozenset[int]]:
+    """Rows per category in each selection of parts, and the parts that occur.
+
+    The label and the rows' usability are counted as two more features. The counts per part stay a table, which is
+    streamed into the totals a partition at a time.
+    """
     checked = labelled.withColumn(_USABLE, all_finite(roles.numerics))
-    cells = category_counts(checked, [*roles.categoricals, _LABEL, _USABLE], by=[_PART]).take(MAX_COUNTED_CELLS + 1)
-    if len(cells) > MAX_COUNTED_CELLS:
-        raise TrainingDataError(f"more than {MAX_COUNTED_CELLS} categories: is a key or free text among the features?")
-    if any(cell.feature == _USABLE and cell.category == "false" for cell in cells):
-        finite = labelled.agg(*(F.bool_and(all_finite([name])).alias(name) for name in roles.numerics)).first()
-        offenders = [name for name in roles.numerics if not finite[name]]
-        raise TrainingDataError(f"nothing is imputed, but there are non-finite values in {', '.join(offenders)}")
-    return cells
-
-
-def _design(candidate: Candidate, cells: Sequence[Row]) -> _Design:
-    parts = frozenset((cell[_PART] for cell in cells) if candidate.parts is None else candidate.parts)
-    counts = Counter()
-    for part, feature, category, count in cells:
-        if part in parts:
+    cells = category_counts(checked, [*roles.categoricals, _LABEL, _USABLE], by=[_PART])
+    counted, selecting = {parts: Counter() for parts in selections}, {}
+    for part, feature, category, count in cells.toLocalIterator(prefetchPartitions=True):
+        if (feature, category) == (_USABLE, "false"):
+            finite = labelled.agg(*(F.bool_and(all_finite([name])).alias(name) for name in roles.numerics)).first()
+            offenders = [name for name in roles.numerics if not finite[name]]
+            raise TrainingDataError(f"nothing is imputed, but there are non-finite values in {', '.join(offenders)}")
+        if part not in selecting:
+            selecting[part] = [counts for parts, counts in counted.items() if parts is None or part in parts]
+        for counts in selecting[part]:
             counts[feature, category] += count
-    category_rows = {cell: count for cell, count in counts.items() if cell[0] in candidate.roles.categoricals}
-    negatives, positives = counts[_LABEL, "0"], counts[_LABEL, "1"]
-    encoder = Encoder.of(category_rows, candidate.roles)
-    return _Design(candidate.settings, parts, encoder, negatives + positives, positives, category_rows)
+    return counted, frozenset(selecting)
 
 
-def _fit_newton(labelled: DataFrame, roles: Roles, designs: Sequence[_Design]) -> list[Fit]:
+def _fit_designs(labelled: DataFrame, roles: Roles, designs: Sequence[_Design]) -> list[Fit]:
     shared = Encoder.of((cell for design in designs for cell in design.category_rows), roles)
     problems = {index: _problem(design, shared) for index, design in enumerate(designs)}
     searches = [
-        newton.Search(design.encoder.width, design.positives / design.row_count, **search_options(design.settings))
-        for design in designs
+        newton.Search(problem.loss, design.class_rows, **search_options(design.settings))
+        for design, problem in zip(designs, problems.values(), strict=True)
     ]
     wanted = labelled.where(F.col(_PART).isin(*frozenset().union(*(design.parts for design in designs))))
     part_sizes = {design.parts: design.row_count for design in designs}
@@ -193,8 +204,8 @@ def _fit_newton(labelled: DataFrame, roles: Roles, designs: Sequence[_Design]) -
     # The cache keeps its lineage, so blocks on a lost executor are simply packed again.
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        while trials := _next_trials(searches):
-            for index, sums in _sum_over_blocks(blocks, tasks, problems, trials).items():
+        while due := _next_searches(searches):
+            for index, sums in _sum_over_blocks(blocks, tasks, problems, due).items():
                 searches[index].advance(sums)
     finally:
         blocks.unpersist()
@@ -204,16 +215,16 @@ def _fit_newton(labelled: DataFrame, roles: Roles, designs: Sequence[_Design]) -
     ]
 
 
-def _next_trials(searches: Sequence[newton.Search]) -> dict[int, np.ndarray]:
-    """The trial weights of as many unfinished searches as fit in one pass, and of at least one."""
-    trials = {index: search.trial for index, search in enumerate(searches) if not search.done}
-    while len(trials) > 1 and _sums_bytes(trials) > MAX_SUMS_BYTES:
-        trials.popitem()
-    return trials
+def _next_searches(searches: Sequence[newton.Search]) -> dict[int, newton.Search]:
+    """As many unfinished searches as fit in one pass, and at least one."""
+    due = {index: search for index, search in enumerate(searches) if search.trial}
+    while len(due) > 1 and _sums_bytes(due) > MAX_SUMS_BYTES:
+        due.popitem()
+    return due
 
 
-def _sums_bytes(trials: Mapping[int, np.ndarray]) -> int:
-    return sum(weights.nbytes * (len(weights) + 2) for weights in trials.values())
+def _sums_bytes(searches: Mapping[int, newton.Search]) -> int:
+    return sum(search.sums_bytes for search in searches.values())
 
 
 def _problem(design: _Design, shared: Encoder) -> newton.Problem:
@@ -224,7 +235,13 @@ def _problem(design: _Design, shared: Encoder) -> newton.Problem:
     categoricals = [shared.roles.categoricals.index(name) for name in roles.categoricals]
     numerics = [shared.roles.numerics.index(name) for name in roles.numerics]
     intercept = [len(shared.roles.numerics)] if design.settings.fit_intercept else []
-    return newton.Problem(design.parts, categoricals, numerics + intercept, own_slots)
+    category_rows = [
+        np.array([design.category_rows[name, category] for category in slots])
+        for name, slots in design.encoder.slots.items()
+    ]
+    pools = newton.pools_for(category_rows, len(numerics + intercept))
+    loss = newton.Loss(np.array(design.settings.class_weights), pools)
+    return newton.Problem(design.parts, categoricals, numerics + intercept, own_slots, loss)
 
 
 def _packed_blocks(labelled: DataFrame, encoder: Encoder, row_count: int) -> tuple[DataFrame, int]:
@@ -242,11 +259,12 @@ def _packed_blocks(labelled: DataFrame, encoder: Encoder, row_count: int) -> tup
 
 
 def _sum_over_blocks(
-    blocks: DataFrame, tasks: int, problems: Mapping[int, newton.Problem], trials: Mapping[int, np.ndarray]
+    blocks: DataFrame, tasks: int, problems: Mapping[int, newton.Problem], searches: Mapping[int, newton.Search]
 ) -> dict[int, np.ndarray]:
     """One pass over the data. The tasks' sums are merged in a tree until they are small enough to collect."""
+    trials = {index: search.trial for index, search in searches.items()}
     sums = blocks.mapInArrow(partial(newton.sum_blocks, problems=problems, trials=trials), newton.SUMS_SCHEMA)
-    while tasks > 1 and tasks * _sums_bytes(trials) > MAX_SUMS_BYTES:
+    while tasks > 1 and tasks * _sums_bytes(searches) > MAX_SUMS_BYTES:
         tasks = math.ceil(tasks / MERGE_FAN_IN)
         sums = (
             sums.withColumn("_branch", F.spark_partition_id() % tasks)
@@ -254,22 +272,3 @@ def _sum_over_blocks(
             .mapInArrow(newton.merge_sums, newton.SUMS_SCHEMA)
         )
     return newton.add_sums(sums.toArrow().to_batches())
-
-
-def _fit_lbfgs(labelled: DataFrame, design: _Design) -> Fit:
-    settings = design.settings
-    # MLlib averages the loss over the rows, and by default penalises standardised weights.
-    scale = settings.c * design.row_count
-    fitted = LogisticRegression(
-        featuresCol=FEATURE_VECTOR,
-        labelCol=_LABEL,
-        regParam=1 / scale,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=settings.fit_intercept,
-        maxIter=settings.max_iter,
-        tol=settings.tol,
-    ).fit(design.encoder.vectors(labelled.where(F.col(_PART).isin(*design.parts)), keep=[_LABEL]))
-    iterations = fitted.summary.totalIterations
-    weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
-    return design.fit(weights, fitted.summary.objectiveHistory[-1] * scale, iterations, iterations < settings.max_iter)

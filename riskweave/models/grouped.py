@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskweave.config import FitSettings, Roles
+from riskweave.config import BALANCED, FitSettings, Roles
 from riskweave.functions.literals import small_table
-from riskweave.models import newton
-from riskweave.models.fitting import MAX_NEWTON_WIDTH, Candidate, fit_candidates, in_waves, search_options
-from riskweave.operators.categories import per_category, translate_categories
+from riskweave.models import fitting, newton
 from riskweave.operators.joins import summary_join
+from riskweave.operators.ordered import with_position
 from riskweave.scratch import materialize
 
 MAX_TASK_ROWS = 50_000
@@ -27,34 +26,36 @@ def fit_per_group(rows: DataFrame, by: str, roles: Roles, settings: FitSettings)
 
     Each group gives ``train_rows`` and ``positives`` and, if it has both classes, ``objective``, ``iterations``,
     ``converged`` and its named ``weights``. Groups are measured first. A small one is fitted inside one task, so there
-    can be millions of them. Large or wide ones stay spread over the cluster and share their passes over the data.
+    can be millions of them. Large ones stay spread over the cluster and are fitted in waves that share their passes.
+    Their rows are written once, partitioned by wave, so that each wave reads only its own.
     """
-    grouped = rows.withColumn("_group", F.col(by).cast("string"))
-    large = materialize(_large_groups(grouped, by, roles))
+    grouped = rows.select(F.col(by).cast("string").alias("_group"), *roles.columns)
     # Wrapped in a struct, the null group has a key that can match.
-    key = F.struct("_group").alias("_key")
-    marked = summary_join(grouped.select("*", key), large.select(key, F.lit(True).alias("_large")), "_key")
-    results = [_fit_small_groups(marked.where(F.col("_large").isNull()), roles, settings)]
-    for wave in in_waves(large):
-        results.append(materialize(_fit_large_groups(rows, by, wave, roles, settings)))
+    grouped = grouped.withColumn("_key", F.struct("_group"))
+    large = _large_groups(grouped, roles)
+    marked = summary_join(grouped, large.select("_key", "_wave", "_part"), "_key")
+    results = [_fit_small_groups(marked.where(F.col("_wave").isNull()), roles, settings)]
+    if not large.isEmpty():
+        staged = materialize(marked.where(F.col("_wave").isNotNull()).select(*roles.columns, "_part", "_wave"), "_wave")
+        for wave in fitting.in_waves(large.orderBy("_wave", "_part")):
+            own_rows = staged.where(F.col("_wave") == wave[0]["_wave"])
+            results.append(materialize(_fit_large_groups(own_rows, wave, roles, settings)))
     return reduce(DataFrame.union, results).withColumnRenamed("_group", by)
 
 
-def _large_groups(grouped: DataFrame, by: str, roles: Roles) -> DataFrame:
-    """The groups with too many rows or categories for one task. ``by`` has one cell per group: the whole group."""
+def _large_groups(grouped: DataFrame, roles: Roles) -> DataFrame:
+    """The groups with too many rows for one task, each with its ``_wave`` and its ``_part`` in that."""
     sizes = (F.count("*").alias("train_rows"), F.count_if(F.col(roles.target) == 1).alias("positives"))
-    return (
-        per_category(grouped, [by, *roles.categoricals], *sizes, by=["_group"])
-        .groupBy("_group")
-        .agg(*(F.max(name).alias(name) for name in ("train_rows", "positives")), F.count("*").alias("_cells"))
-        .where((F.col("train_rows") > MAX_TASK_ROWS) | (F.col("_cells") > MAX_NEWTON_WIDTH))
-        .drop("_cells")
-    )
+    large = materialize(grouped.groupBy("_group").agg(*sizes).where(F.col("train_rows") > MAX_TASK_ROWS))
+    turn, size = F.col("_turn"), fitting.CANDIDATES_PER_WAVE
+    places = {"_key": F.struct("_group"), "_wave": F.floor(turn / size), "_part": turn % size}
+    return with_position(large, ["_group"], "_turn").withColumns(places)
 
 
 def _fit_small_groups(grouped: DataFrame, roles: Roles, settings: FitSettings) -> DataFrame:
     schema = StructType.fromDDL(_RESULT)
-    arguments = (len(roles.categoricals), search_options(settings), to_arrow_schema(schema))
+    class_weights = None if settings.class_weights == BALANCED else settings.class_weights
+    arguments = (len(roles.categoricals), fitting.search_options(settings), to_arrow_schema(schema), class_weights)
 
     def fit(group: pa.Table) -> pa.Table:
         return newton.fit_small_group(group, *arguments)
@@ -64,12 +65,9 @@ def _fit_small_groups(grouped: DataFrame, roles: Roles, settings: FitSettings) -
     return grouped.select("_group", label, *categories, *roles.numerics).groupBy("_group").applyInArrow(fit, schema)
 
 
-def _fit_large_groups(rows: DataFrame, by: str, wave: list[Row], roles: Roles, settings: FitSettings) -> DataFrame:
-    parts = {group["_group"]: index for index, group in enumerate(wave)}
-    rows, part_of = translate_categories(rows, {by: parts}, "int")
-    candidates = {value: Candidate(roles, settings, [index]) for value, index in parts.items()}
-    part = F.expr(part_of[by])
-    fits = fit_candidates(rows.where(part.isNotNull()), candidates, part)
+def _fit_large_groups(rows: DataFrame, wave: list[Row], roles: Roles, settings: FitSettings) -> DataFrame:
+    candidates = {group["_group"]: fitting.Candidate(roles, settings, [group["_part"]]) for group in wave}
+    fits = fitting.fit_candidates(rows, candidates, F.col("_part"))
 
     def outcome(group: Row) -> tuple:
         fit = fits.get(group["_group"])

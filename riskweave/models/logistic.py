@@ -7,6 +7,7 @@ stays in generated code and works on streams.
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,12 @@ from riskweave.columns import INTERCEPT, MARGIN
 from riskweave.functions.literals import constant, small_table, sql_number
 from riskweave.functions.names import quoted
 from riskweave.functions.values import all_finite
-from riskweave.operators.categories import Category, translate_categories
+from riskweave.operators.categories import Category, join_categories, translate_categories
 from riskweave.operators.encoding import slot_column
 
 MODEL_INDEX = "model_index"
+# The most weights of one categorical, over all models, that go into the plan itself.
+INLINE_WEIGHTS = 16_384
 
 Weight = tuple[str, Category, float]
 
@@ -100,30 +103,37 @@ def weights_table(spark: SparkSession, weights: Iterable[Weight]) -> DataFrame:
 def margins_by_model(rows: DataFrame, models: Sequence[LogisticModel], chosen: Column | None = None) -> DataFrame:
     """Repeat each row for each model, adding its ``model_index`` and ``margin``. All numerics must be finite.
 
-    ``chosen`` can give every row its own array of model indexes. Each categorical has one array of weights, in which
-    a category's weights under all models lie side by side, after zeros for an unknown category. A row's categories are
-    thus looked up once, and the generated code is the same for any number of models.
+    ``chosen`` can give every row its own array of model indexes. A category's weights under all models lie side by
+    side, so a row's categories are looked up once, and the generated code is the same for any number of models. A
+    categorical with few weights has them in a constant, after zeros for an unknown category; any other is joined.
     """
 
     def of_this_model(values: Iterable[float]) -> str:
         return f"double(array({', '.join(map(sql_number, values))})[{MODEL_INDEX}])"
 
-    offsets: dict[str, dict[Category, int]] = defaultdict(dict)
-    weights: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(models))
-    for name, category in dict.fromkeys(cell for model in models for cell in model.cells()):
-        offsets[name][category] = len(weights[name])
-        weights[name] += [model.categories.get(name, {}).get(category, 0.0) for model in models]
-
     terms = [of_this_model(model.intercept for model in models)]
-    terms += [f"_weights_{name}[{slot_column(name)} + {MODEL_INDEX}]" for name in offsets]
+    tables: dict[str, dict[Category, list[float]]] = defaultdict(dict)
+    for name, category in dict.fromkeys(cell for model in models for cell in model.cells()):
+        tables[name][category] = [model.categories.get(name, {}).get(category, 0.0) for model in models]
+
+    extended, offsets, constants = rows, {}, {}
+    for name, table in tables.items():
+        column = f"_weights_{name}"
+        if len(table) * len(models) <= INLINE_WEIGHTS:
+            offsets[name] = {category: turn * len(models) for turn, category in enumerate(table, start=1)}
+            constants[column] = constant([*[0.0] * len(models), *chain(*table.values())], "array<double>")
+            terms.append(f"{column}[{slot_column(name)} + {MODEL_INDEX}]")
+        else:
+            extended = join_categories(extended, name, table, f"{column} array<double>")
+            terms.append(f"coalesce({column}[{MODEL_INDEX}], 0D)")
     for name in dict.fromkeys(name for model in models for name in model.slopes):
         terms.append(f"{quoted(name)} * {of_this_model(model.slopes.get(name, 0.0) for model in models)}")
 
-    extended, found = translate_categories(rows, offsets, "int")
+    extended, found = translate_categories(extended, offsets, "int")
     indexes = constant(list(range(len(models))), "array<int>") if chosen is None else chosen
     return (
         extended.selectExpr("*", *(f"coalesce({offset}, 0) AS {slot_column(name)}" for name, offset in found.items()))
         .withColumn(MODEL_INDEX, F.explode(indexes))
-        .withColumns({f"_weights_{name}": constant(values, "array<double>") for name, values in weights.items()})
+        .withColumns(constants)
         .selectExpr(*map(quoted, rows.columns), MODEL_INDEX, f"{' + '.join(terms)} AS {MARGIN}")
     )

@@ -1,13 +1,17 @@
 """The arithmetic of Newton's method for penalised logistic regression.
 
-Rows travel as NumPy blocks. A block's loss, gradient and Hessian simply add up, so Spark can spread the blocks over
-any number of tasks. This module is pickled by value, so executors need not have the package installed; it must
-therefore import nothing from the package.
+Rows travel as NumPy blocks. A block's loss, gradient and curvature simply add up, so Spark can spread the blocks over
+any number of tasks. Each Newton step is solved by conjugate gradients, with one pass for each product of the Hessian
+and a vector. The preconditioner is the exact Hessian of a smaller model, in which each feature's rarest categories
+are pooled. Where nothing needs pooling it solves the step outright, so a narrow model takes one pass per step.
+
+This module is pickled by value, so executors need not have the package installed; it must therefore import nothing
+from the package.
 """
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,10 @@ SUMS_SCHEMA = "problem int, sums binary"
 DAMPING = 1e-13
 SHORTEST_STEP = 2.0**-30
 ROUNDING_SLACK = 1e-12
+# The preconditioner keeps this many categories, the commonest, apart.
+UNPOOLED_CATEGORIES = 1_024
+# Conjugate gradients stop when the squared residual has fallen to this share.
+RESIDUAL_SHARE = 1e-3
 
 
 class Block(NamedTuple):
@@ -36,6 +44,13 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
+class Loss(NamedTuple):
+    """What a row of each class counts for, and the preconditioner's pool for each weight."""
+
+    class_weights: np.ndarray
+    pools: np.ndarray
+
+
 class Problem(NamedTuple):
     """Which rows and columns of the shared blocks one model learns from, and how it numbers its categories."""
 
@@ -43,84 +58,153 @@ class Problem(NamedTuple):
     categoricals: list[int]
     numerics: list[int]
     own_slots: np.ndarray
+    loss: Loss
+
+
+class Trial(NamedTuple):
+    """What a search asks of a pass: the sums at ``weights``, or the Hessian there times ``direction``."""
 
+    weights: np.ndarray
+    direction: np.ndarray | None = None
 
-def loss_sums(block: Block, weights: np.ndarray) -> np.ndarray:
-    """The block's summed log loss, its gradient, and the upper triangle of its Hessian, as one flat array.
 
-    Indicators are never expanded: two of them meet in the Hessian as a weighted count of rows, so the cost per row
-    depends on the number of features and not on the number of categories.
+def pools_for(category_rows: Sequence[np.ndarray], numerics: int) -> np.ndarray:
+    """The pool of each weight, from the numbers of rows in the categories of each feature."""
+    rows = np.concatenate([*category_rows, np.full(numerics, np.inf)])
+    feature = np.repeat(np.arange(len(category_rows) + 1), [*map(len, category_rows), numerics])
+    apart = np.zeros(len(rows), np.int64)
+    commonest = np.argsort(-rows, kind="stable")[: UNPOOLED_CATEGORIES + numerics]
+    apart[commonest] = commonest + 1
+    return np.unique(feature * (len(rows) + 1) + apart, return_inverse=True)[1]
+
+
+def loss_sums(block: Block, loss: Loss, trial: Trial) -> np.ndarray:
+    """The block's answer to a trial, as one flat array.
+
+    Without a direction, that is the summed log loss, its gradient, the Hessian's diagonal, and the upper triangle of
+    the Hessian over the pools.
     """
-    width = len(weights)
+    width = len(trial.weights)
     dense = slice(width - len(block.numerics), width)
-    signs = 1.0 - 2 * block.labels
-    wrongness = signs * (weights[block.slots].sum(axis=0) + weights[dense] @ block.numerics)
+
+    def by_row(weights: np.ndarray) -> np.ndarray:
+        return weights[block.slots].sum(axis=0) + weights[dense] @ block.numerics
+
+    def by_weight(values: np.ndarray, numerics: np.ndarray) -> np.ndarray:
+        indicators = np.bincount(block.slots.ravel(), np.tile(values, len(block.slots)), dense.start)
+        return np.concatenate((indicators, numerics @ values))
+
+    signs, importance = 1.0 - 2 * block.labels, loss.class_weights[block.labels]
+    wrongness = signs * by_row(trial.weights)
     losses = np.logaddexp(0.0, wrongness)
-    residuals = signs * np.exp(wrongness - losses)
-    curvature = np.exp(wrongness - 2 * losses)
-    curved_numerics = block.numerics * curvature
-
-    gradient, hessian = np.zeros(width), np.zeros((width, width))
-    gradient[dense] = block.numerics @ residuals
-    hessian[dense, dense] = curved_numerics @ block.numerics.T
-    repeated_curvature = np.tile(curvature, len(block.slots))
-    for column, slots in enumerate(block.slots):
+    curvature = importance * np.exp(wrongness - 2 * losses)
+    if trial.direction is not None:
+        return by_weight(curvature * by_row(trial.direction), block.numerics)
+    gradient = by_weight(importance * signs * np.exp(wrongness - losses), block.numerics)
+    hessian = _upper_hessian(loss.pools[block.slots], block.numerics, curvature, loss.pools.max() + 1)
+    return np.concatenate(([importance @ losses], gradient, by_weight(curvature, block.numerics**2), hessian.ravel()))
+
+
+def _upper_hessian(all_slots: np.ndarray, numerics: np.ndarray, curvature: np.ndarray, width: int) -> np.ndarray:
+    """Indicators are never expanded: two of them meet as a weighted count of rows, whatever the width."""
+    dense, hessian = slice(width - len(numerics), width), np.zeros((width, width))
+    curved_numerics, repeated_curvature = numerics * curvature, np.tile(curvature, len(all_slots))
+    hessian[dense, dense] = curved_numerics @ numerics.T
+    for column, slots in enumerate(all_slots):
         own = slice(slots.min(), slots.max() + 1)
         codes, size = slots - own.start, own.stop - own.start
-        gradient[own] += np.bincount(codes, residuals)
-        cells = (codes * width + block.slots[column:]).ravel()
+        cells = (codes * width + all_slots[column:]).ravel()
         hessian[own] += np.bincount(cells, repeated_curvature[: cells.size], size * width).reshape(size, width)
         for slot, values in enumerate(curved_numerics, start=dense.start):
             hessian[own, slot] += np.bincount(codes, values)
-    return np.concatenate(([losses.sum()], gradient, hessian.ravel()))
+    return hessian
+
+
+class _Preconditioner:
+    """Nearly inverts the Hessian: exactly between the pools, and by its diagonal within them."""
+
+    def __init__(self, pools: np.ndarray, upper: np.ndarray, diagonal: np.ndarray, penalised: np.ndarray) -> None:
+        hessian = np.triu(upper) + np.triu(upper, 1).T + np.diag(np.bincount(pools, penalised))
+        # Scaling to a unit diagonal lets unscaled numerics and rare categories share one well-conditioned system.
+        self._scale = 1 / np.sqrt(hessian.diagonal())
+        self._scaled = hessian * np.outer(self._scale, self._scale) + DAMPING * np.eye(len(hessian))
+        self._pools, self._within = pools, (np.bincount(pools)[pools] > 1) / diagonal
+        self.is_exact = len(hessian) == len(pools)
+
+    def solve(self, residual: np.ndarray) -> np.ndarray:
+        """About the step that the Hessian turns into ``residual``."""
+        between = self._scale * np.linalg.solve(self._scaled, self._scale * np.bincount(self._pools, residual))
+        return between[self._pools] + self._within * residual
 
 
 class Search:
-    """Newton steps, halved until they lower the objective. Give ``advance`` the sums at ``trial`` until ``done``."""
+    """Newton steps, halved until they lower the objective. Give ``advance`` the sums for ``trial`` until it is None."""
 
-    def __init__(self, width: int, positive_share: float, c: float, max_iter: int, tol: float, fit_intercept: bool):
-        self.c, self.max_iter, self.tol = c, max_iter, tol
-        self.penalised = np.arange(width + fit_intercept) < width
-        self.weights = self.trial = np.where(self.penalised, 0.0, math.log(positive_share / (1 - positive_share)))
+    def __init__(self, loss: Loss, class_rows: Sequence[int], c: float, max_iter: int, tol: float, fit_intercept: bool):
+        self.loss, self.c, self.max_iter, self.tol = loss, c, max_iter, tol
+        self.penalised = np.arange(len(loss.pools)) < len(loss.pools) - fit_intercept
+        negative, positive = loss.class_weights * class_rows
+        self.weights = np.where(self.penalised, 0.0, math.log(positive / negative))
         self.objective = math.inf
         self.iterations = 0
         self.converged = False
-        self._step, self._length = np.zeros_like(self.trial), 1.0
-        self._curvature = np.zeros_like(self.trial)
+        self._trials = self._minimise()
+        self.trial: Trial | None = next(self._trials)
 
     @property
-    def done(self) -> bool:
-        """Whether the search has converged, run out of iterations or stalled."""
-        return self.converged or self.iterations >= self.max_iter or self._length < SHORTEST_STEP
+    def sums_bytes(self) -> int:
+        """The size of the answer to the present trial."""
+        width, pools = len(self.weights), self.loss.pools.max() + 1
+        return 8 * (width if self.trial.direction is not None else 1 + 2 * width + pools**2)
 
     def advance(self, sums: np.ndarray) -> None:
-        """Accept the trial and plan the next step from it, or else retreat halfway."""
-        self.iterations += 1
-        objective = float(self.c * sums[0] + self.penalised @ self.trial**2 / 2)
-        if objective <= self.objective * (1 + ROUNDING_SLACK) and np.isfinite(sums).all():
-            self.weights, self.objective, self._length = self.trial, objective, 1.0
-            self._plan_step(sums)
-        else:
-            self._length /= 2
-        self.trial = self.weights + self._length * self._step
-
-    def _plan_step(self, sums: np.ndarray) -> None:
-        """Aim at the minimum of the local quadratic. If that promises next to nothing, go there and finish."""
-        width = len(self.weights)
-        gradient = self.c * sums[1 : 1 + width] + self.penalised * self.weights
-        upper = self.c * np.triu(sums[1 + width :].reshape(width, width))
-        hessian = upper + np.triu(upper, 1).T + np.diag(self.penalised)
-        # Scaling to a unit diagonal lets unscaled numerics and rare categories share one well-conditioned system.
-        scale = 1 / np.sqrt(hessian.diagonal())
-        scaled = hessian * np.outer(scale, scale) + DAMPING * np.eye(width)
-        self._step = -scale * np.linalg.solve(scaled, scale * gradient)
+        """Take the answer to the present trial, and move on to the next."""
+        try:
+            self.trial = self._trials.send(sums)
+        except StopIteration:
+            self.trial = None
 
-        # A huge outlier makes every step look worthless until its curvature has died away, so that must settle too.
-        settled = (hessian.diagonal() > self._curvature / 2).all()
-        self._curvature = hessian.diagonal().copy()
-        gain = float(-gradient @ self._step / 2)
-        if settled and gain <= self.tol * self.objective:
-            self.weights, self.objective, self.converged = self.weights + self._step, self.objective - gain, True
+    def _minimise(self) -> Generator[Trial, np.ndarray, None]:
+        width = len(self.weights)
+        step, length, earlier_diagonal = np.zeros(width), 1.0, np.zeros(width)
+        while self.iterations < self.max_iter and length >= SHORTEST_STEP:
+            weights = self.weights + length * step
+            sums = self.c * (yield Trial(weights))
+            self.iterations += 1
+            objective = float(sums[0] + self.penalised @ weights**2 / 2)
+            if not (objective <= self.objective * (1 + ROUNDING_SLACK) and np.isfinite(sums).all()):
+                length /= 2
+                continue
+
+            self.weights, self.objective, length = weights, objective, 1.0
+            gradient, diagonal, upper = np.split(sums[1:], [width, 2 * width])
+            gradient, diagonal = gradient + self.penalised * weights, diagonal + self.penalised
+            upper = upper.reshape(math.isqrt(len(upper)), -1)
+            step = yield from self._solve(-gradient, _Preconditioner(self.loss.pools, upper, diagonal, self.penalised))
+
+            # A huge outlier makes every step look worthless until its curvature has died away, so that must settle too.
+            gain, settled = float(-gradient @ step / 2), (diagonal > earlier_diagonal / 2).all()
+            if settled and gain <= self.tol * objective:
+                self.weights, self.objective, self.converged = weights + step, objective - gain, True
+                return
+            earlier_diagonal = diagonal
+
+    def _solve(self, residual: np.ndarray, preconditioner: _Preconditioner) -> Generator[Trial, np.ndarray, np.ndarray]:
+        """The step to the minimum of the local quadratic, by preconditioned conjugate gradients."""
+        direction = preconditioner.solve(residual)
+        if preconditioner.is_exact:
+            return direction
+        step, size = np.zeros(len(residual)), residual @ direction
+        enough = RESIDUAL_SHARE * size
+        for _ in residual:
+            if size <= enough:
+                break
+            bent = self.c * (yield Trial(self.weights, direction)) + self.penalised * direction
+            length = size / (direction @ bent)
+            step, residual = step + length * direction, residual - length * bent
+            solved = preconditioner.solve(residual)
+            direction, size = solved + residual @ solved / size * direction, residual @ solved
+        return step
 
 
 def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,19 +219,19 @@ def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_blocks(
-    batches: Iterable[pa.RecordBatch], problems: Mapping[int, Problem], trials: Mapping[int, np.ndarray]
+    batches: Iterable[pa.RecordBatch], problems: Mapping[int, Problem], trials: Mapping[int, Trial]
 ) -> Iterator[pa.RecordBatch]:
-    """One SUMS_SCHEMA row for each problem: ``loss_sums`` at its trial weights over this task's blocks."""
+    """One SUMS_SCHEMA row for each problem: ``loss_sums`` for its trial over this task's blocks."""
     totals = {}
     for row in (row for batch in batches for row in batch.to_pylist()):
         labels = np.frombuffer(row["labels"], np.int8)
         slots = np.frombuffer(row["slots"], np.int32).reshape(-1, len(labels))
         numerics = np.vstack([np.frombuffer(row["numerics"]).reshape(-1, len(labels)), np.ones(len(labels))])
-        for index, weights in trials.items():
+        for index, trial in trials.items():
             problem = problems[index]
             if row["part"] in problem.parts:
                 block = Block(problem.own_slots[slots[problem.categoricals]], numerics[problem.numerics], labels)
-                totals[index] = totals.get(index, 0) + loss_sums(block, weights)
+                totals[index] = totals.get(index, 0) + loss_sums(block, problem.loss, trial)
     return _sums_as_batches(totals)
 
 
@@ -169,8 +253,13 @@ def _sums_as_batches(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"problem": pa.array([index], pa.int32()), "sums": [sums.tobytes()]})
 
 
-def fit_small_group(rows: pa.Table, categoricals: int, options: Mapping, schema: pa.Schema) -> pa.Table:
-    """Fit one group of bounded size, given as (group, label, categoricals..., numerics...), inside its task."""
+def fit_small_group(
+    rows: pa.Table, categoricals: int, options: Mapping, schema: pa.Schema, class_weights: Sequence | None = (1, 1)
+) -> pa.Table:
+    """Fit one group of bounded size, given as (group, label, categoricals..., numerics...), inside its task.
+
+    Without ``class_weights``, the group's classes are balanced.
+    """
     labels = rows.column(1).to_numpy()
     result = {"_group": rows.column(0)[0].as_py(), "train_rows": len(rows), "positives": int(labels.sum())}
     if 0 < result["positives"] < len(rows):
@@ -180,13 +269,16 @@ def fit_small_group(rows: pa.Table, categoricals: int, options: Mapping, schema:
             slots[column] = encoded.indices.to_numpy() + len(names)
             names += [(name, category) for category in encoded.dictionary.to_pylist()]
         numerics = {name: rows[name].to_numpy() for name in rows.column_names[2 + categoricals :]}
-        search = Search(len(names) + len(numerics), labels.mean(), **options)
         if options["fit_intercept"]:
             numerics["intercept"] = np.ones(len(rows))
         names += [(name, None) for name in numerics]
         block = Block(slots, np.array(list(numerics.values()), np.float64).reshape(-1, len(rows)), labels)
-        while not search.done:
-            search.advance(loss_sums(block, search.trial))
+        class_rows = np.bincount(labels)
+        pools = pools_for([np.bincount(own - own.min()) for own in slots], len(numerics))
+        loss = Loss(len(rows) / 2 / class_rows if class_weights is None else np.array(class_weights), pools)
+        search = Search(loss, class_rows, **options)
+        while search.trial:
+            search.advance(loss_sums(block, loss, search.trial))
         result |= {"objective": search.objective, "iterations": search.iterations, "converged": search.converged}
         result["weights"] = [(*name, weight) for name, weight in zip(names, search.weights, strict=True)]
     return pa.Table.from_pylist([result], schema)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from riskweave.functions.barriers import compiled_in_pieces
 from riskweave.functions.literals import constant, small_table, sql_number, sql_text
 from riskweave.functions.names import quoted
+from riskweave.operators.joins import summary_join
 
 CELL = ("feature", "category")
 # Spark searches a map constant entry by entry, so beyond this size a hash join is faster.
 INLINE_CATEGORIES = 256
+INLINE_CHARACTERS = 64 << 10
 MAX_FUSED_LOOKUPS = 8
 
 Category = str | None
@@ -48,24 +50,31 @@ def translate_categories(
 ) -> tuple[DataFrame, dict[str, str]]:
     """For each column in ``tables``, SQL for its category's entry there, which is null if there is none.
 
-    The SQL is valid on the returned rows, which may have gained helper columns. The tables are already in memory, so
-    their size is bounded; small ones become constants and larger ones broadcast joins.
+    The SQL is valid on the returned rows, which may have gained helper columns. Small tables become constants, and
+    the others are joined.
     """
     entries = {}
     for name, table in tables.items():
-        category = f"string({quoted(name)})"
-        if len(table) <= INLINE_CATEGORIES:
-            entries[name] = _inline_lookup(category, table, value_type)
+        if len(table) <= INLINE_CATEGORIES and sum(len(category or "") for category in table) <= INLINE_CHARACTERS:
+            entries[name] = _inline_lookup(f"string({quoted(name)})", table, value_type)
         else:
             entries[name] = f"_entry_{len(rows.columns)}"
-            known = small_table(rows.sparkSession, table.items(), f"_category string, {entries[name]} {value_type}")
-            rows = rows.join(F.broadcast(known), F.expr(f"{category} <=> _category"), "left").drop("_category")
+            rows = join_categories(rows, name, table, f"{entries[name]} {value_type}")
     if len(entries) > MAX_FUSED_LOOKUPS:
         first = next(iter(entries))
         entries[first] = compiled_in_pieces(entries[first])
     return rows, entries
 
 
+def join_categories(rows: DataFrame, name: str, table: Mapping[Category, object], entry: str) -> DataFrame:
+    """Add the column that ``entry`` declares: the table's entry for the row's category of the named column."""
+    # Wrapped in a struct, a null category is a key that can match.
+    pairs = (({"category": category}, value) for category, value in table.items())
+    known = small_table(rows.sparkSession, pairs, f"_category struct<category: string>, {entry}")
+    keyed = rows.selectExpr("*", f"struct(string({quoted(name)}) AS category) AS _category")
+    return summary_join(keyed, known, "_category").drop("_category")
+
+
 def _inline_lookup(category: str, table: Mapping[Category, float], value_type: str) -> str:
     pairs = ", ".join(f"{sql_text(key)}, {sql_number(value)}" for key, value in table.items() if key is not None)
     named = f"map({pairs})[{category}]" if pairs else f"{value_type}(NULL)"

@@ -79,7 +79,12 @@ def _joined_columns(rows: DataFrame, table: DataFrame, key: str) -> list[str]:
 
 
 def _busy_keys(traffic: DataFrame, key: str) -> DataFrame | None:
-    """The busiest keys, at most MAX_BUSY_KEYS, with the number of salts that each needs. None if no key is busy."""
+    """The busiest keys, at most MAX_BUSY_KEYS, with the number of salts that each needs. None if no key is busy.
+
+    A stream cannot be sampled, so none of its keys counts as busy.
+    """
+    if traffic.isStreaming:
+        return None
     spark = traffic.sparkSession
     most = F.lit(SALTS_PER_PARTITION * shuffle_partitions(spark))
     needed = F.ceil(F.col("count") / (SAMPLE_SHARE * ROWS_PER_SALT))

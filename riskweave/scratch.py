@@ -36,13 +36,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskweave/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and read them back.
 
     This cuts lineage as a checkpoint does, and later passes can still skip columns and row groups. Spark frees the
     shuffle files behind the table as soon as it is written.
     """
-    return _stored(rows, _made_in_scope.get([]))
+    return _stored(rows, _made_in_scope.get([]), *partition_by)
 
 
 @contextmanager
@@ -59,6 +59,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def cleans_up[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job, whose result reads no scratch table, remove those that it made. Its first argument is a session."""
+
+    @wraps(job)
+    def tidy(spark: SparkSession, *args: object, **kwargs: object) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return tidy
+
+
 def stores_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function store its result and then remove the scratch tables that it needed on the way.
 
@@ -74,10 +85,10 @@ def stores_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame
     return stored
 
 
-def _stored(rows: DataFrame, made: list[str]) -> DataFrame:
+def _stored(rows: DataFrame, made: list[str], *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     with session_setting(spark, SHUFFLE_CLEANUP, "true"):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     made.append(path)
     return spark.read.schema(rows.schema).parquet(literal(path))

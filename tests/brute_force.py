@@ -24,17 +24,17 @@ def usable_sets(folder):
 class Optimum:
     """The weights that minimise ``c * summed log loss + half the summed squared weights`` on some rows."""
 
-    def __init__(self, rows, roles=SCREENING.roles, c=1.0, intercept=True):
+    def __init__(self, rows, roles=SCREENING.roles, c=1.0, intercept=True, class_weights=(1, 1)):
         self.roles, self.c, self.rows = roles, c, rows
         self.names = list(dict.fromkeys((name, row[name]) for name in roles.categoricals for row in rows))
         self.names += [(name, None) for name in (*roles.numerics, *["intercept"] * intercept)]
         self.penalised = np.array([name != "intercept" for name, _ in self.names], dtype=float)
         matrix, labels = self.matrix(rows), self.labels(rows)
-        self.weights = np.zeros(len(self.names))
+        self.weights, self.importance = np.zeros(len(self.names)), np.array(class_weights)[labels]
         for iteration in range(40):
             chances = 1 / (1 + np.exp(-matrix @ self.weights))
-            gradient = c * matrix.T @ (chances - labels) + self.penalised * self.weights
-            hessian = c * (matrix.T * (chances * (1 - chances))) @ matrix + np.diag(self.penalised)
+            gradient = c * matrix.T @ (self.importance * (chances - labels)) + self.penalised * self.weights
+            hessian = c * (matrix.T * (self.importance * chances * (1 - chances))) @ matrix + np.diag(self.penalised)
             self.weights -= np.linalg.solve(hessian, gradient) * (0.5 if iteration < 20 else 1)
         assert np.abs(gradient).max() < 1e-6
 
@@ -55,7 +55,7 @@ class Optimum:
 
     @property
     def objective(self):
-        return self.c * self.losses(self.rows).sum() + self.penalised @ self.weights**2 / 2
+        return self.c * self.importance @ self.losses(self.rows) + self.penalised @ self.weights**2 / 2
 
     @property
     def named_weights(self):

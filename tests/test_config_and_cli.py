@@ -27,6 +27,8 @@ def test_a_file_changes_only_what_it_names(tmp_path, name, text):
         ({"fit": {"penalty": "l1"}}, "unknown settings in config.fit"),
         ({"fit": {"max_iter": "many"}}, "config.fit.max_iter must be of type int"),
         ({"fit": {"c": 0}}, "must be positive"),
+        ({"fit": {"class_weights": "even"}}, "'balanced' or two positive numbers"),
+        ({"tuning": {"class_weights": [1, 0]}}, "'balanced' or two positive numbers"),
         ({"split": {"test_share": 1}}, "between 0 and 1"),
         ({"roles": {"numerics": "age"}}, "must be a list"),
         ({"roles": {"numerics": ["age", "Country"]}}, "more than one role"),

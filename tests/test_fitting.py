@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.config import SCREENING, FitSettings, Roles
 from riskweave.errors import TrainingDataError
 from riskweave.functions.literals import small_table
-from riskweave.models import fitting, grouped, newton
+from riskweave.models import fitting, grouped, logistic, newton
 from riskweave.models.fitting import Candidate, fit_candidates, fit_logistic
 from riskweave.models.logistic import LogisticModel, margins_by_model
 from riskweave.operators import categories
@@ -55,14 +55,40 @@ def test_newton_reaches_the_optimum(spark, patients, settings):
     assert named_weights(fit.model.weights()) == pytest.approx(expected, abs=1e-5)
 
 
-def test_a_wide_model_goes_to_mllib_and_reaches_the_same_optimum(spark, patients, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_NEWTON_WIDTH", 3)
+def test_a_model_with_pooled_categories_reaches_the_same_optimum(spark, patients, monkeypatch):
+    monkeypatch.setattr(newton, "UNPOOLED_CATEGORIES", 3)
     monkeypatch.setattr(categories, "INLINE_CATEGORIES", 2)
-    monkeypatch.delattr(fitting, "_fit_newton")
     fit = fit_logistic(frame(spark, patients).coalesce(2), ROLES, FitSettings(c=0.5))
     optimum = Optimum(patients, ROLES, 0.5)
-    assert fit.objective == pytest.approx(optimum.objective, rel=1e-7)
-    assert named_weights(fit.model.weights()) == pytest.approx(optimum.named_weights, abs=2e-3)
+    assert fit.objective == pytest.approx(optimum.objective, rel=1e-9)
+    assert named_weights(fit.model.weights()) == pytest.approx(optimum.named_weights, abs=1e-4)
+
+
+def test_a_wide_model_with_a_huge_value_ends_where_the_gradient_vanishes(spark, patients):
+    chance = random.Random(4)
+    rows = [chance.choice(patients) | {"ward": f"ward {int(2_300 * chance.random() ** 2)}"} for _ in range(16_000)]
+    fit = fit_logistic(frame(spark, [*rows, rows[0] | {"age": 1e15, "ill": 1}]), ROLES, FitSettings())
+    assert fit.converged
+    assert fit.model.width > 2_200
+    assert fit.model.slopes["age"] > 0
+
+    # With a rising slope the absurdly old patient costs nothing, so the optimum is that of the others.
+    weights = named_weights(fit.model.weights())
+    gradient = weights | {("intercept", None): 0}
+    for row in rows:
+        values = {(name, row.get(name)): 1 for name in ("ward", "habit", "intercept")} | {("age", None): row["age"]}
+        error = 1 / (1 + math.exp(-sum(weights[name] * value for name, value in values.items()))) - row["ill"]
+        for name, value in values.items():
+            gradient[name] += error * value
+    assert max(map(abs, gradient.values())) < 0.05
+
+
+def test_class_weights_reach_their_own_optimum_in_a_task_and_across_the_cluster(spark, patients):
+    ill = sum(row["ill"] for row in patients)
+    optimum = Optimum(patients, ROLES, class_weights=(200 / (400 - ill), 200 / ill))
+    rows, settings = frame(spark, patients).withColumn("all", F.lit("all")), FitSettings(class_weights="balanced")
+    assert fit_logistic(rows, ROLES, settings).objective == pytest.approx(optimum.objective, rel=1e-10)
+    assert grouped.fit_per_group(rows, "all", ROLES, settings).first().objective == pytest.approx(optimum.objective)
 
 
 def test_sums_merged_in_a_tree_and_in_turns_give_the_same_fits(spark, patients, monkeypatch):
@@ -150,8 +176,9 @@ def test_small_and_large_groups_both_reach_their_own_optimum(spark, awkward_dir,
             assert weights == pytest.approx(optimum.named_weights, abs=1e-5)
 
 
-@pytest.mark.parametrize("inline_categories", [256, 0])
-def test_margins_match_categories_exactly(spark, monkeypatch, inline_categories):
+@pytest.mark.parametrize(("inline_categories", "inline_weights"), [(256, 256), (0, 256), (0, 0)])
+def test_margins_match_categories_exactly(spark, monkeypatch, inline_categories, inline_weights):
+    monkeypatch.setattr(logistic, "INLINE_WEIGHTS", inline_weights)
     monkeypatch.setattr(categories, "INLINE_CATEGORIES", inline_categories)
     model = LogisticModel(-2.0, {"age": 0.5}, {"ward": {"a": 1.0, None: 2.0, "it's \\ ${x}": 4.0}, "habit": {}})
     other = LogisticModel(1.0, {}, {"ward": {"A": 8.0, None: 16.0}})
@@ -166,9 +193,11 @@ def test_margins_match_categories_exactly(spark, monkeypatch, inline_categories)
     assert [row[2] for row in both] == [0.0, -1.0, 1.0, 3.0, 1.0, 9.0, 17.0, 1.0]
 
 
+@pytest.mark.parametrize("unpooled", [0, 3, 100])
 @pytest.mark.parametrize("sentinel", [1e5, 2.0**31, 9e18])
-def test_a_huge_sentinel_value_does_not_end_the_search_early(patients, sentinel):
+def test_a_huge_sentinel_value_does_not_end_the_search_early(patients, monkeypatch, sentinel, unpooled):
     """An absurdly old patient who is ill costs nothing at the other patients' optimum, which must thus be found."""
+    monkeypatch.setattr(newton, "UNPOOLED_CATEGORIES", unpooled)
     rows = pa.Table.from_pylist([*patients, patients[0] | {"age": sentinel, "ill": 1}])
     result = pa.schema({"objective": pa.float64(), "iterations": pa.int32(), "converged": pa.bool_()})
     options = fitting.search_options(FitSettings())
