@@ -11,8 +11,8 @@ from riskweave.functions.literals import sql_text
 from riskweave.functions.names import quoted
 from riskweave.operators.profiling import QUARTILES, covering_columns, number_cells
 
-# Ranks are off by at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is exact up to that many values. Beyond, 99% of its ranks are within 0.0002 * n.
+QUANTILE_SKETCH_SIZE = 16_384
 # A sketch of 2**14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 DISTINCT_LOG_SIZE = 14
 # Counts of frequent items are off by at most 3.5 * n / TRACKED_ITEMS.
@@ -20,9 +20,23 @@ TRACKED_ITEMS = 10_000
 MERGE_GROUPS = 256
 
 
-def _merge_groups(rows: DataFrame) -> GroupedData:
+def _merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group by input partition, so that sketches merge in two levels rather than all in a single task."""
-    return rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group"))
+    return rows.groupBy(*keys, (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group"))
+
+
+def _quantile_sketches(values: DataFrame, *keys: str) -> DataFrame:
+    """The first level: a ``_sketch`` of ``value``, with its count and extremes, for each key and merge group."""
+    sketch = F.when(F.count("value") > 0, F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE)).alias("_sketch")
+    extremes = (F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    return _merge_groups(values, *keys).agg(sketch, F.count("value").alias("value_count"), *extremes)
+
+
+def _merged_quantiles(shares: Sequence[float]) -> tuple[Column, Column]:
+    """The second level: the aggregates ``value_count`` and the array of quantiles, which is null without values."""
+    count = F.coalesce(F.sum("value_count"), F.lit(0))
+    sketch = F.kll_merge_agg_double("_sketch", QUANTILE_SKETCH_SIZE)
+    return count.alias("value_count"), F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(shares))))
 
 
 def approximate_quartiles(rows: DataFrame, names: Sequence[str], by: str) -> DataFrame:
@@ -30,27 +44,26 @@ def approximate_quartiles(rows: DataFrame, names: Sequence[str], by: str) -> Dat
 
     There is a row for each value of the non-null column ``by``, and one with a null there for the whole table.
     """
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
+    count, quartiles = _merged_quantiles(list(QUARTILES.values()))
+    cells = number_cells(rows, names, keep=[by]).withColumn(by, F.explode(F.array(by, F.lit(None))))
     return (
-        covering_columns(number_cells(rows, names, keep=[by]), names)
-        .groupingSets([["column_name", by], ["column_name"]], "column_name", by)
+        covering_columns(_quantile_sketches(cells, "column_name", by), names)
+        .groupBy("column_name", by)
         .agg(
-            F.grouping(by).alias("_whole_table"),
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
+            count,
+            F.min("min_value").alias("min_value"),
             *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
+            F.max("max_value").alias("max_value"),
         )
-        .where(F.col(by).isNotNull() | (F.col("_whole_table") == 1))
-        .drop("_whole_table")
     )
 
 
 def approximate_cut_points(rows: DataFrame, value: Column, groups: int) -> DataFrame:
     """The ``cut_point``s, numbered from 1 in ``cut``, that divide ``value_count`` values into equal groups."""
-    cuts = F.percentile_approx(value, [cut / groups for cut in range(1, groups)], QUANTILE_ACCURACY)
+    count, cuts = _merged_quantiles([cut / groups for cut in range(1, groups)])
     return (
-        rows.agg(F.count(value).alias("value_count"), cuts.alias("_cuts"))
+        _quantile_sketches(rows.select(value.alias("value")))
+        .agg(count, cuts.alias("_cuts"))
         .select("value_count", F.posexplode("_cuts").alias("_index", "cut_point"))
         .select((F.col("_index") + 1).alias("cut"), "value_count", "cut_point")
     )

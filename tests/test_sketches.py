@@ -10,7 +10,7 @@ from riskweave.columns import PROBABILITY, STAMP
 from riskweave.operators import sketches
 from riskweave.plans import exploration, monitoring, scoring, scoring_sql
 from tests.brute_force import read_rows
-from tests.compare import records, run_sql, tuples
+from tests.compare import plan_of, records, run_sql, tuples
 
 
 def assert_near_quantile(values, answer, share):
@@ -31,6 +31,23 @@ def test_quartiles_per_load_and_overall(spark, awkward_dir):
             assert_near_quantile(values, answer, share)
 
 
+def test_quantiles_of_many_rows_merge_in_two_levels_within_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_GROUPS", 3)
+    rows = spark.range(600_000, numPartitions=12).selectExpr("int(id % 10 = 0) AS load", "exp(randn(1)) AS bmi")
+    rows = rows.withColumn("age", F.lit(math.nan))
+    loads, values, _ = (column.to_numpy() for column in rows.toArrow().columns)
+    profile = sketches.approximate_quartiles(rows, ["bmi", "age"], "load")
+    assert "SPARK_PARTITION_ID" in plan_of(profile)
+    assert [row[2:] for row in tuples(profile)[:3]] == [(0, *[None] * 5)] * 3
+    for _, load, count, _, *quartiles, _ in tuples(profile)[3:]:
+        own = values if load is None else values[loads == load]
+        assert count == len(own)
+        for answer, share in zip(quartiles, (0.25, 0.5, 0.75), strict=True):
+            assert_near_quantile(own, answer, share)
+    for cut, _, cut_point in tuples(sketches.approximate_cut_points(rows, F.col("bmi"), 10)):
+        assert_near_quantile(values, cut_point, cut / 10)
+
+
 def test_risk_deciles(spark, awkward_dir):
     chances = run_sql(awkward_dir, scoring_sql.SCORE_WITH_LOOKUP)[PROBABILITY].drop_null().to_pylist()
     deciles = tuples(scoring.approx_risk_deciles(spark, awkward_dir))
