@@ -13,5 +13,6 @@ PREDICTION = "prediction"
 INTERCEPT = "intercept"
 
 CHANGE_TYPE = "_change_type"
+BATCH = "write_batch"
 
-RESERVED = frozenset({ID, STAMP, SPLIT, MARGIN, PROBABILITY, PREDICTION, INTERCEPT, CHANGE_TYPE})
+RESERVED = frozenset({ID, STAMP, SPLIT, MARGIN, PROBABILITY, PREDICTION, INTERCEPT, CHANGE_TYPE, BATCH})

@@ -21,5 +21,9 @@ class TrainingDataError(RiskweaveError):
     """No classifier can be fitted on the rows given."""
 
 
+class ReconciliationError(RiskweaveError):
+    """The rows that were stored do not add up to the records that arrived."""
+
+
 class NotFoundError(RiskweaveError):
     """A table, model, alias or run does not exist."""

@@ -1,9 +1,11 @@
 """Questions to whichever file system a path is on: HDFS, an object store or local disk."""
 
 import re
+import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,6 +32,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder to a path that is free."""
+    (file_system, location), (_, destination) = hadoop_path(spark, path), hadoop_path(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes whenever a file behind the rows comes, goes or is rewritten. No file is opened."""
+    if not (paths := [literal(unquote(path)) for path in rows.inputFiles()]):
+        return uuid.uuid4().hex
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def literal(path: str) -> str:
     """The path as a glob pattern that matches only itself. Spark's readers take every path for a pattern."""
     return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)

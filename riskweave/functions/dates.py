@@ -11,6 +11,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month_start(instant: Column) -> Column:
+    """The first day of the month in which the instant falls in UTC."""
+    return F.trunc(utc_date(instant), "month")
+
+
 def utc_week_start(instant: Column) -> Column:
     """The Monday of the week in which the instant falls in UTC."""
     return F.trunc(utc_date(instant), "week")

@@ -6,7 +6,7 @@ input, so the two cannot drift apart.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from riskweave.functions.literals import sql_text
 from riskweave.functions.names import quoted
 from riskweave.operators.features import LOOKUP_STATUS, keyed_features, look_up
 from riskweave.operators.schemas import require_columns
+from riskweave.scratch import materialize
 from riskweave.sources.workspace import Workspace, read_address
 
 
@@ -44,6 +45,15 @@ class FeatureLookup:
         return look_up(rows, self.load(rows.sparkSession), self.key, traffic).drop(LOOKUP_STATUS)
 
 
+@dataclass(frozen=True)
+class _ResolvedLookup(FeatureLookup):
+    rows: DataFrame
+
+    def load(self, spark: SparkSession) -> DataFrame:
+        """The table as it stood when it was resolved."""
+        return self.rows
+
+
 @dataclass(frozen=True)
 class FeatureFunction:
     """Compute column ``output`` with a SQL function, passing the column ``bindings[p]`` for each parameter ``p``.
@@ -64,16 +74,28 @@ class FeatureFunction:
         body = grade_sql(score.source, score.grades, score.default)
         return cls(score.function, {score.source: "STRING"}, "INT", body, {score.source: score.source}, score.name)
 
-    def define(self, spark: SparkSession, schema: str | None = None) -> None:
-        """Create or replace the function: for everyone in the catalog ``schema``, or else for this session."""
-        target = f"FUNCTION {schema}.{self.name}" if schema else f"TEMPORARY FUNCTION {self.name}"
+    @property
+    def is_published(self) -> bool:
+        """Whether the function lives in a catalog schema."""
+        return "." in self.name
+
+    def define(self, spark: SparkSession) -> None:
+        """Create or replace the function: in its schema if it is published, or else for this session."""
+        kind = "FUNCTION" if self.is_published else "TEMPORARY FUNCTION"
         signature = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self.parameters.items())
-        spark.sql(f"CREATE OR REPLACE {target}({signature}) RETURNS {self.returns} RETURN {self.body}")
+        spark.sql(f"CREATE OR REPLACE {kind} {self.name}({signature}) RETURNS {self.returns} RETURN {self.body}")
+
+    def publish(self, spark: SparkSession, schema: str) -> Self:
+        """Create or replace the function in a catalog schema, for everyone. The result calls it there by name."""
+        published = replace(self, name=f"{schema}.{self.name}")
+        published.define(spark)
+        return published
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Define the function for this session and add its result to the rows."""
+        """Add the function's result to the rows. One that is not published is first defined for this session."""
         require_columns(rows, self.bindings.values())
-        self.define(rows.sparkSession)
+        if not self.is_published:
+            self.define(rows.sparkSession)
         arguments = ", ".join(f"{quoted(name)} => {quoted(column)}" for name, column in self.bindings.items())
         return rows.withColumn(self.output, F.expr(f"{self.name}({arguments})"))
 
@@ -108,6 +130,11 @@ class FeatureSpec:
         arguments = [column for function in self.functions for column in function.bindings.values()]
         return [*(lookup.key for lookup in self.lookups), *(name for name in arguments if name not in self.added)]
 
+    def resolved(self, spark: SparkSession) -> Self:
+        """This spec with its tables loaded once, for a job that uses them several times. It cannot be saved."""
+        loaded = (_ResolvedLookup(**asdict(lookup), rows=materialize(lookup.load(spark))) for lookup in self.lookups)
+        return replace(self, lookups=tuple(loaded))
+
     def look_up(self, rows: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
         """Apply the lookups. ``traffic`` is as for ``lookup_join``."""
         for lookup in self.lookups:

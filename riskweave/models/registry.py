@@ -5,9 +5,10 @@ and old ones stay loadable. A version is written before anything points at it, s
 alias on a complete model.
 """
 
+import operator
 import time
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -18,29 +19,35 @@ from pyspark.sql.types import StructType
 
 from riskweave.columns import STAMP
 from riskweave.config import FitSettings
-from riskweave.errors import NotFoundError, RiskweaveError
+from riskweave.errors import NotFoundError, SchemaError
 from riskweave.functions.literals import small_table
 from riskweave.models.classifier import OUTPUT_SCHEMA, Classifier
 from riskweave.models.feature_spec import FeatureFunction, FeatureSpec
 from riskweave.models.logistic import LogisticModel, Weight
+from riskweave.sources.tables import Table
 from riskweave.sources.workspace import Workspace, read_address
 
 SIGNATURES = "model_signatures"
 ALIASES = "model_aliases"
-MAX_LOADED_WEIGHTS = 5_000_000
+# When all versions are wanted, they are loaded in portions of about this many weights, and at most this many versions.
+PORTION_WEIGHTS = 500_000
+PORTION_VERSIONS = 64
 
 WEIGHTS_SCHEMA = "model_name string, model_version long, feature string, category string, weight double"
 SIGNATURES_SCHEMA = """model_name string, model_version long, saved_at timestamp, categoricals array<string>,
     numerics array<string>, feature_spec string, input_schema string, output_schema string"""
 ALIASES_SCHEMA = "model_name string, alias string, model_version long, moved_at timestamp"
 RUNS_SCHEMA = """run_id long, model_name string, model_version long, started_at timestamp, data_cutoff timestamp,
-    branch string, git_sha string, training_table string, parameters map<string, string>,
-    measures map<string, double>, tags map<string, string>"""
+    branch string, git_sha string, training_table string, training_batches array<string>,
+    parameters map<string, string>, measures map<string, double>, tags map<string, string>"""
 
 
 @dataclass(frozen=True)
 class Run:
-    """What a training run recorded. It saw the rows of ``training_table`` stamped at or before ``data_cutoff``."""
+    """What a training run recorded. It saw the rows of ``training_table`` stamped at or before ``data_cutoff``.
+
+    If that is an output table, ``training_batches`` names the batches that it had.
+    """
 
     run_id: int
     model_name: str
@@ -50,6 +57,7 @@ class Run:
     branch: str | None
     git_sha: str | None
     training_table: str | None
+    training_batches: Sequence[str] | None
     parameters: Mapping[str, str] | None
     measures: Mapping[str, float] | None
     tags: Mapping[str, str] | None
@@ -64,6 +72,10 @@ def _is_version(name: str, version: int) -> Column:
     return (F.col("model_name") == name) & (F.col("model_version") == version)
 
 
+def _schemas(classifier: Classifier) -> tuple[str, str]:
+    return classifier.input_schema.json(), OUTPUT_SCHEMA.json()
+
+
 class ModelRegistry:
     """Loads and saves the models of one workspace."""
 
@@ -103,16 +115,32 @@ class ModelRegistry:
         weights = self.weights(name, version)
         if signature := self._newest(SIGNATURES, SIGNATURES_SCHEMA, _is_version(name, version), "saved_at"):
             model = LogisticModel.from_weights(weights, signature["categoricals"], signature["numerics"])
-            return Classifier(model, FeatureSpec.from_json(signature["feature_spec"]), version)
+            classifier = Classifier(model, FeatureSpec.from_json(signature["feature_spec"]), version)
+            if _schemas(classifier) != (signature["input_schema"], signature["output_schema"]):
+                raise SchemaError(f"version {version} of model {name} does not have the schemas it was saved with")
+            return classifier
         model = self._configured_model(weights)
         if name == self.config.models.lookup:
             return Classifier(model, FeatureSpec.configured(self.workspace), version)
         functions = (FeatureFunction.for_score(self.config.score),) if self.config.score.name in model.slopes else ()
         return Classifier(model, FeatureSpec(functions=functions), version)
 
-    def load_all_weights(self) -> dict[tuple[str, int], LogisticModel]:
-        """The weights of every version of every model, over the configured features and score."""
-        return {key: self._configured_model(weights) for key, weights in self._collect_weights(F.lit(True)).items()}
+    def all_versions(self) -> Iterator[dict[tuple[str, int], LogisticModel]]:
+        """Every version of every model, over the configured features and score, in one or more portions."""
+        layers = self._layers(self.config.tables.weights, WEIGHTS_SCHEMA)
+        stored = reduce(DataFrame.union, layers, small_table(self.workspace.spark, [], WEIGHTS_SCHEMA))
+
+        def load(versions: list[Column]) -> dict[tuple[str, int], LogisticModel]:
+            found = self._collect_weights(reduce(operator.or_, versions, F.lit(False)))
+            return {key: self._configured_model(weights) for key, weights in found.items()}
+
+        portion, size = [], 0
+        for name, version, count in stored.groupBy("model_name", "model_version").count().toLocalIterator():
+            if size >= PORTION_WEIGHTS or len(portion) == PORTION_VERSIONS:
+                yield load(portion)
+                portion, size = [], 0
+            portion, size = [*portion, _is_version(name, version)], size + count
+        yield load(portion)
 
     def save(self, name: str, classifier: Classifier) -> int:
         """Save the classifier, with its schemas and feature spec, as the model's next version, and return that.
@@ -126,8 +154,8 @@ class ModelRegistry:
         version = 1 + (highest or 0)
         model = classifier.model
         features = (list(model.categories), list(model.slopes), classifier.spec.to_json())
-        schemas = (classifier.input_schema.json(), OUTPUT_SCHEMA.json())
-        self._append(SIGNATURES, SIGNATURES_SCHEMA, [(name, version, datetime.now(UTC), *features, *schemas)])
+        signature = (name, version, datetime.now(UTC), *features, *_schemas(classifier))
+        self._append(SIGNATURES, SIGNATURES_SCHEMA, [signature])
         self._append(self.config.tables.weights, WEIGHTS_SCHEMA, [(name, version, *row) for row in model.weights()])
         return version
 
@@ -141,8 +169,8 @@ class ModelRegistry:
         self, name: str, version: int, settings: FitSettings, measures: Mapping[str, float], label: str | None = None
     ) -> Run:
         """Record how a version was trained from the workspace's train table, and read the record back."""
-        train = self.workspace.read(self.config.tables.train)
-        tags = dict(self.config.tags)
+        table, tags = self.config.tables.train, dict(self.config.tags)
+        train = self.workspace.read(table)
         run = Run(
             run_id=time.time_ns() // 1_000,
             model_name=name,
@@ -151,7 +179,8 @@ class ModelRegistry:
             data_cutoff=_first(train.agg(F.max(STAMP).alias(STAMP)))[STAMP],
             branch=tags.get("branch"),
             git_sha=tags.get("git_sha"),
-            training_table=self.workspace.pinned_address(self.config.tables.train),
+            training_table=self.workspace.address(table),
+            training_batches=self.workspace.table(table).batches() if self.workspace.has_written(table) else None,
             parameters={key: str(value) for key, value in asdict(settings).items()},
             measures=dict(measures),
             tags=tags,
@@ -163,8 +192,7 @@ class ModelRegistry:
     def labelled_run(self, label: str) -> Run | None:
         """The run that was recorded under ``label``, if any."""
         table = self.workspace.table(self.config.tables.runs)
-        write = table.labelled(label)
-        return Run(**_first(table.rows_of(write))) if write else None
+        return Run(**_first(table.read_batches([label]))) if table.has_batch(label) else None
 
     def runs(self) -> DataFrame:
         """Every recorded run."""
@@ -180,8 +208,10 @@ class ModelRegistry:
 
     def training_rows(self, run: Run) -> DataFrame:
         """The train table as the run saw it. The cutoff is a constant, so it reaches the scan."""
-        address = run.training_table or self.workspace.address(self.config.tables.train)
-        return read_address(self.workspace.spark, address).where(F.col(STAMP) <= run.data_cutoff)
+        spark, address = self.workspace.spark, run.training_table or self.workspace.address(self.config.tables.train)
+        batches = run.training_batches
+        rows = Table(spark, address).read_batches(batches) if batches else read_address(spark, address)
+        return rows.where(F.col(STAMP) <= run.data_cutoff)
 
     def _aliased_version(self, name: str) -> int | None:
         ours = (F.col("model_name") == name) & (F.col("alias") == self.config.models.alias)
@@ -197,11 +227,8 @@ class ModelRegistry:
         """Weights by model and version. A version in the output folder hides one of the same number in the source."""
         by_version = {}
         for layer in reversed(self._layers(self.config.tables.weights, WEIGHTS_SCHEMA)):
-            rows = layer.where(wanted).take(MAX_LOADED_WEIGHTS + 1)
-            if len(rows) > MAX_LOADED_WEIGHTS:
-                raise RiskweaveError(f"refusing to load more than {MAX_LOADED_WEIGHTS} weights at once")
             found = defaultdict(list)
-            for row in rows:
+            for row in layer.where(wanted).collect():
                 found[row.model_name, row.model_version].append((row.feature, row.category, row.weight))
             by_version |= found
         return by_version

@@ -64,16 +64,16 @@ def last_states(updates: DataFrame, key: str, values: Sequence[str]) -> DataFram
     return latest_per_key(update_states(updates, key, values), [key], UPDATE_ORDER)
 
 
-def merge_updates(base: DataFrame, updates: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Insert, replace and delete rows by key, noting in ``changed_at`` when the deciding update took effect.
+def merge_states(base: DataFrame, states: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Insert, replace and delete rows by their ``last_states``, noting in ``changed_at`` when each took effect.
 
-    Other columns of ``base`` keep their values. If ``base`` came from an earlier merge, an update older than its
-    row is ignored.
+    Other columns of ``base`` keep their values. If ``base`` came from an earlier merge, a state older than its row
+    is ignored. A deleted row leaves no trace here, so pass the states of earlier merges along with the new ones.
     """
     if "changed_at" not in base.columns:
         base = base.withColumn("changed_at", F.lit(None).cast("timestamp"))
     update = F.col("_update")
-    last = last_states(updates, key, values).select(key, F.struct(*values, "changed_at", IS_DELETED).alias("_update"))
+    last = states.select(key, F.struct(*values, "changed_at", IS_DELETED).alias("_update"))
     applies = update.isNotNull() & (F.col("changed_at").isNull() | (update["changed_at"] >= F.col("changed_at")))
     merged = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in (*values, "changed_at")}
     return base.join(last, key, "full").where(~(applies & update[IS_DELETED])).withColumns(merged).drop("_update")

@@ -41,15 +41,10 @@ def drop_conflicts(table: DataFrame, key: str) -> DataFrame:
     return resolve_keys(table, key).where(~F.col(CONFLICTING)).drop(CONFLICTING)
 
 
-def conflicting_keys(table: DataFrame, key: str) -> DataFrame:
-    """The keys whose rows disagree."""
-    return resolve_keys(table, key).where(CONFLICTING).select(key)
-
-
-def conflicting_rows(table: DataFrame, key: str) -> DataFrame:
-    """Every variant of every conflicting key, with the number of rows that have it."""
-    conflicts = conflicting_keys(table, key).withColumn(CONFLICTING, F.lit(True))
-    disputed = summary_join(table, conflicts, key).where(CONFLICTING)
+def unusable_rows(table: DataFrame, resolved: DataFrame, key: str) -> DataFrame:
+    """Every variant of the null key and of the keys that ``resolve_keys`` found conflicting, with its ``row_count``."""
+    marked = summary_join(table, resolved.where(CONFLICTING).select(key, CONFLICTING), key)
+    disputed = marked.where(F.col(CONFLICTING) | F.col(key).isNull())
     return disputed.groupBy(*table.columns).agg(F.count("*").alias("row_count"))
 
 

@@ -1,5 +1,8 @@
 """How good the saved models are on the usable rows of the test table."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +12,12 @@ from riskweave.functions.literals import small_table
 from riskweave.functions.values import all_finite
 from riskweave.models.explanations import feature_influence, lowest_coefficients
 from riskweave.models.feature_spec import FeatureFunction
-from riskweave.models.logistic import MODEL_INDEX, margins_by_model, weights_table
+from riskweave.models.logistic import MODEL_INDEX, LogisticModel, margins_by_model, weights_table
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import metrics
 from riskweave.operators.categories import category_counts, join_cells
 from riskweave.operators.cleaning import usable_rows
+from riskweave.scratch import materialize, stores_result
 from riskweave.sources.workspace import Workspace
 
 __all__ = [
@@ -66,15 +70,19 @@ def probability_calibration(spark: SparkSession, source: str, config: Config = S
     return metrics.calibration(scored, config.roles.target)
 
 
+@stores_result
 def compare_model_versions(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Measure every saved version of every model, on the rows' own features and in one pass over the test table."""
+    """Measure every saved version of every model on the rows' own features, many in each pass over the test table."""
     workspace = Workspace(spark, source, config)
-    models = ModelRegistry(workspace).load_all_weights()
     test = FeatureFunction.for_score(config.score).apply(usable_rows(workspace.read(config.tables.test), config.roles))
-    counts = metrics.confusion(margins_by_model(test, list(models.values())), config.roles.target, by=[MODEL_INDEX])
-    numbered = [(index, *key) for index, key in enumerate(models)]
-    versions = small_table(spark, numbered, f"{MODEL_INDEX} int, model_name string, model_version long")
-    return metrics.with_measures(versions.join(counts, MODEL_INDEX, "left").drop(MODEL_INDEX).fillna(0))
+
+    def measure(models: Mapping[tuple[str, int], LogisticModel]) -> DataFrame:
+        counts = metrics.confusion(margins_by_model(test, list(models.values())), config.roles.target, by=[MODEL_INDEX])
+        numbered = [(index, *key) for index, key in enumerate(models)]
+        versions = small_table(spark, numbered, f"{MODEL_INDEX} int, model_name string, model_version long")
+        return materialize(versions.join(counts, MODEL_INDEX, "left").drop(MODEL_INDEX).fillna(0))
+
+    return metrics.with_measures(reduce(DataFrame.union, map(measure, ModelRegistry(workspace).all_versions())))
 
 
 def rank_coefficients(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:

@@ -9,10 +9,11 @@ from riskweave.models.explanations import lowest_coefficients
 from riskweave.models.fitting import fit_logistic
 from riskweave.models.logistic import weights_table
 from riskweave.operators import cleaning, profiling
+from riskweave.operators.associations import pairwise_associations
 from riskweave.operators.metrics import class_report
 from riskweave.operators.sketches import approximate_quartiles
 from riskweave.operators.splitting import exact_split, sample_exactly
-from riskweave.scratch import materialize
+from riskweave.scratch import materialize, stores_result
 from riskweave.sources.workspace import Workspace
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "coercion_losses",
     "diagnosis_rate_by_category",
     "explore_and_model",
+    "feature_associations",
     "profile_categorical",
     "profile_numeric",
     "sample_records",
@@ -59,12 +61,21 @@ def diagnosis_rate_by_category(spark: SparkSession, source: str, config: Config
     return profiling.label_rates(*Workspace(spark, source, config).read_sets(), config.roles)
 
 
+@stores_result
+def feature_associations(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Measure how strongly each pair among the features and the label goes together, to find redundant features."""
+    roles = config.roles
+    train = cleaning.usable_rows(Workspace(spark, source, config).read(config.tables.train), roles)
+    return pairwise_associations(train, [*roles.categoricals, roles.target], roles.numerics)
+
+
 def approx_numeric_profile(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Profile the numerics of each load and of the whole train table, with approximate quartiles."""
     train = Workspace(spark, source, config).read(config.tables.train)
     return approximate_quartiles(train, config.roles.numerics, by=STAMP)
 
 
+@stores_result
 def explore_and_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Explore the raw records, fit a first classifier on two thirds of them, and report its quality on the rest.
 

@@ -1,6 +1,7 @@
 """Handing tables to consumers that read them by qualified name from the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.columns import ID, STAMP
 from riskweave.config import SCREENING, Config
@@ -19,9 +20,10 @@ def export_sets(spark: SparkSession, source: str, config: Config = SCREENING) ->
 
     def export(name: str) -> DataFrame:
         rows, target = workspace.read(name), f"{schema}.{name}"
-        if spark.catalog.tableExists(target):
-            rows = rows.join(spark.table(target), [ID, STAMP], "anti")
-        append_to_table(rows, target)
+        if not spark.catalog.tableExists(target):
+            append_to_table(rows, target)
+        elif not (lacking := _lacking_rows(rows, spark.table(target))).isEmpty():
+            append_to_table(lacking, target)
         return spark.table(target)
 
     return both_sides(export(config.tables.train), export(config.tables.test))
@@ -35,3 +37,11 @@ def export_features(spark: SparkSession, source: str, config: Config = SCREENING
         append_to_table(standing_features(workspace), target)
     insert_keyed_rows(newest_features(workspace).join(spark.table(target), ID, "anti"), target, ID)
     return spark.table(target)
+
+
+def _lacking_rows(rows: DataFrame, copy: DataFrame) -> DataFrame:
+    """Loads are compared by a checksum of their ids, and only those from the first that differs on are joined."""
+    ours, theirs = (table.groupBy(STAMP).agg(F.bit_xor(F.xxhash64(ID))) for table in (rows, copy))
+    since = ours.subtract(theirs).agg(F.unix_micros(F.min(STAMP))).first()[0]
+    recent = F.col(STAMP) >= F.timestamp_micros(F.lit(since).cast("long"))
+    return rows.where(recent).join(copy.where(recent), [ID, STAMP], "anti")

@@ -1,4 +1,9 @@
-"""Publishing, updating and auditing the keyed table of stored features."""
+"""Publishing, updating and auditing the keyed table of stored features.
+
+Every job that writes the table checks its key first, and logs the rows that it changes in ``<table>_changes``.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +11,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskweave.columns import ID
 from riskweave.config import SCREENING, Config
-from riskweave.models.feature_spec import FeatureFunction
+from riskweave.folders import fingerprint
+from riskweave.models.feature_spec import FeatureFunction, FeatureSpec
 from riskweave.operators import changes, keys
 from riskweave.operators.schemas import conform
 from riskweave.operators.sides import newest_values
-from riskweave.sources.tables import Table
+from riskweave.scratch import cleans_up, materialize
+from riskweave.sources.catalog import register_table
+from riskweave.sources.keyed_tables import LoggedTable
 from riskweave.sources.workspace import Workspace
 
 __all__ = [
@@ -29,7 +37,7 @@ __all__ = [
 def publish_feature_table(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Create or replace the feature table from each patient's newest row in the train and test tables.
 
-    Earlier versions are kept, so ``Table.changes`` can list what a publication changed.
+    With a ``catalog_schema``, it also replaces the feature table there.
     """
     return publish_features(Workspace(spark, source, config))
 
@@ -40,36 +48,49 @@ def feature_change_feed(spark: SparkSession, source: str, config: Config = SCREE
     return changes.snapshot_changes(standing_features(workspace), newest_features(workspace), ID)
 
 
+@cleans_up
 def clean_feature_table(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Replace the feature table by a copy whose key holds: equal rows once, and conflicting ids quarantined."""
-    return _working_copy(Workspace(spark, source, config)).read()
+    """Replace the feature table by a copy of the source's whose key holds, and quarantine the rows that break it.
+
+    Equal rows count once. Rows without an id, or of an id that has conflicting ones, go to ``quarantined_features``.
+    """
+    workspace = Workspace(spark, source, config)
+    return _copy_original(workspace).table.read()
 
 
+@cleans_up
 def merge_feature_updates(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Merge the status changes into a working copy of the feature table: insert, update and delete by key."""
-    return _merge_updates(Workspace(spark, source, config)).read()
+    """Merge the status changes into a working copy of the feature table: insert, update and delete by key.
+
+    Each id's deciding update, a delete too, is kept in ``merged_updates``, so the order of merges does not matter.
+    """
+    return _merge_updates(Workspace(spark, source, config)).table.read()
 
 
+@cleans_up
 def merged_feature_changes(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
-    """Merge the status changes, and return the row changes that this made, for copies of the table to follow."""
-    table = _merge_updates(Workspace(spark, source, config))
-    return table.changes(since=table.writes()[-2].version, key=ID)
+    """Merge the status changes, and return the row changes that this made, for copies of the table to follow.
 
+    A new ``changed_at`` alone is no change. A rerun on the same updates returns the same rows.
+    """
+    return _merge_updates(Workspace(spark, source, config)).last_changes()
 
+
+@cleans_up
 def backfill_feature_columns(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Add the backfilled features and the score to a working copy of the feature table, from each id's newest row.
 
     Only columns that the table lacks are added, so existing values are never touched and a second run writes nothing.
     """
     workspace = Workspace(spark, source, config)
-    table = _working_copy(workspace)
-    standing = table.read()
+    features = _working_copy(workspace)
+    standing = features.table.read()
     lacking = [name for name in (*config.features.backfilled, config.score.name) if name not in standing.columns]
     if lacking:
         needed = list(dict.fromkeys([*config.features.backfilled, config.score.source]))
         newest = FeatureFunction.for_score(config.score).apply(newest_values(*workspace.read_sets(), needed))
-        table.replace(standing.join(newest.select(ID, *lacking), ID, "left"))
-    return table.read()
+        features.replace(standing.join(newest.select(ID, *lacking), ID, "left"), "backfill")
+    return features.table.read()
 
 
 def feature_key_violations(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -104,39 +125,60 @@ def standing_features(workspace: Workspace) -> DataFrame:
 
 def newest_features(workspace: Workspace) -> DataFrame:
     """What the feature table should hold: the stored features of each id's newest loaded row, all as text."""
-    stored = workspace.config.features.stored
-    schema = StructType([StructField(name, StringType()) for name in (ID, *stored)])
-    return conform(newest_values(*workspace.read_sets(), stored), schema)
+    return _as_declared(newest_values(*workspace.read_sets(), workspace.config.features.stored), workspace.config)
 
 
 def publish_features(workspace: Workspace) -> DataFrame:
-    """Check the key of ``newest_features``, make them the feature table, and read it back."""
-    features = newest_features(workspace)
-    keys.require_unique_key(features, ID)
-    return workspace.publish(workspace.config.tables.features, features)
+    """Make ``newest_features`` the feature table, in the configured catalog schema too, and read it back."""
+    config = workspace.config
+    features = _feature_table(workspace)
+    features.replace(newest_features(workspace), "publish")
+    if config.catalog_schema:
+        register_table(features.table, config.catalog_schema, replace=True)
+    return features.table.read()
 
 
-def report_conflicts(workspace: Workspace) -> None:
-    """Write the ids that the feature table contradicts itself about to ``conflicting_feature_keys``."""
-    config = workspace.config
-    table = workspace.read(config.tables.features).select(ID, *config.features.stored)
-    workspace.table("conflicting_feature_keys").replace(keys.conflicting_keys(table, ID))
+def resolve_and_report(workspace: Workspace, spec: FeatureSpec) -> FeatureSpec:
+    """Resolve the spec's tables, once, and write their conflicting ids to ``conflicting_feature_keys``."""
+    resolved = spec.resolved(workspace.spark)
+    conflicts = [lookup.load(workspace.spark).where(keys.CONFLICTING).select(lookup.key) for lookup in resolved.lookups]
+    if conflicts:
+        workspace.table("conflicting_feature_keys").replace(reduce(DataFrame.union, conflicts))
+    return resolved
 
 
-def _merge_updates(workspace: Workspace) -> Table:
-    config, table = workspace.config, _working_copy(workspace)
-    updates = workspace.read(config.tables.updates)
-    table.replace(changes.merge_updates(table.read(), updates, ID, config.features.stored))
-    keys.require_unique_key(table.read(), ID)
-    return table
-
-
-def _working_copy(workspace: Workspace) -> Table:
-    """The feature table in the output folder. It starts as the source's, less the ``quarantined_features``."""
-    name = workspace.config.tables.features
-    table = workspace.table(name)
-    if not table.exists():
-        original = workspace.read(name)
-        workspace.table("quarantined_features").replace(keys.conflicting_rows(original, ID))
-        table.replace(keys.drop_conflicts(original, ID))
-    return table
+def _feature_table(workspace: Workspace) -> LoggedTable:
+    return LoggedTable(workspace, workspace.config.tables.features, ID, unlogged=["changed_at"])
+
+
+def _as_declared(rows: DataFrame, config: Config) -> DataFrame:
+    return conform(rows, StructType([StructField(name, StringType()) for name in (ID, *config.features.stored)]))
+
+
+def _merge_updates(workspace: Workspace) -> LoggedTable:
+    stored, features = workspace.config.features.stored, _working_copy(workspace)
+    updates, merged = workspace.read(workspace.config.tables.updates), workspace.table("merged_updates")
+    cause = f"merge-{fingerprint(updates)}"
+    if features.last_cause() != cause:
+        base, states = features.table.read(), changes.update_states(updates, ID, stored)
+        # A table that was published afresh has no ``changed_at``, and earlier merges no longer bear on it.
+        if "changed_at" in base.columns and merged.exists():
+            states = states.unionByName(merged.read())
+        merged.replace(keys.latest_per_key(states, [ID], changes.UPDATE_ORDER))
+        features.replace(changes.merge_states(base, merged.read(), ID, stored), cause)
+    return features
+
+
+def _working_copy(workspace: Workspace) -> LoggedTable:
+    """The feature table in the output folder, which starts as a clean copy of the source's."""
+    features = _feature_table(workspace)
+    return features if features.table.exists() else _copy_original(workspace)
+
+
+def _copy_original(workspace: Workspace) -> LoggedTable:
+    original = _as_declared(workspace.read_original(workspace.config.tables.features), workspace.config)
+    resolved = materialize(keys.resolve_keys(original, ID))
+    workspace.table("quarantined_features").replace(keys.unusable_rows(original, resolved, ID))
+    features = _feature_table(workspace)
+    features.replace(resolved.where(F.col(ID).isNotNull() & ~F.col(keys.CONFLICTING)).drop(keys.CONFLICTING), "copy")
+    return features

@@ -23,11 +23,7 @@ MERGE_FEATURE_UPDATES = f"""
 SELECT id, {STORED_LIST}, changed_at FROM {LAST_UPDATES} WHERE NOT is_deleted
 UNION ALL SELECT id, {STORED_LIST}, NULL FROM {STANDING_FEATURES} ANTI JOIN feature_updates USING (id)"""
 
-MERGED_FEATURE_CHANGES = differences(
-    f"(SELECT *, NULL::TIMESTAMPTZ AS changed_at FROM {STANDING_FEATURES})",
-    f"({MERGE_FEATURE_UPDATES})",
-    [*STORED, "changed_at"],
-)
+MERGED_FEATURE_CHANGES = differences(STANDING_FEATURES, f"({MERGE_FEATURE_UPDATES})", STORED)
 
 BACKFILL_FEATURE_COLUMNS = f"""
 SELECT * FROM {STANDING_FEATURES}

@@ -1,32 +1,42 @@
 """From deliveries to the train and test tables.
 
 The loading jobs can be rerun on the same ``output_dir`` at any time. They finish what a stopped run left undone, skip
-deliveries that are already loaded, and give new records ids that continue from the existing ones. Only
-``append_new_loads`` starts from the source's train and test tables; the others start tables of their own.
+records that are already loaded, and give new ones ids that continue from the existing ones. Only ``append_new_loads``
+starts from the source's train and test tables; the others start tables of their own. With a ``catalog_schema``, the
+tables can also be read there by name.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.columns import ID, SPLIT, STAMP, TEST, TRAIN
 from riskweave.config import SCREENING, Config, Roles
+from riskweave.errors import ReconciliationError
+from riskweave.functions.dates import utc_month_start
+from riskweave.functions.values import all_finite
 from riskweave.operators import cleaning
-from riskweave.operators.deliveries import LINE_KEY, parse_deliveries
+from riskweave.operators.deliveries import LINE_KEY, REJECTION, parse_deliveries
+from riskweave.operators.imputation import FILLED_COLUMNS, fill_missing, median_fill_values
 from riskweave.operators.joins import summary_join
 from riskweave.operators.keys import require_unique_key
 from riskweave.operators.ordered import with_position
 from riskweave.operators.schemas import require_columns
-from riskweave.operators.sides import merge_reloads
+from riskweave.operators.sides import both_sides, merge_reloads
 from riskweave.operators.splitting import exact_split
-from riskweave.scratch import materialize
-from riskweave.sources.splits import DELIVERY, SplitTables, delivery_name
+from riskweave.scratch import cleans_up, materialize
+from riskweave.sources.catalog import export_schema
+from riskweave.sources.csv_files import list_files, read_lines
+from riskweave.sources.splits import DELIVERY, FINGERPRINT, LATE, SplitTables, deliveries_of, delivery_name
+from riskweave.sources.tables import unique_name
 from riskweave.sources.workspace import Workspace
 
 __all__ = [
     "append_new_loads",
     "holdout_split",
+    "impute_missing_numerics",
+    "ingest_arrivals_to_catalog",
     "ingest_csv_to_splits",
     "ingest_with_inferred_roles",
     "merge_reloaded_splits",
@@ -48,11 +58,12 @@ def holdout_split(spark: SparkSession, source: str, config: Config = SCREENING)
     return exact_split(keys, ["record_id"], config.split.exploration_share, config.split.seed)
 
 
+@cleans_up
 def ingest_csv_to_splits(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Clean, number, split and stamp delivered CSV files, append them to the train and test tables, and return both.
 
-    Rejected files and lines go to ``quarantined_lines`` with the reason. What a run appended can be read with
-    ``Table.changes``.
+    Rejected files and lines go to ``quarantined_lines`` with the reason. Lines added to a file that was loaded before
+    are loaded too. What a run appended is one ``write_batch`` of each table, which ``completed_loads`` describes.
     """
     tables = load_csv_deliveries(Workspace(spark, source, config))
     for side, (row_count, column_count) in tables.shapes().items():
@@ -60,10 +71,12 @@ def ingest_csv_to_splits(spark: SparkSession, source: str, config: Config = SCRE
     return tables.read()
 
 
+@cleans_up
 def ingest_with_inferred_roles(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Load raw records without trusting declared roles, and describe the columns of the tables that result.
 
     Missing-value tokens become null. A feature is then numeric if all its values are numbers, and categorical if not.
+    Records that arrive after the rest of their load are appended by the next run.
     """
     workspace = Workspace(spark, source, config)
     records = workspace.read(config.tables.records)
@@ -74,32 +87,66 @@ def ingest_with_inferred_roles(spark: SparkSession, source: str, config: Config
     roles = cleaning.roles_from_types(typed.select(*features), config.roles)
 
     tables = SplitTables(workspace)
-    _append_as_one_load(tables, tables.not_yet_loaded(typed, "load_id"), roles, config, "load_id", ["record_id"])
+    pending, new = _new_records(tables, typed, "load_id")
+    _append_as_one_load(tables, pending, new, roles, config, "load_id", "record_id")
     return _describe_tables(tables.read(), roles)
 
 
+@cleans_up
 def append_new_loads(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Append the raw records' loads to working copies of the train and test tables, and return the appended rows.
 
-    Each load is split on its own and gets its own stamp, yet all pending loads go through the cluster together.
+    Each load is split on its own and gets its own stamp, which closes it. A record that arrives after that goes to
+    ``quarantined_records`` with the reason.
     """
     workspace = Workspace(spark, source, config)
     tables = SplitTables(workspace)
     for name in (config.tables.train, config.tables.test):
         _widen_working_copy(workspace, name)
 
-    order = ["load_id", "record_id"]
-    records = tables.not_yet_loaded(workspace.read(config.tables.records), "load_id")
-    loads = materialize(records.select("load_id").distinct())
-    if not loads.isEmpty():
-        next_id, next_millis = tables.next_id_and_time()
-        stamps = with_position(loads, ["load_id"], "_turn")
-        stamps = stamps.select("load_id", F.timestamp_millis(F.col("_turn") + next_millis).alias(STAMP))
-        rows = cleaning.clean(records, config.roles, keep=order)
-        rows = exact_split(rows, ["record_id"], config.split.test_share, config.split.seed, within="load_id")
-        rows = summary_join(cleaning.assign_ids(rows, order, next_id), stamps, "load_id")
-        tables.append(rows.withColumn(DELIVERY, delivery_name("load_id")).drop("record_id"))
-    return tables.read().where(F.col("load_id").isNotNull()).select(*config.roles.columns, ID, STAMP, "load_id", SPLIT)
+    pending, new = _new_records(tables, workspace.read(config.tables.records), "load_id")
+    late = new.where(F.col(LATE)).drop(LATE).withColumn(REJECTION, F.lit("load_already_complete"))
+    _quarantine_once(workspace, "quarantined_records", late)
+    columns = [*config.roles.columns, ID, STAMP, "load_id"]
+    _append_as_own_loads(tables, pending, new.where(~F.col(LATE)), config, "load_id", columns)
+    return tables.read().where(F.col("load_id").isNotNull()).select(*columns, SPLIT)
+
+
+@cleans_up
+def ingest_arrivals_to_catalog(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Load the raw records into catalog train and test tables, one run per month of arrival, and reconcile each run.
+
+    A run has its own stamp and split. A record counts in the month in which it arrived, so none is lost for coming
+    after the rest of its load. The reconciliation is also kept in the table ``ingest_runs``.
+    """
+    workspace = Workspace(spark, source, config)
+    records = workspace.read(config.tables.records).withColumn("run_month", utc_month_start(F.col("received_at")))
+    tables = SplitTables(workspace)
+    pending, new = _new_records(tables, records, "run_month")
+    _append_as_own_loads(tables, pending, new, config, "run_month", [*config.roles.columns, ID, STAMP])
+
+    names = tables.register(export_schema(workspace))
+    stored = both_sides(spark.table(names[TRAIN]), spark.table(names[TEST]))
+    runs = workspace.publish("ingest_runs", _reconcile_runs(records, stored, tables.ledger.read(), config.roles))
+    if uneven := runs.where("NOT arrived <=> train_rows + test_rows").first():
+        raise ReconciliationError(f"the tables do not hold the {uneven.arrived} records of {uneven.run_month:%Y-%m}")
+    return runs.drop("arrived")
+
+
+@cleans_up
+def impute_missing_numerics(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Write copies of the train and test tables whose missing numerics are filled with the training medians.
+
+    The copies are ``completed_<table>``. The medians are kept in ``fill_values``, for ``fill_missing`` to complete
+    requests in the same way.
+    """
+    workspace, numerics = Workspace(spark, source, config), config.roles.numerics
+    fill_values = workspace.publish("fill_values", median_fill_values(workspace.read(config.tables.train), numerics))
+    train, test = (
+        workspace.publish(f"completed_{name}", fill_missing(workspace.read(name), fill_values))
+        for name in (config.tables.train, config.tables.test)
+    )
+    return both_sides(train, test).select(SPLIT, ID, STAMP, config.roles.target, *numerics, FILLED_COLUMNS)
 
 
 def merge_reloaded_splits(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -113,30 +160,84 @@ def merge_reloaded_splits(spark: SparkSession, source: str, config: Config = SCR
 
 
 def load_csv_deliveries(workspace: Workspace) -> SplitTables:
-    """Append the delivered files that are not loaded yet to the train and test tables, as one load."""
-    config = workspace.config
+    """Append the delivered lines that are not loaded yet to the train and test tables, as one load."""
+    spark, config = workspace.spark, workspace.config
     tables = SplitTables(workspace)
-    lines = workspace.read_delivered_lines(lambda rows: tables.not_yet_loaded(rows, "file_id"))
-    records, rejected = parse_deliveries(lines, config.roles.columns)
-
-    # A rejected file is offered again on every run until it is corrected, but is quarantined only once.
-    quarantine = workspace.table("quarantined_lines")
-    quarantine.append(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
-    _append_as_one_load(tables, records, config.roles, config, "file_id", list(LINE_KEY))
+    if config.csv_dir:
+        files = list_files(spark, config.csv_dir).withColumn(FINGERPRINT, F.xxhash64("length", "modified"))
+        # Written down before any file is read, a fingerprint never stands for lines that came later.
+        pending = materialize(tables.pending(files, "file_id"))
+        lines = read_lines(spark, config.csv_dir, pending)
+    else:
+        lines = workspace.read(config.tables.lines)
+        pending = tables.pending(deliveries_of(lines, *LINE_KEY), "file_id")
+    records, rejected = parse_deliveries(tables.rows_of(pending, lines, "file_id"), config.roles.columns)
+    _quarantine_once(workspace, "quarantined_lines", rejected)
+    new = tables.not_yet_loaded(pending, records, *LINE_KEY)
+    _append_as_one_load(tables, pending, new, config.roles, config, *LINE_KEY)
     return tables
 
 
+def _new_records(tables: SplitTables, records: DataFrame, delivered_in: str) -> tuple[DataFrame, DataFrame]:
+    """The deliveries that have changed since they were last loaded, and their records that are not loaded yet."""
+    pending = tables.pending(deliveries_of(records, delivered_in, "record_id"), delivered_in)
+    offered = tables.rows_of(pending, records, delivered_in)
+    return pending, tables.not_yet_loaded(pending, offered, delivered_in, "record_id")
+
+
+def _quarantine_once(workspace: Workspace, name: str, rows: DataFrame) -> None:
+    """What was rejected is offered again on every run until it is corrected, but is set aside only the first time."""
+    quarantine = workspace.table(name)
+    if not quarantine.exists():
+        quarantine.append(rows)
+    elif not (unseen := materialize(rows.subtract(quarantine.read()))).isEmpty():
+        quarantine.append(unseen)
+
+
 def _append_as_one_load(
-    tables: SplitTables, records: DataFrame, roles: Roles, config: Config, delivered_in: str, order: list[str]
+    tables: SplitTables, pending: DataFrame, records: DataFrame, roles: Roles, config: Config, *origin: str
 ) -> None:
+    """``origin`` names the column of a record's delivery, and that of its key within the delivery."""
     if tables.exists() and records.isEmpty():
         return
     next_id, next_millis = tables.next_id_and_time()
-    origin = list(dict.fromkeys([delivered_in, *order]))
-    rows = cleaning.clean(records, roles, keep=origin)
-    rows = exact_split(rows, order, config.split.test_share, config.split.seed)
-    rows = cleaning.assign_ids(rows, order, next_id).withColumn(DELIVERY, delivery_name(delivered_in)).drop(*origin)
-    tables.append(cleaning.stamp(rows, F.timestamp_millis(F.lit(next_millis))))
+    rows = exact_split(cleaning.clean(records, roles, origin), origin, config.split.test_share, config.split.seed)
+    rows = cleaning.stamp(rows, F.timestamp_millis(F.lit(next_millis)))
+    tables.append(rows, pending, *origin, next_id, [*roles.columns, ID, STAMP])
+
+
+def _append_as_own_loads(
+    tables: SplitTables, pending: DataFrame, records: DataFrame, config: Config, delivered_in: str, columns: list[str]
+) -> None:
+    """Split and stamp each delivery by itself, the first one first. They still go through the cluster together."""
+    loads = materialize(records.select(delivered_in).distinct())
+    if tables.exists() and loads.isEmpty():
+        return
+    next_id, next_millis = tables.next_id_and_time()
+    stamps = with_position(loads, [delivered_in], "_turn")
+    stamps = stamps.select(delivered_in, F.timestamp_millis(F.col("_turn") + next_millis).alias(STAMP))
+    rows = cleaning.clean(records, config.roles, keep=[delivered_in, "record_id"])
+    rows = exact_split(rows, ["record_id"], config.split.test_share, config.split.seed, within=delivered_in)
+    tables.append(summary_join(rows, stamps, delivered_in), pending, delivered_in, "record_id", next_id, columns)
+
+
+def _reconcile_runs(records: DataFrame, stored: DataFrame, ledger: DataFrame, roles: Roles) -> DataFrame:
+    """For each month: the records that ``arrived``, those whose load began earlier, and what the tables hold of it."""
+    load_began = F.min("run_month").over(Window.partitionBy("load_id"))
+    by_load = records.groupBy("load_id", "run_month").count().withColumn("late", F.col("run_month") > load_began)
+    arrivals = by_load.groupBy("run_month").agg(
+        F.sum("count").alias("arrived"), F.expr("sum(if(late, count, 0))").alias("late_records")
+    )
+    figures = (
+        *(F.count_if(F.col(SPLIT) == side).alias(f"{side}_rows") for side in (TRAIN, TEST)),
+        F.count_if(F.col(roles.target) == 1).alias("positives"),
+        F.count_if(all_finite(roles.numerics)).alias("usable_rows"),
+        F.min(F.col(ID).try_cast("long")).alias("first_id"),
+        F.max(F.col(ID).try_cast("long")).alias("last_id"),
+    )
+    runs = ledger.where(F.col(DELIVERY).startswith("run_month=")).select(STAMP, DELIVERY)
+    by_run = summary_join(stored, runs, STAMP).groupBy(DELIVERY).agg(*figures)
+    return arrivals.select("*", delivery_name("run_month")).join(by_run, DELIVERY, "left").drop(DELIVERY)
 
 
 def _widen_working_copy(workspace: Workspace, name: str) -> None:
@@ -147,7 +248,7 @@ def _widen_working_copy(workspace: Workspace, name: str) -> None:
         changes["load_id"] = F.lit(None).cast("long")
     widened = current.withColumns(changes)
     if widened.dtypes != current.dtypes or not workspace.table(name).exists():
-        workspace.table(name).replace(widened)
+        workspace.table(name).replace(widened, unique_name("copy"))
 
 
 def _describe_tables(rows: DataFrame, roles: Roles) -> DataFrame:

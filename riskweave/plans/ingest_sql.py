@@ -7,8 +7,10 @@ from riskweave.plans.terms_sql import (
     FEATURE_LIST,
     FEATURES,
     NEWEST_ROWS,
+    NUMERICS,
     ROLE_COLUMNS,
     TOKENS,
+    USABLE,
     each,
     is_number,
     stacked,
@@ -55,3 +57,24 @@ WITH history AS (
 )
 SELECT {FEATURE_LIST}, diagnosis, id, update_timestamp_utc, history.split, times_loaded
 FROM {NEWEST_ROWS} JOIN history USING (id)"""
+
+INGEST_ARRIVALS_TO_CATALOG = f"""
+WITH arrivals AS (
+    SELECT {CLEANED}, load_id, record_id, date_trunc('month', received_at)::DATE AS run_month FROM intake_records
+), numbered AS (
+    SELECT *, row_number() OVER (ORDER BY run_month, record_id) - 1 AS id,
+           run_month > min(run_month) OVER (PARTITION BY load_id) AS late
+    FROM arrivals
+)
+SELECT run_month, count(*) FILTER (late) AS late_records, count(*) - (count(*) + 4) // 5 AS train_rows,
+       (count(*) + 4) // 5 AS test_rows, count(*) FILTER (diagnosis = 1) AS positives,
+       count(*) FILTER ({USABLE}) AS usable_rows, min(id) AS first_id, max(id) AS last_id
+FROM numbered GROUP BY run_month"""
+
+_FILLED_NAME = "if(isfinite($::DOUBLE) OR $_fill IS NULL, [], ['$'])"
+
+IMPUTE_MISSING_NUMERICS = f"""
+WITH medians AS (SELECT {each("median($::DOUBLE) FILTER (isfinite($::DOUBLE)) AS $_fill", NUMERICS)} FROM train_set)
+SELECT split, id, update_timestamp_utc, diagnosis, {each("if(isfinite($::DOUBLE), $::DOUBLE, $_fill) AS $", NUMERICS)},
+       {each(_FILLED_NAME, sorted(NUMERICS), " || ")} AS filled_columns
+FROM {BOTH_SETS}, medians"""

@@ -9,7 +9,7 @@ from riskweave.functions.literals import small_table
 from riskweave.models.feature_spec import FeatureFunction, FeatureSpec
 from riskweave.operators.changes import lookup_as_of
 from riskweave.operators.features import keyed_features, look_up
-from riskweave.plans.feature_table import report_conflicts, standing_features
+from riskweave.plans.feature_table import resolve_and_report, standing_features
 from riskweave.sources.workspace import Workspace
 
 __all__ = ["build_training_set", "feature_lookup", "lifestyle_score_function", "point_in_time_lookup"]
@@ -29,9 +29,9 @@ def build_training_set(spark: SparkSession, source: str, config: Config = SCREEN
     """
     workspace = Workspace(spark, source, config)
     spec = FeatureSpec.configured(workspace)
-    report_conflicts(workspace)
     workspace.table("feature_spec").replace(small_table(spark, [(spec.to_json(),)], "feature_spec string"))
-    rows = spec.training_set(workspace.read(config.tables.train), config.roles.target, exclude=[STAMP])
+    train = workspace.read(config.tables.train)
+    rows = resolve_and_report(workspace, spec).training_set(train, config.roles.target, exclude=[STAMP])
     return rows.select(ID, *config.roles.features, config.score.name, config.roles.target)
 
 
@@ -42,7 +42,7 @@ def lifestyle_score_function(spark: SparkSession, source: str, config: Config =
     """
     function = FeatureFunction.for_score(config.score)
     if config.catalog_schema:
-        function.define(spark, config.catalog_schema)
+        function.publish(spark, config.catalog_schema)
     records = Workspace(spark, source, config).read(config.tables.records)
     return function.apply(records.select("record_id", config.score.source))
 

@@ -1,5 +1,7 @@
 """Scoring tables with saved models. Each job loads the served version of its model by name."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from riskweave.operators.joins import restrict_to_keys
 from riskweave.operators.keys import latest_per_key
 from riskweave.operators.ordered import top_per_group
 from riskweave.operators.sketches import approximate_cut_points
-from riskweave.plans.feature_table import report_conflicts, standing_features
+from riskweave.plans.feature_table import resolve_and_report, standing_features
 from riskweave.scratch import materialize
 from riskweave.sources.workspace import Workspace
 
@@ -68,9 +70,8 @@ def score_with_lookup(spark: SparkSession, source: str, config: Config = SCREENI
     """
     workspace = Workspace(spark, source, config)
     classifier = ModelRegistry(workspace).load(config.models.lookup)
-    scored = classifier.score(workspace.read(config.tables.requests), keep=["request_id", ID], distinct=True)
-    report_conflicts(workspace)
-    return scored
+    classifier = replace(classifier, spec=resolve_and_report(workspace, classifier.spec))
+    return classifier.score(workspace.read(config.tables.requests), keep=["request_id", ID], distinct=True)
 
 
 def score_raw_records(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -85,7 +86,7 @@ def score_raw_records(spark: SparkSession, source: str, config: Config = SCREENI
     answers = scored.select("record_id", "load_id", classifier.version_column(), PROBABILITY, PREDICTION)
     table = workspace.table("predictions")
     table.replace_partitions(answers, by="load_id")
-    return table.read()
+    return table.read().select(answers.columns)
 
 
 def rescore_changed_patients(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:

@@ -1,11 +1,13 @@
 """Training, evaluating and registering classifiers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskweave.columns import ID, STAMP, TEST, TRAIN
 from riskweave.config import SCREENING, Config, FitSettings
 from riskweave.errors import TrainingDataError
+from riskweave.folders import fingerprint
 from riskweave.functions.literals import small_table
 from riskweave.functions.values import all_finite
 from riskweave.models.classifier import Classifier
@@ -13,17 +15,20 @@ from riskweave.models.feature_spec import FeatureSpec
 from riskweave.models.fitting import Fit, fit_logistic
 from riskweave.models.registry import ModelRegistry, Run
 from riskweave.operators.cleaning import usable_rows, with_problems
-from riskweave.operators.metrics import COUNTS, MEASURES, binary_metrics
+from riskweave.operators.metrics import COUNTS, MEASURES, binary_metrics, class_report
 from riskweave.operators.sides import both_sides
 from riskweave.plans.feature_table import publish_features
 from riskweave.plans.ingest import load_csv_deliveries
-from riskweave.scratch import materialize
-from riskweave.sources.workspace import Workspace
+from riskweave.scratch import cleans_up, materialize, scratch_scope
+from riskweave.sources.catalog import export_schema
+from riskweave.sources.workspace import CATALOG_PREFIX, Workspace
 
 __all__ = [
     "csv_to_evaluated_model",
     "logistic_fit",
+    "release_lookup_model",
     "retrain_and_promote",
+    "train_class_weighted_model",
     "train_register_basic_model",
     "train_register_lookup_model",
     "train_register_probability_model",
@@ -34,6 +39,7 @@ UNUSABLE_ROWS = "unusable_rows"
 _MEASURE_COLUMNS = "precision double, recall double, f1 double"
 
 
+@cleans_up
 def logistic_fit(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Fit the classifier on the usable train rows and return its named coefficients with the rows behind each.
 
@@ -51,23 +57,24 @@ def logistic_fit(spark: SparkSession, source: str, config: Config = SCREENING) -
     return small_table(spark, coefficients, "feature string, category string, row_count long, coefficient double")
 
 
+@cleans_up
 def train_register_basic_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Train and register the classifier, then load it by its alias and report how well it predicts the test table.
 
     Unusable rows of both tables are set aside in ``unusable_rows``, with the columns that offend.
     """
-    workspace, target = Workspace(spark, source, config), config.roles.target
+    workspace, name = Workspace(spark, source, config), config.models.basic
     registry = ModelRegistry(workspace)
-    run, train_rows = _train_and_promote(registry, config.models.basic, FeatureSpec())
-    rejected_rows = workspace.table(UNUSABLE_ROWS).read().count()
-    scored = registry.load(config.models.basic).with_margin(workspace.read(config.tables.test), keep=[target])
-    return binary_metrics(scored, target).select(
-        F.lit(train_rows).cast("long").alias("train_rows"),
-        sum(map(F.col, COUNTS)).alias("test_rows"),
-        F.lit(rejected_rows).cast("long").alias("rejected_rows"),
-        F.lit(run.data_cutoff).alias("data_cutoff"),
-        *MEASURES,
-    )
+    fit = _fit(workspace, FeatureSpec())
+    registry.promote(name, registry.save(name, Classifier(fit.model)))
+    served = registry.load(name)
+    run = registry.record_run(name, served.version, fit.settings, _test_measures(workspace, served))
+    _require_lineage(registry, run, fit)
+
+    sizes = (fit.row_count, int(run.measures["test_rows"]), workspace.table(UNUSABLE_ROWS).read().count())
+    report = (*sizes, run.data_cutoff, *(run.measures[measure] for measure in MEASURES))
+    columns = f"train_rows long, test_rows long, rejected_rows long, data_cutoff timestamp, {_MEASURE_COLUMNS}"
+    return small_table(spark, [report], columns)
 
 
 def train_register_probability_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -83,28 +90,68 @@ def train_register_lookup_model(spark: SparkSession, source: str, config: Config
     """Publish the feature table, then train and register a classifier that looks up stored features by itself.
 
     The reloaded model scores the usable test rows without their stored features and their label. The label rides
-    along under another name, for comparison.
+    along under another name, for comparison. With a ``catalog_schema``, the table and the score function are
+    published there, and the model uses both by name.
     """
     workspace = Workspace(spark, source, config)
     registry = ModelRegistry(workspace)
-    publish_features(workspace)
-    _train_and_promote(registry, config.models.lookup, FeatureSpec.configured(workspace))
+    _train_and_promote(registry, config.models.lookup, _publish_lookups(workspace))
     test = usable_rows(workspace.read(config.tables.test), config.roles).drop(*config.features.stored)
     unlabelled = test.withColumnRenamed(config.roles.target, "_observed")
     scored = registry.load(config.models.lookup).score(unlabelled, keep=[ID, STAMP, "_observed"])
     return scored.withColumnRenamed("_observed", config.roles.target)
 
 
+def release_lookup_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Replace the catalog's feature table, publish the score function, retrain on both and answer every request.
+
+    Any session on the catalog can then use the table and the function by name, as the registered model does.
+    """
+    plain = Workspace(spark, source, config)
+    config = replace(config, output_dir=plain.output_dir, catalog_schema=export_schema(plain))
+    workspace = Workspace(spark, source, config)
+    registry = ModelRegistry(workspace)
+    _train_and_promote(registry, config.models.lookup, _publish_lookups(workspace))
+    requests = workspace.read(config.tables.requests)
+    return registry.load(config.models.lookup).score(requests, keep=["request_id", ID], distinct=True)
+
+
+@cleans_up
+def train_class_weighted_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
+    """Train and register a classifier with the configured ``class_weights``, and report its quality class by class.
+
+    Balanced weights make the rarer diagnosis count as much as the common one, which trades precision for its recall.
+    """
+    workspace, name, target = Workspace(spark, source, config), config.models.weighted, config.roles.target
+    registry = ModelRegistry(workspace)
+    train, test = (usable_rows(rows, config.roles) for rows in workspace.read_sets())
+    fit = fit_logistic(train, config.roles, replace(config.fit, class_weights=config.tuning.class_weights))
+    version = registry.save(name, Classifier(fit.model))
+    scored = registry.load(name, version).with_margin(test, keep=[target])
+    quality = {row.entry: row for row in class_report(scored, target).collect()}
+    registry.record_run(name, version, fit.settings, {measure: quality["1"][measure] for measure in MEASURES})
+    registry.promote(name, version)
+
+    classes = zip(fit.settings.class_weights, (fit.row_count - fit.positives, fit.positives), strict=True)
+    report = [
+        (label, weight, rows, *(quality[str(label)][figure] for figure in ("support", *MEASURES)), fit.objective)
+        for label, (weight, rows) in enumerate(classes)
+    ]
+    sizes = "class_weight double, train_rows long, test_rows long"
+    return small_table(spark, report, f"{target} long, {sizes}, {_MEASURE_COLUMNS}, objective double")
+
+
+@cleans_up
 def csv_to_evaluated_model(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Go from delivered CSV files to a measured and registered model, and report the tables' sizes and its quality.
 
-    The stages are labelled with the versions of the tables that they used. A rerun on the same ``output_dir`` thus
+    The stages are labelled with a fingerprint of the tables they used. A rerun on the same ``output_dir`` thus
     resumes after the last finished stage, and trains again only if new files have been loaded.
     """
     workspace, name = Workspace(spark, source, config), config.models.basic
     registry = ModelRegistry(workspace)
     tables = load_csv_deliveries(workspace)
-    label = "_".join(f"{side}{table.writes()[-1].version}" for side, table in tables.sides.items())
+    label = f"tables-{fingerprint(tables.read())}"
     run = registry.labelled_run(label)
     if run is None:
         run = register(registry, name, Classifier(_fit(workspace, FeatureSpec()).model), config.fit, label)
@@ -115,6 +162,7 @@ def csv_to_evaluated_model(spark: SparkSession, source: str, config: Config = SC
     return small_table(spark, [report], f"train_rows long, test_rows long, {_MEASURE_COLUMNS}")
 
 
+@cleans_up
 def retrain_and_promote(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Train a challenger on the current train table, and move the alias to it only if its F1 beats the champion's."""
     workspace, name = Workspace(spark, source, config), config.models.basic
@@ -146,16 +194,30 @@ def register(
     return registry.record_run(name, version, settings, measures, label)
 
 
-def _train_and_promote(registry: ModelRegistry, name: str, spec: FeatureSpec) -> tuple[Run, int]:
-    """The run and its number of training rows. The alias moves only if the run's record leads back to those rows."""
-    config = registry.config
-    fit = _fit(registry.workspace, spec)
-    run = register(registry, name, Classifier(fit.model, spec), config.fit)
-    reloaded = usable_rows(registry.training_rows(run), config.roles).count()
+def _publish_lookups(workspace: Workspace) -> FeatureSpec:
+    """Publish the feature table and the score function, and describe them for a model."""
+    config, schema = workspace.config, workspace.config.catalog_schema
+    publish_features(workspace)
+    spec = FeatureSpec.configured(workspace)
+    if not schema:
+        return spec
+    lookups = (replace(lookup, table=f"{CATALOG_PREFIX}{schema}.{config.tables.features}") for lookup in spec.lookups)
+    return FeatureSpec(tuple(lookups), tuple(function.publish(workspace.spark, schema) for function in spec.functions))
+
+
+def _train_and_promote(registry: ModelRegistry, name: str, spec: FeatureSpec) -> None:
+    with scratch_scope(registry.workspace.spark):
+        fit = _fit(registry.workspace, spec)
+        run = register(registry, name, Classifier(fit.model, spec), fit.settings)
+    _require_lineage(registry, run, fit)
+    registry.promote(name, run.model_version)
+
+
+def _require_lineage(registry: ModelRegistry, run: Run, fit: Fit) -> None:
+    """Refuse a run whose record does not lead back to the rows that it learned from."""
+    reloaded = usable_rows(registry.training_rows(run), registry.config.roles).count()
     if reloaded != fit.row_count:
         raise TrainingDataError(f"run {run.run_id} learned from {fit.row_count} rows, but its record gives {reloaded}")
-    registry.promote(name, run.model_version)
-    return run, reloaded
 
 
 def _fit(workspace: Workspace, spec: FeatureSpec) -> Fit:

@@ -8,8 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from riskweave.errors import ConfigError, SchemaError
 from riskweave.operators.keys import require_unique_key
 from riskweave.operators.schemas import conform
+from riskweave.sources.tables import Table
 from riskweave.sources.workspace import Workspace
 
 
@@ -22,6 +24,29 @@ def export_schema(workspace: Workspace) -> str:
     return name
 
 
+def register_table(table: Table, schema: str, replace: bool = False) -> str:
+    """Make an output table readable in a catalog schema, without copying it, and return its qualified name.
+
+    If another table has that name, it is refused, or with ``replace`` the name is turned over to this one in a single
+    step. The other's files stay where they are.
+    """
+    spark, rows, name = table.spark, table.read(), f"{schema}.{table.path.rsplit('/', 1)[1]}"
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, table.path, "parquet", rows.schema, recursiveFileLookup="true")
+        return name
+    if replace:
+        declared = dict(spark.table(name).dtypes)
+        if retyped := [column for column, kind in rows.dtypes if declared.get(column, kind) != kind]:
+            raise SchemaError(f"{name} declares other types for {', '.join(retyped)}")
+        if added := rows.drop(*declared).schema:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": table.path})
+    spark.catalog.refreshTable(name)
+    if set(spark.table(name).inputFiles()) != set(rows.inputFiles()):
+        raise ConfigError(f"{name} is not the table at {table.path}; use its output_dir or another catalog_schema")
+    return name
+
+
 def append_to_table(rows: DataFrame, name: str) -> None:
     """Append rows, matching columns by name, and create the table if it is absent."""
     rows.write.saveAsTable(name, mode="append")

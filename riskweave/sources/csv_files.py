@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.functions.literals import small_table
 from riskweave.operators.cleaning import coerce_numerics, honour_missing_tokens, number_columns
 from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize
@@ -13,40 +12,49 @@ from riskweave.scratch import materialize
 _DIALECT = {"header": True, "escape": '"'}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Files that share a header. Only an empty field is null, since ``None`` can be a real answer.
 
-    Without a ``schema``, the types are inferred in an extra pass over the files.
+    Without a ``schema``, the types are inferred in an extra pass over the files. With ``multi_line``, a line break
+    inside quotes belongs to its field; a file can then not be cut, so each is read by one task.
     """
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, **_DIALECT)
+    return spark.read.csv(path, schema=schema, inferSchema=schema is None, multiLine=multi_line, **_DIALECT)
 
 
-def read_csv_with_missing_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Files that share a header, where tokens such as ``NA`` are null. Columns of numbers then become doubles."""
-    text = spark.read.csv(path, **_DIALECT)
-    present = honour_missing_tokens(text, text.columns)
+def read_csv_texts(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Like ``read_csv``, but every column is text, and tokens such as ``NA`` are null."""
+    text = spark.read.csv(path, multiLine=multi_line, **_DIALECT)
+    return honour_missing_tokens(text, text.columns)
+
+
+def read_csv_with_missing_tokens(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Like ``read_csv_texts``, but columns that hold only numbers become doubles."""
+    present = read_csv_texts(spark, path, multi_line)
     return coerce_numerics(present, number_columns(present, present.columns))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and the ``file_id`` of every non-empty file at ``path``, without reading any."""
+    """The ``file_id``, ``length`` and time ``modified`` of every non-empty file at ``path``, without reading any."""
     files = spark.read.format("binaryFile").load(path)
-    return files.select("path", F.col("_metadata.file_path").alias("file_id"))
+    return files.selectExpr("_metadata.file_path AS file_id", "length", "modificationTime AS modified")
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every line of the files at ``paths``: ``file_id`` (the file's path), ``line_no`` from 0, and ``line_text``.
+def read_lines(spark: SparkSession, path: str, files: DataFrame | None = None) -> DataFrame:
+    """Every line of the files at ``path``: ``file_id`` (the file's path), ``line_no`` from 0, and ``line_text``.
 
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus the sizes of the
-    file's earlier blocks, so no line is shuffled.
+    Given some rows of ``list_files``, files older than all of those are not opened. Large files are read in blocks by
+    many tasks. A line's number is its place in its block plus the sizes of the file's earlier blocks, so no line is
+    shuffled.
     """
-    if not paths:
-        return small_table(spark, [], "file_id string, line_no long, line_text string")
+    text = spark.read.text(path)
+    if files is not None:
+        oldest = files.agg(F.unix_micros(F.min("modified"))).first()[0]
+        text = text.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
     block = F.struct(F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_block_start").alias("start"))
     # The serial numbers are consecutive within a block. They are written down so that both uses see the same ones.
-    lines = materialize(
-        spark.read.text(paths).select(block.alias("block"), F.monotonically_increasing_id().alias("serial"), "value")
-    )
+    lines = materialize(text.select(block.alias("block"), F.monotonically_increasing_id().alias("serial"), "value"))
     blocks = lines.groupBy("block").agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
     lines_before = F.sum("size").over(Window.partitionBy("block.file_id").orderBy("block.start")) - F.col("size")
     shifts = blocks.select("block", (lines_before - F.col("first_serial")).alias("shift"))

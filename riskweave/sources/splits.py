@@ -1,42 +1,54 @@
-"""A train and a test table that change together."""
+"""A train and a test table that change together, and the ledger of what has been loaded into them."""
 
 import time
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.columns import ID, SPLIT, STAMP, TEST, TRAIN
-from riskweave.operators.joins import summary_join
+from riskweave.columns import BATCH, ID, SPLIT, STAMP, TEST, TRAIN
+from riskweave.folders import exists, move
+from riskweave.operators.cleaning import assign_ids
+from riskweave.operators.joins import restrict_to_keys, summary_join
 from riskweave.operators.sides import both_sides
 from riskweave.scratch import materialize
-from riskweave.sources.tables import APPEND, REPLACE
+from riskweave.sources.catalog import register_table
+from riskweave.sources.tables import read_folder, unique_name
 from riskweave.sources.workspace import Workspace
 
 DELIVERY = "delivery"
+FINGERPRINT = "fingerprint"
+LATE = "_late"
 # Ids of this form fit a 64-bit integer, so new ids can continue from them.
 NUMERIC_ID = r"\A[0-9]{1,18}\z"
 
 
 def delivery_name(column: str) -> Column:
     """What the ledger calls the file or load that a row came in, for example ``load_id=101``."""
-    return F.concat(F.lit(f"{column}="), F.col(column).cast("string"))
+    return F.concat(F.lit(f"{column}="), F.col(column).cast("string")).alias(DELIVERY)
+
+
+def deliveries_of(rows: DataFrame, delivered_in: str, key: str) -> DataFrame:
+    """Each delivery among the rows, with a ``fingerprint`` that changes when it gains a record."""
+    return rows.groupBy(delivered_in).agg(F.bit_xor(F.xxhash64(key)).alias(FINGERPRINT))
 
 
 class SplitTables:
-    """Writes both tables so that a stop between the two writes loses and repeats nothing.
+    """Writes both tables so that a stop at any moment loses and repeats nothing.
 
-    Rows are first staged in one write, with their ids, sides and stamps final. Each table then takes its side from
-    there, the ledger ``completed_loads`` notes the deliveries, and last an empty write supersedes the staged one.
-    Opening the tables finishes whichever of these steps an earlier run left undone.
+    A load is written once, partitioned by side and together with its ledger entries. One rename commits all that, and
+    its folders are then moved into the tables; opening the tables finishes the moves that an earlier run left undone.
+    The ledger ``completed_loads`` has a row per delivery and batch, and ``loaded_records`` a bit per record.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         names = workspace.config.tables
         self.sides = {TRAIN: workspace.table(names.train), TEST: workspace.table(names.test)}
         self.ledger = workspace.table("completed_loads")
-        self._staging = workspace.table("staged_splits")
-        self._finish_staged()
+        self._loaded = workspace.table("loaded_records")
+        self._spark, self._folder = workspace.spark, f"{workspace.output_dir}/_loads"
+        self._catalog_schema = workspace.config.catalog_schema
+        self._finish()
 
     def exists(self) -> bool:
         """Whether both tables have been created."""
@@ -46,60 +58,115 @@ class SplitTables:
         """Both tables, with ``split`` naming the table of each row."""
         return both_sides(self.sides[TRAIN].read(), self.sides[TEST].read())
 
-    def not_yet_loaded(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose delivery, identified by ``column``, is not in the ledger.
+    def pending(self, deliveries: DataFrame, delivered_in: str) -> DataFrame:
+        """Those of the deliveries that the ledger does not have with their present ``fingerprint``."""
+        if not self.ledger.exists():
+            return deliveries
+        named = deliveries.select("*", delivery_name(delivered_in))
+        return materialize(named.join(self.ledger.read(), [DELIVERY, FINGERPRINT], "anti").drop(DELIVERY))
 
-        New deliveries tend to have the highest ids, so a bound on the column lets the scan skip most of the old ones.
-        """
+    def rows_of(self, pending: DataFrame, rows: DataFrame, delivered_in: str) -> DataFrame:
+        """The rows of pending deliveries. They tend to have the highest ids, so a bound lets the scan skip others."""
         if not self.ledger.exists():
             return rows
-        offered = rows.select(column).distinct()
-        pending = materialize(offered.join(self.ledger.read(), delivery_name(column) == F.col(DELIVERY), "anti"))
-        recent = rows.where(F.col(column) >= F.lit(pending.agg(F.min(column)).first()[0]))
-        marked = summary_join(recent, pending.withColumn("_pending", F.lit(True)), column)
+        recent = rows.where(F.col(delivered_in) >= F.lit(pending.agg(F.min(delivered_in)).first()[0]))
+        marked = summary_join(recent, pending.select(delivered_in, F.lit(True).alias("_pending")), delivered_in)
         return marked.where("_pending").drop("_pending")
 
+    def not_yet_loaded(self, pending: DataFrame, rows: DataFrame, delivered_in: str, key: str) -> DataFrame:
+        """Those rows of pending deliveries whose whole number ``key`` is new, ``late`` if others were loaded before."""
+        if not self._loaded.exists():
+            return rows.withColumn(LATE, F.lit(False))
+        names = pending.select(delivered_in, delivery_name(delivered_in))
+        reopened = restrict_to_keys(self._loaded.read(), names, DELIVERY).join(names, DELIVERY)
+        known = materialize(reopened.groupBy(delivered_in, "word").agg(F.bit_or("bits").alias("_bits")))
+        known = known.withColumnRenamed("word", "_word")
+        marked = rows.withColumn("_word", _word(key)).join(known, [delivered_in, "_word"], "left")
+        new = marked.where(F.coalesce("_bits", F.lit(0)).bitwiseAND(_bit(key)) == 0).select(*rows.columns)
+        late = known.select(delivered_in, F.lit(True).alias(LATE)).distinct()
+        return summary_join(new, late, delivered_in).fillna(False, [LATE])
+
     def next_id_and_time(self) -> tuple[int, int]:
         """Where the next load starts: one above the highest numeric id, and a time in epoch milliseconds.
 
         The time is now, unless a row is stamped later; stamps must rise, or new rows would fall under old cutoffs.
+        The ledger knows both, so the tables are searched only before their first load.
         """
-        now = time.time_ns() // 1_000_000
-        if not self.exists():
-            return 0, now
-        number = F.when(F.col(ID).rlike(NUMERIC_ID), F.col(ID).try_cast("long"))
-        next_id, next_time = self.read().agg(F.max(number) + 1, F.unix_millis(F.max(STAMP)) + 1).first()
-        return next_id or 0, max(now, next_time or 0)
+        next_id = next_time = None
+        after_last_stamp = F.unix_millis(F.max(STAMP)) + 1
+        if self.ledger.exists():
+            next_id, next_time = self.ledger.read().agg(F.max("next_id"), after_last_stamp).first()
+        if next_id is None and self.exists():
+            number = F.when(F.col(ID).rlike(NUMERIC_ID), F.col(ID).try_cast("long"))
+            next_id, next_time = self.read().agg(F.max(number) + 1, after_last_stamp).first()
+        return next_id or 0, max(time.time_ns() // 1_000_000, next_time or 0)
 
     def shapes(self) -> dict[str, tuple[int, int]]:
-        """Each table's numbers of rows and of columns."""
-        tables = {side: table.read() for side, table in self.sides.items()}
-        return {side: (rows.count(), len(rows.columns)) for side, rows in tables.items()}
-
-    def append(self, rows: DataFrame) -> None:
-        """Append rows that carry ``split`` and ``delivery``. Neither column is stored in the tables."""
+        """Each table's numbers of rows and of columns. Counting reads only the files' footers."""
+        rows = self.read()
+        sizes = dict(rows.groupBy(SPLIT).count().collect())
+        return {side: (sizes.get(side, 0), len(rows.columns) - 1) for side in self.sides}
+
+    def append(
+        self, rows: DataFrame, pending: DataFrame, delivered_in: str, key: str, first_id: int, columns: Sequence[str]
+    ) -> None:
+        """Number rows that have their side and stamp, by delivery and key, and append their ``columns``."""
+        folder, batch = f"{self._folder}/{unique_name('staged')}", unique_name("load")
+        numbered = assign_ids(rows, [delivered_in, key], first_id).select(*columns, SPLIT)
         for table in self.sides.values():
-            table.check_appendable(rows.drop(SPLIT, DELIVERY))
-        self._stage(rows, APPEND)
+            numbered = table.fitted(numbered, keep=[SPLIT])
+        self._write_sides(numbered, f"{folder}/appended", batch)
+
+        sizes = [f"{side}_rows" for side in self.sides]
+        words = rows.groupBy(delivery_name(delivered_in), STAMP, _word(key).alias("word")).agg(
+            F.bit_or(_bit(key)).alias("bits"),
+            *(F.count_if(F.col(SPLIT) == side).alias(f"{side}_rows") for side in self.sides),
+        )
+        words.write.parquet(f"{folder}/records/{BATCH}={batch}")
+        words = read_folder(self._spark, f"{folder}/records", words.schema)
+        entries = words.groupBy(DELIVERY, STAMP).agg(*(F.sum(size).alias(size) for size in sizes))
+        entries = entries.join(pending.select(delivery_name(delivered_in), FINGERPRINT), DELIVERY)
+        next_id = first_id + words.agg(F.sum(F.bit_count("bits"))).scalar()
+        entries.withColumn("next_id", next_id).write.parquet(f"{folder}/ledger/{BATCH}={batch}")
+        self._commit(folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace both tables by rows that carry ``split``."""
-        self._stage(rows, REPLACE)
-
-    def _stage(self, rows: DataFrame, mode: str) -> None:
-        self._staging.replace(rows, label=f"{mode}_{uuid.uuid4().hex}")
-        self._finish_staged()
-
-    def _finish_staged(self) -> None:
-        writes = self._staging.writes()
-        if not writes or writes[-1].label is None:
-            return
-        staged, label = self._staging.rows_of(writes[-1]), writes[-1].label
-        appending = label.startswith(APPEND)
-        for side, table in self.sides.items():
-            write = table.append if appending else table.replace
-            write(staged.where(F.col(SPLIT) == side).drop(SPLIT, DELIVERY), label)
-        if appending:
-            sizes = (F.count_if(F.col(SPLIT) == side).alias(f"{side}_rows") for side in self.sides)
-            self.ledger.append(staged.groupBy(DELIVERY).agg(F.max(STAMP).alias(STAMP), *sizes), label)
-        self._staging.replace(staged.limit(0))
+        folder = f"{self._folder}/{unique_name('staged')}"
+        self._write_sides(rows, f"{folder}/replacing", unique_name("rewrite"))
+        self._commit(folder)
+
+    def register(self, schema: str) -> dict[str, str]:
+        """Make both tables readable by name in a catalog schema, and return each side's qualified name."""
+        return {side: register_table(table, schema) for side, table in self.sides.items()}
+
+    def _write_sides(self, rows: DataFrame, folder: str, batch: str) -> None:
+        rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(SPLIT, BATCH).parquet(folder)
+        for side in self.sides:
+            if not exists(self._spark, f"{folder}/{SPLIT}={side}"):
+                rows.drop(SPLIT).limit(0).write.parquet(f"{folder}/{SPLIT}={side}/{BATCH}={batch}")
+
+    def _commit(self, folder: str) -> None:
+        move(self._spark, folder, f"{self._folder}/committed")
+        self._finish()
+
+    def _finish(self) -> None:
+        committed = f"{self._folder}/committed"
+        if exists(self._spark, committed):
+            takers = {f"appended/{SPLIT}={side}": table.take_partitions for side, table in self.sides.items()}
+            takers |= {f"replacing/{SPLIT}={side}": table.take_whole for side, table in self.sides.items()}
+            takers |= {"records": self._loaded.take_partitions, "ledger": self.ledger.take_partitions}
+            for part, take in takers.items():
+                if exists(self._spark, f"{committed}/{part}"):
+                    take(f"{committed}/{part}")
+            move(self._spark, committed, f"{self._folder}/{unique_name('staged')}")
+        if self._catalog_schema and self.exists():
+            self.register(self._catalog_schema)
+
+
+def _word(key: str) -> Column:
+    return F.shiftright(F.col(key).cast("long"), 6)
+
+
+def _bit(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({key} & 63))")

@@ -1,152 +1,137 @@
-"""Parquet tables that a job can be stopped on at any moment.
+"""Output tables as ordinary Parquet folders, which a job can be stopped on at any moment.
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there. Nothing
-is overwritten, renamed or deleted, so readers never see half a write, a job may replace a table that it is reading,
-and earlier versions stay readable. A write may carry a label; repeating a label writes nothing, which is what makes
-reruns and replayed streaming batches harmless. A table takes one writer at a time.
+Rows are written beside a table and then renamed into place, so ``spark.read.parquet`` never sees half a write and a
+job may replace a table that it is reading. An append is a partition of the column ``write_batch``. Repeating a batch's
+name writes nothing, which makes reruns and replayed streaming batches harmless. Nothing is deleted: what a write
+supersedes is kept in the folder ``_<table>``. A table takes one writer at a time.
 """
 
-import re
+import uuid
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskweave.columns import CHANGE_TYPE
-from riskweave.errors import ConfigError, NotFoundError, SchemaError
-from riskweave.folders import exists, literal, matching_paths
-from riskweave.functions.literals import small_table
-from riskweave.operators.changes import snapshot_changes
+from riskweave.columns import BATCH
+from riskweave.errors import NotFoundError, SchemaError
+from riskweave.folders import exists, literal, matching_paths, move
 
-APPEND = "append"
-REPLACE = "replace"
-PARTITIONS = "partitions"
 
-_FOLDER = re.compile(r"v(?P<version>[0-9]+)-(?P<mode>append|replace|partitions)(?:-(?P<label>[A-Za-z0-9_-]+))?")
-_FOLDER_GLOB = "v[0-9]*-{append,replace,partitions}*"
+def read_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet file or folder, without the names of its batches."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(literal(path)).drop(BATCH)
 
 
-class Write(NamedTuple):
-    """One write to a table."""
-
-    version: int
-    mode: str
-    label: str | None
-    path: str
-
-    @classmethod
-    def at(cls, path: str) -> "Write":
-        """The write that a folder's name describes."""
-        name = _FOLDER.fullmatch(path.rsplit("/", 1)[-1])
-        if name is None:
-            raise ValueError(f"not a valid name for a table version: {path}")
-        return cls(int(name["version"]), name["mode"], name["label"], path)
+def unique_name(purpose: str) -> str:
+    """A name for a batch or a folder that no other has."""
+    return f"{purpose}-{uuid.uuid4().hex}"
 
 
 class Table:
-    """The rows of the last replacing write plus those appended since, read with ``schema`` if one is declared."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._schemas: dict[int, StructType] = {}
-
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        markers = matching_paths(self.spark, self.path, f"{_FOLDER_GLOB}/_SUCCESS")
-        return sorted(Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
-
-    def current_writes(self, version: int | None = None) -> list[Write]:
-        """The writes that make up the table now, or that did at ``version``."""
-        writes = [write for write in self.writes() if version is None or write.version <= version]
-        if not writes:
-            raise NotFoundError(f"there is no table at {self.path}")
-        start = max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0)
-        return writes[start:]
+    """The Parquet folder at ``path``, which need not exist yet."""
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.writes())
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self.annex = "{}/_{}".format(*path.rsplit("/", 1))
+        self._schema: StructType | None = None
 
-    def labelled(self, label: str) -> Write | None:
-        """The finished write with this label, if any."""
-        return next((write for write in self.writes() if write.label == label), None)
+    def exists(self) -> bool:
+        """Whether any write has finished. One that was stopped between its renames is finished first."""
+        self._finish()
+        return exists(self.spark, self.path)
 
-    def check_appendable(self, rows: DataFrame) -> None:
-        """Refuse rows that would add or retype a column. They may lack columns, which are then null."""
+    def read(self) -> DataFrame:
+        """The rows as they are now. The result is good until the table is next replaced."""
+        if not self.exists():
+            raise NotFoundError(f"there is no table at {self.path}")
+        rows = read_folder(self.spark, self.path, self._schema)
+        self._schema = rows.schema
+        return rows
+
+    def batches(self) -> list[str]:
+        """The names of the table's batches, sorted."""
+        return [folder.rsplit("=", 1)[1] for folder in matching_paths(self.spark, self.path, f"{BATCH}=*")]
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether the table has a batch of this name."""
+        return self.exists() and exists(self.spark, f"{self.path}/{BATCH}={batch}")
+
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The rows that the named batches added, also if they have been superseded since."""
+        wanted = f"{BATCH}={{{','.join(batches)}}}"
+        folders = matching_paths(self.spark, self.path, wanted)
+        folders = folders or matching_paths(self.spark, self.annex, f"superseded-*/{wanted}")
+        if len(folders) != len(batches):
+            raise NotFoundError(f"the table at {self.path} lacks some of the batches {wanted}")
+        return self.spark.read.parquet(*map(literal, folders))
+
+    def fitted(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The rows with the table's columns, null where they lack one, and ``keep``. Other columns are refused."""
+        if not self.exists():
+            return rows
+        layout = self.read().limit(0)
+        strangers = [f"{name} {kind}" for name, kind in rows.drop(*keep).dtypes if (name, kind) not in layout.dtypes]
+        if strangers:
+            raise SchemaError(f"the table at {self.path} has no columns {', '.join(strangers)}")
+        if exists(self.spark, f"{self.path}/_SUCCESS"):
+            raise SchemaError(f"the table at {self.path} was written in one piece, so no batch can be added to it")
+        return rows if rows.drop(*keep).columns == layout.columns else layout.unionByName(rows, True)
+
+    def append(self, rows: DataFrame, batch: str | None = None, **options: str | int) -> None:
+        """Add rows as a batch, creating the table if need be. ``options`` go to the Parquet writer."""
+        if not (batch and self.has_batch(batch)):
+            self.take_partitions(self.stage(self.fitted(rows), batch or unique_name("append"), **options))
+
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Make ``rows`` the table's whole content. Only if they are a named batch can others be appended later."""
+        if not (batch and self.has_batch(batch)):
+            self.take_whole(self.stage(rows, batch))
+            self._schema = rows.schema
+
+    def replace_partitions(self, rows: DataFrame, by: str) -> None:
+        """Replace the rows whose value of the whole number ``by`` occurs in ``rows``. Not to be mixed with appends."""
+        folder = self.stage(rows, partitionBy=by)
+        if self.exists():
+            move(self.spark, folder, f"{self.annex}/next_partitions")
+            self._finish()
+        else:
+            if not matching_paths(self.spark, folder, "*=*"):
+                rows.drop(by).limit(0).write.parquet(f"{folder}/{by}=0")
+            self.take_whole(folder)
+        self._schema = rows.schema
+
+    def stage(self, rows: DataFrame, batch: str | None = None, **options: str | int) -> str:
+        """Write rows to a new folder beside the table, and return that folder."""
+        folder = f"{self.annex}/{unique_name('staged')}"
+        rows.write.save(f"{folder}/{BATCH}={batch}" if batch else folder, "parquet", **options)
+        return folder
+
+    def take_whole(self, folder: str) -> None:
+        """Make a finished folder the table."""
+        self._finish()
+        move(self.spark, folder, f"{self.annex}/next")
+        self._finish()
+
+    def take_partitions(self, folder: str) -> None:
+        """Move the partitions of a finished folder into the table."""
         if self.exists():
-            known = {(field.name, field.dataType.simpleString()) for field in self._schema_of(self.current_writes()[0])}
-            strangers = [f"{name} {kind}" for name, kind in rows.dtypes if (name, kind) not in known]
-            if strangers:
-                raise SchemaError(f"the table at {self.path} has no columns {', '.join(strangers)}")
-
-    def append(self, rows: DataFrame, label: str | None = None) -> Write:
-        """Add rows, creating the table if need be."""
-        return self._write(rows, APPEND, label, rows.write)
-
-    def replace(self, rows: DataFrame, label: str | None = None, **options: str | int) -> Write:
-        """Make ``rows`` the table's whole content, creating it if need be. ``options`` go to the Parquet writer."""
-        return self._write(rows, REPLACE, label, rows.write.options(**options))
-
-    def replace_partitions(self, rows: DataFrame, by: str) -> Write:
-        """Replace at once the rows whose value of ``by`` occurs in ``rows``. Not to be mixed with other writes."""
-        return self._write(rows, PARTITIONS, None, rows.write.partitionBy(by))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``. Later writes do not change the result."""
-        writes = self.current_writes(version)
-        return self._newest_partitions(writes) if writes[-1].mode == PARTITIONS else self.rows_of(*writes)
-
-    def rows_of(self, first: Write, *more: Write) -> DataFrame:
-        """The rows of particular writes, with the columns of the first."""
-        return self._scan([first.path, *(write.path for write in more)], self._schema_of(first))
-
-    def changes(self, since: int, key: str) -> DataFrame:
-        """The net row changes after version ``since``, with their ``_change_type``. Version 0 is the empty table.
-
-        Appended rows are read straight from their own writes. Only if the table has been replaced are the two
-        versions compared by ``key``, which must then be unique.
-        """
-        writes = self.current_writes()
-        if self.writes()[0].version <= since < writes[0].version:
-            return snapshot_changes(self.read(since), self.read(), key)
-        added = self._scan([write.path for write in writes if write.version > since], self._schema_of(writes[0]))
-        return added.withColumn(CHANGE_TYPE, F.lit("insert"))
-
-    def _schema_of(self, write: Write) -> StructType:
-        if write.version not in self._schemas:
-            self._schemas[write.version] = self.schema or self.spark.read.parquet(literal(write.path)).schema
-        return self._schemas[write.version]
-
-    def _newest_partitions(self, writes: Sequence[Write]) -> DataFrame:
-        schema, seen = self._schema_of(writes[-1]), set()
-        parts = [self._scan([], schema)]
-        for write in reversed(writes):
-            folders = {path.rsplit("/", 1)[-1]: path for path in matching_paths(self.spark, write.path, "*=*")}
-            if fresh := [path for name, path in folders.items() if name not in seen]:
-                parts.append(self._scan(fresh, schema, basePath=write.path))
-            seen.update(folders)
-        return reduce(DataFrame.unionByName, parts)
-
-    def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).options(**options).parquet(*map(literal, paths))
-
-    def _write(self, rows: DataFrame, mode: str, label: str | None, writer: DataFrameWriter) -> Write:
-        if label and (done := self.labelled(label)):
-            return done
-        if mode == APPEND:
-            self.check_appendable(rows)
-        attempts = map(Write.at, matching_paths(self.spark, self.path, _FOLDER_GLOB))
-        version = 1 + max((attempt.version for attempt in attempts), default=0)
-        write = Write.at(f"{self.path}/v{version:08d}-{mode}" + (f"-{label}" if label else ""))
-        writer.parquet(write.path)
-        if not exists(self.spark, f"{write.path}/_SUCCESS"):
-            raise ConfigError("tables need _SUCCESS markers: set mapreduce.fileoutputcommitter.marksuccessfuljobs")
-        self._schemas[version] = rows.schema
-        return write
+            self._put_partitions(folder)
+        else:
+            self.take_whole(folder)
+
+    def _finish(self) -> None:
+        if exists(self.spark, whole := f"{self.annex}/next"):
+            self._put(whole, self.path)
+            self._schema = None
+        if exists(self.spark, partitions := f"{self.annex}/next_partitions"):
+            self._put_partitions(partitions)
+            move(self.spark, partitions, f"{self.annex}/{unique_name('staged')}")
+
+    def _put_partitions(self, folder: str) -> None:
+        for partition in matching_paths(self.spark, folder, "*=*"):
+            self._put(partition, f"{self.path}/{partition.rsplit('/', 1)[1]}")
+
+    def _put(self, folder: str, target: str) -> None:
+        if exists(self.spark, target):
+            move(self.spark, target, f"{self.annex}/{unique_name('superseded')}")
+        move(self.spark, folder, target)

@@ -1,8 +1,6 @@
 """A job's view of storage: input tables by name, and a folder for what it writes."""
 
 import logging
-import re
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +8,25 @@ from pyspark.sql.types import StructType
 
 from riskweave.config import Config
 from riskweave.errors import ConfigError, NotFoundError
-from riskweave.folders import exists, literal, qualified
+from riskweave.folders import exists, qualified
 from riskweave.scratch import new_folder
-from riskweave.sources.csv_files import list_files, read_lines
-from riskweave.sources.tables import Table
+from riskweave.sources.csv_files import read_lines
+from riskweave.sources.tables import Table, read_folder
 
 log = logging.getLogger(__name__)
 
 CATALOG_PREFIX = "catalog:"
 
-_ADDRESS = re.compile(r"(.*?)(?:@v([0-9]+))?")
-
 
 def read_address(spark: SparkSession, address: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``catalog:<qualified name>``, plain Parquet, or the folder of a ``Table``, optionally ``@v<version>``.
+    """Read ``catalog:<qualified name>``, or a Parquet file or folder.
 
     With a ``schema`` the result has exactly its columns, null where the table lacks them.
     """
     if address.startswith(CATALOG_PREFIX):
         rows = spark.table(address.removeprefix(CATALOG_PREFIX))
         return rows.to(schema) if schema else rows
-    path, version = _ADDRESS.fullmatch(address).groups()
-    table = Table(spark, path, schema)
-    if table.exists():
-        return table.read(int(version) if version else None)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(literal(path))
+    return read_folder(spark, address, schema)
 
 
 class Workspace:
@@ -50,7 +42,7 @@ class Workspace:
         self.source = source if str(source).startswith(CATALOG_PREFIX) else qualified(spark, str(source))
         self.config = config
         self._tables: dict[str, Table] = {}
-        self._opened: dict[str, DataFrame] = {}
+        self._originals: dict[str, DataFrame] = {}
         if config.output_dir and self.output_dir == self.source:
             raise ConfigError("output_dir must differ from the source")
 
@@ -66,7 +58,7 @@ class Workspace:
     def addresses(self, name: str) -> list[str]:
         """Where the named table is, as ``read_address`` takes it: in the output folder, the source, both or neither."""
         found = []
-        if (self.config.output_dir or name in self._tables) and self.table(name).exists():
+        if self.has_written(name):
             found.append(self.table(name).path)
         if original := self._source_address(name):
             found.append(original)
@@ -78,33 +70,31 @@ class Workspace:
             return found[0]
         raise NotFoundError(f"there is no table {name} in {self.source}")
 
-    def pinned_address(self, name: str) -> str:
-        """The table's address, with its current version if it has versions, so that replacing it changes nothing."""
-        address = self.address(name)
-        writes = [] if address.startswith(CATALOG_PREFIX) else Table(self.spark, address).writes()
-        return f"{address}@v{writes[-1].version}" if writes else address
-
     def read(self, name: str) -> DataFrame:
-        """The named table. Its files are listed once, so rows that arrive during a job do not reach half of it."""
-        address = self.pinned_address(name)
-        if address not in self._opened:
-            self._opened[address] = read_address(self.spark, address)
-        return self._opened[address]
+        """The named table. The source's files are listed once, so rows that arrive during a job reach none of it."""
+        return self.table(name).read() if self.has_written(name) else self.read_original(name)
+
+    def read_original(self, name: str) -> DataFrame:
+        """The named table as the source has it, whatever the output folder holds."""
+        if name not in self._originals:
+            if not (address := self._source_address(name)):
+                raise NotFoundError(f"there is no table {name} in {self.source}")
+            self._originals[name] = read_address(self.spark, address)
+        return self._originals[name]
 
     def read_sets(self) -> tuple[DataFrame, DataFrame]:
         """The train and the test table."""
         return self.read(self.config.tables.train), self.read(self.config.tables.test)
 
-    def read_delivered_lines(self, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The lines of the CSV files in ``config.csv_dir``, or else the table of lines.
+    def read_delivered_lines(self) -> DataFrame:
+        """The lines of the CSV files in ``config.csv_dir``, or else the table of lines."""
+        if self.config.csv_dir:
+            return read_lines(self.spark, self.config.csv_dir)
+        return self.read(self.config.tables.lines)
 
-        ``choose`` filters rows by their ``file_id``. Files that it drops are not even opened.
-        """
-        if not self.config.csv_dir:
-            return choose(self.read(self.config.tables.lines))
-        # Spark holds the listing in memory anyway, so collecting a part of it adds no bound.
-        files = choose(list_files(self.spark, self.config.csv_dir)).collect()
-        return read_lines(self.spark, [literal(file.path) for file in files])
+    def has_written(self, name: str) -> bool:
+        """Whether the output folder has the named table."""
+        return bool(self.config.output_dir or name in self._tables) and self.table(name).exists()
 
     def table(self, name: str) -> Table:
         """The named output table, which need not exist yet."""
@@ -113,7 +103,8 @@ class Workspace:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace the named output table and read it back."""
         table = self.table(name)
-        return table.rows_of(table.replace(rows))
+        table.replace(rows)
+        return table.read()
 
     def _source_address(self, name: str) -> str | None:
         if self.source.startswith(CATALOG_PREFIX):

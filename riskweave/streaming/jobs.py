@@ -12,18 +12,19 @@ from riskweave.config import SCREENING, Config
 from riskweave.functions.dates import utc_date
 from riskweave.functions.logistic import answer
 from riskweave.functions.values import all_finite
+from riskweave.models.feature_spec import FeatureSpec
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators import changes, cleaning
-from riskweave.operators.features import FOUND, LOOKUP_STATUS, keyed_features, look_up
-from riskweave.operators.joins import restrict_to_keys
-from riskweave.operators.keys import CONFLICTING, latest_per_key
+from riskweave.operators.features import FOUND, LOOKUP_STATUS
 from riskweave.operators.metrics import COUNTS, confusion, with_measures
 from riskweave.operators.ordered import running_totals
 from riskweave.operators.splitting import stable_split
 from riskweave.plans.feature_table import standing_features
-from riskweave.scratch import materialize
+from riskweave.scratch import cleans_up
+from riskweave.sources.keyed_tables import BucketedTable
 from riskweave.sources.splits import SplitTables
 from riskweave.sources.workspace import Workspace
+from riskweave.streaming.lookups import BatchLookup
 from riskweave.streaming.runner import process_available, process_first_sightings, read_stream
 
 __all__ = [
@@ -35,7 +36,6 @@ __all__ = [
 ]
 
 LATE_AFTER = "INTERVAL 1 HOUR"
-UPSERTS_BETWEEN_COMPACTIONS = 32
 
 
 def stream_ingest_records(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -54,21 +54,23 @@ def stream_ingest_records(spark: SparkSession, source: str, config: Config = SCR
             table.append(batch.where(F.col(SPLIT) == side).drop(SPLIT), label)
 
     process_available(workspace, "ingest_records", rows, append)
+    if config.catalog_schema:
+        tables.register(config.catalog_schema)
     return tables.read()
 
 
+@cleans_up
 def stream_score_requests(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Score requests as they arrive with the lookup model, and append one answer per request to ``answers``."""
     workspace = Workspace(spark, source, config)
     answers = workspace.table("answers")
     classifier = ModelRegistry(workspace).load(config.models.lookup)
-    # Conflicts in the feature tables are resolved once per run, not once per batch.
-    lookups = [(materialize(lookup.load(spark)), lookup.key) for lookup in classifier.spec.lookups]
+    lookups = [BatchLookup(workspace, lookup) for lookup in classifier.spec.lookups]
     begun = classifier.begin(read_stream(workspace, config.tables.requests), keep=["request_id", ID])
 
     def append(batch: DataFrame, label: str) -> None:
-        for features, key in lookups:
-            batch = look_up(batch, restrict_to_keys(features, batch, key), key)
+        for lookup in lookups:
+            batch = lookup.apply(batch)
         answers.append(classifier.finish(batch).select("request_id", ID, classifier.version_column(), *answer()), label)
 
     process_first_sightings(workspace, "score_requests", begun, append, ignoring=[MARGIN])
@@ -78,25 +80,20 @@ def stream_score_requests(spark: SparkSession, source: str, config: Config = SCR
 def stream_feature_sync(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Keep the table ``synced_features`` current from status changes that come late and repeatedly.
 
-    A batch is upserted by appending each id's last state, so it costs its own size rather than the table's. Superseded
-    states are dropped now and then, and at the end. Deleted ids stay as markers, so no late upsert can revive them.
+    The table is partitioned by a hash of the id, and a batch rewrites only the buckets that it touches. Deleted ids
+    stay as markers, so no late upsert can revive them.
     """
     workspace, stored = Workspace(spark, source, config), config.features.stored
-    copy = workspace.table("synced_features")
-    if not copy.exists():
-        copy.replace(changes.base_states(standing_features(workspace), ID, stored))
-
-    def compact(after_upserts: int) -> None:
-        if len(copy.current_writes()) > after_upserts:
-            copy.replace(latest_per_key(copy.read(), [ID], changes.UPDATE_ORDER))
+    copy = BucketedTable(workspace.table("synced_features"), ID)
+    if not copy.table.exists():
+        states = changes.base_states(standing_features(workspace), ID, stored)
+        copy.create(states, expected_rows=workspace.read(config.tables.features).count())
 
     def upsert(batch: DataFrame, label: str) -> None:
-        copy.append(changes.last_states(batch, ID, stored), label)
-        compact(UPSERTS_BETWEEN_COMPACTIONS)
+        copy.upsert(changes.last_states(batch, ID, stored), changes.UPDATE_ORDER)
 
     process_available(workspace, "feature_sync", read_stream(workspace, config.tables.updates), upsert)
-    compact(after_upserts=1)
-    return copy.read().select(ID, *stored, changes.IS_DELETED, F.col("update_id").alias("last_update_id"))
+    return copy.table.read().select(ID, *stored, changes.IS_DELETED, F.col("update_id").alias("last_update_id"))
 
 
 def stream_request_monitor(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
@@ -107,8 +104,7 @@ def stream_request_monitor(spark: SparkSession, source: str, config: Config = SC
     """
     workspace = Workspace(spark, source, config)
     daily = workspace.table("daily_requests")
-    features = keyed_features(workspace.read(config.tables.features), ID, config.features.stored)
-    known_ids = materialize(features.select(ID, CONFLICTING))
+    lookup = BatchLookup(workspace, *FeatureSpec.configured(workspace).lookups)
     facts = read_stream(workspace, config.tables.requests).select(
         utc_date(F.coalesce("requested_at", "received_at")).alias("request_day"),
         ID,
@@ -126,7 +122,7 @@ def stream_request_monitor(spark: SparkSession, source: str, config: Config = SC
             "unusable": is_request & F.col("unusable"),
             "late": is_request & F.col("late"),
         }
-        by_day = look_up(batch, restrict_to_keys(known_ids, batch, ID), ID).groupBy("request_day")
+        by_day = lookup.apply(batch).groupBy("request_day")
         counts = by_day.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
         if daily.exists():
             both = counts.unionByName(daily.read())
@@ -137,6 +133,7 @@ def stream_request_monitor(spark: SparkSession, source: str, config: Config = SC
     return daily.read()
 
 
+@cleans_up
 def stream_holdout_metrics(spark: SparkSession, source: str, config: Config = SCREENING) -> DataFrame:
     """Keep the basic model's precision, recall and F1 up to each load of the test table in ``holdout_metrics_v<n>``.
 

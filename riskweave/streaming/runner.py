@@ -2,16 +2,19 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from contextvars import copy_context
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
+from riskweave.columns import BATCH
 from riskweave.errors import ConfigError
-from riskweave.folders import is_file, literal
-from riskweave.session import is_local
+from riskweave.folders import exists, fingerprint, is_file, literal
+from riskweave.functions.literals import small_table
+from riskweave.scratch import scratch_scope
+from riskweave.session import is_local, session_setting
 from riskweave.sources.tables import Table
 from riskweave.sources.workspace import CATALOG_PREFIX, Workspace
 
@@ -33,34 +36,34 @@ def read_stream(workspace: Workspace, name: str) -> DataFrame:
     """The named table as a stream with its schema declared. What it already holds comes in several batches.
 
     Folders are read in place, and a later run picks up the files that were added. A table in a single file cannot be
-    streamed as it is, so it is first cut into several files, once.
+    streamed as it is, so it is cut into several files; whenever it has changed, so are the rows that it has gained.
     """
     spark, address, rows = workspace.spark, workspace.address(name), workspace.read(name)
     if address.startswith(CATALOG_PREFIX):
         return _batched_reader(rows).table(address.removeprefix(CATALOG_PREFIX))
     if is_file(spark, address):
-        table = workspace.table(f"{name}_in_batches")
-        table.replace(rows, label="cut", maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
-        return _stream_table(table)
-    if (table := Table(spark, address)).exists():
-        _require_same_start(table, workspace.table(f"{name}_stream_start"))
-        return _stream_table(table)
-    return _batched_reader(rows).schema(rows.schema).parquet(literal(address))
+        copy = _cut_into_files(rows, workspace.table(f"{name}_in_batches"))
+        address, rows = copy.path, copy.read()
+    elif exists(spark, Table(spark, address).annex):
+        _require_same_start(rows, address, workspace.table(f"{name}_stream_start"))
+    return _batched_reader(rows).schema(rows.schema).parquet(literal(address)).drop(BATCH)
 
 
-def _require_same_start(table: Table, bookmark: Table) -> None:
-    """Refuse a table that has been replaced since it was first streamed, as its old rows would come again as new."""
-    label = f"from_{table.current_writes()[0].version}"
-    if bookmark.exists() and not bookmark.labelled(label):
-        raise ConfigError(f"{table.path} has been replaced since it was first streamed; use a new output folder")
-    bookmark.replace(table.read().limit(0), label)
+def _cut_into_files(rows: DataFrame, copy: Table) -> Table:
+    """Add to the copy the rows that it lacks, unless it has seen their file as it is now."""
+    state = f"file-{fingerprint(rows)}"
+    if not copy.has_batch(state):
+        gained = rows.exceptAll(copy.read()) if copy.exists() else rows
+        copy.append(gained, state, maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
+    return copy
 
 
-def _stream_table(table: Table) -> DataFrame:
-    """Stream the finished writes that make up the table."""
-    rows = table.read()
-    folders = ",".join(write.path.rsplit("/", 1)[-1] for write in table.current_writes())
-    return _batched_reader(rows).schema(rows.schema).parquet(f"{literal(table.path)}/{{{folders}}}")
+def _require_same_start(rows: DataFrame, address: str, bookmark: Table) -> None:
+    """Refuse an output table that was replaced since it was first streamed, as its old rows would come again as new."""
+    if not bookmark.exists():
+        bookmark.replace(small_table(rows.sparkSession, [(min(rows.inputFiles()),)], "file string"))
+    elif bookmark.read().first().file not in rows.inputFiles():
+        raise ConfigError(f"{address} has been replaced since it was first streamed; use a new output folder")
 
 
 def _batched_reader(rows: DataFrame) -> DataStreamReader:
@@ -77,19 +80,18 @@ def process_available(
     mode: str = "append",
     defaults: Mapping[str, str] | None = None,
 ) -> None:
-    """Call ``write(batch, label)`` for each batch that has arrived since the job's last run, then stop.
+    """Call ``write(batch, name)`` for each batch that has arrived since the job's last run, then stop.
 
-    A batch that is replayed after a stop has the same label, so writes that use it happen exactly once. ``defaults``
+    A batch that is replayed after a stop has the same name, so writes that use it happen exactly once. ``defaults``
     are settings for this query alone, used where the session has none.
     """
-    # Spark calls back on a thread of its own, which would otherwise be outside the caller's ``scratch_scope``.
-    caller = copy_context()
 
     def handle(batch: DataFrame, number: int) -> None:
         # Computing the batch here, once and whole, commits its state even if ``write`` reads it twice or not at all.
         batch.persist().count()
         try:
-            caller.run(write, batch, f"{job}_{number}")
+            with scratch_scope(workspace.spark):
+                write(batch, f"{job}_{number}")
         finally:
             batch.unpersist()
 
@@ -98,39 +100,29 @@ def process_available(
         # Every partition commits its own state store in every batch, and on one machine Spark's 200 only cost time.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)
-    with _session_defaults(spark, defaults):
+    # A streaming query copies the session's settings as it starts.
+    with ExitStack() as lent:
+        for name, value in defaults.items():
+            lent.enter_context(session_setting(spark, name, spark.conf.get(name, value)))
         query = writer.start(checkpointLocation=f"{workspace.output_dir}/checkpoints/{job}")
     query.awaitTermination()
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment those settings that the session lacks. A streaming query copies its settings as it starts."""
-    lent = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in lent.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
-
-
 def process_first_sightings(
     workspace: Workspace, job: str, stream: DataFrame, write: BatchWriter, ignoring: Sequence[str] = ()
 ) -> None:
     """Like ``process_available``, but pass each row on only once, however late its copies come.
 
-    Copies may differ in the number or flag columns named in ``ignoring``. No row is dropped for lateness, so the state
-    only grows and is kept on disk. ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an
-    aggregation merges them inside each task first. A batch's time is kept in the checkpoint, so a replayed batch
-    passes the same rows.
+    Copies may differ in the columns named in ``ignoring``. No row is dropped for lateness, so the state, which is just
+    the rows seen, only grows and is kept on disk. ``dropDuplicates`` alone would shuffle all copies of a row to one
+    task, so each task first drops the copies among its own rows.
     """
-    first_sightings = (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*stream.drop(*ignoring).columns)
-        .agg(F.min("_seen_at").alias("_first_seen_at"), *(F.first(name).alias(name) for name in ignoring))
-        .where(F.col("_first_seen_at") == F.current_timestamp())
-        .select(*stream.columns)
-    )
-    process_available(workspace, job, first_sightings, write, "update", STATE_ON_DISK)
+    keys = stream.drop(*ignoring).columns
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+    first_sightings = stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(keys)
+    process_available(workspace, job, first_sightings, write, defaults=STATE_ON_DISK)

@@ -4,23 +4,26 @@ import contextlib
 
 import pytest
 
-from riskweave.sources.tables import Table
+from riskweave.sources import tables
 
 
 @contextlib.contextmanager
 def stop_at(table_name, write_number=1, written=False):
-    """Expect the enclosed job to stop at its n-th write to a table: just before it, or just after if ``written``."""
-    original, seen = Table._write, []
+    """Expect the enclosed job to stop as it moves its n-th folder into a table: just before, or after if ``written``.
 
-    def write(table, *arguments):
-        if table.path.endswith(f"/{table_name}"):
-            seen.append(table)
+    What that folder supersedes has been moved out by then.
+    """
+    original, seen = tables.move, []
+
+    def move(spark, path, target):
+        if f"/{table_name}/" in f"{target}/":
+            seen.append(target)
             if len(seen) == write_number:
                 if written:
-                    original(table, *arguments)
+                    original(spark, path, target)
                 raise InterruptedError("stopped by the test")
-        return original(table, *arguments)
+        original(spark, path, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Table, "_write", write)
+        patch.setattr(tables, "move", move)
         yield

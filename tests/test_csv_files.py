@@ -22,6 +22,12 @@ def test_tokens_can_mean_missing(spark, tmp_path):
     assert tuples(rows) == [(None, 10.0, None), (61.0, None, None), (70.0, 22.5, 'says "no", often')]
 
 
+def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Age,Note\n61," fine,\n""really"" "\nNA,None\n')
+    rows = read_csv_with_missing_tokens(spark, str(tmp_path), multi_line=True)
+    assert tuples(rows) == [(None, None), (61.0, ' fine,\n"really" ')]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = ["é" * (number % 7) for number in range(3_000)]
     (tmp_path / "large.csv").write_bytes("".join(line + "\r\n" for line in lines).encode())

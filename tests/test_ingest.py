@@ -3,11 +3,16 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from riskweave.columns import STAMP
+from riskweave.errors import ReconciliationError
 from riskweave.plans import ingest, ingest_sql
+from riskweave.sources.catalog import export_schema
+from riskweave.sources.splits import SplitTables
 from riskweave.sources.workspace import Workspace
 from tests import made_up
 from tests.compare import assert_same_rows, records, run_sql, tuples
@@ -19,7 +24,7 @@ def assert_one_load(rows):
     assert len({row[STAMP] for row in rows}) == 1
 
 
-@pytest.mark.parametrize("table", ["staged_splits", "test_set", "completed_loads"])
+@pytest.mark.parametrize("table", ["quarantined_lines", "test_set", "completed_loads"])
 def test_csv_ingest_completes_after_a_stop_and_appends_nothing_twice(spark, awkward_dir, config, table):
     with stop_at(table):
         ingest.ingest_csv_to_splits(spark, awkward_dir, config)
@@ -40,7 +45,7 @@ def test_csv_ingest_completes_after_a_stop_and_appends_nothing_twice(spark, awkw
     }
 
 
-def test_new_files_continue_the_ids_and_can_be_read_as_changes(spark, config, tmp_path):
+def test_new_files_and_lines_continue_the_ids_and_can_be_read_as_changes(spark, config, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     config = replace(config, csv_dir=str(landing))
@@ -57,9 +62,13 @@ def test_new_files_continue_the_ids_and_can_be_read_as_changes(spark, config, tm
     assert sorted((row["age"], row["id"]) for row in both) == [(age, str(age)) for age in range(18)]
     assert_one_load(added)
     assert added[0][STAMP] > first[0][STAMP]
-    changes = Workspace(spark, str(tmp_path), config).table("test_set").changes(since=1, key="id")
+    last_load = spark.read.parquet(f"{config.output_dir}/completed_loads").orderBy(STAMP).tail(1)[0]
+    changes = spark.read.parquet(f"{config.output_dir}/test_set").where(f"write_batch = '{last_load.write_batch}'")
     assert tuples(changes.select("id")) == sorted((row["id"],) for row in added if row["split"] == "test")
 
+    grown = deliver("b.csv", [*range(7), *range(18, 90)])
+    assert sorted((row["age"], row["id"]) for row in grown) == [(age, str(age)) for age in range(90)]
+
 
 def test_loads_are_split_and_stamped_one_by_one_across_a_stop(spark, awkward_dir, config):
     with stop_at("test_set", write_number=2):
@@ -77,7 +86,7 @@ def test_loads_are_split_and_stamped_one_by_one_across_a_stop(spark, awkward_dir
     workspace = Workspace(spark, awkward_dir, config)
     ledger = tuples(workspace.read("completed_loads").selectExpr("delivery", "train_rows + test_rows"))
     assert ledger == sorted((f"load_id={load}", len(rows)) for load, rows in loads.items())
-    assert workspace.read("staged_splits").isEmpty()
+    assert not list(Path(config.output_dir, "_loads").rglob("*.parquet"))
     original = spark.read.parquet(f"{awkward_dir}/train_set.parquet")
     assert_same_rows(workspace.read("train_set").where("load_id IS NULL").to(original.schema), original)
 
@@ -95,3 +104,52 @@ def test_a_repair_that_stops_between_the_tables_loses_no_patient(spark, awkward_
         ingest.merge_reloaded_splits(spark, awkward_dir, config)
     repaired = ingest.merge_reloaded_splits(spark, awkward_dir, config)
     assert_same_rows(repaired, run_sql(awkward_dir, ingest_sql.MERGE_RELOADED_SPLITS))
+
+
+def in_two_instalments(tmp_path):
+    """A source that first holds every other record and then all. The records arrive over three months."""
+    tables = made_up.awkward_tables()
+    arrivals = sorted(tables["intake_records"], key=lambda row: row["record_id"])
+    arrivals = [row | {"received_at": made_up.START + timedelta(hours=8 * at)} for at, row in enumerate(arrivals)]
+    for instalment in (arrivals[1::2], arrivals):
+        yield made_up.write_tables(tmp_path / "source", tables | {"intake_records": instalment})
+
+
+def test_late_records_of_a_finished_load_are_quarantined(spark, config, tmp_path):
+    for source in in_two_instalments(tmp_path):
+        appended = ingest.append_new_loads(spark, source, config)
+    late = spark.read.parquet(f"{config.output_dir}/quarantined_records")
+    # The very first record is alone in its load, so it is not late.
+    assert appended.count() == 116
+    expected = [(3 * number - 40, "load_already_complete") for number in range(2, 230, 2)]
+    assert tuples(late.select("record_id", "reason")) == expected
+
+
+def test_late_records_are_appended_without_searching_the_tables_for_ids(spark, config, tmp_path, monkeypatch):
+    for source in in_two_instalments(tmp_path):
+        ingest.ingest_with_inferred_roles(spark, source, config)
+    tables = SplitTables(Workspace(spark, source, config))
+    assert sorted(int(row.id) for row in tables.read().collect()) == list(range(230))
+    monkeypatch.delattr(SplitTables, "read")
+    assert tables.next_id_and_time()[0] == 230
+
+
+def test_arrivals_reach_the_catalog_across_a_stop_and_are_reconciled(spark, config, tmp_path):
+    config = replace(config, catalog_schema=export_schema(Workspace(spark, str(tmp_path), config)))
+    for source in in_two_instalments(tmp_path):
+        with stop_at("test_set", write_number=1 + Path(config.output_dir, "train_set").exists()):
+            ingest.ingest_arrivals_to_catalog(spark, source, config)
+    runs = ingest.ingest_arrivals_to_catalog(spark, source, config)
+    assert tuples(runs.selectExpr("run_month", "late_records", "train_rows + test_rows")) == [
+        (date(2025, 3, 1), 0, 88),
+        (date(2025, 4, 1), 90, 90),
+        (date(2025, 5, 1), 52, 52),
+    ]
+    both = spark.newSession().sql("TABLE {0}.train_set UNION ALL TABLE {0}.test_set".format(config.catalog_schema))
+    assert both.columns == [*config.roles.columns, "id", STAMP]
+    assert sorted(int(row.id) for row in both.collect()) == list(range(230))
+
+    test = Workspace(spark, source, config).table("test_set")
+    test.replace(test.read().limit(3))
+    with pytest.raises(ReconciliationError):
+        ingest.ingest_arrivals_to_catalog(spark, source, config)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskweave.errors import KeyViolationError, SchemaError
 from riskweave.functions.literals import small_table
 from riskweave.operators import joins, keys
-from riskweave.operators.changes import merge_updates, snapshot_changes
+from riskweave.operators.changes import last_states, merge_states, snapshot_changes
 from riskweave.operators.features import keyed_features, look_up
 from tests.compare import assert_same_rows, plan_of, tuples
 from tests.made_up import START
@@ -83,5 +83,5 @@ def test_a_merge_keeps_other_columns_and_ignores_updates_older_than_the_row(spar
     base = small_table(spark, base_rows, "id string, habit string, other string, changed_at timestamp")
     feed = [(1, "a", "upsert", "new", later), (2, "b", "upsert", "new", earlier), (3, "c", "delete", None, earlier)]
     columns = "update_id long, id string, change_type string, habit string, changed_at timestamp"
-    updates = small_table(spark, feed, columns)
-    assert tuples(merge_updates(base, updates, "id", ["habit"])) == [("a", "new", "extra", later), *base_rows[1:]]
+    states = last_states(small_table(spark, feed, columns), "id", ["habit"])
+    assert tuples(merge_states(base, states, "id", ["habit"])) == [("a", "new", "extra", later), *base_rows[1:]]

@@ -3,6 +3,8 @@
 import json
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riskweave.columns import PREDICTION, PROBABILITY, STAMP
@@ -14,6 +16,7 @@ from riskweave.plans import (
     encoding,
     encoding_sql,
     feature_table,
+    feature_table_sql,
     lineage,
     lookups,
     monitoring,
@@ -31,15 +34,43 @@ def test_merging_again_after_a_stop_gives_the_same_table(spark, awkward_dir, con
     with stop_at("patient_features", write_number=2, written=True):
         feature_table.merge_feature_updates(spark, awkward_dir, config)
     workspace = Workspace(spark, awkward_dir, config)
-    merged_once = workspace.read("patient_features")
+    merged_once = workspace.read("patient_features").toArrow()
     assert_same_rows(feature_table.merge_feature_updates(spark, awkward_dir, config), merged_once)
     conflicts = feature_table.feature_key_violations(spark, awkward_dir).where("conflicting").select("id", "row_count")
     assert tuples(workspace.read("quarantined_features").groupBy("id").sum("row_count")) == tuples(conflicts)
 
 
+@pytest.mark.parametrize("table", ["patient_features_changes", "patient_features"])
+def test_the_changes_of_a_merge_are_the_same_after_a_stop(spark, awkward_dir, config, table):
+    with stop_at(table, write_number=2, written=True):
+        feature_table.merged_feature_changes(spark, awkward_dir, config)
+    expected = run_sql(awkward_dir, feature_table_sql.MERGED_FEATURE_CHANGES)
+    assert_same_rows(feature_table.merged_feature_changes(spark, awkward_dir, config), expected)
+    merged = spark.read.parquet(f"{config.output_dir}/patient_features")
+    assert_same_rows(merged, run_sql(awkward_dir, feature_table_sql.MERGE_FEATURE_UPDATES))
+
+
+def test_merging_newer_updates_before_older_ones_revives_nobody(spark, awkward_dir, config, tmp_path):
+    tables = made_up.awkward_tables()
+    updates = sorted(tables["feature_updates"], key=lambda row: (row["changed_at"], row["update_id"]))
+    for half in (updates[len(updates) // 2 :], updates[: len(updates) // 2]):
+        source = made_up.write_tables(tmp_path / "source", tables | {"feature_updates": half})
+        merged = feature_table.merge_feature_updates(spark, source, config)
+    assert_same_rows(merged, run_sql(awkward_dir, feature_table_sql.MERGE_FEATURE_UPDATES))
+
+
+def test_cleaning_always_replaces_casts_and_sets_null_keys_aside(spark, config, tmp_path):
+    for ids in ([1, 1], [1, 2, None, 3]):
+        rows = pa.table({"id": ids, **{name: ["Low"] * len(ids) for name in made_up.STORED}})
+        pq.write_table(rows, tmp_path / "patient_features.parquet")
+        cleaned = feature_table.clean_feature_table(spark, str(tmp_path), config)
+    assert tuples(cleaned.select("id")) == [("1",), ("2",), ("3",)]
+    assert tuples(spark.read.parquet(f"{config.output_dir}/quarantined_features").select("id")) == [(None,)]
+
+
 @pytest.mark.parametrize("job", [lookups.build_training_set, scoring.score_with_lookup])
-def test_lookups_report_conflicting_keys(spark, awkward_dir, config, job):
-    job(spark, awkward_dir, config)
+def test_lookups_resolve_the_table_once_and_report_conflicting_keys(spark, awkward_dir, config, job):
+    assert "patient_features" not in plan_of(job(spark, awkward_dir, config))
     conflicts = feature_table.feature_key_violations(spark, awkward_dir).where("conflicting").select("id")
     assert_same_rows(Workspace(spark, awkward_dir, config).read("conflicting_feature_keys"), conflicts)
 
@@ -52,9 +83,10 @@ def test_a_second_backfill_writes_nothing(spark, awkward_dir, config):
 
 def test_publishing_makes_the_changes_that_the_feed_foretold(spark, awkward_dir, config):
     feature_table.clean_feature_table(spark, awkward_dir, config)
-    foretold = feature_table.feature_change_feed(spark, awkward_dir, config)
+    foretold = feature_table.feature_change_feed(spark, awkward_dir, config).toArrow()
     feature_table.publish_feature_table(spark, awkward_dir, config)
-    assert_same_rows(Workspace(spark, awkward_dir, config).table("patient_features").changes(1, "id"), foretold)
+    log = spark.read.parquet(f"{config.output_dir}/patient_features_changes")
+    assert_same_rows(log.where("write_batch LIKE '00000001.publish.%'").drop("write_batch"), foretold)
     assert feature_table.feature_change_feed(spark, awkward_dir, config).isEmpty()
 
 

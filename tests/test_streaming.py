@@ -1,6 +1,8 @@
 """Streaming jobs that are stopped midway, or get their input in instalments, end with the same tables."""
 
 import math
+import re
+from pathlib import Path
 
 import pytest
 
@@ -29,7 +31,7 @@ def test_a_replayed_batch_counts_once(spark, awkward_dir, config, job, statement
     with stop_at(table, write_number=2, written=written):
         job(spark, awkward_dir, config)
     assert_same_rows(job(spark, awkward_dir, config), run_sql(awkward_dir, statement))
-    assert len(Workspace(spark, awkward_dir, config).table(table).writes()) >= 3
+    assert len(list(Path(config.output_dir).glob("checkpoints/*/commits/[0-9]*"))) >= 3
 
 
 def test_ingest_survives_a_stop_between_its_two_tables(spark, awkward_dir, config):
@@ -42,22 +44,23 @@ def test_ingest_survives_a_stop_between_its_two_tables(spark, awkward_dir, confi
     assert len({row[STAMP] for row in rows} - {None}) == 3
 
 
-def test_older_updates_that_arrive_after_a_compaction_change_nothing(spark, config, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "UPSERTS_BETWEEN_COMPACTIONS", 1)
+def test_older_updates_change_nothing_and_one_update_rewrites_one_bucket(spark, config, tmp_path):
     tables = made_up.awkward_tables()
     source = made_up.write_tables(tmp_path / "source", {"patient_features": tables["patient_features"]})
     newest_first = sorted(tables["feature_updates"], key=lambda row: row["changed_at"], reverse=True)
-    for number, instalment in enumerate([newest_first[:150], newest_first[100:]]):
+    for number, instalment in enumerate([newest_first[:150], newest_first[100:], newest_first[:1]]):
+        before = set(Path(config.output_dir).glob("synced_features/*/*.parquet"))
         path = tmp_path / "source" / "feature_updates.parquet" / f"{number}.parquet"
         made_up.write_file(path, "feature_updates", instalment)
         assert_same_rows(jobs.stream_feature_sync(spark, source, config), run_sql(source, jobs_sql.STREAM_FEATURE_SYNC))
+    assert sorted(path.exists() for path in before) == [False, True, True, True]
 
 
 def test_loads_that_jobs_append_to_the_test_table_are_picked_up(spark, awkward_dir, config):
     workspace = Workspace(spark, awkward_dir, config)
     test = workspace.read("test_set")
-    for before_streaming in (test, test.limit(0)):
-        workspace.table("test_set").replace(before_streaming)
+    for batch, before_streaming in {"full": test, "emptied": test.limit(0)}.items():
+        workspace.table("test_set").replace(before_streaming, batch)
     for instalment in (test.where("id < '2'"), test.where("id >= '2'")):
         workspace.table("test_set").append(instalment)
         measures = jobs.stream_holdout_metrics(spark, awkward_dir, config)
@@ -76,3 +79,23 @@ def test_catalog_tables_serve_as_streams_models_and_runs(spark, awkward_dir, con
     source = f"catalog:{schema}"
     assert_same_rows(jobs.stream_holdout_metrics(spark, source), run_sql(awkward_dir, jobs_sql.STREAM_HOLDOUT_METRICS))
     assert_same_rows(training_data_as_of(spark, source), training_data_as_of(spark, awkward_dir))
+
+
+def test_a_grown_file_is_answered_once_whatever_the_clock_said_before(spark, config, tmp_path):
+    tables, output = made_up.awkward_tables(), Path(config.output_dir)
+    source = made_up.write_tables(tmp_path / "source", tables | {"score_requests": tables["score_requests"][:100]})
+    with stop_at("answers"):
+        jobs.stream_score_requests(spark, source, config)
+    # The first batch is replayed as if the clock had been a day ahead when it was planned.
+    offsets = output / "checkpoints" / "score_requests" / "offsets" / "0"
+    ahead = re.sub(r'(?<="batchTimestampMs":)[0-9]+', lambda time: str(int(time[0]) + 86_400_000), offsets.read_text())
+    offsets.write_text(ahead)
+    offsets.with_name(".0.crc").unlink()
+    assert jobs.stream_score_requests(spark, source, config).count() == 100
+
+    made_up.write_tables(tmp_path / "source", {"score_requests": tables["score_requests"]})
+    assert_same_rows(jobs.stream_score_requests(spark, source, config), run_sql(source, jobs_sql.STREAM_SCORE_REQUESTS))
+    files = set(output.rglob("*.parquet"))
+    jobs.stream_score_requests(spark, source, config)
+    assert set(output.rglob("*.parquet")) == files
+    assert len(list(output.glob("resolved_features_*"))) == 1

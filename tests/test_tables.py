@@ -1,4 +1,4 @@
-"""Versioned tables, scratch space, workspaces and the catalog."""
+"""Output tables, scratch space, workspaces and the catalog."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -7,15 +7,16 @@ from types import SimpleNamespace
 import pytest
 
 from riskweave.errors import ConfigError, KeyViolationError, NotFoundError, SchemaError
-from riskweave.folders import exists
+from riskweave.folders import exists, literal
 from riskweave.functions.literals import small_table
 from riskweave.plans import exports, feature_table, lookups
-from riskweave.scratch import materialize, scratch_scope, shared_folder
-from riskweave.sources.catalog import export_schema, insert_keyed_rows
+from riskweave.scratch import cleans_up, materialize, scratch_scope, shared_folder, stores_result
+from riskweave.sources.catalog import export_schema, insert_keyed_rows, register_table
 from riskweave.sources.tables import Table
 from riskweave.sources.workspace import Workspace
 from tests.compare import assert_same_rows, tuples
 from tests.made_up import write_file
+from tests.stops import stop_at
 
 
 @pytest.fixture
@@ -28,27 +29,34 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "my tables [new]" / "habits"))
 
 
-def test_appends_add_up_and_a_label_is_written_once(table, habits):
+def test_appends_add_up_and_a_batch_is_written_once(spark, table, habits):
     table.append(habits((1, "a")), "first")
     table.append(habits((2, "b")).select("habit", "id"), "second")
     table.append(habits((3, "c")), "first")
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
-    assert tuples(table.changes(since=1, key="id")) == [(2, "b", "insert")]
-    assert table.changes(since=2, key="id").isEmpty()
+    assert tuples(table.read_batches(["second"])) == [(2, "b")]
+    assert tuples(spark.read.parquet(literal(table.path))) == [(1, "a", "first"), (2, "b", "second")]
 
 
-def test_a_table_can_be_replaced_from_itself_and_keeps_its_history(table, habits):
-    table.append(habits((1, "a"), (2, "b")))
-    table.replace(table.read().where("id = 2"))
+def test_a_table_can_be_replaced_from_itself_and_deletes_nothing(table, habits):
+    table.append(habits((1, "a"), (2, "b")), "first")
+    table.replace(table.read().where("id = 2"), "second")
     table.append(habits((3, "c")))
     assert tuples(table.read()) == [(2, "b"), (3, "c")]
-    assert tuples(table.read(version=1)) == [(1, "a"), (2, "b")]
-    assert tuples(table.changes(since=1, key="id")) == [(1, "a", "delete"), (3, "c", "insert")]
-    assert tuples(table.changes(since=0, key="id")) == [(2, "b", "insert"), (3, "c", "insert")]
+    assert tuples(table.read_batches(["first"])) == [(1, "a"), (2, "b")]
+
+
+def test_a_replacement_that_stops_between_its_renames_is_finished(spark, table, habits):
+    table.replace(habits((1, "old")))
+    with stop_at("habits"):
+        table.replace(habits((1, "new")))
+    assert tuples(Table(spark, table.path).read()) == tuples(spark.read.parquet(literal(table.path))) == [(1, "new")]
+    with pytest.raises(SchemaError, match="in one piece"):
+        table.append(habits((2, "b")))
 
 
 def test_an_unfinished_write_is_ignored_and_left_alone(table, habits):
-    leftover = Path(table.path) / "v00000001-append-load" / "part-0.parquet"
+    leftover = Path(table.annex) / "staged-0" / "write_batch=load" / "part-0.parquet"
     write_file(leftover, "patient_features", [{"id": "half written"}])
     with pytest.raises(NotFoundError):
         table.read()
@@ -65,7 +73,8 @@ def test_an_append_cannot_change_the_columns(table, habits):
 
 def test_writing_a_partition_again_replaces_only_that_partition(spark, table, habits):
     table.replace_partitions(habits((1, "a"), (1, "b"), (2, "c")), by="id")
-    table.replace_partitions(habits((1, "new"), (3, "d")), by="id")
+    with stop_at("habits"):
+        table.replace_partitions(habits((1, "new"), (3, "d")), by="id")
     assert tuples(Table(spark, table.path).read().select("id", "habit")) == [(1, "new"), (2, "c"), (3, "d")]
 
 
@@ -81,6 +90,35 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert earlier.count() == 3
 
 
+def test_a_job_leaves_only_its_result_behind(spark):
+    made = []
+
+    def job(spark):
+        rows = materialize(spark.range(3))
+        made.extend(rows.inputFiles())
+        return rows
+
+    assert stores_result(job)(spark).count() == 3
+    cleans_up(job)(spark)
+    assert not [path for path in made if exists(spark, path)]
+
+
+def test_a_catalog_name_follows_its_table_and_is_taken_over_only_on_request(spark, awkward_dir, config, habits):
+    workspace = Workspace(spark, awkward_dir, config)
+    schema, first = export_schema(workspace), workspace.table("habits")
+    for row in [(1, "a"), (2, "b")]:
+        first.append(habits(row))
+        name = register_table(first, schema)
+    assert tuples(spark.newSession().table(name)) == [(1, "a"), (2, "b")]
+
+    other = Table(spark, f"{config.output_dir}/else where/habits")
+    other.replace(habits((3, "c")).selectExpr("*", "1 AS more"))
+    with pytest.raises(ConfigError, match="is not the table at"):
+        register_table(other, schema)
+    assert tuples(spark.table(register_table(other, schema, replace=True))) == [(3, "c", 1)]
+    assert first.read().count() == 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match=r"spark\.checkpoint\.dir"):

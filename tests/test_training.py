@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,11 +10,22 @@ import pytest
 from riskweave.columns import PROBABILITY, STAMP
 from riskweave.config import SCREENING
 from riskweave.errors import NotFoundError, SchemaError
+from riskweave.models import registry as registry_module
 from riskweave.models.classifier import Classifier
 from riskweave.models.logistic import LogisticModel
 from riskweave.models.registry import ModelRegistry
 from riskweave.operators.splitting import fold_number
-from riskweave.plans import evaluation_sql, experiments, exploration, feature_table_sql, scoring, steps, training
+from riskweave.plans import (
+    evaluation,
+    evaluation_sql,
+    experiments,
+    exploration,
+    feature_table_sql,
+    scoring,
+    steps,
+    training,
+)
+from riskweave.sources.catalog import append_to_table, export_schema
 from riskweave.sources.workspace import Workspace
 from tests import made_up
 from tests.brute_force import Optimum, is_usable, read_rows, usable_sets
@@ -114,6 +126,55 @@ def test_the_lookup_model_scores_from_what_was_saved_alone(spark, awkward_dir, c
         classifier.score(bare.withColumn("age", bare.age.cast("string")), keep=[])
 
 
+def test_a_release_replaces_the_stale_catalog_table_and_answers_through_it(spark, awkward_dir, config, registry, sets):
+    schema = export_schema(registry.workspace)
+    append_to_table(registry.workspace.read("patient_features"), f"{schema}.patient_features")
+    answers = records(training.release_lookup_model(spark, awkward_dir, replace(config, catalog_schema=schema)))
+
+    published, other = run_sql(awkward_dir, feature_table_sql.PUBLISH_FEATURE_TABLE), spark.newSession()
+    assert_same_rows(other.table(f"{schema}.patient_features"), published)
+    assert other.sql(f"SELECT {schema}.lifestyle_score('High')").first()[0] == 10
+    spec = registry.load("lookup").spec
+    assert spec.lookups[0].table == f"catalog:{schema}.patient_features"
+    assert spec.functions[0].name == f"{schema}.lifestyle_score"
+
+    def completed(row):
+        stored = next((each for each in records(published) if each["id"] == row["id"]), dict.fromkeys(made_up.STORED))
+        return row | stored | {config.score.name: grade(row[config.score.source])}
+
+    optimum = Optimum(list(map(completed, sets[0])), ROLES.with_numerics(config.score.name))
+    requests = {row["request_id"]: completed(row) for row in read_rows(awkward_dir, "score_requests")}
+    expected = {key: optimum.probabilities([row])[0] if is_usable(row) else None for key, row in requests.items()}
+    assert len(answers) == len(expected)
+    assert {row["request_id"]: row[PROBABILITY] for row in answers} == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("given", ["balanced", (0.5, 3.0)])
+def test_class_weights_are_applied_reported_and_recorded(spark, awkward_dir, config, registry, sets, given):
+    config = replace(config, tuning=replace(config.tuning, class_weights=given))
+    negative, positive = records(training.train_class_weighted_model(spark, awkward_dir, config))
+    sizes = np.bincount([row["diagnosis"] for row in sets[0]])
+    weights = tuple((sizes.sum() / 2 / sizes).tolist()) if given == "balanced" else given
+    optimum = Optimum(sets[0], class_weights=weights)
+    assert_measures(negative, {"class_weight": weights[0], "train_rows": sizes[0], "objective": optimum.objective})
+    assert_measures(positive, optimum.measures(sets[1]) | {"class_weight": weights[1], "train_rows": sizes[1]})
+    assert negative["test_rows"] + positive["test_rows"] == len(sets[1])
+    assert registry.newest_run("class_weighted").parameters["class_weights"] == str(weights)
+
+
+def test_versions_are_compared_in_portions(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(registry_module, "PORTION_WEIGHTS", 300)
+    compared = evaluation.compare_model_versions(spark, awkward_dir)
+    assert_same_rows(compared, run_sql(awkward_dir, evaluation_sql.COMPARE_MODEL_VERSIONS))
+
+
+def test_a_model_that_no_longer_has_its_saved_schemas_is_refused(registry, monkeypatch):
+    version = registry.save("custom", Classifier(LogisticModel(0.5, {"age": 1.0}, {})))
+    monkeypatch.setattr(registry_module, "OUTPUT_SCHEMA", registry_module.OUTPUT_SCHEMA[:1])
+    with pytest.raises(SchemaError, match="schemas it was saved with"):
+        registry.load("custom", version)
+
+
 def test_the_whole_chain_resumes_without_training_twice(spark, awkward_dir, config, registry):
     with stop_at("model_aliases", write_number=2):
         training.csv_to_evaluated_model(spark, awkward_dir, config)
@@ -227,6 +288,8 @@ def test_every_country_gets_its_own_optimum(spark, sample_dir, config):
 
 
 def test_exploration_reports_on_a_third_and_delivers_its_findings(spark, sample_dir, config):
+    # On fewer rows, an optimum that is measured on its own training rows flatters itself by more than the tolerance.
+    sample_dir = str(Path(sample_dir).with_name("sf0.01"))
     cleaned = records(steps.stamped_records(spark, sample_dir))
     kept = list(filter(is_usable, cleaned))
     report = {row["entry"]: row for row in records(exploration.explore_and_model(spark, sample_dir, config))}
@@ -234,6 +297,9 @@ def test_exploration_reports_on_a_third_and_delivers_its_findings(spark, sample_
     assert report["accuracy"]["support"] == math.ceil(0.33 * len(kept))
     assert report["accuracy"]["support"] == report["0"]["support"] + report["1"]["support"]
     assert report["macro avg"]["recall"] > 0.6
+    best = Optimum(kept)
+    accuracy = np.mean((best.probabilities(kept) > 0.5) == best.labels(kept))
+    assert report["accuracy"]["recall"] == pytest.approx(accuracy, abs=0.06)
 
     workspace = Workspace(spark, sample_dir, config)
     sizes = {"numeric_profile": 4, "categorical_profile": 22, "sample": 10, "columns": 26, "coefficients": 80}
