@@ -40,13 +40,7 @@ def candidate_passages(pieces: DataFrame, sieve: Sieve) -> DataFrame:
     A piece is the binary ``content`` that begins at unit ``start`` of document ``doc_id``. A passage is a piece with a
     ``home``, which all its windows share.
     """
-    schema = "doc_id long, start long, first long, windows long, anchor long, uses long"
-    anchors = materialize(pieces.mapInArrow(lambda batches: _anchor_runs(batches, sieve), schema))
-    place = F.xxhash64("doc_id", F.expr(f"(start + first) div {sieve.home_span}"))
-    counted = anchors.groupBy("anchor").agg(F.min(place).alias("home"), F.sum("uses").alias("total"))
-    homed = lookup_join(anchors, counted.where("total > 1").drop("total"), "anchor").where("home IS NOT NULL")
-    in_order = F.sort_array(F.collect_list(F.struct("first", "windows", "home")))
-    marked = homed.groupBy("doc_id", "start").agg(in_order.alias("runs")).join(pieces, ["doc_id", "start"])
+    marked = _shared_runs(pieces, sieve).join(pieces, ["doc_id", "start"])
     return marked.mapInArrow(lambda batches: _cut(batches, sieve), "doc_id long, start long, content binary, home long")
 
 
@@ -59,6 +53,18 @@ def cut_out(
     return pa.array([texts[index][start:stop] for index, start, stop in spans], pa.binary())
 
 
+@stores_result
+def _shared_runs(pieces: DataFrame, sieve: Sieve) -> DataFrame:
+    """For each piece that has any, its ``runs`` of windows whose anchor is used more than once, with their homes."""
+    schema = "doc_id long, start long, first long, windows long, anchor long, uses long"
+    anchors = materialize(pieces.mapInArrow(lambda batches: _anchor_runs(batches, sieve), schema))
+    place = F.xxhash64("doc_id", F.expr(f"(start + first) div {sieve.home_span}"))
+    counted = anchors.groupBy("anchor").agg(F.min(place).alias("home"), F.sum("uses").alias("total"))
+    homed = lookup_join(anchors, materialize(counted.where("total > 1").drop("total")), "anchor")
+    in_order = F.sort_array(F.collect_list(F.struct("first", "windows", "home")))
+    return homed.where("home IS NOT NULL").groupBy("doc_id", "start").agg(in_order.alias("runs"))
+
+
 def _anchor_runs(batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
     """One row for each run of windows with one anchor. It has two ``uses`` if the anchor may recur inside the run."""
     for batch in small_batches(batches, "content"):

@@ -9,7 +9,9 @@ Two steps first thin out the suffixes that must be shuffled. The sieve of ``pass
 under a deep node. The rest go through partial trees, one per batch of similar passages, and only the earliest leaf
 of each of their deep nodes travels on; so a passage that a third of the corpus shares crowds no group.
 
-Words are runs of characters other than ASCII white space, and are compared exactly.
+Words are runs of characters other than ASCII white space. Partial trees compare them exactly. A suffix that travels
+is spelt with one byte of each word's hash, followed by a 64-bit hash of them all, so two different ones are taken for
+equal with a chance of at most 2**-72.
 """
 
 import math
@@ -18,11 +20,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.names import quoted
-from riskweave.llm.arrays import extend_hashes, in_company, ranges, run_heads, runs, scramble
+from riskweave.llm.arrays import extend_hashes, gram_hashes, in_company, ranges, run_heads, runs, scramble
 from riskweave.llm.documents import named_texts, one_row_per_id, require_positive
 from riskweave.llm.passages import Sieve, candidate_passages, cut_out
 from riskweave.llm.spans import outside, spans_by_document
@@ -31,22 +35,25 @@ from riskweave.scratch import materialize, stores_result
 from riskweave.session import shuffle_partitions
 
 WINDOW_WORDS = 20
-# How much text, summed over its suffixes, a group holds on average.
-GROUP_BYTES = 8 << 20
-# A prefix grows while it has more than this share of a group's suffixes.
+GROUP_SUFFIXES = 250_000
+# A prefix grows while it has more than this share of a group's suffixes, and more than this number.
 PREFIX_SHARE = 1 / 8
+PREFIX_SUFFIXES = 2_048
 SAMPLES_PER_PREFIX = 16
 # At most this many prefixes, the most crowded, are broadcast to be grown: 8 MiB. That affects only the balance.
 MAX_CROWDED_PREFIXES = 1 << 20
 # Groups are built in waves, each of which shuffles at most this many times the bytes of the sifted passages.
-WAVE_FACTOR = 5
+WAVE_FACTOR = 3
+SUFFIX_OVERHEAD_BYTES = 24
+
+_EARLIEST_FIRST = [("doc_id", "ascending"), ("start", "ascending")]
 
 
 class Suffixes:
     """The suffixes of a batch of passages that have ``window`` words or more, from the earliest to the latest."""
 
     def __init__(self, passages: pa.RecordBatch | pa.Table, window: int) -> None:
-        passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        passages = passages.sort_by(_EARLIEST_FIRST)
         self.window, self._texts = window, as_bytes(passages["content"])
         self._words = Words(self._texts)
         counts = self._words.counts - window + 1
@@ -64,7 +71,15 @@ class Suffixes:
         later[leaves[~opens_node]] = True
         return later
 
-    def texts(self, chosen: np.ndarray, counts: np.ndarray | int = 1) -> pa.BinaryArray:
+    def spellings(self, chosen: np.ndarray) -> pa.BinaryArray:
+        """The chosen suffixes in the short form in which they travel."""
+        symbols, first = self._words.symbols(), self._first_word[chosen]
+        whole = gram_hashes(symbols, self.window)[first, None].view(np.uint8)
+        spelt = np.hstack((sliding_window_view(symbols.astype(np.uint8), self.window)[first], whole))
+        fixed = pa.Array.from_buffers(pa.binary(spelt.shape[1]), len(spelt), [None, pa.py_buffer(spelt.tobytes())])
+        return fixed.cast(pa.binary())
+
+    def texts(self, chosen: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
         """The passages made of the windows of ``counts`` suffixes in a row, from each chosen one on."""
         first = self._within[chosen]
         return cut_out(self._texts, self._words, self.passage[chosen], first, first + counts + self.window - 1)
@@ -159,14 +174,14 @@ def _partial_trees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 
 def _subtree_repeats(passages: DataFrame, window: int, wave_bytes: int) -> Iterator[DataFrame]:
     """Wave by wave, the windows of the passages' suffixes that repeat an earlier one."""
-    spark, words = passages.sparkSession, F.col("end") - F.col("start")
-    count = words - window + 1
-    total, size = passages.agg(F.sum(count), F.sum(count * window * F.octet_length("content") / words)).first()
+    spark = passages.sparkSession
+    total = passages.agg(F.sum(F.col("end") - F.col("start") - window + 1)).first()[0]
     if not total:
         return
-    groups = max(math.ceil(size / GROUP_BYTES), 4 * shuffle_partitions(spark))
-    waves = math.ceil(size / max(wave_bytes, spark.sparkContext.defaultParallelism * GROUP_BYTES))
-    crowded = spark.sparkContext.broadcast(crowded_prefixes(passages, window, PREFIX_SHARE * total / groups))
+    groups = max(math.ceil(total / GROUP_SUFFIXES), 4 * shuffle_partitions(spark))
+    wave_suffixes = max(wave_bytes / (window + SUFFIX_OVERHEAD_BYTES), spark.sparkContext.defaultParallelism * GROUP_SUFFIXES)
+    waves, capacity = math.ceil(total / wave_suffixes), max(PREFIX_SHARE * total / groups, PREFIX_SUFFIXES)
+    crowded = spark.sparkContext.broadcast(crowded_prefixes(passages, window, capacity))
 
     def deal(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "content"):
@@ -174,16 +189,18 @@ def _subtree_repeats(passages: DataFrame, window: int, wave_bytes: int) -> Itera
             group = (scramble(suffixes.shortest_prefixes(crowded.value)) % groups).astype(np.int64)
             due = np.flatnonzero(group % waves == wave)
             place = {"doc_id": suffixes.doc_id[due], "start": suffixes.start[due]}
-            yield pa.record_batch({"group": group[due], **place, "content": suffixes.texts(due)})
+            yield pa.record_batch({"group": group[due], **place, "spelling": suffixes.spellings(due)})
 
     def build(group: pa.Table) -> pa.Table:
-        suffixes = Suffixes(group, window)
-        later = suffixes.repeats()
-        start = suffixes.start[later]
-        return pa.table({"doc_id": suffixes.doc_id[later], "start": start, "end": start + window})
+        group = group.sort_by(_EARLIEST_FIRST)
+        symbols = np.frombuffer(b"".join(as_bytes(group["spelling"])), np.uint8)
+        depth = len(symbols) // len(group)
+        leaves, opens_node = deep_nodes(symbols, np.arange(len(group)) * depth, depth)
+        later = group.select(["doc_id", "start"]).take(leaves[~opens_node])
+        return later.append_column("end", pc.add(later["start"], window))
 
     for wave in range(waves):
-        dealt = passages.mapInArrow(partial(deal, wave=wave), "group long, doc_id long, start long, content binary")
+        dealt = passages.mapInArrow(partial(deal, wave=wave), "group long, doc_id long, start long, spelling binary")
         yield materialize(dealt.groupBy("group").applyInArrow(build, "doc_id long, start long, end long"))
 
 
