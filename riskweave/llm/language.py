@@ -21,11 +21,13 @@ from riskweave.errors import TrainingDataError
 from riskweave.llm.arrays import gram_hashes, offsets_of, ranges
 from riskweave.llm.documents import require_positive
 from riskweave.llm.texts import as_bytes, small_batches
+from riskweave.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 GRAM_WIDTHS = (1, 3, 4)
 DOCS_PER_LANGUAGE = 5_000
-GRAMS_PER_LANGUAGE = 50_000
+# An n-gram must make up this share of a language's n-grams, which also bounds how many a language can have.
+MIN_RATE = 2e-6
 # An n-gram is left out of a language if another uses it this many times as often, as happens with quotes and menus.
 FOREIGN_RATIO = 4
 MIN_SCORE = 0.25
@@ -35,6 +37,7 @@ PROBES = 3
 # A filter for this many languages takes 64 MiB.
 MAX_LANGUAGES = 1_024
 
+_PROBE_SHIFTS = [64 // PROBES * probe for probe in range(PROBES)]
 _BATCH_BYTES = 256 << 10
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -92,14 +95,15 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     share = F.lit([docs_per_language / texts for _, texts in sizes])[F.col("language")]
     drawn = numbered.where(F.pmod(F.xxhash64("text"), F.lit(1 << 48)) < share * (1 << 48))
 
-    def fill(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(slots, bool)
-        bits[_slots(grams["gram"].to_numpy().view(np.uint64), slots)] = True
-        return pa.table({"language": grams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    filters = _typical_grams(drawn).groupBy("language").applyInArrow(fill, "language long, bits binary")
-    for language, bits in filters.collect():
-        masks[language // 8] |= np.unpackbits(np.frombuffer(bits, np.uint8)) << language % 8
+    slot = F.explode(F.array(*(F.shiftright("gram", shift).bitwiseAND(slots - 1) for shift in _PROBE_SHIFTS)))
+    with scratch_scope(labelled.sparkSession):
+        probed = _typical_grams(drawn.distinct()).select("language", slot.alias("slot"))
+        words = probed.groupBy("language", F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot)))"))
+        language, word, bits = (column.to_numpy() for column in words.toArrow().columns)
+    filters = np.zeros((len(languages), slots // 64), "<i8")
+    filters[language, word] = bits
+    for index, own in enumerate(filters):
+        masks[index // 8] |= np.unpackbits(own.view(np.uint8), bitorder="little") << index % 8
     return LanguageFilter(languages, masks)
 
 
@@ -133,23 +137,21 @@ def keep_languages(
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.masks))
     accepted = [lang for lang in (model.languages if wanted is None else wanted) if lang != UNDETERMINED]
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = LanguageFilter(*shared.value)
-        for batch in small_batches(batches, "text", _BATCH_BYTES):
-            languages, scores = local.identify(batch["text"])
-            yield batch.filter(np.isin(languages, accepted) & (scores >= min_score))
+    def accept(texts: pa.Array) -> pa.Array:
+        local, batches = LanguageFilter(*shared.value), [pa.record_batch({"text": texts})]
+        found = (local.identify(batch["text"]) for batch in small_batches(batches, "text", _BATCH_BYTES))
+        return pa.array(np.concatenate([np.isin(names, accepted) & (scores >= min_score) for names, scores in found]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.arrow_udf(accept, "boolean")(F.col("text").cast("string")))
 
 
 def _typical_grams(texts: DataFrame) -> DataFrame:
-    """The commonest n-grams of each ``language``, without those that are far commoner in another."""
+    """The common n-grams of each ``language``, without those that are far commoner in another."""
     counted = texts.mapInArrow(_count_grams, "language long, gram long, uses long")
-    uses = counted.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
-    by_language = Window.partitionBy("language")
-    ranked = uses.withColumn("rank", F.row_number().over(by_language.orderBy(F.desc("uses"), "gram")))
-    common = ranked.where(F.col("rank") <= GRAMS_PER_LANGUAGE)
-    rated = common.withColumn("rate", F.col("uses") / F.sum("uses").over(by_language))
+    uses = materialize(counted.groupBy("language", "gram").agg(F.sum("uses").alias("uses")))
+    # There are at most MAX_LANGUAGES totals.
+    totals = F.broadcast(uses.groupBy("language").agg(F.sum("uses").alias("total")))
+    rated = uses.join(totals, "language").withColumn("rate", F.expr("uses / total")).where(F.col("rate") >= MIN_RATE)
     compared = rated.withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
     return compared.where(F.col("rate") * FOREIGN_RATIO > F.col("top_rate")).select("language", "gram")
 
@@ -193,4 +195,4 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
     """One row of slots for each probe, cut from different bits of the hashes. ``size`` is a power of two."""
-    return hashes.view(np.int64) >> (64 // PROBES * np.arange(PROBES))[:, None] & size - 1
+    return hashes.view(np.int64) >> np.array(_PROBE_SHIFTS)[:, None] & size - 1
