@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename a folder to a path that is free."""
     (file_system, location), (_, destination) = hadoop_path(spark, path), hadoop_path(spark, target)

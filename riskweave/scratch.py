@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +78,10 @@ def stores_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame
     """
 
     @wraps(compute)
-    def stored(first: SparkSession | DataFrame, *args: object, **kwargs: object) -> DataFrame:
-        enclosing = _made_in_scope.get([])
+    def stored(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        first, enclosing = signature(compute).bind(*args, **kwargs).args[0], _made_in_scope.get([])
         with scratch_scope(first.sparkSession if isinstance(first, DataFrame) else first):
-            return _stored(compute(first, *args, **kwargs), enclosing)
+            return _stored(compute(*args, **kwargs), enclosing)
 
     return stored
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lending = threading.Lock()
+_lent: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one that ``spark-submit`` names is used."""
@@ -38,13 +42,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change one setting of the session for the length of a block.
+
+    Where the blocks of several threads overlap, the last to end puts back what the first one found.
+    """
+    key = (spark, name)
+    with _lending:
+        before, users = _lent.get(key) or (spark.conf.get(name, None), 0)
+        _lent[key] = (before, users + 1)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _lending:
+            _, users = _lent.pop(key)
+            if users > 1:
+                _lent[key] = (before, users - 1)
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

@@ -1,5 +1,6 @@
 """Output tables, scratch space, workspaces and the catalog."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from riskweave.folders import exists, literal
 from riskweave.functions.literals import small_table
 from riskweave.plans import exports, feature_table, lookups
 from riskweave.scratch import cleans_up, materialize, scratch_scope, shared_folder, stores_result
+from riskweave.session import session_setting
 from riskweave.sources.catalog import export_schema, insert_keyed_rows, register_table
 from riskweave.sources.tables import Table
 from riskweave.sources.workspace import Workspace
@@ -119,6 +121,15 @@ def test_a_catalog_name_follows_its_table_and_is_taken_over_only_on_request(spar
     assert first.read().count() == 2
 
 
+def test_overlapping_blocks_leave_a_setting_as_they_found_it(spark):
+    first, second = (session_setting(spark, "riskweave.test", "on") for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get("riskweave.test") == "on"
+    assert spark.conf.get("riskweave.test", None) is None
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match=r"spark\.checkpoint\.dir"):
