@@ -10,6 +10,7 @@ Only letters count: they are lower-cased, and each run of other characters reads
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +40,13 @@ MAX_LANGUAGES = 1_024
 
 _PROBE_SHIFTS = [64 // PROBES * probe for probe in range(PROBES)]
 _BATCH_BYTES = 256 << 10
+_PORTION_LETTERS = 1 << 20
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
 class LanguageFilter:
-    """The filters of ``languages``, commonest first. Language ``i`` owns bit ``i % 8`` of row ``i // 8`` of ``masks``."""
+    """The filters of ``languages``, commonest first. Language ``i`` owns bit ``i % 8`` of ``masks[i // 8]``."""
 
     def __init__(self, languages: Sequence[str], masks: np.ndarray) -> None:
         self.languages, self.masks = list(languages), masks
@@ -166,16 +168,15 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each width: the hashes of the n-grams that hold a letter, text after text, and how many each text has."""
+    """In portions: the hashes of the n-grams that hold a letter, text after text, and how many each text has."""
     points, offsets = _letters(texts)
-    for width in GRAM_WIDTHS:
+    for width, at in product(GRAM_WIDTHS, range(0, len(points), _PORTION_LETTERS)):
+        stop = at + _PORTION_LETTERS
+        first = np.clip(offsets[:-1], at, stop)
+        starts = ranges(first, np.clip(offsets[1:] - width + 1, first, stop) - first)
         if width == 1:
-            starts = np.flatnonzero(points != _SPACE)
-            counts = np.diff(np.searchsorted(starts, offsets))
-        else:
-            counts = np.maximum(np.diff(offsets) - width + 1, 0)
-            starts = ranges(offsets[:-1], counts)
-        yield gram_hashes(points, width)[starts], counts
+            starts = starts[points[starts] != _SPACE]
+        yield gram_hashes(points[at : stop + width - 1], width)[starts - at], np.diff(np.searchsorted(starts, offsets))
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +191,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stays = is_letter | np.roll(is_letter, 1)
     stays[offsets[:-1]] = True
     kept = np.flatnonzero(stays)
-    return points[kept].astype(np.uint64), np.searchsorted(kept, offsets)
+    return points[kept], np.searchsorted(kept, offsets)
 
 
 def _slots(hashes: np.ndarray, size: int) -> np.ndarray:

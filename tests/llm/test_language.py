@@ -35,7 +35,8 @@ def test_more_languages_than_a_byte_has_bits_learnt_from_a_sample(spark):
     names = [f"l{number}" for number in range(11)]
     docs = labelled(spark, {**dict.fromkeys(names, 12), "l0": 200})
     model = learn_languages(docs, docs_per_language=20)
-    texts = [invented(name, "new", 6).upper() for name in names] + [None, "12 ... 34", invented("far", 0, letters=GREEK)]
+    texts = [invented(name, "new", 6).upper() for name in names]
+    texts += [None, "12 ... 34", invented("far", 0, letters=GREEK)]
     found, scores = model.identify(pa.array(texts))
     assert found[:-1].tolist() == [*names, "und", "und"]
     assert found[-1] in names
@@ -52,6 +53,14 @@ def test_false_positives_do_not_favour_a_crowded_filter(spark, monkeypatch):
     assert scores[1] < 0.2
 
 
+def test_a_text_scores_the_same_when_it_is_read_in_portions(spark, monkeypatch):
+    model = learn_languages(labelled(spark, {"a": 3, "b": 3}))
+    texts = pa.array([invented("a", 9), "", invented("b", 9)])
+    whole = model.identify(texts)[1].tolist()
+    monkeypatch.setattr(language, "_PORTION_LETTERS", 7)
+    assert model.identify(texts)[1].tolist() == whole
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     model = learn_languages(docs)
@@ -63,5 +72,5 @@ def test_odd_rows(spark):
 
 def test_nothing_to_learn_from(spark):
     model = learn_languages(no_documents(spark))
-    assert {(row.lang_pred, row.score) for row in identify_languages(odd_documents(spark), model).collect()} == {("und", 0)}
+    assert {row[1:] for row in identify_languages(odd_documents(spark), model).collect()} == {("und", 0)}
     assert keep_languages(odd_documents(spark), model).count() == 8
