@@ -7,9 +7,11 @@ came before it and where the last of them ended, so a document may span any numb
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -31,6 +33,10 @@ BLOCK_TOKENS = 4 << 20
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# Merging takes time that is quadratic in the length of a word, so longer words and blanks are tokenized in parts.
+LONGEST_RUN = 10_000
+
+_LONG_RUN = re.compile(rf"(?<!\S)\S{{{LONGEST_RUN},}}|(?<!\s)\s{{{LONGEST_RUN},}}")
 
 
 @dataclass(frozen=True)
@@ -83,8 +89,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> D
             name = f"tokens-{uuid.uuid4().hex}.bin"
             with file_system.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as file:
                 for text in as_bytes(batch["text"]):
-                    tokens = encoding.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
-                    file.write(np.append(tokens, separator).astype(dtype).tobytes())
+                    parts = _cut_long_runs(text.decode(errors="replace"))
+                    tokens = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+                    file.write(np.concatenate([*tokens, [separator]]).astype(dtype).tobytes())
             paths = pa.repeat(f"{folder}/{name}", batch.num_rows)
             yield pa.record_batch({"doc_id": batch["doc_id"], "path": paths, "document": np.arange(batch.num_rows)})
 
@@ -162,6 +169,12 @@ def _separators_by_block(files: DataFrame, token_format: TokenFormat, block_toke
     return scanned.withColumns({"n_ends": F.size("ends"), "last_end": F.array_max("ends")})
 
 
+def _cut_long_runs(text: str) -> list[str]:
+    runs = _LONG_RUN.finditer(text) if len(text) > LONGEST_RUN else ()
+    cuts = (cut for run in runs for cut in range(run.start() + LONGEST_RUN, run.end(), LONGEST_RUN))
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def _open(path: str) -> pa.NativeFile:
     file_system, location = locate(path)
     return file_system.open_input_file(location)

@@ -53,6 +53,11 @@ def test_a_rank_file_is_loaded_and_special_tokens_are_plain_text(spark, tmp_path
     assert [row.n_tokens for row in count_tokens(written, vocabulary.format).collect()] == [5]
 
 
+def test_endless_words_and_blanks_are_counted_whole(spark, tmp_path):
+    written = write_token_files(documents(spark, ["z" * 300_000 + " " * 1_500_000 + "a"]), str(tmp_path), VOCABULARY)
+    assert [row.n_tokens for row in count_tokens(written, VOCABULARY.format).collect()] == [150_000 + 1_500_001]
+
+
 def test_an_empty_table_and_a_cut_file(spark, tmp_path):
     written = write_token_files(no_documents(spark), str(tmp_path / "none"), VOCABULARY)
     assert count_tokens(written, VOCABULARY.format).count() == 0
