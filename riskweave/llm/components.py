@@ -46,7 +46,8 @@ def _labels(edges: DataFrame, step: int) -> DataFrame:
     def end(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(step)).alias("draw"), F.col(name).alias("node"))
 
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(end("left"), end("right")).alias("to"))
+    lower_end = F.least(end("left"), end("right")).alias("to")
+    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), lower_end)
     moves = materialize(offers.groupBy("node").agg(F.min_by("to.node", "to.draw").alias("moved")))
     moved = lookup_join(edges, moves.toDF("left", "new_left"), "left")
     moved = lookup_join(moved, moves.toDF("right", "new_right"), "right", traffic=edges)

@@ -80,8 +80,8 @@ def _tiled(members: DataFrame) -> DataFrame:
     chunked = chunked.withColumn("chunk", F.when(in_core, strays + F.pmod(draw, core)).otherwise(F.pmod(draw, strays)))
     last_partner = F.when(in_core, strays).otherwise(strays + core) - 1
     paired = chunked.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    first = F.least("chunk", "partner")
-    return paired.withColumns({"first_chunk": first, "second_chunk": F.greatest("chunk", "partner"), "probes": chunk == first})
+    first, second = F.least("chunk", "partner"), F.greatest("chunk", "partner")
+    return paired.withColumns({"first_chunk": first, "second_chunk": second, "probes": chunk == first})
 
 
 def _link_tiles(tiles: DataFrame, judge_for: Callable[[pa.Array], Judge]) -> DataFrame:

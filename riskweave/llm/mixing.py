@@ -30,7 +30,7 @@ MAX_SOURCE_BYTES = 64 << 20
 SOURCE_OVERHEAD_BYTES = 64
 SLICE_ROWS = 1_000_000
 
-_FEISTEL_ROUNDS = 6
+_FEISTEL_STEPS = 6
 
 Weights = Mapping[str | None, float]
 
@@ -64,7 +64,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each document: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``, with repeats."""
+        """For each document: ``doc_id``, ``size``, ``source_size``, ``target`` and all the words ``taken``."""
         taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         rows = _with_sources(self.sizes, self.sources).join(taken, "doc_id", "left")
         return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
@@ -165,7 +165,7 @@ def permuted(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
         bits = half_bits[moving]
         mask = (1 << bits) - 1
         left, right = values[moving] >> bits, values[moving] & mask
-        for step in range(_FEISTEL_ROUNDS):
+        for step in range(_FEISTEL_STEPS):
             left, right = right, left ^ scramble(scramble(keys[moving] + step) + right) & mask
         values[moving] = left << bits | right
         moving = moving[values[moving] >= limits[moving]]
@@ -229,7 +229,7 @@ def _block_contents(docs: DataFrame, block_words: int) -> DataFrame:
 
 
 def _draw_blocks(spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, settings: MixSettings) -> DataFrame:
-    """Every shard's blocks. A stream's short last block is drawn last in each epoch, and its last draw is cut to fit."""
+    """Every shard's blocks. A stream's short block comes last in each epoch, and its last draw is cut to fit."""
     width, seed = settings.block_words, settings.seed % (1 << 64)
     blocks = -(-sizes // width)
     epochs, rest = np.divmod(wanted, np.maximum(sizes, 1))
@@ -259,7 +259,8 @@ def _draw_blocks(spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, set
         return (draw(shard) for batch in batches for shard in batch["id"].to_pylist())
 
     numbers = spark.range(shards, numPartitions=max(1, min(shards, shuffle_partitions(spark))))
-    return numbers.mapInArrow(draw_all, "shard long, position long, stream long, epoch long, block long, block_size long")
+    schema = "shard long, position long, stream long, epoch long, block long, block_size long"
+    return numbers.mapInArrow(draw_all, schema)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,7 +83,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
     path_strength = prior_strength(paths.withColumn("parent", F.col("host")))
 
     # Each level leaves out what the level below adds, so that no document is counted twice.
-    sites = summary_join(paths, hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host")
+    sites = summary_join(paths, hosts.selectExpr("host", "n AS host_n", "good AS host_good"), "host")
     placed = summary_join(scored.drop("host"), sites.drop("host", "squares"), "path")
     n, good, host_n, host_good = map(F.col, ("n", "good", "host_n", "host_good"))
     elsewhere_on_host = _shrunk(host_good - good, host_n - n, F.lit(overall), host_strength)

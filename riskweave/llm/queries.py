@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.folders import literal
+from riskweave.folders import file_size, is_file, literal
 from riskweave.llm.decontamination import benchmark_matches
 from riskweave.llm.language import identify_languages, learn_languages
 from riskweave.llm.license_rules import PRIORITIES
@@ -21,6 +21,7 @@ from riskweave.llm.quality import score_quality
 from riskweave.llm.repeated_bytes import remove_repeated_bytes
 from riskweave.llm.substrings import remove_repeated_words
 
+MIDDLING_FILE_BYTES = range(4 << 20, 128 << 20)
 QUERY_EVERY = 50
 LANGUAGE_FOLDS = 5
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -28,8 +29,12 @@ MIX_SETTINGS = MixSettings(volume=1.5, max_epochs=2)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(literal(f"{folder.rstrip('/')}/{name}.parquet"))
+    """One of the corpus tables. A single file of middling size is often one row group, so it is dealt to all cores."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    rows = spark.read.parquet(literal(path))
+    if is_file(spark, path) and file_size(spark, path) in MIDDLING_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
+    return rows
 
 
 def source_weights(sources: Sequence[str | None]) -> dict[str | None, float]:

@@ -69,7 +69,7 @@ def test_the_shards_hold_each_target_exactly_and_reruns_agree(spark):
 
 def test_odd_rows(spark):
     usage = mix_sources(odd_documents(spark), source_weights, MixSettings(volume=1.5)).usage()
-    assert [(row.doc_id, row.size, row.source_size, row.taken) for row in usage.orderBy("doc_id", "size").collect()] == [
+    assert tuples(usage.drop("target")) == [
         *[(None, 0, 329, 0), (None, 120, 222, 0), (1, 120, 222, 240), (2, 329, 329, 658), (3, 0, 222, 0)],
         *[(4, 0, 40_000, 0), (5, 0, 40_000, 0), (6, 40_000, 40_000, 59_724), (7, 100, 222, 200), (8, 2, 222, 4)],
     ]

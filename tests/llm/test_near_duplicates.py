@@ -24,7 +24,8 @@ def test_classes_equal_brute_force_on_chains_borderline_pairs_and_hot_groups(spa
 
     rows = near_duplicate_classes(documents(spark, by_id), Resemblance(shingle_words=2)).collect()
     assert len(rows) == len(texts)
-    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == brute_force.near_duplicate_classes(by_id, 2)
+    expected = brute_force.near_duplicate_classes(by_id, 2)
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == expected
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 

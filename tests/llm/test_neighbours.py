@@ -34,14 +34,16 @@ def test_recall_is_complete_across_blocks_with_a_third_of_the_vectors_equal(spar
     for query in range(0, 300, 5):
         cosines = (values * values[query]).sum(axis=1) / (norms * norms[query])
         best = sorted(set(range(300)) - {query}, key=lambda other: (-cosines[other], other))[:5]
-        expected += [(query, rank, other, pytest.approx(cosines[other], abs=1e-14)) for rank, other in enumerate(best, 1)]
+        for rank, other in enumerate(best, start=1):
+            expected.append((query, rank, other, pytest.approx(cosines[other], abs=1e-14)))
     assert found == expected
 
 
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1e300, 0.0]), (1, [0.0, 1e-300]), (2, [-3.0, 0.0]), (2, [-3.0, 0.0]), (3, [1.0]), (None, [1.0, 0.0])]
-    vectors = spark.createDataFrame([*rows, *enumerate(unusable, 10)], VECTORS).selectExpr("*", "1 AS row", "2 AS score")
+    vectors = spark.createDataFrame([*rows, *enumerate(unusable, 10)], VECTORS)
+    vectors = vectors.selectExpr("*", "1 AS row", "2 AS score")
     found = nearest_neighbours(vectors.where("vec_id NOT IN (1, 2)"), vectors)
     assert tuples(found) == [(0, 1, 1, 0.0), (0, 2, 2, -1.0)]
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0

@@ -28,8 +28,8 @@ def test_a_site_moves_doubtful_texts_in_proportion_to_its_evidence(spark):
     pages += [(f"http://other{n}.example/", doubtful, n % 2) for n in range(20)]
     sites = ("good.example/news", "good.example/ads", "spam.example/0", "tiny.example/a", "new.example/a")
     pages += [(f"http://{site}/x", doubtful, None) for site in sites]
-    rows = spark.createDataFrame(list(enumerate(pages)), "doc_id long, page struct<url: string, text: string, quality: int>")
-    rows = rows.select("doc_id", "page.*")
+    numbered = [(number, *page) for number, page in enumerate(pages)]
+    rows = spark.createDataFrame(numbered, "doc_id long, url string, text string, quality int")
 
     scored = score_quality(rows, rows, url_host(F.col("url")), url_section(F.col("url")))
     news, ads, spam, tiny, new = scored.orderBy("doc_id").tail(len(sites))
