@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.arrays import PADDING, break_ties, common_prefix, offsets_of, owners, ranges, run_heads, struct_lists
-from riskweave.llm.documents import require_positive
+from riskweave.llm.arrays import PADDING, break_ties, common_prefix, offsets_of, owners, run_heads, struct_lists
+from riskweave.llm.documents import require_positive, without_keys
 from riskweave.llm.texts import ALPHANUMERIC, Words, as_bytes, small_batches
 from riskweave.scratch import materialize
 
@@ -60,7 +60,7 @@ class Shard:
         self.suffixes = _suffix_array(self.symbols)
 
     def search(self, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each test suffix: how many of its words, up to its limit, occur here, and the range of suffixes that do."""
+        """For each test suffix: how many of its words, up to its limit, occur here, and in which range of suffixes."""
         matched, low = np.zeros((2, len(limits)), np.int64)
         high = np.full(len(limits), len(self.suffixes))
         growing, depth = np.flatnonzero(limits > 0), 0
@@ -117,9 +117,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, with all their columns and repeats, that have no match with any item."""
     matched = benchmark_matches(docs, benchmark, window).where(F.size("matches") > 0)
-    affected = materialize(matched.select("doc_id", "text_hash"))
-    same_text = F.xxhash64(docs["text"].cast("string")) == affected["text_hash"]
-    return docs.join(affected, docs["doc_id"].eqNullSafe(affected["doc_id"]) & same_text, "anti")
+    own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return without_keys(docs, own, matched.select(F.struct("doc_id", "text_hash")))
 
 
 def _search_shards(

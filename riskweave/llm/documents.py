@@ -1,10 +1,11 @@
 """How operators that compare documents with each other read a table whose ids may be missing or repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.errors import ConfigError
 from riskweave.functions.names import quoted
+from riskweave.operators.joins import summary_join
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -25,6 +26,13 @@ def named_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
 
 
+def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``key`` is not among the distinct values in ``unwanted``'s one column."""
+    packed = docs.select(key.alias("key"), F.struct(*map(quoted, docs.columns)).alias("row"))
+    marked = summary_join(packed, unwanted.toDF("key").withColumn("unwanted", F.lit(True)), "key")
+    return marked.where("unwanted IS NULL").select("row.*")
+
+
 def require_positive(**settings: float) -> None:
     """Refuse any of the settings that is not above zero."""
     for name, value in settings.items():
