@@ -31,6 +31,7 @@ from riskweave.llm.documents import named_texts, one_row_per_id, require_positiv
 from riskweave.llm.passages import Sieve, candidate_passages, cut_out
 from riskweave.llm.spans import outside, spans_by_document
 from riskweave.llm.texts import Words, as_bytes, small_batches
+from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize, stores_result
 from riskweave.session import shuffle_partitions
 
@@ -130,7 +131,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     require_positive(window=window)
     docs = one_row_per_id(docs)
     packed = docs.select(F.col("doc_id").cast("long"), F.struct(*map(quoted, docs.columns)).alias("row"))
-    marked = packed.join(repeated_word_spans(docs, window), "doc_id", "left")
+    marked = summary_join(packed, repeated_word_spans(docs, window), "doc_id")
     cut = F.arrow_udf(_without_spans, "text string, n_words long, n_removed long")("row.text", "spans")
     rewritten = F.col("row").withField("text", F.col("cut.text")).alias("row")
     return marked.withColumn("cut", cut).select(rewritten, "cut.n_words", "cut.n_removed")
@@ -178,18 +179,19 @@ def _subtree_repeats(passages: DataFrame, window: int, wave_bytes: int) -> Itera
     total = passages.agg(F.sum(F.col("end") - F.col("start") - window + 1)).first()[0]
     if not total:
         return
-    groups = max(math.ceil(total / GROUP_SUFFIXES), 4 * shuffle_partitions(spark))
-    wave_suffixes = max(wave_bytes / (window + SUFFIX_OVERHEAD_BYTES), spark.sparkContext.defaultParallelism * GROUP_SUFFIXES)
-    waves, capacity = math.ceil(total / wave_suffixes), max(PREFIX_SHARE * total / groups, PREFIX_SUFFIXES)
+    enough_for_all_cores = spark.sparkContext.defaultParallelism * GROUP_SUFFIXES
+    waves = math.ceil(total / max(wave_bytes / (window + SUFFIX_OVERHEAD_BYTES), enough_for_all_cores))
+    groups = max(math.ceil(total / waves / GROUP_SUFFIXES), min(shuffle_partitions(spark), total // PREFIX_SUFFIXES))
+    capacity = max(PREFIX_SHARE * total / waves / groups, PREFIX_SUFFIXES)
     crowded = spark.sparkContext.broadcast(crowded_prefixes(passages, window, capacity))
 
     def deal(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "content"):
             suffixes = Suffixes(batch, window)
-            group = (scramble(suffixes.shortest_prefixes(crowded.value)) % groups).astype(np.int64)
-            due = np.flatnonzero(group % waves == wave)
+            rest, group = np.divmod(scramble(suffixes.shortest_prefixes(crowded.value)), groups)
+            due = np.flatnonzero(rest % waves == wave)
             place = {"doc_id": suffixes.doc_id[due], "start": suffixes.start[due]}
-            yield pa.record_batch({"group": group[due], **place, "spelling": suffixes.spellings(due)})
+            yield pa.record_batch({"group": group[due].astype(np.int32), **place, "spelling": suffixes.spellings(due)})
 
     def build(group: pa.Table) -> pa.Table:
         group = group.sort_by(_EARLIEST_FIRST)
@@ -200,8 +202,9 @@ def _subtree_repeats(passages: DataFrame, window: int, wave_bytes: int) -> Itera
         return later.append_column("end", pc.add(later["start"], window))
 
     for wave in range(waves):
-        dealt = passages.mapInArrow(partial(deal, wave=wave), "group long, doc_id long, start long, spelling binary")
-        yield materialize(dealt.groupBy("group").applyInArrow(build, "doc_id long, start long, end long"))
+        dealt = passages.mapInArrow(partial(deal, wave=wave), "group int, doc_id long, start long, spelling binary")
+        one_task_each = dealt.repartitionById(groups, "group").groupBy("group")
+        yield materialize(one_task_each.applyInArrow(build, "doc_id long, start long, end long"))
 
 
 def crowded_prefixes(passages: DataFrame, window: int, capacity: float) -> np.ndarray:

@@ -25,7 +25,7 @@ def test_deep_nodes_are_the_repeated_windows(symbols, depth):
 
 @pytest.mark.parametrize("window", [3, 20])
 def test_kept_words_equal_brute_force_across_batches_groups_and_waves(spark, monkeypatch, window):
-    monkeypatch.setattr(substrings, "GROUP_SUFFIXES", 20)
+    monkeypatch.setattr(substrings, "GROUP_SUFFIXES", 40)
     monkeypatch.setattr(substrings, "PREFIX_SUFFIXES", 1)
     monkeypatch.setattr(substrings, "WAVE_FACTOR", 1)
     monkeypatch.setattr(passages, "CHUNK_WINDOWS", 37)
