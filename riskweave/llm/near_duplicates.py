@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from riskweave.errors import ConfigError
 from riskweave.llm.arrays import gram_hashes, offsets_of, runs, scramble
 from riskweave.llm.components import connected_components
-from riskweave.llm.documents import named_texts, one_row_per_id, require_positive
+from riskweave.llm.documents import named_texts, one_row_per_id, require_positive, without_keys
 from riskweave.llm.linking import Judge, spanning_links
 from riskweave.llm.texts import LOWER_CASE, Words, as_bytes, small_batches
-from riskweave.operators.joins import lookup_join, restrict_to_keys
+from riskweave.operators.joins import lookup_join, restrict_to_keys, summary_join
 from riskweave.scratch import materialize, stores_result
 
 _SIGNING_BATCH_BYTES = 256 << 10
@@ -73,8 +73,7 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
 def remove_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The rows, with all their columns, that ``near_duplicate_classes`` keeps."""
     docs = one_row_per_id(docs)
-    dropped = materialize(_classes(docs, resemblance).where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
+    return without_keys(docs, F.col("doc_id"), _classes(docs, resemblance).where("NOT kept").select("doc_id"))
 
 
 @stores_result
@@ -86,9 +85,9 @@ def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     signed = materialize(texts.mapInArrow(lambda batches: _sign(batches, width, coordinates), schema))
 
     equals = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    represented = lookup_join(signed.select("doc_id", "n_shingles", "digest"), equals.where("copies > 1"), "digest")
-    represented = materialize(represented.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")))
-    distinct = signed.where("digest IS NOT NULL").join(represented.where("node <> doc_id"), "doc_id", "anti")
+    represented = summary_join(signed, equals.where("copies > 1").drop("copies"), "digest")
+    represented = represented.withColumn("node", F.coalesce("node", "doc_id"))
+    distinct = represented.where("digest IS NOT NULL AND node = doc_id")
 
     postings = _prefixes(distinct, threshold).select("*", F.explode("prefix").alias("group")).drop("prefix")
     clusters = connected_components(spanning_links(postings, lambda sketches: _by_collisions(sketches, threshold)))
@@ -96,7 +95,7 @@ def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     classes = connected_components(spanning_links(members, lambda sets: _by_similarity(sets, similarity)))
 
     component = F.coalesce("component", "node")
-    return lookup_join(represented, classes, "node").select(
+    return summary_join(represented, classes, "node").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -107,16 +106,40 @@ def _prefixes(signed: DataFrame, threshold: int) -> DataFrame:
 
     A prefix is all of a document's lists but the ``threshold - 1`` longest, less those that it has to itself.
     """
-    postings = signed.select("doc_id", F.explode("signature").alias("list"))
-    lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
-    shared = lookup_join(postings, lengths, "list").where("length > 1")
+    promising = _promising(signed, threshold)
+    in_prefix = F.slice("coordinates", 1, F.size("coordinates") - threshold + 1)
+    prefix = F.transform(in_prefix, lambda coordinate: F.get("signature", coordinate)).alias("prefix")
+    joined = restrict_to_keys(signed, promising, "doc_id").join(promising, "doc_id")
+    return joined.select("doc_id", "centrality", "payload", prefix)
+
+
+@stores_result
+def _promising(signed: DataFrame, threshold: int) -> DataFrame:
+    """The documents that may reach the threshold, with the ``coordinates`` of their shared lists, shortest first.
+
+    Common shingles put every document on many lists, but each time with others. So each document has one of 64
+    marks, and each list notes its members' marks. A partner's mark must then turn up on ``threshold`` of the lists.
+    """
+    mark, length = F.expr("shiftleft(1L, hash(doc_id))"), F.col("length")
+    postings = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "list"))
+    lists = postings.groupBy("list", "coordinate").agg(F.count("*").alias("length"), F.bit_or(mark).alias("marks"))
+    shared = lookup_join(postings.drop("coordinate"), materialize(lists.where(length > 1)), "list").where(length > 1)
+    others = F.when(F.bit_count("marks") == length, F.col("marks").bitwiseXOR(mark)).otherwise(F.col("marks"))
     by_document = shared.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("length", "list")))["list"].alias("lists"),
+        F.sort_array(F.collect_list(F.struct("length", "coordinate", others.alias("others")))).alias("lists"),
         F.sum(F.floor(4 * F.log2("length"))).cast("int").alias("centrality"),
     )
-    prefix = F.slice("lists", 1, F.size("lists") - threshold + 1).alias("prefix")
-    promising = by_document.where(F.size("lists") >= threshold).select("doc_id", "centrality", prefix)
-    return promising.join(signed.select("doc_id", "payload"), "doc_id")
+    most_collisions = F.arrow_udf(_commonest_bit_counts, "long")("lists.others")
+    promising = by_document.where(F.size("lists") >= threshold).where(most_collisions >= threshold)
+    return promising.select("doc_id", "centrality", F.col("lists.coordinate").alias("coordinates"))
+
+
+def _commonest_bit_counts(masks: pa.Array) -> pa.Array:
+    """For each non-empty list of 64-bit masks, the most of them that have one and the same bit set."""
+    words, starts = masks.flatten().to_numpy(), offsets_of(masks.value_lengths())[:-1]
+    # Spaced 16 bits apart, four of the bits are summed at once.
+    sums = [np.add.reduceat(words >> bit & 0x0001_0001_0001_0001, starts) for bit in range(16)]
+    return pa.array(np.stack(sums, axis=1).view(np.uint16).max(axis=1), pa.int64())
 
 
 def _with_shingles(clustered: DataFrame, postings: DataFrame, docs: DataFrame, width: int) -> DataFrame:
