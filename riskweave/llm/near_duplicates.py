@@ -89,9 +89,9 @@ def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     represented = represented.withColumn("node", F.coalesce("node", "doc_id"))
     distinct = represented.where("digest IS NOT NULL AND node = doc_id")
 
-    postings = _prefixes(distinct, threshold).select("*", F.explode("prefix").alias("group")).drop("prefix")
-    clusters = connected_components(spanning_links(postings, lambda sketches: _by_collisions(sketches, threshold)))
-    members = _with_shingles(clusters.toDF("doc_id", "group"), postings, docs, width)
+    prefixes = _prefixes(distinct, threshold)
+    clustered = _clusters(prefixes, signed, threshold).join(prefixes.drop("prefix"), "doc_id")
+    members = _with_shingles(clustered, docs, width)
     classes = connected_components(spanning_links(members, lambda sets: _by_similarity(sets, similarity)))
 
     component = F.coalesce("component", "node")
@@ -102,36 +102,38 @@ def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 @stores_result
 def _prefixes(signed: DataFrame, threshold: int) -> DataFrame:
-    """The documents that can reach the threshold, each with the lists in its ``prefix`` and its ``centrality``.
+    """The documents that may reach the threshold, each with the lists in its ``prefix`` and its ``centrality``.
 
-    A prefix is all of a document's lists but the ``threshold - 1`` longest, less those that it has to itself.
-    """
-    promising = _promising(signed, threshold)
-    in_prefix = F.slice("coordinates", 1, F.size("coordinates") - threshold + 1)
-    prefix = F.transform(in_prefix, lambda coordinate: F.get("signature", coordinate)).alias("prefix")
-    joined = restrict_to_keys(signed, promising, "doc_id").join(promising, "doc_id")
-    return joined.select("doc_id", "centrality", "payload", prefix)
-
-
-@stores_result
-def _promising(signed: DataFrame, threshold: int) -> DataFrame:
-    """The documents that may reach the threshold, with the ``coordinates`` of their shared lists, shortest first.
+    A prefix is all of a document's lists but the ``threshold - 1`` longest, less those that it has to itself. Lists
+    are named by a hash of their members, so the many that hold just the same few near copies are merged as one.
 
     Common shingles put every document on many lists, but each time with others. So each document has one of 64
     marks, and each list notes its members' marks. A partner's mark must then turn up on ``threshold`` of the lists.
     """
     mark, length = F.expr("shiftleft(1L, hash(doc_id))"), F.col("length")
-    postings = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "list"))
-    lists = postings.groupBy("list", "coordinate").agg(F.count("*").alias("length"), F.bit_or(mark).alias("marks"))
-    shared = lookup_join(postings.drop("coordinate"), materialize(lists.where(length > 1)), "list").where(length > 1)
+    postings = signed.select("doc_id", F.explode("signature").alias("list"))
+    lists = postings.groupBy("list").agg(
+        F.count("*").alias("length"), F.bit_xor(F.xxhash64("doc_id")).alias("name"), F.bit_or(mark).alias("marks")
+    )
+    shared = lookup_join(postings, materialize(lists.where(length > 1)), "list").where(length > 1)
     others = F.when(F.bit_count("marks") == length, F.col("marks").bitwiseXOR(mark)).otherwise(F.col("marks"))
     by_document = shared.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("length", "coordinate", others.alias("others")))).alias("lists"),
+        F.sort_array(F.collect_list(F.struct("length", "name", others.alias("others")))).alias("lists"),
         F.sum(F.floor(4 * F.log2("length"))).cast("int").alias("centrality"),
     )
     most_collisions = F.arrow_udf(_commonest_bit_counts, "long")("lists.others")
     promising = by_document.where(F.size("lists") >= threshold).where(most_collisions >= threshold)
-    return promising.select("doc_id", "centrality", F.col("lists.coordinate").alias("coordinates"))
+    prefix = F.array_distinct(F.slice("lists.name", 1, F.size("lists") - threshold + 1))
+    return promising.select("doc_id", "centrality", prefix.alias("prefix"))
+
+
+@stores_result
+def _clusters(prefixes: DataFrame, signed: DataFrame, threshold: int) -> DataFrame:
+    """Merge the lists in the prefixes. Documents that retained pairs connect get the same ``group``."""
+    sketches = restrict_to_keys(signed.select("doc_id", "payload"), prefixes, "doc_id")
+    postings = materialize(prefixes.join(sketches, "doc_id").withColumn("group", F.explode("prefix")).drop("prefix"))
+    retained = spanning_links(postings, lambda payloads: _by_collisions(payloads, threshold))
+    return connected_components(retained).toDF("doc_id", "group")
 
 
 def _commonest_bit_counts(masks: pa.Array) -> pa.Array:
@@ -142,16 +144,14 @@ def _commonest_bit_counts(masks: pa.Array) -> pa.Array:
     return pa.array(np.stack(sums, axis=1).view(np.uint16).max(axis=1), pa.int64())
 
 
-def _with_shingles(clustered: DataFrame, postings: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The clustered documents with their centrality, and their shingle sets as ``payload``."""
+def _with_shingles(clustered: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The clustered documents with their shingle sets as ``payload``."""
 
     def shingle(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})], "text")
         return pa.array([found.tobytes() for batch in batches for found in _shingle_sets(batch["text"], width)])
 
-    centralities = postings.groupBy("doc_id").agg(F.max("centrality").alias("centrality"))
-    texts = restrict_to_keys(named_texts(docs), clustered, "doc_id")
-    members = clustered.join(centralities, "doc_id").join(texts, "doc_id")
+    members = clustered.join(restrict_to_keys(named_texts(docs), clustered, "doc_id"), "doc_id")
     return materialize(members.withColumn("payload", F.arrow_udf(shingle, "binary")("text")).drop("text"))
 
 
