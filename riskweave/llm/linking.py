@@ -32,7 +32,7 @@ _LINKS = "left long, right long"
 def spanning_links(members: DataFrame, judge_for: Callable[[pa.Array], Judge]) -> DataFrame:
     """Links, as ``left`` and ``right``, that connect the same members as all links within the groups would.
 
-    Each row of ``members`` puts a ``doc_id`` in a ``group``. The judge sees its binary ``payload``, and members of
+    Each row of ``members`` puts a ``doc_id`` in a ``group``. The judge sees its ``payload``, and members of
     high ``centrality`` are probed first. The table is read more than once.
     """
     sizes = members.groupBy("group").agg(_chunks_for(F.lit(True)).alias("chunks"))

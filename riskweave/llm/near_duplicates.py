@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskweave.errors import ConfigError
 from riskweave.llm.arrays import gram_hashes, offsets_of, runs, scramble
 from riskweave.llm.components import connected_components
-from riskweave.llm.documents import named_texts, one_row_per_id, require_positive, without_keys
+from riskweave.llm.documents import one_row_per_id, require_positive, without_keys
 from riskweave.llm.linking import Judge, spanning_links
 from riskweave.llm.texts import LOWER_CASE, Words, as_bytes, small_batches
 from riskweave.operators.joins import lookup_join, restrict_to_keys, summary_join
@@ -91,8 +91,9 @@ def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     prefixes = _prefixes(distinct, threshold)
     clustered = _clusters(prefixes, signed, threshold).join(prefixes.drop("prefix"), "doc_id")
-    members = _with_shingles(clustered, docs, width)
-    classes = connected_components(spanning_links(members, lambda sets: _by_similarity(sets, similarity)))
+    with_texts = clustered.join(restrict_to_keys(texts, clustered, "doc_id"), "doc_id")
+    members = materialize(with_texts.withColumnRenamed("text", "payload"))
+    classes = connected_components(spanning_links(members, lambda own: _by_similarity(own, width, similarity)))
 
     component = F.coalesce("component", "node")
     return summary_join(represented, classes, "node").select(
@@ -144,17 +145,6 @@ def _commonest_bit_counts(masks: pa.Array) -> pa.Array:
     return pa.array(np.stack(sums, axis=1).view(np.uint16).max(axis=1), pa.int64())
 
 
-def _with_shingles(clustered: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The clustered documents with their shingle sets as ``payload``."""
-
-    def shingle(texts: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": texts})], "text")
-        return pa.array([found.tobytes() for batch in batches for found in _shingle_sets(batch["text"], width)])
-
-    members = clustered.join(restrict_to_keys(named_texts(docs), clustered, "doc_id"), "doc_id")
-    return materialize(members.withColumn("payload", F.arrow_udf(shingle, "binary")("text")).drop("text"))
-
-
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted hashes of each text's distinct shingles."""
     words = Words(as_bytes(texts), LOWER_CASE)
@@ -171,7 +161,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, coordinates: int) -> Iterator[pa.RecordBatch]:
-    """Each row's signature, as one hash per pair of a coordinate and its value, and one byte of each as ``payload``.
+    """Each row's signature, as one hash per pair of a coordinate and its value, and 4 bits of each as ``payload``.
 
     The ``digest`` of the set is null for a row that can have no links.
     """
@@ -184,6 +174,7 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, coordinates: int) -> It
         for coordinate, multiplier in enumerate(multipliers):
             minima[filled, coordinate] = np.minimum.reduceat(shingles * multiplier, starts)
         signatures = scramble(minima ^ multipliers).view(np.int64)
+        sketches = np.packbits((signatures[:, :, None] >> np.arange(4) & 1).reshape(len(sets), -1), axis=1)
         unlinkable = (sizes == 0) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
         yield pa.record_batch(
             {
@@ -191,19 +182,20 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, coordinates: int) -> It
                 "n_shingles": sizes,
                 "digest": pa.array([xxhash.xxh3_128_digest(found) for found in sets], pa.binary(), mask=unlinkable),
                 "signature": pa.array(list(signatures)),
-                "payload": [sketch.tobytes() for sketch in signatures.astype(np.uint8)],
+                "payload": [sketch.tobytes() for sketch in sketches],
             }
         )
 
 
 def _by_collisions(payloads: pa.Array, threshold: int) -> Judge:
-    """Bytes of unequal values sometimes agree, which can retain a pair too many but never one too few."""
+    """The bits of unequal values sometimes agree, which can retain a pair too many but never one too few."""
     sketches = np.frombuffer(b"".join(as_bytes(payloads)), np.uint8).reshape(len(payloads), -1)
-    return lambda left, right: np.count_nonzero(sketches[left] == sketches[right], axis=1) >= threshold
+    values = np.hstack((sketches >> 4, sketches & 15))
+    return lambda left, right: np.count_nonzero(values[left] == values[right], axis=1) >= threshold
 
 
-def _by_similarity(payloads: pa.Array, similarity: Fraction) -> Judge:
-    sets = [np.frombuffer(payload, np.uint64) for payload in as_bytes(payloads)]
+def _by_similarity(texts: pa.Array, width: int, similarity: Fraction) -> Judge:
+    sets = _shingle_sets(texts, width)
     sizes = np.array([len(found) for found in sets])
     distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbered, in_probe = np.split(numbers, offsets_of(sizes)[1:-1]), np.zeros(len(distinct), np.int32)
