@@ -25,6 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.barriers import computed_once
 from riskweave.functions.names import quoted
 from riskweave.llm.arrays import extend_hashes, gram_hashes, in_company, ranges, run_heads, runs, scramble
 from riskweave.llm.documents import named_texts, one_row_per_id, require_positive
@@ -134,7 +135,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     marked = summary_join(packed, repeated_word_spans(docs, window), "doc_id")
     cut = F.arrow_udf(_without_spans, "text string, n_words long, n_removed long")("row.text", "spans")
     rewritten = F.col("row").withField("text", F.col("cut.text")).alias("row")
-    return marked.withColumn("cut", cut).select(rewritten, "cut.n_words", "cut.n_removed")
+    return marked.withColumn("cut", computed_once(cut)).select(rewritten, "cut.n_words", "cut.n_removed")
 
 
 @stores_result
