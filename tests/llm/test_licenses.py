@@ -1,7 +1,7 @@
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from riskweave.llm.license_rules import RULES
@@ -50,6 +50,19 @@ def test_the_keyword_gate_loses_no_match():
         assert len(scanner.scan(notice.encode())[1]) == sum(len(pattern.findall(line)) for pattern in patterns)
 
 
+def test_whatever_a_pattern_matches_holds_one_of_its_keywords():
+    def check(rule):
+        @settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+        @given(st.from_regex(rule.pattern, fullmatch=True))
+        def gated(words):
+            assert any(f" {keyword}" in f" {words}" for keyword in rule.keywords), rule
+
+        gated()
+
+    for rule in RULES:
+        check(rule)
+
+
 @given(st.lists(st.tuples(st.integers(0, 8), st.integers(1, 5), st.integers(1, 3)), unique=True, max_size=8))
 def test_suppression_equals_comparing_all_pairs(shapes):
     detections = [Detection(start, start + length, "any", priority) for start, length, priority in shapes]
