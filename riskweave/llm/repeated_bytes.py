@@ -24,7 +24,7 @@ from riskweave.llm.passages import Sieve, candidate_passages
 from riskweave.llm.spans import spans_by_document
 from riskweave.llm.spilling import Spill
 from riskweave.llm.texts import Bytes
-from riskweave.operators.joins import lookup_join, summary_join
+from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize, new_folder, stores_result
 from riskweave.session import shuffle_partitions
 
@@ -51,13 +51,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFr
     """
     require_positive(length=length)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    marked = docs.join(repeated_byte_spans(docs, length), "doc_id", "left").select(
-        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), F.coalesce("spans", F.array()).alias("spans")
-    )
+    marked = summary_join(docs, repeated_byte_spans(docs, length), "doc_id")
+    marked = marked.selectExpr("doc_id", "binary(coalesce(text, '')) AS bytes", "coalesce(spans, array()) AS spans")
     size = F.octet_length("bytes").cast("long")
     gap_starts, gap_ends = F.array_prepend("spans.end", F.lit(0).cast("long")), F.array_append("spans.start", size)
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring("bytes", start + 1, end - start))
-    kept = F.aggregate(gaps, F.lit(b""), lambda so_far, gap: F.concat(so_far, gap))
+    # Spark joins only strings, and the casts leave every byte as it is.
+    kept = F.array_join(gaps.cast("array<string>"), "").cast("binary")
     return marked.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
@@ -134,6 +134,6 @@ def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min(F.struct("doc_id", "start")).alias("place"), F.count("*").alias("copies")
     )
     sets = materialize(sets)
-    counted = lookup_join(keyed.drop("content"), sets.where("copies > 1").select("digest", "copies"), "digest")
+    counted = summary_join(keyed.drop("content"), sets.where("copies > 1").select("digest", "copies"), "digest")
     copies = counted.where("copies > 1").selectExpr("doc_id", "start", "start + size AS end")
     return sets.select("place.*", "content", "size", "home"), copies
