@@ -74,10 +74,14 @@ def exact_split(rows: DataFrame, keys: Sequence[str], share: float, seed: int, w
 
 
 def _attach(rows: DataFrame, summary: DataFrame, within: str | None) -> DataFrame:
-    """Give every row the one figure that ``summary`` holds for its group, or for the whole table."""
+    """Give every row the one figure that ``summary`` holds for its group, or for the whole table.
+
+    The figures are computed here, so that later passes over the result do not search the rows for them again.
+    """
     if within:
         return summary_join(rows, summary, within)
-    return rows.withColumn(summary.columns[0], summary.scalar())
+    figure = rows.sparkSession.createDataFrame(summary.dropna().toArrow(), summary.schema)
+    return rows.withColumn(summary.columns[0], figure.scalar())
 
 
 def sample_exactly(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:

@@ -26,6 +26,10 @@ def test_exactly_the_lowest_draws_are_held_out(spark, size, share, expected):
     assert held_out(exact_split(rows.repartition(5), ["id"], share, 42)) == lowest
 
 
+def test_a_pass_over_an_exact_split_does_not_search_for_the_cut_again(spark):
+    assert "Exchange" not in plan_of(exact_split(spark.range(1_000), ["id"], 0.2, 42))
+
+
 def test_each_group_gets_its_exact_share(spark, as_if_large):
     rows = spark.range(30_000).withColumn("load", F.expr("CASE WHEN id < 9 THEN id WHEN id < 25 THEN 9 ELSE 10 END"))
     split = exact_split(rows, ["id"], 0.2, 42, within="load")
