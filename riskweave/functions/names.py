@@ -4,12 +4,16 @@ Each rule comes twice: for the names in a schema, and for headers that are thems
 """
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TYPOGRAPHIC_APOSTROPHE = "’"
 UNSAFE_CHARACTER = "[^a-z0-9]"
+# Besides A-Z, the only characters whose lower case holds an ASCII letter: k, and i with a combining dot.
+KELVIN_SIGN = "\N{KELVIN SIGN}"
+DOTTED_CAPITAL_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
 
 def light_name(header: str) -> str:
@@ -28,8 +32,13 @@ def light_name_of(header: Column) -> Column:
 
 
 def safe_name_of(header: Column) -> Column:
-    """``safe_name`` for a column of headers."""
-    return F.regexp_replace(light_name_of(header), UNSAFE_CHARACTER, "_")
+    """``safe_name`` for a column of headers.
+
+    Only the letters that survive are lower-cased, since ``lower`` makes each executor build Unicode case tables first.
+    """
+    undotted = F.replace(header, F.lit(DOTTED_CAPITAL_I), F.lit("i_"))
+    lowered = F.translate(undotted, ascii_uppercase + KELVIN_SIGN + TYPOGRAPHIC_APOSTROPHE, ascii_lowercase + "k")
+    return F.regexp_replace(lowered, UNSAFE_CHARACTER, "_")
 
 
 def quoted(name: str) -> str:
