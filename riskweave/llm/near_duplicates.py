@@ -118,7 +118,8 @@ def _prefixes(signed: DataFrame, threshold: int) -> DataFrame:
     )
     shared = lookup_join(postings, materialize(lists.where(length > 1)), "list").where(length > 1)
     others = F.when(F.bit_count("marks") == length, F.col("marks").bitwiseXOR(mark)).otherwise(F.col("marks"))
-    by_document = shared.groupBy("doc_id").agg(
+    # A document's postings lie in as many tasks as it has lists, so collecting them before the shuffle merges nothing.
+    by_document = shared.repartition("doc_id").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("length", "name", others.alias("others")))).alias("lists"),
         F.sum(F.floor(4 * F.log2("length"))).cast("int").alias("centrality"),
     )
