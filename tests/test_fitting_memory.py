@@ -5,7 +5,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 
 from riskweave.config import FitSettings, Roles
 from riskweave.models import fitting, newton
-from riskweave.plans import experiments
+from riskweave.plans import experiments, training
 
 SMALL_BATCH_BYTES = 1_000
 
@@ -38,6 +38,7 @@ def test_a_large_task_reaches_its_worker_in_small_batches(spark, batch_sizes):
     "job",
     [
         experiments.cross_validate_penalty,
+        training.train_register_lookup_model,
     ],
 )
 def test_a_job_fits_from_batches_of_bounded_size(spark, awkward_dir, batch_sizes, monkeypatch, job):
