@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# To Spark's reader, only a quote at the start of a field opens it, and a stray one elsewhere is plain text.
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_OPEN_LINE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
 def _unquote(field: Column) -> Column:
@@ -17,6 +20,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted field is still open at the end of the line, so that its record goes on in the next."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_OPEN_LINE)
+
+
 def csv_fields(line: Column) -> Column:
     """The line's fields, unquoted and untrimmed, or null if it is empty or badly quoted.
 

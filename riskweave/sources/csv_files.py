@@ -1,15 +1,25 @@
 """CSV files as tables: files of one layout as typed columns, and files of any layout as numbered lines."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskweave.folders import first_bytes, literal
 from riskweave.operators.cleaning import coerce_numerics, honour_missing_tokens, number_columns
+from riskweave.operators.csv_records import join_records, record_fields
 from riskweave.operators.joins import summary_join
 from riskweave.scratch import materialize
 
+# A larger file with quoted line breaks is shared among tasks.
+MAX_WHOLE_FILE_BYTES = 64 << 20
+HEADER_BYTES = 64 << 10
+
 # A quote inside a quoted field is doubled; by default Spark expects a backslash.
 _DIALECT = {"header": True, "escape": '"'}
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def read_csv(
@@ -24,8 +34,15 @@ def read_csv(
 
 
 def read_csv_texts(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Like ``read_csv``, but every column is text, and tokens such as ``NA`` are null."""
+    """Like ``read_csv``, but every column is text, and tokens such as ``NA`` are null.
+
+    With ``multi_line``, a large file is still read in blocks by many tasks, unless it is compressed, ends its lines
+    with bare carriage returns, or takes columns from the names of its folders.
+    """
     text = spark.read.csv(path, multiLine=multi_line, **_DIALECT)
+    if multi_line and (large := _large_files(spark, path)):
+        small = text.where(~F.col("_metadata.file_path").isin(*large))
+        text = small.union(record_fields(_read_records(spark, large), text.columns))
     return honour_missing_tokens(text, text.columns)
 
 
@@ -41,14 +58,16 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS file_id", "length", "modificationTime AS modified")
 
 
-def read_lines(spark: SparkSession, path: str, files: DataFrame | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str | list[str], files: DataFrame | None = None, separator: str | None = None
+) -> DataFrame:
     """Every line of the files at ``path``: ``file_id`` (the file's path), ``line_no`` from 0, and ``line_text``.
 
     Given some rows of ``list_files``, files older than all of those are not opened. Large files are read in blocks by
     many tasks. A line's number is its place in its block plus the sizes of the file's earlier blocks, so no line is
-    shuffled.
+    shuffled. Without a ``separator``, any kind of line break ends a line.
     """
-    text = spark.read.text(path)
+    text = spark.read.text(path, lineSep=separator)
     if files is not None:
         oldest = files.agg(F.unix_micros(F.min("modified"))).first()[0]
         text = text.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
@@ -61,3 +80,20 @@ def read_lines(spark: SparkSession, path: str, files: DataFrame | None = None) -
     return summary_join(lines, shifts, "block").select(
         "block.file_id", (F.col("serial") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
     )
+
+
+def _large_files(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The files to read in blocks, and for each whether a carriage return precedes its line feeds."""
+    large = list_files(spark, path).where(F.col("length") > MAX_WHOLE_FILE_BYTES).select("file_id").collect()
+    if not large or spark.read.text(path).columns != ["value"]:
+        return {}
+    breaks = {file: re.match(rb"[^\r\n]*(\r?)\n", first_bytes(spark, unquote(file), HEADER_BYTES)) for (file,) in large}
+    return {file: bool(found[1]) for file, found in breaks.items() if found and not file.endswith(_COMPRESSED)}
+
+
+def _read_records(spark: SparkSession, files: dict[str, bool]) -> DataFrame:
+    """The records of ``_large_files``. As in Spark's reader, a file's own line break becomes a line feed."""
+    lines = read_lines(spark, [literal(unquote(file)) for file in files], separator="\n")
+    has_returns, line = F.col("file_id").isin([file for file, returns in files.items() if returns]), F.col("line_text")
+    bare = F.when(has_returns, F.regexp_replace(line, r"\r\z", "")).otherwise(line)
+    return join_records(lines.withColumn("line_text", bare))

@@ -1,8 +1,15 @@
 """Reading real files. Their contents are made up for the tests."""
 
 import gzip
+import random
+from collections import Counter
 
-from riskweave.sources.csv_files import read_csv, read_csv_with_missing_tokens, read_lines
+import pytest
+from pyspark.sql import functions as F
+
+from riskweave.session import session_setting
+from riskweave.sources import csv_files
+from riskweave.sources.csv_files import read_csv, read_csv_texts, read_csv_with_missing_tokens, read_lines
 from tests.compare import tuples
 
 TEXT = 'Age,B.M.I.,Habit\n61,NA,None\n70,22.5,"says ""no"", often"\n,1e1,\n'
@@ -28,6 +35,36 @@ def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
     assert tuples(rows) == [(None, None), (61.0, ' fine,\n"really" ')]
 
 
+def test_a_large_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    notes = ["a,\n" * 2_000 if number == 7 else 'b\n\n"c"' if number % 20 == 0 else "plain" for number in range(2_000)]
+    lines = (f'''{number},"{note.replace('"', '""')}"\n''' for number, note in enumerate(notes))
+    (tmp_path / "a.csv").write_text("Number,Note\n" + "".join(lines))
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 2_000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        texts = read_csv_texts(spark, str(tmp_path), multi_line=True)
+        rows = texts.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((int(row.Number), row.Note) for row in rows) == list(enumerate(notes))
+    assert max(Counter(row.task for row in rows).values()) < 400
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_files_read_in_blocks_give_the_records_of_files_read_whole(spark, tmp_path, monkeypatch):
+    chance = random.Random(5)
+    fields = ["", "NA", " é ", '5" nail', '""', '"a,b"', '"\n"', '"""\n"""', '",\n\n,"', '"a\rb"', '"x\nA,B\n"', "#"]
+    for name, end in {"line feeds.csv": "\n", "both.csv": "\r\n", "returns.csv": "\r"}.items():
+        records = [",".join(chance.choices(fields, k=chance.choice([0, 1, 2, 3, 3, 3, 4]))) for _ in range(300)]
+        text = "\n".join(["", 'A,B,"C.\nD"', *records, 'last,"never\nclosed'])
+        (tmp_path / name).write_bytes(text.replace("\n", end).encode())
+    (tmp_path / "small.csv").write_text('A,B,"C.\nD"\n1,2,"3\n4"\n')
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    whole = read_csv_texts(spark, str(tmp_path), multi_line=True)
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 100)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        in_blocks = read_csv_texts(spark, str(tmp_path), multi_line=True)
+    assert in_blocks.dtypes == whole.dtypes
+    assert Counter(in_blocks.collect()) == Counter(whole.collect())
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = ["é" * (number % 7) for number in range(3_000)]
     (tmp_path / "large.csv").write_bytes("".join(line + "\r\n" for line in lines).encode())
