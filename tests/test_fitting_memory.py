@@ -39,6 +39,7 @@ def test_a_large_task_reaches_its_worker_in_small_batches(spark, batch_sizes):
     [
         experiments.cross_validate_penalty,
         training.train_register_lookup_model,
+        training.retrain_and_promote,
     ],
 )
 def test_a_job_fits_from_batches_of_bounded_size(spark, awkward_dir, batch_sizes, monkeypatch, job):
