@@ -4,7 +4,7 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
 from riskweave.config import FitSettings, Roles
-from riskweave.models import fitting, newton
+from riskweave.models import fitting, grouped, newton
 from riskweave.plans import experiments, training
 
 SMALL_BATCH_BYTES = 1_000
@@ -40,9 +40,11 @@ def test_a_large_task_reaches_its_worker_in_small_batches(spark, batch_sizes):
         experiments.cross_validate_penalty,
         training.train_register_lookup_model,
         training.retrain_and_promote,
+        experiments.models_per_country,
     ],
 )
 def test_a_job_fits_from_batches_of_bounded_size(spark, awkward_dir, batch_sizes, monkeypatch, job):
     monkeypatch.setattr(fitting, "BATCH_BYTES", SMALL_BATCH_BYTES)
+    monkeypatch.setattr(grouped, "MAX_TASK_ROWS", 30)
     job(spark, awkward_dir)
     assert max(batch_sizes.value) < 3 * SMALL_BATCH_BYTES
