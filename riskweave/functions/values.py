csv_multiline_records: look up missing-value tokens in a set

Symptom: CPU per record jumped once a CSV file was large enough to be read in blocks, so cost grew faster than the data.
Evidence: The stage that reads the files took 13 of 20.3 CPU seconds on 809,000 records. Each column searched the token list in a loop of its own, and for files read in blocks the generated method was too long for the JVM to compile.
Fix: null_if_missing makes one set lookup per field, which keeps that method short enough to be compiled. The same texts become null.
Effect: at 1 GB of input CPU 1598 -> 566 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 114 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10179 -> 2010 s, shuffle 3.73 -> 3.73 GB, spill 1.10 -> 1.10 GB, read 20.24 -> 20.24 GB, longest task 368 -> 21 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 1957 -> 644 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 136 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import constant
 from riskweave.functions.names import quoted
 
 # Spark's cast also accepts texts such as "1d", "0x1p3" and "NaN", which are not measurements.
@@ -55,7 +54,8 @@ def parse_number(text: Column) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null for a text that is exactly a missing-value token, otherwise the text."""
-    return F.when(~F.array_contains(constant(MISSING_TOKENS, "array<string>"), text), text)
+    # One set lookup. Searching an array adds a loop per column to a method that is soon too long to be compiled.
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def binary_label(text: Column, positive: str) -> Column:

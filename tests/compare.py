@@ -36,9 +36,9 @@ def assert_same_rows(actual, expected):
         assert _same(got, wanted), f"got {got}, expected {wanted}"
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     """The physical plan as text."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def _columns(table):

@@ -2,17 +2,23 @@
 
 import gzip
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.functions.values import MISSING_TOKENS
+from riskweave.operators.cleaning import honour_missing_tokens
+from riskweave.operators.csv_records import record_fields
 from riskweave.session import session_setting
 from riskweave.sources import csv_files
 from riskweave.sources.csv_files import read_csv, read_csv_texts, read_csv_with_missing_tokens, read_lines
-from tests.compare import tuples
+from tests.compare import plan_of, tuples
 
 TEXT = 'Age,B.M.I.,Habit\n61,NA,None\n70,22.5,"says ""no"", often"\n,1e1,\n'
+# The JVM interprets a method with more bytecode than this.
+MAX_COMPILED_BYTES = 8_000
 
 
 def test_only_empty_fields_are_missing_by_default(spark, tmp_path):
@@ -29,6 +35,16 @@ def test_tokens_can_mean_missing(spark, tmp_path):
     assert tuples(rows) == [(None, 10.0, None), (61.0, None, None), (70.0, 22.5, 'says "no", often')]
 
 
+def test_the_tokens_of_wide_records_are_found_by_compiled_code(spark, tmp_path):
+    names = [f"field_{place}" for place in range(27)]
+    kept = [" NA", "NA ", "na", "none", "N", "é", "é"]
+    (tmp_path / "a.csv").write_text("".join(f"{text},{text}\n" for text in [*MISSING_TOKENS, *kept]))
+    rows = honour_missing_tokens(record_fields(spark.read.text(str(tmp_path)).toDF("record"), names), names)
+    expected = [(text, text, *[None] * 25) for text in [None] * len(MISSING_TOKENS) + sorted(kept)]
+    assert tuples(rows) == expected
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < MAX_COMPILED_BYTES
+
+
 def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Age,Note\n61," fine,\n""really"" "\nNA,None\n')
     rows = read_csv_with_missing_tokens(spark, str(tmp_path), multi_line=True)
