ingest_with_inferred_roles: keep rows narrow while they are numbered

Symptom: Loading 809,000 records, about 0.02 GB of Parquet, wrote and read 143 MB of shuffle.
Evidence: The one shuffle that puts rows in order for their ids wrote 142 MB of it. Each short answer travelled as a padded column of its own, and the task that sorted those rows held 235 MB.
Fix: A row's texts are joined for that shuffle and split again as they are written, with no further sort by side. Rows whose texts would not come back exactly travel unjoined. Nothing new is broadcast, and the stored rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 575 s, shuffle 1.47 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 2592 -> 1849 s, shuffle 8.79 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 736 -> 528 s, shuffle 1.47 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from riskweave.columns import BATCH, ID, SPLIT, STAMP, TEST, TRAIN
 from riskweave.folders import exists, move
 from riskweave.operators.cleaning import assign_ids
+from riskweave.operators.joined_texts import join_texts, split_texts
 from riskweave.operators.joins import restrict_to_keys, summary_join
 from riskweave.operators.sides import both_sides
 from riskweave.scratch import materialize
+from riskweave.session import session_setting
 from riskweave.sources.catalog import register_table
 from riskweave.sources.tables import read_folder, unique_name
 from riskweave.sources.workspace import Workspace
@@ -112,7 +115,10 @@ class SplitTables:
     ) -> None:
         """Number rows that have their side and stamp, by delivery and key, and append their ``columns``."""
         folder, batch = f"{self._folder}/{unique_name('staged')}", unique_name("load")
-        numbered = assign_ids(rows, [delivered_in, key], first_id).select(*columns, SPLIT)
+        # Numbering shuffles and sorts whole rows, but reads only their keys.
+        texts = [field for field in rows.drop(delivered_in, key).schema if field.dataType == StringType()]
+        numbered = assign_ids(join_texts(rows, texts), [delivered_in, key], first_id)
+        numbered = split_texts(numbered, texts).select(*columns, SPLIT)
         for table in self.sides.values():
             numbered = table.fitted(numbered, keep=[SPLIT])
         self._write_sides(numbered, f"{folder}/appended", batch)
@@ -141,7 +147,9 @@ class SplitTables:
         return {side: register_table(table, schema) for side, table in self.sides.items()}
 
     def _write_sides(self, rows: DataFrame, folder: str, batch: str) -> None:
-        rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(SPLIT, BATCH).parquet(folder)
+        # Below this number of open files, a task writes its rows as they come instead of first sorting them by side.
+        with session_setting(self._spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(self.sides) + 1)):
+            rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(SPLIT, BATCH).parquet(folder)
         for side in self.sides:
             if not exists(self._spark, f"{folder}/{SPLIT}={side}"):
                 rows.drop(SPLIT).limit(0).write.parquet(f"{folder}/{SPLIT}={side}/{BATCH}={batch}")

@@ -1,6 +1,7 @@
 """Loading deliveries: sides, stamps, quarantine, and reruns after a stop."""
 
 import math
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
@@ -10,12 +11,14 @@ import pytest
 
 from riskweave.columns import STAMP
 from riskweave.errors import ReconciliationError
+from riskweave.functions.literals import small_table
+from riskweave.operators import cleaning
 from riskweave.plans import ingest, ingest_sql
 from riskweave.sources.catalog import export_schema
-from riskweave.sources.splits import SplitTables
+from riskweave.sources.splits import SplitTables, deliveries_of
 from riskweave.sources.workspace import Workspace
 from tests import made_up
-from tests.compare import assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_same_rows, plan_of, records, run_sql, tuples
 from tests.stops import stop_at
 
 
@@ -99,6 +102,38 @@ def test_inferred_numerics_are_stored_as_numbers(spark, awkward_dir, config):
     assert_same_rows(ingest.ingest_with_inferred_roles(spark, awkward_dir, config), described)
 
 
+def test_numbering_does_not_shuffle_a_column_for_each_answer(spark, awkward_dir, config, as_if_large, monkeypatch):
+    write_sides, plans = SplitTables._write_sides, []
+
+    def watched(tables, rows, *where):
+        plans.append(plan_of(rows))
+        write_sides(tables, rows, *where)
+
+    monkeypatch.setattr(SplitTables, "_write_sides", watched)
+    ingest.ingest_with_inferred_roles(spark, awkward_dir, config)
+    (plan,) = plans
+    assert max(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))) < 10
+
+
+def test_odd_texts_null_keys_and_repeated_rows_are_stored_as_they_came(spark, tmp_path, config, as_if_large):
+    # Made up for the test: control characters, and bytes that are not UTF-8.
+    texts = [None, b"", b" ", "é😀".encode(), b"a\nb", b"\x00", b"\x1e", b"\x1f", b"a\x1fb\x1e", b"\xc3", b"\xa9"]
+    pairs = [(one, other) for one in texts for other in texts]
+    keyed = [(None, None, b""), *((key, *pair) for key, pair in enumerate(pairs))]
+    keyed.append(keyed[-1])
+    rows = small_table(spark, keyed, "key long, one binary, other binary").selectExpr(
+        "1 AS load_id", "key", "'train' AS split", "string(one) AS one", "string(other) AS other"
+    )
+    rows = cleaning.stamp(cleaning.mark_categoricals(rows, ["one"]))
+    tables = SplitTables(Workspace(spark, str(tmp_path), config))
+    tables.append(rows, deliveries_of(rows, "load_id", "key"), "load_id", "key", 0, ["one", "other", "id", STAMP])
+
+    stored = tables.read()
+    expected = [(position, *pair) for position, (_, *pair) in enumerate(keyed)]
+    assert tuples(stored.selectExpr("int(id)", "binary(one)", "binary(other)")) == expected
+    assert [stored.schema[name].metadata for name in ("one", "other")] == [cleaning.CATEGORICAL_MARK, {}]
+
+
 def test_a_repair_that_stops_between_the_tables_loses_no_patient(spark, awkward_dir, config):
     with stop_at("test_set"):
         ingest.merge_reloaded_splits(spark, awkward_dir, config)
