feature_associations: count pairs of categories by number, not by text

Symptom: Measuring the 300 pairs on about a million training rows took 86.2 CPU seconds, or 6,257 a GB.
Evidence: The stage that fills the 210 cross tables took 81 of those seconds. It stacked 210 pairs of texts for each row outside fused code, and then copied, hashed and compared every one of them.
Fix: Each category of a row is hashed once, and the pairs are formed and counted as two numbers in fused code. The categories are first searched for equal hashes, and if there are any the texts serve as keys, so the counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1075 -> 306 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 86 -> 14 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 5943 -> 894 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 307 -> 33 s, peak JVM execution memory of a task 135 -> 68 MB; with hot keys, at 1 GB of input CPU 1116 -> 300 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 91 -> 15 s, peak JVM execution memory of a task 135 -> 68 MB.

@@ -1,6 +1,6 @@
 """How strongly each pair of columns goes together, by the measure that suits their kinds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
@@ -69,14 +69,19 @@ def _correlation_ratios(categories: DataFrame, numerics: Sequence[str], totals:
 
 def _cramers_v(rows: DataFrame, nominals: Sequence[str], categories: DataFrame, row_count: int) -> DataFrame:
     """Only occupied cells are counted. The empty ones add their expected counts, which is all that the others leave."""
-    pairs = list(combinations(nominals, 2))
-    stacked = ", ".join(f"{at}, string({quoted(a)}), string({quoted(b)})" for at, (a, b) in enumerate(pairs))
-    cells = rows.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)").groupBy("pair", "a", "b").count()
-    names = constant(pairs, "array<array<string>>")[F.col("pair")]
-    for index, side in enumerate("ab"):
-        cell = F.struct(names[index].alias("feature"), F.col(side).alias("category"))
-        margins = categories.select(F.struct(*CELL).alias(side), F.col("_size").alias(f"size_{side}"))
-        cells = summary_join(cells.withColumn(side, cell), margins, side)
+    key_of = _category_key(categories)
+    keys = (key_of(F.lit(name).alias("feature"), F.expr(f"string({quoted(name)}) AS category")) for name in nominals)
+    cells = (
+        rows.select(F.array(*keys).alias("keys"))
+        .select("keys", F.posexplode("keys").alias("place_a", "a"))
+        .select("place_a", "a", F.posexplode("keys").alias("place_b", "b"))
+        .where("place_a < place_b")
+        .groupBy("a", "b")
+        .count()
+    )
+    margins = categories.select(key_of(*CELL), "feature", "_size")
+    for side in "ab":
+        cells = summary_join(cells, margins.toDF(side, f"column_{side}", f"size_{side}"), side)
 
     n = F.lit(row_count).cast("decimal(18)")
     product = F.col("size_a").cast("decimal(18)") * F.col("size_b").cast("decimal(18)")
@@ -85,5 +90,14 @@ def _cramers_v(rows: DataFrame, nominals: Sequence[str], categories: DataFrame,
     chi_squared = F.sum((F.col("count") - expected) ** 2 / expected) + expected_in_empty_cells
     levels = constant(dict(categories.groupBy("feature").count().collect()), "map<string, long>")
     freedom = F.least(levels[F.col("column_a")], levels[F.col("column_b")]) - 1
-    tables = cells.groupBy(F.col("a.feature").alias("column_a"), F.col("b.feature").alias("column_b"))
+    tables = cells.groupBy(*_PAIR)
     return tables.agg(chi_squared.alias("chi")).select(*_PAIR, F.sqrt(F.try_divide("chi", row_count * freedom)))
+
+
+def _category_key(categories: DataFrame) -> Callable[..., Column]:
+    """What stands for a feature and category in the cells: their hash, or the two themselves if any hashes collide.
+
+    With hashes, a row's texts are read once rather than copied and compared for every pair that they are in.
+    """
+    collisions = categories.groupBy(F.xxhash64(*CELL)).count().where("count > 1")
+    return F.xxhash64 if collisions.isEmpty() else F.struct

@@ -1,11 +1,13 @@
 """Results worked out by hand or by brute force, on rows that are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskweave.functions.literals import small_table
 from riskweave.operators.associations import pairwise_associations
@@ -13,7 +15,7 @@ from riskweave.operators.imputation import fill_missing, median_fill_values
 from riskweave.plans import exploration, feature_table, lookups, monitoring
 from tests import made_up
 from tests.brute_force import usable_sets
-from tests.compare import tuples
+from tests.compare import plan_of, tuples
 from tests.made_up import ROLES, START
 
 
@@ -84,6 +86,22 @@ def test_associations_of_equal_independent_and_constant_columns(spark):
     assert {row[3:] for row in tuples(pairwise_associations(rows.limit(0), "abcd", "mn"))} == {(None, 0)}
 
 
+def test_pairs_of_categories_are_counted_by_two_numbers(spark):
+    rows = small_table(spark, [("x", "y", "z")], "a string, b string, c string")
+    plan = plan_of(pairwise_associations(rows, "abc", ""), "simple")
+    assert re.search(r"keys=\[a#\d+L, b#\d+L\], functions=\[partial_count", plan)
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_null_empty_and_shared_categories_stay_apart_in_repeated_rows(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns) % 2)
+    values = [(a, b, b, b is None) for a in (None, "", "b") for b in (None, "", "a")] * 2
+    rows = small_table(spark, values, "a string, b string, c string, d boolean")
+    found = {a + b: strength for a, b, _, strength, _ in tuples(pairwise_associations(rows, "abcd", ""))}
+    assert found == pytest.approx({"ab": 0, "ac": 0, "ad": 0, "bc": 1, "bd": 1, "cd": 1})
+
+
 def test_feature_associations_equal_brute_force(spark, awkward_dir):
     train, _ = usable_sets(awkward_dir)
     found = tuples(exploration.feature_associations(spark, awkward_dir))
